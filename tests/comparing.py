@@ -20,7 +20,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path
                 database.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{source}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def assert_as_stated(result: DataFrame, name: str, data_dir: str) -> None:

@@ -18,12 +18,12 @@ def user_segments(transactions: DataFrame, segments: int = 5, starts: int = 2) -
 
     k-means can end in a poor local optimum, so the best of several seeded ``starts`` is kept.
     """
-    users = stage(_spending_patterns(transactions))
-    if not users.row_count:
-        return users.rows.withColumn("segment", F.lit(0))
+    users = stage(_spending_patterns(transactions)).rows
+    axes = _varying_axes(users)
+    if not axes:
+        return users.withColumn("segment", F.lit(0))
 
-    axes = [F.log("txn_count"), *map(F.col, ("avg_amount_log", "night_share", "weekend_share"))]
-    points = users.rows.withColumn("features", array_to_vector(_standardized(users.rows, axes)))
+    points = users.withColumn("features", array_to_vector(F.array(*axes)))
     learner = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
     models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -44,12 +44,12 @@ def _spending_patterns(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _standardized(users: DataFrame, axes: list[Column]) -> Column:
-    """The axes as an array, each with mean 0 and deviation 1 over all users."""
+def _varying_axes(users: DataFrame) -> list[Column]:
+    """The figures in which users differ, each scaled to mean 0 and deviation 1."""
+    axes = [F.log("txn_count"), *map(F.col, ("avg_amount_log", "night_share", "weekend_share"))]
     moments = users.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    return F.array(
-        *(
-            (axis - mean) / deviation if deviation > _CONSTANT_BELOW else F.lit(0.0)
-            for axis, (mean, deviation) in zip(axes, moments, strict=True)
-        )
-    )
+    return [
+        (axis - mean) / deviation
+        for axis, (mean, deviation) in zip(axes, moments, strict=True)
+        if deviation is not None and deviation > _CONSTANT_BELOW
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillwatch import settings
 
-_DEFAULTS = {
+_EVERYWHERE = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,17 +14,30 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keeps large shuffle blocks visible to adaptive skew handling beyond 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loops and micro-batches repeat their plans, so compiled code is kept and shared among them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ON_ONE_MACHINE = {
+    # On a local disk the default manager starts several shell commands for each file it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    # Hadoop's local file system keeps checksums of its own.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def build_session(
     app_name: str = "tillwatch", cores: int | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start Spark on ``cores`` local cores, or on whatever ``spark-submit`` was pointed at."""
-    options = dict(_DEFAULTS)
+    options = dict(_EVERYWHERE)
     if cores is not None:
+        options |= _ON_ONE_MACHINE
         options |= {"spark.master": f"local[{cores}]", settings.SHUFFLE_PARTITIONS: str(cores)}
     options |= conf or {}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
