@@ -44,6 +44,18 @@ def test_merging_resumes_at_the_first_missing_delivery(spark, history, delivered
     assert tuples(table.read(as_of=1)) == after_first
 
 
+def test_compaction_changes_no_row(spark, history, delivered, odd_dir, tmp_path):
+    table = deliveries.TransactionTable(spark, str(tmp_path))
+    table.load(history)
+    table.merge(first_only(delivered))
+    table.compact()
+    table.merge(delivered)
+    table.compact()
+    assert_as_stated(table.read(), "upsert_transactions", odd_dir)
+    with pytest.raises(ValueError, match="older than the last compaction"):
+        table.merge(delivered.withColumn("delivery_no", F.lit(5)))
+
+
 def test_refreshing_in_steps_equals_a_rebuild(spark, history, delivered, odd_dir, tmp_path):
     table = deliveries.FeatureTable(spark, str(tmp_path))
     table.load(history)
@@ -70,11 +82,12 @@ def test_later_deliveries_leave_earlier_merchant_versions_alone(history, deliver
 def test_a_backfill_rewrites_only_the_dates_that_gain_or_lose_rows(spark, tmp_path):
     stored = [payment(transaction_id=f"day {day}", timestamp=iso(day * DAY)) for day in range(3)]
     moved = stored[0] | {"change_id": 1, "delivery_no": 1, "timestamp": iso(DAY), "amount": 2.675}
+    table = deliveries.DailyTotals(spark, str(tmp_path))
 
     def backfill(changes):
-        tables = frame(spark, HISTORY, stored), frame(spark, DELIVERIES, changes)
-        totals = deliveries.backfill_daily_totals(*tables, str(tmp_path))
-        return tuples(totals, "txn_date", "txn_count", "total_amount")
+        table.load(frame(spark, HISTORY, stored))
+        table.update(frame(spark, HISTORY, stored), frame(spark, DELIVERIES, changes))
+        return tuples(table.read(), "txn_date", "txn_count", "total_amount")
 
     assert len(backfill([])) == 3
     untouched = data_files(tmp_path / "txn_date=2024-01-03")

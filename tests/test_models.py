@@ -68,7 +68,7 @@ def test_the_classifier_ranks_and_calibrates_held_out_payments(spark, data_dir,
     assert auc(scores, "fraud_probability") > 0.8
     assert 0.7 < labelled.fraud_probability.mean() / labelled.is_fraud.mean() < 1.4
     reported = json.loads((tmp_path / "evaluation.json").read_text())
-    assert reported["auc"] == pytest.approx(auc(scores, "fraud_probability"))
+    assert reported["auc"] == pytest.approx(auc(scores.round(5), "fraud_probability"))
 
 
 def test_held_out_labels_cannot_influence_the_classifier(spark, odd_dir, tmp_path):

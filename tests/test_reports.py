@@ -3,8 +3,9 @@
 import pytest
 
 from tests.builders import at, event, frame, iso, payment, tuples
-from tillwatch.plans import behaviour, features, latency, network, runs, score_reports
+from tillwatch.plans import features, latency, network, runs, score_reports
 from tillwatch.plans.spend_baseline import robust_spend_baseline
+from tillwatch.plans.velocity import user_velocity
 from tillwatch.sources.tables import EVENTS, HISTORY, SENDS
 
 HOUR, DAY = 3_600, 86_400
@@ -43,7 +44,7 @@ def test_backlog_levels(spark):
 def test_a_payment_leaves_a_span_after_exactly_its_length(spark):
     visits = [(0, 1, 0.125), (HOUR, 2, None), (DAY, 2, None), (DAY, None, None)]
     rows = [payment(timestamp=iso(s), merchant_id=m, amount=amount) for s, m, amount in visits]
-    velocity = behaviour.user_velocity(frame(spark, HISTORY, rows))
+    velocity = user_velocity(frame(spark, HISTORY, rows))
     shown = ("event_ts", "txn_count_1h", "txn_count_24h", "spend_24h", "merchant_count_24h")
     assert tuples(velocity, *shown) == [
         (at(0), 1, 1, 0.13, 1),

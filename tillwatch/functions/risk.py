@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rounding import rounded
+
 
 @dataclass(frozen=True)
 class RiskRules:
@@ -82,7 +84,7 @@ def fraud_risk_score(rules: RiskRules = STANDARD_RULES) -> Column:
 
 def comparable(score: Column) -> Column:
     """A score rounded to six decimals, so that float noise cannot decide a rank or a tie."""
-    return F.round(score, 6)
+    return rounded(score, 6)
 
 
 def fraud_count() -> Column:

@@ -1,29 +1,72 @@
 """A fraud model: logistic regression on how a payment departs from its accounts' habits."""
 
 import logging
-import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import files
 from tillwatch.functions import risk
+from tillwatch.functions.rounding import rounded
 from tillwatch.models import logistic
-from tillwatch.models.habits import Habits, Overall
+from tillwatch.models.habits import Habits
 from tillwatch.operators.auc import area_under_roc
+from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import timed, with_filled
 from tillwatch.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("size", "size_for_user", "size_for_merchant", "abroad", "night", "weekend", "merchant_lift")
+INPUTS = (
+    "size",
+    "size_for_user",
+    "size_for_merchant",
+    "abroad",
+    "night",
+    "weekend",
+    "merchant_lift",
+)
 HOLDOUT_START = datetime(2023, 3, 1, tzinfo=UTC)
+# Keeps the weights finite when there are few labels, or labels of one kind only.
+RIDGE = 0.1
 
 # A merchant's fraud rate is pulled towards everyone's, as if it had this many average rows more.
 _RATE_PRIOR = 50
-_PENALTY = 1e-4
+_TOLERANCE = 1e-4
+# Probabilities this coarse rank practically alike, and there are only so many of them to sort.
+_EVALUATED_DIGITS = 5
+
+
+@dataclass(frozen=True)
+class Belief:
+    """The intercept and weights, and as ``precision`` how firmly the labels seen hold them."""
+
+    weights: np.ndarray
+    precision: np.ndarray
+    labels_learnt: int
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Belief":
+        """Read what ``save`` wrote."""
+        saved = files.read_document(spark, path)
+        weights = [saved["weights"][name] for name in ("intercept", *INPUTS)]
+        return cls(np.array(weights), np.array(saved["precision"]), saved["labels_learnt"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the belief as a small document."""
+        document = {
+            "weights": dict(zip(("intercept", *INPUTS), self.weights.tolist(), strict=True)),
+            "precision": self.precision.tolist(),
+            "labels_learnt": self.labels_learnt,
+        }
+        files.write_document(spark, path, document)
+
+    def probability(self) -> Column:
+        """The fraud probability of a row that has the model's inputs."""
+        return logistic.probability(logistic.log_odds(self.weights.tolist(), INPUTS))
 
 
 @dataclass(frozen=True)
@@ -31,45 +74,39 @@ class FraudModel:
     """Habits and weights together. A score depends only on these and on the unlabelled record."""
 
     habits: Habits
-    weights: list[float]
+    belief: Belief
 
     @classmethod
     def fit(cls, transactions: DataFrame) -> "FraudModel":
-        """Learn from the labelled rows. Unless both labels occur, all payments score alike."""
+        """Learn from the labelled rows."""
         labelled = with_filled(transactions, "is_fraud")
         habits = Habits.of(labelled)
-        if not 0 < habits.overall.frauds < habits.overall.labelled:
-            rate = _base_rate(habits.overall)
-            return cls(habits, [math.log(rate / (1 - rate)), *(0.0 for _ in INPUTS)])
-        training = with_inputs(labelled, habits, in_habits=True)
-        return cls(habits, logistic.fit_weights(training, INPUTS, _PENALTY))
+        training = stage(with_inputs(labelled, habits, in_habits=True).select("is_fraud", *INPUTS))
+        weights, evidence = logistic.fit(training, INPUTS, RIDGE, _TOLERANCE)
+        return cls(habits, Belief(weights, evidence.curvature, evidence.labels))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
         """Read what ``save`` wrote."""
-        weights = files.read_document(spark, f"{path}/weights.json")
-        return cls(Habits.load(spark, path), [weights[name] for name in ("intercept", *INPUTS)])
+        return cls(Habits.load(spark, path), Belief.load(spark, f"{path}/weights.json"))
 
     @classmethod
     def load_or_fit(cls, transactions: DataFrame, path: str) -> "FraudModel":
         """The model saved at ``path``, which is fitted and saved first if there is none."""
         spark = transactions.sparkSession
         if not files.has_document(spark, f"{path}/weights.json"):
-            cls.fit(transactions).save(path)
+            cls.fit(transactions).save(spark, path)
         return cls.load(spark, path)
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder. The weights go last, so they show that it is complete."""
-        self.habits.save(path)
-        weights = dict(zip(("intercept", *INPUTS), self.weights, strict=True))
-        files.write_document(self.habits.users.rows.sparkSession, f"{path}/weights.json", weights)
+        self.habits.save(spark, path)
+        self.belief.save(spark, f"{path}/weights.json")
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``fraud_probability``, which is never null."""
-        odds = logistic.log_odds(self.weights, INPUTS)
-        return with_inputs(payments, self.habits).select(
-            *payments.columns, logistic.probability(odds).alias("fraud_probability")
-        )
+        probability = self.belief.probability().alias("fraud_probability")
+        return with_inputs(payments, self.habits).select(*payments.columns, probability)
 
 
 def with_inputs(payments: DataFrame, habits: Habits, in_habits: bool = False) -> DataFrame:
@@ -81,7 +118,7 @@ def with_inputs(payments: DataFrame, habits: Habits, in_habits: bool = False) ->
     frauds, labelled = F.zeroifnull("merchant_frauds"), F.zeroifnull("merchant_labelled")
     if in_habits:
         frauds, labelled = frauds - F.col("is_fraud"), labelled - 1
-    base_rate = _base_rate(habits.overall)
+    base_rate = (habits.overall.frauds + 0.5) / (habits.overall.labelled + 1)
     merchant_rate = (frauds + _RATE_PRIOR * base_rate) / (labelled + _RATE_PRIOR)
     described = habits.describe(payments).withColumns(
         {
@@ -94,26 +131,23 @@ def with_inputs(payments: DataFrame, habits: Habits, in_habits: bool = False) ->
     return described.withColumns({name: F.zeroifnull(name).cast("double") for name in INPUTS})
 
 
-def _base_rate(overall: Overall) -> float:
-    return (overall.frauds + 0.5) / (overall.labelled + 1)
-
-
 def train_and_backtest(
     transactions: DataFrame, output: str, holdout_start: datetime = HOLDOUT_START
 ) -> DataFrame:
     """Fit on the payments before ``holdout_start`` and score the later ones.
 
-    ``output`` receives the model, the scores, and an evaluation with their area under the ROC curve.
+    ``output`` receives the model, the scores, and their area under the ROC curve.
     """
-    dated = timed(transactions)
+    spark, dated = transactions.sparkSession, timed(transactions)
     held_out = F.col("event_ts") >= F.lit(holdout_start)
     model = FraudModel.fit(dated.where(~held_out))
-    model.save(f"{output}/model")
+    model.save(spark, f"{output}/model")
 
     shown = ("transaction_id", "user_id", "merchant_id", "amount", "timestamp", "is_fraud")
     later = model.score(dated.where(held_out)).select(*shown, "fraud_probability")
     scores = write_table(later, f"{output}/scores").rows
-    evaluation = area_under_roc(scores, "fraud_probability").first().asDict()
-    files.write_document(transactions.sparkSession, f"{output}/evaluation.json", evaluation)
+    coarse = scores.withColumn("score", rounded(F.col("fraud_probability"), _EVALUATED_DIGITS))
+    evaluation = area_under_roc(coarse, "score").first().asDict()
+    files.write_document(spark, f"{output}/evaluation.json", evaluation)
     log.info("area under the ROC curve on the held-out payments: %s", evaluation["auc"])
     return scores

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch import files
 from tillwatch.functions import risk
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.staging import Staged, stage
+from tillwatch.operators.staging import Staged, stage_all
 from tillwatch.record import COUNTRIES
 from tillwatch.sources.sinks import write_table
 
@@ -36,37 +36,33 @@ class Habits:
     @classmethod
     def of(cls, payments: DataFrame) -> "Habits":
         """Learn the habits from ``payments``."""
-        per_country = (
-            F.struct(F.count_if(F.col("country") == country), F.lit(country)) for country in COUNTRIES
-        )
-        users = payments.groupBy("user_id").agg(
-            *_size_sums("user"), F.greatest(*per_country)["col2"].alias("home_country")
-        )
-        merchants = stage(
+        visits = (F.struct(F.count_if(F.col("country") == c), F.lit(c).alias("c")) for c in COUNTRIES)
+        home_country = F.greatest(*visits)["c"].alias("home_country")
+        users, merchants = stage_all(
+            payments.groupBy("user_id").agg(*_size_sums("user"), home_country),
             payments.groupBy("merchant_id").agg(
                 *_size_sums("merchant"),
                 risk.fraud_count().alias("merchant_frauds"),
                 F.count("is_fraud").alias("merchant_labelled"),
-            )
+            ),
         )
         overall = merchants.rows.agg(
             F.try_divide(F.sum("merchant_size_sum"), F.sum("merchant_sized")).alias("mean_size"),
             F.sum("merchant_frauds").alias("frauds"),
             F.sum("merchant_labelled").alias("labelled"),
         )
-        return cls(stage(users), merchants, Overall(*overall.fillna(0).first()))
+        return cls(users, merchants, Overall(*overall.fillna(0).first()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Habits":
         """Read what ``save`` wrote."""
-        users, merchants = (stage(spark.read.parquet(f"{path}/{n}")) for n in ("users", "merchants"))
-        return cls(users, merchants, Overall(**files.read_document(spark, f"{path}/overall.json")))
+        tables = stage_all(*(spark.read.parquet(f"{path}/{n}") for n in ("users", "merchants")))
+        return cls(*tables, Overall(**files.read_document(spark, f"{path}/overall.json")))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Store the habits in a folder."""
         write_table(self.users.rows, f"{path}/users")
         write_table(self.merchants.rows, f"{path}/merchants")
-        spark = self.users.rows.sparkSession
         files.write_document(spark, f"{path}/overall.json", asdict(self.overall))
 
     def describe(self, payments: DataFrame) -> DataFrame:

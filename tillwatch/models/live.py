@@ -1,30 +1,27 @@
 """The fraud model on the event stream: applied as it is, or learning as labels come in."""
 
-from dataclasses import dataclass
-from itertools import combinations_with_replacement
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import files
 from tillwatch.functions import times
 from tillwatch.models import logistic
-from tillwatch.models.fraud import INPUTS, FraudModel, with_inputs
+from tillwatch.models.fraud import INPUTS, RIDGE, Belief, FraudModel, with_inputs
+from tillwatch.models.logistic import Evidence, LogLoss
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import stage
-from tillwatch.operators.validity import valid, with_filled
+from tillwatch.operators.validity import valid
 from tillwatch.streaming.consumer import Consumer
 
 _SCORE_SCHEMA = "seq bigint, transaction_id string, is_fraud bigint, fraud_probability double"
 _LEARNING_SCHEMA = (
     f"{_SCORE_SCHEMA}, frozen_probability double, arrival_ts timestamp, labels_learnt bigint"
 )
-_WEIGHT_COUNT = len(INPUTS) + 1
 # The loss is only known near the weights that a batch started from, so updates stay close to them.
 _MAX_MOVE = 1.0
-_RIDGE = 1.0
 
 
 def write_model_scores(events: DataFrame, history: DataFrame, consumer: Consumer) -> DataFrame:
@@ -39,40 +36,6 @@ def write_model_scores(events: DataFrame, history: DataFrame, consumer: Consumer
     return scores.read_all()
 
 
-@dataclass(frozen=True)
-class Belief:
-    """The current weights, and as ``precision`` how firmly the labels seen so far hold them."""
-
-    weights: np.ndarray
-    precision: np.ndarray
-    labels_learnt: int = 0
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Belief":
-        """Read what ``save`` wrote."""
-        saved = files.read_document(spark, path)
-        return cls(np.array(saved["weights"]), np.array(saved["precision"]), saved["labels_learnt"])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the belief as a small document."""
-        document = {
-            "weights": self.weights.tolist(),
-            "precision": self.precision.tolist(),
-            "labels_learnt": self.labels_learnt,
-        }
-        files.write_document(spark, path, document)
-
-    def updated(self, evidence: Row, measured_at: np.ndarray, memory: int) -> "Belief":
-        """The belief after one Newton step on ``evidence``; old labels fade over ``memory`` new."""
-        curvature = _curvature(evidence)
-        gradient = np.array(evidence.gradient) + curvature @ (self.weights - measured_at)
-        precision = self.precision * np.exp(-evidence.labels / memory) + curvature
-        move = np.linalg.solve(precision + _RIDGE * np.eye(_WEIGHT_COUNT), gradient)
-        offset = self.weights - move - measured_at
-        offset /= max(1.0, np.abs(offset).max() / _MAX_MOVE)
-        return Belief(measured_at + offset, precision, self.labels_learnt + evidence.labels)
-
-
 def learn_online(
     events: DataFrame,
     history: DataFrame,
@@ -89,79 +52,54 @@ def learn_online(
     spark = consumer.spark
     model = FraudModel.load_or_fit(history, f"{consumer.folder}/model")
     scores = consumer.table("scores", _LEARNING_SCHEMA)
+    log_loss = LogLoss(INPUTS)
+    # However long the history is, it weighs no more than ``memory`` events.
+    share = memory / max(memory, model.belief.labels_learnt)
+    initial = Belief(model.belief.weights, model.belief.precision * share, labels_learnt=0)
 
-    def belief_before(batch_id: int) -> str:
+    def saved_after(batch_id: int) -> str:
         return f"{consumer.folder}/beliefs/{batch_id}.json"
 
-    if not files.has_document(spark, belief_before(0)):
-        _initial_belief(model, history, memory).save(spark, belief_before(0))
-
     def step(batch: DataFrame, batch_id: int) -> None:
         period = times.period_number(F.col("arrival_ts"), update_every_s).alias("period")
         kept = ("seq", "transaction_id", "is_fraud", "arrival_ts")
         rows = stage(with_inputs(batch, model.habits).select(*kept, *INPUTS, period)).rows
-        in_force, belief = _learn(rows, Belief.load(spark, belief_before(batch_id)), memory)
-        odds = {
-            "fraud_probability": logistic.log_odds(F.col("weights"), INPUTS),
-            "frozen_probability": logistic.log_odds(model.weights, INPUTS),
-        }
-        probabilities = {name: logistic.probability(value) for name, value in odds.items()}
-        scores.write(batch_id, lookup(rows, in_force, ["period"]).withColumns(probabilities))
-        belief.save(spark, belief_before(batch_id + 1))
+
+        beliefs = [Belief.load(spark, saved_after(batch_id - 1)) if batch_id else initial]
+        periods = log_loss.per_key(rows, beliefs[0].weights, "period")
+        for evidence in periods.values():
+            beliefs.append(_updated(beliefs[-1], evidence, beliefs[0].weights, memory))
+
+        scored = _score_by_period(rows, dict(zip(periods, beliefs[:-1], strict=True)))
+        scores.write(batch_id, scored.withColumn("frozen_probability", initial.probability()))
+        beliefs[-1].save(spark, saved_after(batch_id))
 
     consumer.run(consumer.each_batch(_model_columns(events), "scores", step))
     return scores.read_all()
 
 
 def _model_columns(events: DataFrame) -> DataFrame:
-    return valid(events).drop("run_id", "merchant_name", "currency", "timestamp", "event_ts")
-
-
-def _initial_belief(model: FraudModel, history: DataFrame, memory: int) -> Belief:
-    weights = np.array(model.weights)
-    training = with_inputs(with_filled(history, "is_fraud"), model.habits, in_habits=True)
-    (evidence,) = _evidence(training, weights).collect()
-    return Belief(weights, _curvature(evidence) * memory / max(memory, evidence.labels))
-
-
-def _learn(rows: DataFrame, belief: Belief, memory: int) -> tuple[DataFrame, Belief]:
-    """The weights in force during each period of the batch, and the belief after the last."""
-    start = belief.weights
-    periods = sorted(_evidence(rows, start, "period").collect())
-    earlier = []
-    for evidence in periods:
-        earlier.append(belief)
-        belief = belief.updated(evidence, start, memory)
-    in_force = {
-        "period": pa.array([evidence.period for evidence in periods], pa.int64()),
-        "weights": pa.array([each.weights for each in earlier], pa.list_(pa.float64())),
-        "labels_learnt": pa.array([each.labels_learnt for each in earlier], pa.int64()),
+    unused = ("run_id", "merchant_name", "category", "currency", "timestamp", "event_ts")
+    return valid(events).drop(*unused)
+
+
+def _updated(belief: Belief, evidence: Evidence, measured_at: np.ndarray, memory: int) -> Belief:
+    """The belief after one Newton step on new evidence. Old labels fade over ``memory`` new ones."""
+    gradient = evidence.gradient + evidence.curvature @ (belief.weights - measured_at)
+    precision = belief.precision * math.exp(-evidence.labels / memory) + evidence.curvature
+    step = logistic.newton_step(gradient, precision + RIDGE * np.eye(len(gradient)))
+    offset = belief.weights + step - measured_at
+    offset /= max(1.0, np.abs(offset).max() / _MAX_MOVE)
+    return Belief(measured_at + offset, precision, belief.labels_learnt + evidence.labels)
+
+
+def _score_by_period(rows: DataFrame, beliefs: dict[int, Belief]) -> DataFrame:
+    """Score each row with the belief that was held when its period began."""
+    held = {
+        "period": pa.array(list(beliefs), pa.int64()),
+        "weights": pa.array([each.weights for each in beliefs.values()], pa.list_(pa.float64())),
+        "labels_learnt": pa.array([each.labels_learnt for each in beliefs.values()], pa.int64()),
     }
-    return rows.sparkSession.createDataFrame(pa.table(in_force)), belief
-
-
-def _evidence(rows: DataFrame, weights: np.ndarray, *keys: str) -> DataFrame:
-    """Per key: the gradient of the log loss at ``weights``, and its Hessian's upper triangle."""
-    chance = F.col("chance")
-    predicted = logistic.probability(logistic.log_odds(weights.tolist(), INPUTS))
-    inputs = [F.lit(1.0), *map(F.col, INPUTS)]
-
-    def totals(factor: Column, terms: list[Column]) -> Column:
-        return F.array(*(F.zeroifnull(F.sum(factor * term)) for term in terms))
-
-    products = [left * right for left, right in combinations_with_replacement(inputs, 2)]
-    return (
-        rows.withColumn("chance", F.when(F.col("is_fraud").isNotNull(), predicted))
-        .groupBy(*keys)
-        .agg(
-            F.count(chance).alias("labels"),
-            totals(chance - F.col("is_fraud"), inputs).alias("gradient"),
-            totals(chance * (1 - chance), products).alias("triangle"),
-        )
-    )
-
-
-def _curvature(evidence: Row) -> np.ndarray:
-    upper = np.zeros((_WEIGHT_COUNT, _WEIGHT_COUNT))
-    upper[np.triu_indices(_WEIGHT_COUNT)] = evidence.triangle
-    return upper + np.triu(upper, 1).T
+    with_weights = lookup(rows, rows.sparkSession.createDataFrame(pa.table(held)), ["period"])
+    odds = logistic.log_odds(F.col("weights"), INPUTS)
+    return with_weights.withColumn("fraud_probability", logistic.probability(odds))

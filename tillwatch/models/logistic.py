@@ -1,29 +1,30 @@
-"""Logistic regression: fitted by MLlib, applied as a plain column expression."""
+"""Logistic regression on a handful of inputs, by Newton's method.
+
+Each step is one aggregation without a large shuffle. Unlike MLlib's quasi-Newton solver it is not
+slowed by long-tailed inputs, and it yields the curvature that online learning continues from.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillwatch.functions import risk
+from tillwatch.operators.staging import Staged
 
-def fit_weights(
-    rows: DataFrame, inputs: Sequence[str], penalty: float = 0.0, tolerance: float = 1e-6
-) -> list[float]:
-    """The intercept and one weight per input that best explain ``is_fraud``.
-
-    Both labels must occur, and no input or label may be null.
-    """
-    vectors = rows.select("is_fraud", array_to_vector(F.array(*inputs)).alias("features"))
-    learner = LogisticRegression(labelCol="is_fraud", regParam=penalty, tol=tolerance, maxIter=300)
-    model = learner.fit(vectors)
-    return [model.intercept, *map(float, model.coefficients)]
+_MAX_PASSES = 100
+# Labels that can be separated have no best weights, only ever better ones.
+_SEPARATED_LOSS = 1e-4
+# Sums of many floats agree to about this share when they are added up twice.
+_FLOAT_NOISE = 1e-12
 
 
 def log_odds(weights: Sequence[float] | Column, inputs: Sequence[str]) -> Column:
     """The intercept plus the weighted inputs. The weights may be an array column of the row."""
-    terms = (weights[place] * F.col(name) for place, name in enumerate(inputs, start=1))
+    terms = (F.col(name) * weights[place] for place, name in enumerate(inputs, start=1))
     return sum(terms, F.lit(weights[0]))
 
 
@@ -32,6 +33,92 @@ def probability(odds: Column) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def log_loss(odds: Column) -> Column:
-    """Minus the logarithm of the probability given to the true label, safe from overflow."""
-    return F.greatest(odds, F.lit(0.0)) - F.col("is_fraud") * odds + F.log1p(F.exp(-F.abs(odds)))
+@dataclass(frozen=True)
+class Evidence:
+    """What labelled rows say about some weights: the summed log loss and its two derivatives."""
+
+    labels: int
+    frauds: int
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
+
+
+class LogLoss:
+    """Measures the log loss of ``is_fraud`` given the ``inputs``. Unlabelled rows add nothing."""
+
+    def __init__(self, inputs: Sequence[str]):
+        odds, chance, label = F.col("odds"), F.col("chance"), F.col("is_fraud")
+        terms = [F.lit(1.0), *map(F.col, inputs)]
+        error, spread = chance - label, chance * (1 - chance)
+        loss = F.greatest(odds, F.lit(0.0)) - label * odds - F.log(F.greatest(chance, 1 - chance))
+        pairs = combinations_with_replacement(terms, 2)
+        self._odds = F.when(label.isNotNull(), log_odds(F.col("weights"), inputs))
+        self._sums = (
+            F.count(label).alias("labels"),
+            risk.fraud_count().alias("frauds"),
+            F.sum(loss).alias("loss"),
+            F.array(*(F.sum(error * term) for term in terms)).alias("gradient"),
+            F.array(*(F.sum(spread * left * right) for left, right in pairs)).alias("triangle"),
+        )
+
+    def overall(self, rows: DataFrame, weights: np.ndarray) -> Evidence:
+        """The evidence of all rows."""
+        return _as_evidence(self._predict(rows, weights).agg(*self._sums).first())
+
+    def per_key(self, rows: DataFrame, weights: np.ndarray, key: str) -> dict[int, Evidence]:
+        """The evidence for each of a few values of ``key``, in ascending order."""
+        groups = self._predict(rows, weights).groupBy(key).agg(*self._sums).collect()
+        return {group[key]: _as_evidence(group) for group in sorted(groups)}
+
+    def _predict(self, rows: DataFrame, weights: np.ndarray) -> DataFrame:
+        # Literal weights would be built into the generated code, and recompile it on every pass.
+        as_data = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(weights.tolist()))
+        with_odds = rows.withColumn("weights", as_data.scalar()).withColumn("odds", self._odds)
+        return with_odds.withColumn("chance", probability(F.col("odds")))
+
+
+def _as_evidence(sums: Row) -> Evidence:
+    gradient = np.array([value or 0.0 for value in sums.gradient])
+    upper = np.zeros((len(gradient), len(gradient)))
+    upper[np.triu_indices_from(upper)] = [value or 0.0 for value in sums.triangle]
+    return Evidence(sums.labels, sums.frauds, sums.loss or 0.0, gradient, upper + np.triu(upper, 1).T)
+
+
+def fit(
+    training: Staged, inputs: Sequence[str], ridge: float = 0.0, tolerance: float = _FLOAT_NOISE
+) -> tuple[np.ndarray, Evidence]:
+    """The intercept and weights with the least loss, and the evidence at them.
+
+    No input may be null. ``ridge`` pulls the weights towards 0. The search ends once a further
+    step promises less than ``tolerance`` of the loss.
+    """
+    log_loss = LogLoss(inputs)
+
+    def cost(weights: np.ndarray, evidence: Evidence) -> float:
+        return evidence.loss + ridge * weights @ weights / 2
+
+    weights = np.zeros(len(inputs) + 1)
+    evidence = log_loss.overall(training.rows, weights)
+    damping = 1.0
+    for _ in range(_MAX_PASSES):
+        gradient = evidence.gradient + ridge * weights
+        step = newton_step(gradient, evidence.curvature + ridge * np.eye(len(weights)))
+        is_separated = evidence.loss <= _SEPARATED_LOSS * evidence.frauds
+        if is_separated or -gradient @ step / 2 <= tolerance * evidence.loss:
+            break
+        trial = weights + damping * step
+        measured = log_loss.overall(training.rows, trial)
+        if cost(trial, measured) <= cost(weights, evidence) * (1 + _FLOAT_NOISE):
+            weights, evidence, damping = trial, measured, 1.0
+        else:
+            damping /= 4
+    return weights, evidence
+
+
+def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The move to the bottom of a quadratic loss. Constant or repeated inputs do no harm."""
+    scale = np.sqrt(np.diag(curvature))
+    scale[scale == 0] = 1.0
+    solution, *_ = np.linalg.lstsq(curvature / np.outer(scale, scale), -gradient / scale, _FLOAT_NOISE)
+    return solution / scale

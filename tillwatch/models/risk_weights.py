@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
 from tillwatch.models import logistic
+from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import with_filled
 
 _INPUTS = ("spend_vs_avg", "merchant_fraud_rate", "time_risk_score")
-_WEIGHTS = ("intercept", "spend_weight", "merchant_weight", "time_weight")
+_FITTED = ("intercept", "spend_weight", "merchant_weight", "time_weight", "log_loss")
 
 
 def fit_risk_weights(scored: DataFrame) -> DataFrame:
     """One row with the unpenalised logistic weights and their loss; null if a label is missing."""
-    training = with_filled(scored, "is_fraud", *_INPUTS).select("is_fraud", *_INPUTS)
-    has_both_labels = training.agg(F.min("is_fraud") < F.max("is_fraud")).first()[0]
-    if has_both_labels:
-        weights = F.lit(logistic.fit_weights(training, _INPUTS, tolerance=1e-8))
-    else:
-        weights = F.lit(None).cast("array<double>")
-    return training.agg(
-        F.count("*").alias("train_rows"),
-        risk.fraud_count().alias("fraud_rows"),
-        *(weights[place].alias(name) for place, name in enumerate(_WEIGHTS)),
-        F.avg(logistic.log_loss(logistic.log_odds(weights, _INPUTS))).alias("log_loss"),
+    training = stage(with_filled(scored, "is_fraud", *_INPUTS).select("is_fraud", *_INPUTS))
+    counts = stage(
+        training.rows.agg(F.count("*").alias("train_rows"), risk.fraud_count().alias("fraud_rows"))
+    ).rows
+    fitted = [None] * len(_FITTED)
+    if 0 < counts.first().fraud_rows < training.row_count:
+        weights, evidence = logistic.fit(training, _INPUTS)
+        fitted = [*weights.tolist(), evidence.loss / evidence.labels]
+    return counts.withColumns(
+        {name: F.lit(value).cast("double") for name, value in zip(_FITTED, fitted, strict=True)}
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import times
-from tillwatch.operators.running import running, sum_of
 
 FLOW_SCHEMA = "window_start timestamp, created bigint, received bigint, growth bigint"
 
@@ -12,7 +11,8 @@ FLOW_SCHEMA = "window_start timestamp, created bigint, received bigint, growth b
 def window_flows(events: DataFrame, size_s: int) -> DataFrame:
     """Per window: the valid events created, those received, and the growth of the backlog.
 
-    An event joins the backlog only if it arrives in a later window than it was made in.
+    An event joins the backlog only if it arrives in a later window than it was made in. The
+    running sum of ``growth`` is the backlog at the end of each window.
     """
     made, arrived = (times.window_start(F.col(ts), size_s) for ts in ("event_ts", "arrival_ts"))
     trips = events.groupBy(made.alias("made"), arrived.alias("arrived")).count()
@@ -30,8 +30,3 @@ def merge_flows(flows: DataFrame) -> DataFrame:
     """Add up flows that were counted separately, leaving one row per window."""
     sums = (F.sum(name).alias(name) for name in ("created", "received", "growth"))
     return flows.groupBy("window_start").agg(*sums)
-
-
-def with_backlog(flows: DataFrame) -> DataFrame:
-    """Replace each window's growth by ``backlog``, the events still on their way at its end."""
-    return running(flows, [], ["window_start"], {"backlog": sum_of(F.col("growth"))}).drop("growth")

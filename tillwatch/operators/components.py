@@ -6,7 +6,7 @@ a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "I
 connected component analysis", ICDE 2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookup import lookup
@@ -44,7 +44,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 
 def _representatives(edges: DataFrame, step: int) -> DataFrame:
-    def ticket(end: str):
+    def ticket(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
 
     return (

@@ -42,6 +42,15 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def split_off_large_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit into one task each, and those of the others if there are any."""
+    is_large = F.col("count") > settings.rows_per_task(rows.sparkSession)
+    large = stage(rows.groupBy(key).count().where(is_large))
+    if not large.row_count:
+        return rows, None
+    return lookup(rows, large, [key], "anti"), lookup(rows, large, [key], "semi")
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind
 ) -> DataFrame:

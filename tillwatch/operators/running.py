@@ -101,6 +101,10 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def _place(order: Sequence[str]) -> Column:
+    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+
 def _is_tied() -> Column:
     return F.col("_slice") % 2 == 1
 
@@ -126,7 +130,7 @@ def _cut_points(
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
         .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*order)).alias("_cuts"))
+        .agg(F.collect_list(_place(order)).alias("_cuts"))
         .where(F.size("_cuts") >= _MIN_SLICES)
         .withColumn("_cuts", F.sort_array(F.array_distinct("_cuts")))
     )
@@ -140,7 +144,7 @@ def _with_slice(
         rows = join_null_safe(rows, F.broadcast(cuts), keys)
     else:
         rows = rows.withColumn("_cuts", cuts.scalar())
-    place = F.struct(*order)
+    place = _place(order)
     rows = with_position(rows, "_passed", place, F.col("_cuts"), max_bounds=2 * slices)
     on_cut = F.get("_cuts", F.col("_passed") - 1).eqNullSafe(place)
     return rows.withColumn("_slice", 2 * F.col("_passed") - on_cut.cast("int")).drop("_passed")

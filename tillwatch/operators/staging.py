@@ -1,12 +1,14 @@
 """Freezing an intermediate result in shared storage, and measuring it on the way."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType, StructField
 
 from tillwatch import files
+from tillwatch.concurrency import side_by_side
 
 _WORD_BYTES = 8
 
@@ -37,6 +39,11 @@ def stage(rows: DataFrame | Staged) -> Staged:
     return Staged(frozen, figures["rows"], figures["bytes"] or 0)
 
 
+def stage_all(*tables: DataFrame) -> list[Staged]:
+    """Stage several independent results at the same time."""
+    return side_by_side(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
+
+
 def _field_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType | BinaryType):
         return _WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import money, times
+from tillwatch.functions.rounding import rounded
 from tillwatch.record import AMOUNT_RANGE
 
 
@@ -12,8 +13,7 @@ def with_normalized_amount(
 ) -> DataFrame:
     """Add the amount rounded to cents and kept within ``bounds``, and whether it was ``clipped``."""
     cents = F.col("normalized_amount")
-    rounded = records.withColumn("normalized_amount", money.to_cents(F.col("amount")))
-    return rounded.withColumns(
+    return records.withColumn("normalized_amount", rounded(F.col("amount"), 2)).withColumns(
         {"normalized_amount": money.clip(cents, bounds), "clipped": ~cents.between(*bounds)}
     )
 

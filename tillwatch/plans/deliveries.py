@@ -5,11 +5,11 @@ Every job here can be run again on the same folder: it skips what is done and re
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch import files
-from tillwatch.functions import money, risk, times
+from tillwatch import files, settings
+from tillwatch.functions import money, times
 from tillwatch.operators import corrections
 from tillwatch.operators.corrections import INITIAL_LOAD
 from tillwatch.operators.lookup import lookup
@@ -19,7 +19,8 @@ from tillwatch.plans import features
 from tillwatch.plans.profiles import USER_FEATURES, merchant_figures, user_figures
 from tillwatch.record import RECORD_COLUMNS, RECORD_SCHEMA
 from tillwatch.sources import sinks
-from tillwatch.sources.versions import VERSION, Versions
+from tillwatch.sources.tables import DELIVERIES
+from tillwatch.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,9 @@ _MERCHANT_VERSION_SCHEMA = (
     "merchant_id bigint, merchant_txn_count bigint, merchant_avg_amount double, "
     "merchant_fraud_rate double"
 )
+_DAILY_TOTALS_SCHEMA = (
+    "txn_date date, category string, txn_count bigint, total_amount double, fraud_count bigint"
+)
 
 
 def delivery_numbers(deliveries: DataFrame) -> list[int]:
@@ -42,31 +46,36 @@ class TransactionTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = Versions(spark, path, f"change_id bigint, {RECORD_SCHEMA}")
+        self._bases = Versions(spark, f"{path}/base", f"{RECORD_SCHEMA}, delivery_no bigint")
+        self._changes = Versions(spark, f"{path}/changes", DELIVERIES.schema)
 
     def load(self, history: DataFrame) -> None:
         """Store the starting rows, unless that has been done."""
-        self._versions.write(INITIAL_LOAD, history.withColumn("change_id", F.lit(None).cast("long")))
+        self._bases.write(INITIAL_LOAD, history.withColumn("delivery_no", F.lit(INITIAL_LOAD)))
 
     def merge(self, deliveries: DataFrame) -> list[int]:
         """Apply the deliveries that are still missing, one by one, and return their numbers."""
-        applied = set(self._versions.numbers())
+        applied = set(self._changes.numbers())
         missing = [number for number in delivery_numbers(deliveries) if number not in applied]
+        if missing and missing[0] < self._bases.numbers()[-1]:
+            raise ValueError(f"delivery {missing[0]} is older than the last compaction")
         for number in missing:
             delivery = deliveries.where(F.col("delivery_no") == number)
-            self._versions.write(number, corrections.last_changes(delivery))
+            self._changes.write(number, corrections.last_changes(delivery))
             log.info("merged delivery %d", number)
         return missing
 
+    def compact(self) -> None:
+        """Write the merged table out, so that readers need not go through past deliveries."""
+        newest = max(self._changes.numbers(), default=INITIAL_LOAD)
+        self._bases.write(newest, self.read(as_of=newest))
+
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after delivery ``as_of``, each with its ``delivery_no``."""
-        numbers = self._versions.numbers(before=None if as_of is None else as_of + 1)
-        history, delivered = (
-            self._versions.read_numbered(part).withColumnRenamed(VERSION, "delivery_no")
-            for part in (numbers[:1], numbers[1:])
-        )
-        merged = corrections.apply_deliveries(history, delivered)
-        return merged.select(*RECORD_COLUMNS, "delivery_no")
+        before = None if as_of is None else as_of + 1
+        base = self._bases.numbers(before)[-1]
+        since = [number for number in self._changes.numbers(before) if number > base]
+        return corrections.apply_deliveries(self._bases.read(base), self._changes.read_numbered(since))
 
 
 class FeatureTable:
@@ -171,37 +180,49 @@ def _spend_figures(counts: Column) -> Column:
     )
 
 
-def daily_totals(transactions: DataFrame) -> DataFrame:
-    """The count, total and frauds of the valid payments per date and category."""
-    return _totals_by_date(_dated(transactions))
-
-
-def backfill_daily_totals(history: DataFrame, deliveries: DataFrame, path: str) -> DataFrame:
-    """Bring the totals at ``path`` up to date, rewriting only the dates that gain or lose rows.
-
-    Those dates are summed anew instead of adjusted, so repeating an update changes nothing.
-    """
-    spark = history.sparkSession
-    initial = daily_totals(history)
-    if not files.exists(spark, f"{path}/{sinks.SUCCESS_MARKER}"):
-        sinks.write_table(initial, path, partition_by=["txn_date"])
+class DailyTotals:
+    """The count, total and frauds of the valid payments per category, in one folder per date."""
 
-    rows = corrections.before_and_after(history, deliveries)
-    moved = stage(rows.where(F.col("before") != F.col("after"))).rows
-    dates = stage(_dated(moved).select("txn_date").distinct())
-    standing = lookup(_dated(rows.where("after")), dates, ["txn_date"], "semi")
-    sinks.replace_partitions(_totals_by_date(standing), path, dates.rows)
-    log.info("rewrote the totals of %d dates", dates.row_count)
-    return spark.read.schema(initial.schema).parquet(path).select(*initial.columns)
-
-
-def _dated(transactions: DataFrame) -> DataFrame:
-    return valid(transactions).withColumn("txn_date", times.utc_date(F.col("event_ts")))
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
 
+    def load(self, history: DataFrame) -> None:
+        """Store the totals of the history, unless that has been done."""
+        if not files.exists(self._spark, f"{self._path}/{sinks.SUCCESS_MARKER}"):
+            totals = self._grouped(history).agg(*self._figures(F.lit(True)))
+            sinks.write_table(self._by_date(totals), self._path, partition_by=["txn_date"])
+
+    def update(self, history: DataFrame, deliveries: DataFrame) -> None:
+        """Rewrite the dates that gain or lose rows when the deliveries are applied to the history.
+
+        Those dates are summed anew instead of adjusted, so repeating an update changes nothing.
+        """
+        moved = F.bool_or(F.col("before") != F.col("after")).alias("moved")
+        rows = corrections.before_and_after(history, deliveries)
+        totals = stage(self._grouped(rows).agg(*self._figures(F.col("after")), moved)).rows
+        dates = stage(totals.where("moved").select("txn_date").distinct())
+        filled = totals.where(F.col("txn_count") > 0).drop("moved")
+        rewritten = self._by_date(lookup(filled, dates, ["txn_date"], "semi"))
+        sinks.replace_dates(rewritten, self._path, dates.rows)
+        log.info("rewrote the totals of %d dates", dates.row_count)
 
-def _totals_by_date(dated: DataFrame) -> DataFrame:
-    return dated.groupBy("txn_date", "category").agg(
-        F.count("*").alias("txn_count"),
-        money.total(F.col("amount")).alias("total_amount"),
-        risk.fraud_count().alias("fraud_count"),
-    )
+    def read(self) -> DataFrame:
+        """The stored totals."""
+        stored = self._spark.read.schema(_DAILY_TOTALS_SCHEMA).parquet(self._path)
+        return stored.select("txn_date", *stored.drop("txn_date").columns)
+
+    def _by_date(self, totals: DataFrame) -> DataFrame:
+        return totals.repartition(settings.shuffle_partitions(self._spark), "txn_date")
+
+    @staticmethod
+    def _grouped(transactions: DataFrame) -> GroupedData:
+        txn_date = times.utc_date(F.col("event_ts")).alias("txn_date")
+        return valid(transactions).groupBy(txn_date, "category")
+
+    @staticmethod
+    def _figures(counts: Column) -> list[Column]:
+        return [
+            F.count_if(counts).alias("txn_count"),
+            money.total(F.when(counts, F.col("amount"))).alias("total_amount"),
+            F.count_if(counts & (F.col("is_fraud") == 1)).alias("fraud_count"),
+        ]

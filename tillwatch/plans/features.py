@@ -15,7 +15,7 @@ from tillwatch import files
 from tillwatch.functions import risk, times
 from tillwatch.functions.risk import STANDARD_RULES, RiskRules
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.staging import Staged, stage
+from tillwatch.operators.staging import Staged, stage_all
 from tillwatch.plans.profiles import merchant_figures, user_figures
 from tillwatch.record import RECORD_SCHEMA
 from tillwatch.sources.sinks import Written, write_table
@@ -52,14 +52,14 @@ class Baseline:
     @classmethod
     def of(cls, transactions: DataFrame) -> "Baseline":
         """All figures of the given transactions."""
-        return cls(stage(user_figures(transactions)), stage(merchant_figures(transactions)))
+        return cls(*stage_all(user_figures(transactions), merchant_figures(transactions)))
 
     @classmethod
     def for_scoring(cls, transactions: DataFrame) -> "Baseline":
         """Only the two figures that enter the risk score, which spares reading the ids."""
         users = user_figures(transactions).select("user_id", "user_avg_spend")
         merchants = merchant_figures(transactions).select("merchant_id", "merchant_fraud_rate")
-        return cls(stage(users), stage(merchants))
+        return cls(*stage_all(users, merchants))
 
     def apply(self, payments: DataFrame, rules: RiskRules = STANDARD_RULES) -> DataFrame:
         """Add the figures to each payment, and the features that follow from them."""
@@ -123,7 +123,9 @@ def run_feature_job(
 def write_by_date(features: DataFrame, output: str) -> Written:
     """Store a feature table with one folder per payment date; unreadable times get a null date."""
     txn_date = times.utc_date(times.parse_instant(F.col("timestamp")))
-    return write_table(features.withColumn("txn_date", txn_date), output, partition_by=["txn_date"])
+    # Rebalancing gives a quiet date one file and splits a huge date over many tasks.
+    dated = features.withColumn("txn_date", txn_date).hint("rebalance", "txn_date")
+    return write_table(dated, output, partition_by=["txn_date"])
 
 
 def date_inventory(dated_features: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import times
 from tillwatch.operators import backlog
 from tillwatch.operators.percentiles import SAMPLE_SIZE, exact_percentiles
 from tillwatch.operators.ranking import ARRIVAL_ORDER, last_arrived, top_per_key
-from tillwatch.operators.running import count_of, max_of, running
+from tillwatch.operators.running import count_of, max_of, running, sum_of
 from tillwatch.operators.validity import valid_events
 from tillwatch.operators.windows import WINDOW_S
 
@@ -51,7 +51,8 @@ def backlog_depth(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
     depth = F.col("backlog")
     level = F.when(depth >= FULL_DEPTH, "full").when(depth >= WARNING_DEPTH, "warning")
     flows = backlog.window_flows(valid_events(events), size_s)
-    return backlog.with_backlog(flows).withColumn("backlog_level", level.otherwise("ok"))
+    depths = running(flows, [], ["window_start"], {"backlog": sum_of(F.col("growth"))})
+    return depths.drop("growth").withColumn("backlog_level", level.otherwise("ok"))
 
 
 def latency_breach_episodes(
@@ -87,7 +88,7 @@ def lateness_profile(events: DataFrame, waits_s: Sequence[int] = CANDIDATE_WAITS
     arrivals = valid_events(events).select(*ARRIVAL_ORDER, "event_ts", "is_fraud")
     lag = times.micros_between(F.col("event_ts"), F.col("newest_seen"))
 
-    def outcome(wait_s: int):
+    def outcome(wait_s: int) -> Column:
         late = lag > wait_s * times.MICROS_PER_SECOND
         return F.struct(
             F.lit(wait_s).alias("wait_s"),

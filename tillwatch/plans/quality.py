@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import record
+from tillwatch.concurrency import side_by_side
 from tillwatch.functions import times
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.validity import with_filled
@@ -131,8 +132,11 @@ def run_validated_feature_job(table: DataFrame, output: str) -> GatedFeatures:
     for rule in rules:
         passes &= rule.holds
     rejected = transactions.where(~passes).withColumn("broken_rules", _broken(rules))
-    quarantine = write_table(rejected, f"{output}/quarantine")
-    features = write_table(add_features(transactions.where(passes)), f"{output}/features")
+    features, quarantine = side_by_side(
+        table.sparkSession,
+        lambda: write_table(add_features(transactions.where(passes)), f"{output}/features"),
+        lambda: write_table(rejected, f"{output}/quarantine"),
+    )
     log.info("%d rows passed, %d were quarantined", features.row_count, quarantine.row_count)
     return GatedFeatures(features, quarantine)
 

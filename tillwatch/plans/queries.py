@@ -23,6 +23,7 @@ from tillwatch.plans import (
     sketches,
     spend_baseline,
     traffic,
+    velocity,
 )
 from tillwatch.sources.sinks import write_table
 from tillwatch.sources.tables import DELIVERIES, EVENTS, HISTORY, MERCHANTS, RUNS, SENDS
@@ -152,9 +153,11 @@ def daily_totals_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep daily category totals right when deliveries reach past days."""
-    history, delivered = HISTORY.read(spark, data_dir), DELIVERIES.read(spark, data_dir)
-    output = output or new_folder(spark, "daily-totals")
-    return deliveries.backfill_daily_totals(history, delivered, output)
+    history = HISTORY.read(spark, data_dir)
+    table = deliveries.DailyTotals(spark, output or new_folder(spark, "daily-totals"))
+    table.load(history)
+    table.update(history, DELIVERIES.read(spark, data_dir))
+    return table.read()
 
 
 def top_risk_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +197,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each payment its user's activity in the hour and the day up to it."""
-    return behaviour.user_velocity(HISTORY.read(spark, data_dir))
+    return velocity.user_velocity(HISTORY.read(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:

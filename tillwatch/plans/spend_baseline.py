@@ -6,13 +6,13 @@ there, after a single shuffle. The few users who are too large for that take one
 aggregation per pass.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import settings
-from tillwatch.operators.lookup import lookup
+from tillwatch.operators.lookup import lookup, split_off_large_keys
 from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import with_filled
 
@@ -22,14 +22,10 @@ def robust_spend_baseline(
 ) -> DataFrame:
     """Per user: the count, mean and maximum of the positive amounts that survive the trimming."""
     spends = with_filled(transactions, "user_id").where(F.col("amount") > 0)
-    spends = spends.select("user_id", "amount")
-    sizes = spends.groupBy("user_id").agg(F.count("*").alias("txn_count"))
-    large = stage(sizes.where(F.col("txn_count") > settings.rows_per_task(spends.sparkSession)))
-
-    parts = [_trim_in_arrays(lookup(spends, large, ["user_id"], "anti"), deviations, max_passes)]
-    if large.row_count:
-        large_spends = lookup(spends, large, ["user_id"], "inner")
-        parts += _trim_by_aggregation(large_spends, deviations, max_passes)
+    ordinary, large = split_off_large_keys(spends.select("user_id", "amount"), "user_id")
+    parts = [_trim_in_arrays(ordinary, deviations, max_passes)]
+    if large is not None:
+        parts += _trim_by_aggregation(stage(large).rows, deviations, max_passes)
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -85,33 +81,27 @@ def _below_ceiling(amounts: Column, deviations: float) -> Column:
     return F.aggregate(amounts, F.lit(0.0), _plus, given_total)
 
 
-def _trim_by_aggregation(spends: DataFrame, deviations: float, max_passes: int) -> list[DataFrame]:
+def _trim_by_aggregation(
+    spends: DataFrame, deviations: float, max_passes: int
+) -> Iterator[DataFrame]:
     """For each number of passes, the users who are done after it."""
-    amount, copies = F.col("amount"), F.col("copies")
-    user = ("user_id", "txn_count")
-    kept = stage(spends.groupBy(*user, "amount").agg(F.count("*").alias("copies"))).rows
-    all_amounts = kept
-    done = []
+    # The float mean of equal amounts can lie just below them, so they are given no ceiling.
+    varies = F.min("amount") < F.max("amount")
+    ceiling = F.when(varies, F.avg("amount") + deviations * F.stddev_samp("amount"))
+    goes_on = (F.col("max_kept_amount") > F.col("ceiling")).eqNullSafe(True)
+    kept = spends.withColumn("txn_count", F.lit(0))
     for passes in range(max_passes + 1):
-        means = kept.groupBy(*user).agg((F.sum(amount * copies) / F.sum(copies)).alias("mean"))
-        squares = F.sum(copies * F.pow(amount - F.col("mean"), 2))
-        ceiling = F.col("mean") + deviations * F.sqrt(F.try_divide(squares, F.sum(copies) - 1))
         figures = stage(
-            lookup(kept, means, user)
-            .groupBy(*user, "mean")
-            .agg(
-                F.sum(copies).alias("kept_count"),
-                F.max(amount).alias("max_kept_amount"),
-                ceiling.alias("ceiling"),
+            kept.groupBy("user_id").agg(
+                F.greatest(F.max("txn_count"), F.count("*")).alias("txn_count"),
+                F.count("*").alias("kept_count"),
+                F.avg("amount").alias("robust_avg_spend"),
+                F.max("amount").alias("max_kept_amount"),
+                F.when(F.lit(passes < max_passes), ceiling).alias("ceiling"),
             )
-            .withColumnRenamed("mean", "robust_avg_spend")
-        ).rows
-        goes_on = (F.col("max_kept_amount") > F.col("ceiling")) & F.lit(passes < max_passes)
-        finished = figures.where(~goes_on.eqNullSafe(True))
-        done.append(finished.drop("ceiling").withColumn("rounds", F.lit(passes)))
-        ceilings = stage(figures.where(goes_on).select("user_id", "ceiling"))
-        if not ceilings.row_count:
-            break
-        limited = lookup(all_amounts, ceilings, ["user_id"], "inner")
-        kept = limited.where(amount <= F.col("ceiling")).drop("ceiling")
-    return done
+        )
+        if not figures.row_count:
+            return
+        yield figures.rows.where(~goes_on).drop("ceiling").withColumn("rounds", F.lit(passes))
+        limited = lookup(spends, figures, ["user_id"], "inner")
+        kept = limited.where(goes_on & (F.col("amount") <= F.col("ceiling")))

@@ -21,6 +21,8 @@ _EVERYWHERE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _ON_ONE_MACHINE = {
+    # Opening a local file is cheap, so even small ones are worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # On a local disk the default manager starts several shell commands for each file it renames.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwatch import files
-from tillwatch.operators.staging import stage
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +40,9 @@ def write_table(
 ) -> Written:
     """Write ``rows`` in place of whatever ``path`` held, counting them in the same pass.
 
-    ``chunk_size`` limits the rows per file. ``partition_by`` makes a folder per value; the rows
-    are rebalanced first, which gives a small value one file and splits a huge one.
+    ``chunk_size`` limits the rows per file. ``partition_by`` makes a folder per value.
     """
     started = time.monotonic()
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     counted = Observation()
     writer = rows.observe(counted, F.count("*").alias("rows")).write.options(
         **PARQUET_OPTIONS, partitionOverwriteMode="static", maxRecordsPerFile=chunk_size or 0
@@ -65,15 +61,13 @@ def write_chunked(
     return write_table(rows.repartition(partitions), path, chunk_size=chunk_size)
 
 
-def replace_partitions(rows: DataFrame, path: str, dates: DataFrame) -> None:
+def replace_dates(rows: DataFrame, path: str, dates: DataFrame) -> None:
     """Make ``rows`` the whole content of some date folders of a table, and leave the others alone.
 
     ``dates`` has the table's partition column. A date for which there are no rows is emptied.
     """
     (column,) = dates.columns
-    rows = stage(rows).rows
-    writer = rows.hint("rebalance", column).write
-    writer.options(**PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(
+    rows.write.options(**PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(
         path, mode="overwrite", partitionBy=column
     )
     # A dynamic overwrite only reaches the folders for which it has rows.

@@ -48,7 +48,7 @@ class Versions:
         folders = [self._folder(n) for n in (self.numbers() if numbers is None else numbers)]
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._numbered)
-            return self._spark.range(0).select(*nulls)
+            return self._spark.range(1).select(*nulls).limit(0)
         reader = self._spark.read.schema(self._numbered).option("basePath", self._path)
         return reader.parquet(*folders).select(*self._numbered.names)
 
@@ -64,7 +64,9 @@ class Versions:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest version, for a table that each version replaces."""
-        return self.read_numbered(self.numbers(before)[-1:]).drop(VERSION)
+        follows_directly = before is not None and self.has(before - 1)
+        newest = [before - 1] if follows_directly else self.numbers(before)[-1:]
+        return self.read_numbered(newest).drop(VERSION)
 
     def _folder(self, number: int) -> str:
         return f"{self._path}/{VERSION}={number}"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.concurrency import side_by_side
 from tillwatch.functions.payloads import decode_record
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.ranking import first_deliveries
@@ -46,8 +47,11 @@ def sort_events(events: DataFrame, consumer: Consumer) -> Landed:
     accepted, quarantine = consumer.table("events", EVENT_SCHEMA), Quarantine(consumer)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        accepted.write(batch_id, batch.where(is_valid()))
-        quarantine.take_from(batch, batch_id)
+        side_by_side(
+            consumer.spark,
+            lambda: accepted.write(batch_id, batch.where(is_valid())),
+            lambda: quarantine.take_from(batch, batch_id),
+        )
 
     consumer.run(consumer.each_batch(events, "intake", step))
     return Landed(accepted.read_all(), quarantine.read())
@@ -65,8 +69,11 @@ def deduplicate_events(events: DataFrame, consumer: Consumer) -> Landed:
         firsts = first_deliveries(batch.where(is_valid()))
         if batch_id:
             firsts = _not_yet_stored(firsts, kept.read_all(before=batch_id), "transaction_id")
-        kept.write(batch_id, firsts)
-        quarantine.take_from(batch, batch_id)
+        side_by_side(
+            consumer.spark,
+            lambda: kept.write(batch_id, firsts),
+            lambda: quarantine.take_from(batch, batch_id),
+        )
 
     consumer.run(consumer.each_batch(events, "intake", step))
     return Landed(kept.read_all(), quarantine.read())

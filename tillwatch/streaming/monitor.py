@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.concurrency import side_by_side
 from tillwatch.functions import times
 from tillwatch.operators import backlog, percentiles
 from tillwatch.operators.percentiles import PERCENTILES, SAMPLE_SIZE
 from tillwatch.operators.ranking import last_arrived
 from tillwatch.operators.rolling import RollingSample
+from tillwatch.operators.running import running, sum_of
 from tillwatch.operators.validity import valid, valid_events
-from tillwatch.operators.windows import WINDOW_S, with_total_processed
+from tillwatch.operators.windows import WINDOW_S
 from tillwatch.plans import traffic
 from tillwatch.record import RECORD_TYPES
 from tillwatch.streaming.consumer import Consumer
@@ -88,18 +90,24 @@ def monitor(
     flows = consumer.table("flows", backlog.FLOW_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        quarantine.take_from(batch, batch_id)
         latencies = valid_events(batch)
-        flows.write(batch_id, backlog.window_flows(latencies, size_s))
-        rolling.advance(latencies, batch_id)
+        side_by_side(
+            consumer.spark,
+            lambda: rolling.advance(latencies, batch_id),
+            lambda: flows.write(batch_id, backlog.window_flows(latencies, size_s)),
+            lambda: quarantine.take_from(batch, batch_id),
+        )
 
     consumer.run(consumer.append(totals, "windows"), consumer.each_batch(events, "health", step))
 
-    counted = with_total_processed(consumer.appended(totals, "windows"), "total_txns")
-    depths = backlog.with_backlog(backlog.merge_flows(flows.read_all()))
-    report = counted.join(rolling.read(), "window_start").join(depths, "window_start")
-    queue_depth = F.col("backlog").alias("queue_depth")
-    return report.select(*totals.columns, *PERCENTILES, queue_depth, "total_processed")
+    so_far = {"queue_depth": sum_of(F.col("growth")), "total_processed": sum_of(F.col("received"))}
+    levels = running(backlog.merge_flows(flows.read_all()), [], ["window_start"], so_far)
+    return (
+        consumer.appended(totals, "windows")
+        .join(rolling.read(), "window_start")
+        .join(levels, "window_start")
+        .select(*totals.columns, *PERCENTILES, *so_far)
+    )
 
 
 def summarize_stream(
@@ -110,10 +118,13 @@ def summarize_stream(
     samples = consumer.table("latency_samples", _SAMPLE_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        tallies.write(batch_id, traffic.arrival_tallies(batch, size_s))
         latencies = valid_events(batch).select(*_SAMPLE_COLUMNS)
         seen = latencies.unionByName(samples.read_latest(before=batch_id))
-        samples.write(batch_id, last_arrived(seen, last_n))
+        side_by_side(
+            consumer.spark,
+            lambda: samples.write(batch_id, last_arrived(seen, last_n)),
+            lambda: tallies.write(batch_id, traffic.arrival_tallies(batch, size_s)),
+        )
 
     needed = events.select("seq", "arrival_ts", "timestamp", "category", "amount")
     consumer.run(consumer.each_batch(needed, "summary", step))
