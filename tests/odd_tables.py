@@ -14,8 +14,11 @@ _USERS = [1] * 8 + [None, 0, -5, 2**40, *range(2, 12)]
 _MERCHANTS = [1] * 5 + [None, 0, 2, 3, 4, 5, 99]
 _NAMES = ["Café One", " CAFÉ  one ", "Café One", "\tCafé One", "", "x" * 3000, None]
 _CATEGORIES = ["retail"] * 8 + ["travel"] * 4 + ["Retail", "retail ", "", "旅行", None]
-_AMOUNTS = [None, 0.0, -0.001, -1.0, -2.675, 0.004, 0.1 + 0.2, 2.675, 10.0, 10.0, 60_000.0, 2_500_000.005]
-_UNREADABLE = [None, "", "n/a", "2024", "2024-02-30 10:00:00", " 2024-01-01 00:00:00", "2024-01-01 24:00:00"]
+_AMOUNTS = [None, 0.0, -0.001, -1.0, -2.675, 0.004, 0.1 + 0.2, 2.675, 10.0, 10.0, 6e4, 2500000.005]
+_UNREADABLE = [
+    *(None, "", "n/a", "2024"),
+    *("2024-02-30 10:00:00", " 2024-01-01 00:00:00", "2024-01-01 24:00:00"),
+]
 _NUDGES_S = [0, 0, 0, 0, 1e-6, -1e-6, 0.0004]
 
 
@@ -124,6 +127,7 @@ def _messages(dice: random.Random) -> list[Record]:
     for number in range(120):
         twist = dice.choice([{}, {}, {"amount": "12"}, {"user_id": 1.5}, {"extra": {"amount": 1}}])
         text = json.dumps(_payment(dice, at(number)) | twist)
-        payload = dice.choice([text] * 12 + [None, "", "null", "7", f"[{text}]", text[:-9], text * 2])
+        broken = [None, "", "null", "7", f"[{text}]", text[:-9], text * 2]
+        payload = dice.choice([text] * 12 + broken)
         rows.append({"message_id": number, "arrival_ts": at(number), "payload": payload})
     return rows + dice.sample(rows, 30)

@@ -32,7 +32,7 @@ def data_files(folder):
     return set(Path(folder).rglob("*.parquet"))
 
 
-def test_merging_resumes_at_the_first_missing_delivery(spark, history, delivered, odd_dir, tmp_path):
+def test_merging_resumes_where_it_stopped(spark, history, delivered, odd_dir, tmp_path):
     table = deliveries.TransactionTable(spark, str(tmp_path))
     table.load(history)
     assert table.merge(first_only(delivered)) == [1]
@@ -70,7 +70,7 @@ def test_refreshing_in_steps_equals_a_rebuild(spark, history, delivered, odd_dir
     assert_as_stated(opened_before, "fraud_features", odd_dir)
 
 
-def test_later_deliveries_leave_earlier_merchant_versions_alone(history, delivered, odd_dir, tmp_path):
+def test_earlier_merchant_versions_are_left_alone(history, delivered, odd_dir, tmp_path):
     deliveries.store_merchant_versions(history, first_only(delivered), str(tmp_path))
     early_files = data_files(tmp_path)
     versions = deliveries.store_merchant_versions(history, delivered, str(tmp_path))

@@ -22,17 +22,21 @@ def by_key(table, *keys):
     return {key(row): row for row in table.to_pylist()}
 
 
-def assert_close_counts(estimates, truths):
-    errors, truths = np.abs(np.subtract(estimates, truths)), np.array(truths)
-    assert (errors > np.maximum(0.05 * truths, 2)).sum() <= 0.01 * len(truths)
-    assert (errors <= np.maximum(0.15 * truths, 5)).all()
+def assert_close_counts(found, truths, column):
+    estimated, true = (np.array([rows[key][column] for key in found]) for rows in (found, truths))
+    errors = np.abs(estimated - true)
+    assert (errors > np.maximum(0.05 * true, 2)).sum() <= 0.01 * len(true)
+    assert (errors <= np.maximum(0.15 * true, 5)).all()
 
 
 def test_latency_percentiles_lie_within_half_a_percent_of_rank(spark, folder):
     exact = f"""
-        SELECT grain, if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'day'), arrival_ts))
-               AS period_start, list_sort(list(latency_ms)) AS latencies
-        FROM (SELECT *, unnest(['minute', 'hour', 'all']) AS grain FROM ({statement("valid_events")}))
+        SELECT grain, period_start, list_sort(list(latency_ms)) AS latencies
+        FROM (
+            SELECT latency_ms, unnest(['minute', 'hour', 'all']) AS grain,
+                   date_trunc(unnest(['minute', 'hour', NULL]), arrival_ts) AS period_start
+            FROM ({statement("valid_events")})
+        )
         GROUP BY ALL
     """
     keys = ("grain", "period_start")
@@ -51,7 +55,8 @@ def test_latency_percentiles_lie_within_half_a_percent_of_rank(spark, folder):
 
 def test_distinct_users_per_day_month_and_overall(spark, folder):
     exact = f"""
-        SELECT merchant_id, grain, period_start, count(*) AS n, count(DISTINCT user_id) AS users
+        SELECT merchant_id, grain, period_start, count(*) AS n,
+               count(DISTINCT user_id) AS user_estimate
         FROM (
             SELECT *, unnest(['day', 'month', 'all']) AS grain,
                    unnest([txn_date, date_trunc('month', txn_date)::DATE, NULL]) AS period_start
@@ -64,7 +69,7 @@ def test_distinct_users_per_day_month_and_overall(spark, folder):
     truths = by_key(run_sql(exact, folder), *keys)
     found = by_key(queries.approx_distinct_users(spark, folder).toArrow(), *keys)
     assert {k: r["txn_count"] for k, r in found.items()} == {k: r["n"] for k, r in truths.items()}
-    assert_close_counts([found[k]["user_estimate"] for k in found], [truths[k]["users"] for k in found])
+    assert_close_counts(found, truths, "user_estimate")
 
 
 def test_active_accounts_per_closed_window(spark, folder):
@@ -79,7 +84,7 @@ def test_active_accounts_per_closed_window(spark, folder):
     found = by_key(approx_active_users_stream(spark, folder).toArrow(), "window_start")
     assert {k: r["total_txns"] for k, r in found.items()} == {k: r["n"] for k, r in truths.items()}
     for name in ("user_estimate", "merchant_estimate"):
-        assert_close_counts([found[k][name] for k in found], [truths[k][name] for k in found])
+        assert_close_counts(found, truths, name)
 
 
 def test_no_heavy_account_is_missed(spark, folder):
@@ -103,7 +108,8 @@ def test_risk_percentiles_are_ordered_and_within_half_a_percent(spark, folder):
     assert rows.risk_percentile.isna().equals(rows.fraud_risk_score.isna())
     ranked = rows.dropna(subset="fraud_risk_score").sort_values("fraud_risk_score")
     scores, standing = ranked.fraud_risk_score, ranked.risk_percentile
-    lower, at_most = (scores.rank(method="min") - 1) / len(scores), scores.rank(method="max", pct=True)
+    lower = (scores.rank(method="min") - 1) / len(scores)
+    at_most = scores.rank(method="max", pct=True)
     assert standing.between(lower - 0.005, at_most + 0.005).all()
     assert standing.is_monotonic_increasing
     assert (standing.groupby(scores).agg(pd.Series.nunique) == 1).all()

@@ -78,14 +78,15 @@ def test_the_job_refuses_to_replace_a_folder_that_holds_its_input(spark, tmp_pat
 
 def test_features_are_stored_by_date_and_keep_undated_rows(spark, tmp_path):
     rows = [payment(timestamp=iso(0)), payment(timestamp=iso(86_400)), payment(timestamp=None)]
-    written = features.write_by_date(features.add_features(frame(spark, HISTORY, rows)), str(tmp_path))
+    featured = features.add_features(frame(spark, HISTORY, rows))
+    written = features.write_by_date(featured, str(tmp_path))
     assert len(list(tmp_path.glob("txn_date=*"))) == written.row_count == 3
     one_day = spark.read.parquet(f"{tmp_path}/txn_date=2024-01-02")
     assert (len(one_day.columns), tuples(one_day, "user_txn_count")) == (26, [(3,)])
 
 
 def test_the_gate_names_the_broken_rules_and_keeps_bad_rows_out_of_figures(spark, tmp_path):
-    rows = [payment(category=None), payment(amount=60_000.0, timestamp="soon"), payment(amount=None)]
+    rows = [payment(category=None), payment(amount=6e4, timestamp="soon"), payment(amount=None)]
     gated = quality.run_validated_feature_job(frame(spark, HISTORY, rows), str(tmp_path))
     assert (gated.features.row_count, gated.quarantine.row_count) == (1, 2)
     assert tuples(gated.features.rows, "user_total_spend", "user_txn_count") == [(10.0, 1)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tillwatch.functions import money, times
 from tillwatch.functions.payloads import decode_record
+from tillwatch.functions.rounding import rounded
 from tillwatch.plans import cleaning
 
 READABLE = {
@@ -56,7 +57,8 @@ def test_readable_text_gives_its_instant_and_calendar_parts_in_utc(spark):
     found = evaluate(spark, "string", READABLE, described)
     for parts, uniform in zip(found, READABLE.values(), strict=True):
         moment = datetime.fromisoformat(uniform).replace(tzinfo=UTC)
-        assert list(parts.values()) == [moment, uniform, moment.date(), moment.hour, moment.weekday()]
+        calendar = [moment.date(), moment.hour, moment.weekday()]
+        assert list(parts.values()) == [moment, uniform, *calendar]
 
 
 def test_unreadable_text_gives_null_and_never_fails(spark):
@@ -105,6 +107,14 @@ def test_totals_equal_decimal_arithmetic(spark, amounts):
     assert evaluate(spark, "double", amounts, money.total) == [cents]
 
 
+@settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.floats(-1e15, 1e15) | st.decimals(-999, 999, places=7).map(float), min_size=20))
+def test_fast_rounding_equals_decimal_rounding(spark, values):
+    values = [*values, 0.0078125, -1.0000005, 0.4999995, -1e-9]
+    exact = [float(Decimal(repr(v)).quantize(Decimal("1e-6"), ROUND_HALF_UP)) for v in values]
+    assert evaluate(spark, "double", values, lambda value: rounded(value, 6)) == exact
+
+
 def test_a_total_without_amounts_is_null(spark):
     assert evaluate(spark, "double", [None], money.total) == [None]
 

@@ -45,7 +45,7 @@ def test_fitted_risk_weights_reach_the_least_loss(spark, data_dir):
         curvature = inputs.T * (chance * (1 - chance)) @ inputs
         best -= 0.5 * np.linalg.solve(curvature, inputs.T @ (chance - labels))
 
-    ((train_rows, fraud_rows, *weights, log_loss),) = tuples(queries.fit_risk_weights(spark, data_dir))
+    train_rows, fraud_rows, *weights, log_loss = queries.fit_risk_weights(spark, data_dir).first()
     assert (train_rows, fraud_rows) == (len(labels), labels.sum())
     assert log_loss == pytest.approx(loss(np.array(weights)), rel=1e-9)
     assert log_loss == pytest.approx(loss(best), rel=1e-5)
@@ -61,6 +61,15 @@ def test_risk_weights_with_separable_or_missing_labels(spark):
     assert fitted([*clean, (1, None, 0.1, 0.4)]) == (2, 0, None, None, None, None, None)
 
 
+def test_one_huge_ratio_does_not_stall_the_fit(spark):
+    def total_loss(rows):
+        scored = frame(spark, f"is_fraud bigint, {SCORE_INPUTS}", rows)
+        return risk_weights.fit_risk_weights(scored).first().log_loss * len(rows)
+
+    usual = [(int(n % 10 < ratio), float(ratio), 0.02, 0.0) for ratio in (1, 5) for n in range(100)]
+    assert total_loss([*usual, (1, 1e8, 0.02, 0.0)]) == pytest.approx(total_loss(usual), rel=1e-4)
+
+
 def test_the_classifier_ranks_and_calibrates_held_out_payments(spark, data_dir, tmp_path):
     scores = to_pandas(queries.fraud_classifier(spark, data_dir, str(tmp_path)))
     labelled = scores.dropna(subset="is_fraud")
@@ -127,7 +136,7 @@ def test_the_online_model_picks_up_a_new_pattern_across_restarts(spark, tmp_path
 
 def test_segments_are_tight_and_users_lie_nearest_their_own(spark, data_dir):
     users = to_pandas(queries.user_segments(spark, data_dir))
-    axes = users[["avg_amount_log", "night_share", "weekend_share"]].assign(n=np.log(users.txn_count))
+    axes = users.drop(columns=["user_id", "segment"]).assign(txn_count=np.log(users.txn_count))
     points = (axes - axes.mean()) / axes.std()
     means = points.groupby(users.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -170,10 +179,14 @@ def test_the_forecast_ignores_the_future_and_shrugs_off_a_spike(spark):
 def test_planted_oddities_score_highest_and_are_explained(spark):
     dice = random.Random(2)
     usual = [payment(user_id=n % 20, amount=dice.uniform(8, 12)) for n in range(600)]
-    planted = [payment(transaction_id="a", country="JP"), payment(transaction_id="b", hour_of_day=3)]
-    planted += [payment(transaction_id="c", amount=40_000.0)]
+    planted = [
+        payment(transaction_id="a", country="JP"),
+        payment(transaction_id="b", hour_of_day=3),
+        payment(transaction_id="c", amount=40_000.0),
+    ]
     scores = anomalies.transaction_anomalies(frame(spark, HISTORY, usual + planted))
-    top = dict(tuples(scores.orderBy(F.desc("anomaly_score")).limit(3), "transaction_id", "main_aspect"))
+    highest = scores.orderBy(F.desc("anomaly_score")).limit(3)
+    top = dict(tuples(highest, "transaction_id", "main_aspect"))
     assert (top["a"], top["b"], top["c"][:6]) == ("country_for_user", "hour", "amount")
 
 

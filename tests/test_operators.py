@@ -14,6 +14,7 @@ from tillwatch.operators.compare import same_rows
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.percentiles import exact_percentiles, recent_percentiles
+from tillwatch.operators.ranking import without_outdated
 from tillwatch.operators.rolling import RollingSample
 from tillwatch.operators.running import count_of, max_of, running, sum_of
 from tillwatch.operators.search import with_position
@@ -151,7 +152,10 @@ def test_recent_percentiles_forget_the_oldest_events(spark):
 def test_rolling_sample_equals_brute_force(spark, last_n):
     dice = random.Random(last_n)
     seconds = [dice.choice([15, dice.randrange(300)]) for _ in range(200)]
-    arrivals = sorted((s, seq, dice.choice("aab"), dice.randrange(-50, 999)) for seq, s in enumerate(seconds))
+    arrivals = sorted(
+        (second, seq, dice.choice("aab"), dice.randrange(-50, 999))
+        for seq, second in enumerate(seconds)
+    )
 
     def sample(category, before):
         return [row for row in arrivals if row[2] == category and row[0] < before][-last_n:]
@@ -167,13 +171,23 @@ def test_rolling_sample_equals_brute_force(spark, last_n):
     assert tuples(rolling.tail(), "seq") == sorted((r[1],) for c in "ab" for r in sample(c, 300))
 
 
+def test_thinning_a_fast_stream_keeps_the_last_events_of_every_key(spark):
+    fast = [("fast", at(seq / 1_000), seq, seq) for seq in range(4_000)]
+    slow = [("slow", at(second), -second, 0) for second in range(1, 6)]
+    events = frame(spark, LATENCY_SCHEMA, fast + slow)
+    assert tuples(without_outdated(stage(events), ["category"], 3)) == fast[-100:] + slow
+
+    per_second = RollingSample(events, ["category"], 1, 3).percentiles().where("category = 'fast'")
+    assert tuples(per_second, "p50") == [(0.998,), (1.998,), (2.998,), (3.998,)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    chain = random.Random(3).sample(range(300), 300)
-    star = [(-1, leaf) for leaf in range(1_000, 1_200)]
-    edges = [*pairwise(chain), *star, *star, (5_000, 5_000)]
+    chain = random.Random(3).sample(range(100_000), 100_000)
+    star = [(-1, leaf) for leaf in range(-200, -1)]
+    edges = [*pairwise(chain), *star, *star, (-500, -500)]
     found = connected_components(frame(spark, "node bigint, neighbour bigint", edges))
-    groups = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("members"))
-    assert tuples(groups, "members") == [([-1, *range(1_000, 1_200)],), (list(range(300)),)]
+    groups = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+    assert tuples(groups.drop("component")) == [(-200, -1, 200), (0, 99_999, 100_000)]
 
 
 def test_auc_counts_a_tie_as_half(spark):

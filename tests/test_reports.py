@@ -23,7 +23,8 @@ def test_a_run_stops_at_its_retry_limit(spark, limit, expected):
 
 def test_a_stall_needs_more_than_two_seconds_on_both_counts(spark):
     events = frame(spark, EVENTS, [event(n, second) for n, second in enumerate([0, 2, 10, 20])])
-    sends = frame(spark, SENDS, [(n, 1, at(s), None) for n, s in enumerate([2, 8, 10.5, 17.999999])])
+    sent = [2, 8, 10.5, 17.999999]
+    sends = frame(spark, SENDS, [(n, 1, at(second), None) for n, second in enumerate(sent)])
     assert tuples(runs.consumer_stalls(events, sends), "gap_s", "sends_in_gap", "cause") == [
         (8, 0, "producer_idle"),
         (10, 2, "consumer_stalled"),

@@ -51,9 +51,8 @@ def test_generated_columns_follow_their_distributions(generated):
     ranges = {"user_id": (1_000, 99_999), "merchant_id": (1, 200), "hour_of_day": (0, 23)}
     for column, (low, high) in (ranges | {"day_of_week": (0, 6)}).items():
         assert generated[column].between(low, high).all()
-        assert_mean(generated[column], (low + high) / 2, math.sqrt(((high - low + 1) ** 2 - 1) / 12))
-    lists = {"category": record.CATEGORIES, "currency": record.CURRENCIES, "country": record.COUNTRIES}
-    shares = [(name, v, 1 / len(values)) for name, values in lists.items() for v in values]
+        assert_mean(generated[column], (low + high) / 2, np.arange(low, high + 1).std())
+    shares = [(n, v, 1 / len(values)) for n, values in record.USUAL_VALUES.items() for v in values]
     for column, value, share in [*shares, ("is_fraud", 1, 0.02)]:
         assert_mean(generated[column] == value, share, math.sqrt(share * (1 - share)))
     logs = np.log(generated.amount)

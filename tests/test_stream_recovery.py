@@ -57,7 +57,7 @@ def test_three_batches_and_a_crash_give_the_whole_result(
     assert_as_stated(deliver_and_run(2), name, feed)
 
 
-@pytest.mark.parametrize(("ahead", "behind"), [(EVENTS, SENDS), (SENDS, EVENTS)], ids=["events", "sends"])
+@pytest.mark.parametrize(("ahead", "behind"), [(EVENTS, SENDS), (SENDS, EVENTS)])
 def test_overdue_sends_when_one_stream_runs_far_ahead(spark, odd_rows, tmp_path, ahead, behind):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
     add_file(feed, ahead, odd_rows[ahead])

@@ -110,7 +110,8 @@ def test_every_event_lands_in_exactly_one_table(feed, consumer):
     ]
     landed = intake.sort_events(feed(rows), consumer)
     assert tuples(landed.accepted, "seq") == [(1,)]
-    assert tuples(landed.rejected, "seq", "reject_reason") == [(2, "bad_timestamp"), (3, "no_category")]
+    reasons = tuples(landed.rejected, "seq", "reject_reason")
+    assert reasons == [(2, "bad_timestamp"), (3, "no_category")]
 
 
 def test_rejected_messages_keep_their_payload(feed, consumer):

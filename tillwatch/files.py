@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
-        raise RuntimeError(f"set {settings.SHARED_FOLDER} to a folder that every executor can reach")
+        raise RuntimeError(f"set {settings.SHARED_FOLDER} to a folder that all executors reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()
 

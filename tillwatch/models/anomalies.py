@@ -31,7 +31,7 @@ def _aspects() -> dict[str, Column]:
 
 
 def transaction_anomalies(transactions: DataFrame) -> DataFrame:
-    """Each payment with its ``anomaly_score``, 0 at the most usual, and the ``main_aspect`` of it."""
+    """Each payment with its ``anomaly_score``, 0 at the most usual, and its ``main_aspect``."""
     shown = ("transaction_id", "user_id", "merchant_id", "amount", "timestamp", "is_fraud")
     aspects = _aspects()
     habits = Habits.of(transactions.withColumn("is_fraud", F.lit(None).cast("long")))

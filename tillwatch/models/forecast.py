@@ -84,4 +84,4 @@ def _with_seen(counts: DataFrame) -> DataFrame:
     # Half as much again as is typical, plus four deviations of counting noise.
     ceiling = 1.5 * typical + 4 * F.sqrt(typical + 1)
     past = counts.withColumn("seen", F.when(day.between(first_day, -1), count))
-    return past.withColumn("seen", F.when(F.col("seen") > ceiling, ceiling).otherwise(F.col("seen")))
+    return past.withColumn("seen", F.when(F.col("seen").isNotNull(), F.least("seen", ceiling)))

@@ -36,10 +36,8 @@ class Habits:
     @classmethod
     def of(cls, payments: DataFrame) -> "Habits":
         """Learn the habits from ``payments``."""
-        visits = (F.struct(F.count_if(F.col("country") == c), F.lit(c).alias("c")) for c in COUNTRIES)
-        home_country = F.greatest(*visits)["c"].alias("home_country")
         users, merchants = stage_all(
-            payments.groupBy("user_id").agg(*_size_sums("user"), home_country),
+            payments.groupBy("user_id").agg(*_size_sums("user"), _home_country()),
             payments.groupBy("merchant_id").agg(
                 *_size_sums("merchant"),
                 risk.fraud_count().alias("merchant_frauds"),
@@ -90,4 +88,17 @@ def _size() -> Column:
 
 
 def _size_sums(account: str) -> list[Column]:
-    return [F.sum(_size()).alias(f"{account}_size_sum"), F.count("amount").alias(f"{account}_sized")]
+    return [
+        F.sum(_size()).alias(f"{account}_size_sum"),
+        F.count("amount").alias(f"{account}_sized"),
+    ]
+
+
+def _home_country() -> Column:
+    """Aggregate: the usual country with the most payments, or null if there was none in any."""
+    visits = (
+        F.struct(F.count_if(F.col("country") == code).alias("payments"), F.lit(code).alias("code"))
+        for code in COUNTRIES
+    )
+    favourite = F.greatest(*visits)
+    return F.when(favourite["payments"] > 0, favourite["code"]).alias("home_country")

@@ -84,7 +84,7 @@ def _model_columns(events: DataFrame) -> DataFrame:
 
 
 def _updated(belief: Belief, evidence: Evidence, measured_at: np.ndarray, memory: int) -> Belief:
-    """The belief after one Newton step on new evidence. Old labels fade over ``memory`` new ones."""
+    """The belief after a Newton step on new evidence. Old labels fade over ``memory`` new ones."""
     gradient = evidence.gradient + evidence.curvature @ (belief.weights - measured_at)
     precision = belief.precision * math.exp(-evidence.labels / memory) + evidence.curvature
     step = logistic.newton_step(gradient, precision + RIDGE * np.eye(len(gradient)))

@@ -82,7 +82,8 @@ def _as_evidence(sums: Row) -> Evidence:
     gradient = np.array([value or 0.0 for value in sums.gradient])
     upper = np.zeros((len(gradient), len(gradient)))
     upper[np.triu_indices_from(upper)] = [value or 0.0 for value in sums.triangle]
-    return Evidence(sums.labels, sums.frauds, sums.loss or 0.0, gradient, upper + np.triu(upper, 1).T)
+    curvature = upper + np.triu(upper, 1).T
+    return Evidence(sums.labels, sums.frauds, sums.loss or 0.0, gradient, curvature)
 
 
 def fit(
@@ -120,5 +121,6 @@ def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """The move to the bottom of a quadratic loss. Constant or repeated inputs do no harm."""
     scale = np.sqrt(np.diag(curvature))
     scale[scale == 0] = 1.0
-    solution, *_ = np.linalg.lstsq(curvature / np.outer(scale, scale), -gradient / scale, _FLOAT_NOISE)
+    balanced = curvature / np.outer(scale, scale)
+    solution, *_ = np.linalg.lstsq(balanced, -gradient / scale, rcond=_FLOAT_NOISE)
     return solution / scale

@@ -10,60 +10,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.staging import Staged, stage
+from tillwatch.operators.staging import Staged, stage, with_fresh_estimate
+
+_STEPS_PER_ESTIMATE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` a ``component``, the id of one of its members.
 
-    ``edges`` has the columns ``node`` and ``neighbour``. Nodes linked only to themselves get no row.
+    ``edges`` has two columns of node ids. A node that is linked only to itself gets no row.
     """
     remaining = stage(_distinct_links(edges))
     steps: list[Staged] = []
     while remaining.row_count:
         steps.append(stage(_representatives(remaining.rows, len(steps))))
         remaining = stage(_contract(remaining.rows, steps[-1]))
+        if len(steps) % _STEPS_PER_ESTIMATE == 0:
+            remaining = with_fresh_estimate(remaining)
     if not steps:
-        return remaining.rows.select("node", F.col("neighbour").alias("component"))
+        return remaining.rows.toDF("node", "component")
 
     # The steps shrink, so composing them from the last keeps all joins but one small.
     labels = steps.pop()
     while steps:
-        earlier = steps.pop().rows.select(F.col("node").alias("member"), F.col("component"))
-        labels = stage(_relabel(earlier, "component", labels).withColumnRenamed("member", "node"))
+        relabelled = _relabel(steps.pop().rows.toDF("member", "label"), "label", labels)
+        labels = stage(relabelled.toDF("node", "component"))
     return labels.rows
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     return (
-        edges.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-        .where(F.col("node") != F.col("neighbour"))
+        edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .where(F.col("low") != F.col("high"))
         .distinct()
     )
 
 
-def _representatives(edges: DataFrame, step: int) -> DataFrame:
+def _representatives(links: DataFrame, step: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("id"))
+        drawn = F.xxhash64(F.lit(f"step {step}"), end)
+        return F.struct(drawn.alias("hash"), F.col(end).alias("id"))
 
     return (
-        edges.withColumn("winner", F.least(ticket("node"), ticket("neighbour")))
-        .select(F.explode(F.array("node", "neighbour")).alias("node"), "winner.*")
+        links.withColumn("winner", F.least(ticket("low"), ticket("high")))
+        .select(F.explode(F.array("low", "high")).alias("node"), "winner.*")
         .groupBy("node")
         .agg(F.min_by("id", "hash").alias("component"))
     )
 
 
-def _contract(edges: DataFrame, representatives: Staged) -> DataFrame:
-    ends = edges.toDF("one_end", "other_end")
-    for end in ends.columns:
-        ends = _relabel(ends, end, representatives)
-    return _distinct_links(ends)
+def _contract(links: DataFrame, representatives: Staged) -> DataFrame:
+    for end in ("low", "high"):
+        links = _relabel(links, end, representatives)
+    return _distinct_links(links)
 
 
 def _relabel(rows: DataFrame, column: str, labels: Staged) -> DataFrame:
     """Replace the node ids in ``column`` by their label, where they have one."""
-    others = [name for name in rows.columns if name != column]
     labelled = lookup(rows.withColumnRenamed(column, "node"), labels, ["node"])
-    return labelled.select(*others, F.coalesce("component", "node").alias(column))
+    return labelled.withColumn(column, F.coalesce("component", "node")).select(*rows.columns)

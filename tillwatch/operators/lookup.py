@@ -43,7 +43,7 @@ def join_null_safe(
 
 
 def split_off_large_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the keys that fit into one task each, and those of the others if there are any."""
+    """The rows of the keys that fit into one task each, and those of the others, if any."""
     is_large = F.col("count") > settings.rows_per_task(rows.sparkSession)
     large = stage(rows.groupBy(key).count().where(is_large))
     if not large.row_count:

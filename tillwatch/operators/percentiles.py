@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookup import lookup
+from tillwatch.operators.ranking import ARRIVAL_ORDER, without_outdated
 from tillwatch.operators.running import count_of, running, sum_of
 from tillwatch.operators.staging import stage
 
@@ -45,14 +46,11 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def recent_percentiles(events: DataFrame, keys: Sequence[str], last_n: int) -> DataFrame:
     """The percentiles over each key's ``last_n`` most recently arrived events."""
-    newest_first = events.select(
-        *keys,
-        "latency_us",
-        F.bitwise_not(F.unix_micros("arrival_ts")).alias("_age"),
-        F.bitwise_not("seq").alias("_age_on_tie"),
-    )
+    # Inverting the bits reverses the order of integers, and unlike negating cannot overflow.
+    ages = {"age": F.bitwise_not(F.unix_micros("arrival_ts")), "age_on_tie": F.bitwise_not("seq")}
+    aged = stage(events.withColumns(ages).select(*keys, *ages, "arrival_ts", "latency_us"))
     return (
-        running(newest_first, keys, ["_age", "_age_on_tie"], {"recency": count_of()})
+        running(without_outdated(aged, keys, last_n), keys, list(ages), {"recency": count_of()})
         .where(F.col("recency") <= last_n)
         .groupBy(*keys)
         .agg(sorted_sample().alias("sample"))

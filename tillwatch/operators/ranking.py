@@ -5,8 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch import settings
+from tillwatch.operators.lookup import lookup
+from tillwatch.operators.staging import Staged
+
 ARRIVAL_ORDER = ("arrival_ts", "seq")
 
+_TICK_US = 100_000
+# Below this many times the rows that are wanted, sorting them all is cheaper than a further pass.
+_WORTH_THINNING = 1_000
+
 
 def top_per_key(
     rows: DataFrame,
@@ -39,4 +47,26 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 def last_arrived(events: DataFrame, last_n: int) -> DataFrame:
     """The ``last_n`` most recent events of all, newest first."""
-    return events.orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(last_n)
+    # Every input task hands ``last_n`` rows to a single one, so there should be few input tasks.
+    tasks = settings.shuffle_partitions(events.sparkSession)
+    return events.coalesce(tasks).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(last_n)
+
+
+def without_outdated(events: Staged, keys: Sequence[str], last_n: int) -> Staged | DataFrame:
+    """The events, less many that cannot be among the last ``last_n`` of their key.
+
+    A tick of the clock that holds ``last_n`` events by itself outdates all before it. Finding it
+    takes one count, and on a fast stream it leaves very little to sort.
+    """
+    if events.row_count <= _WORTH_THINNING * last_n:
+        return events
+    tick = F.floor(F.unix_micros("arrival_ts") / _TICK_US)
+    last_full_ticks = (
+        events.rows.groupBy(*keys, tick.alias("tick"))
+        .count()
+        .where(F.col("count") >= last_n)
+        .groupBy(*keys)
+        .agg(F.max("tick").alias("full_tick"))
+    )
+    is_recent = F.col("full_tick").isNull() | (tick >= F.col("full_tick"))
+    return lookup(events.rows, last_full_ticks, keys).where(is_recent).drop("full_tick")

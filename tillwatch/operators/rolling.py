@@ -9,7 +9,7 @@ from tillwatch import settings
 from tillwatch.functions import times
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.percentiles import sample_percentiles
-from tillwatch.operators.ranking import ARRIVAL_ORDER
+from tillwatch.operators.ranking import ARRIVAL_ORDER, without_outdated
 from tillwatch.operators.running import count_of, running
 from tillwatch.operators.staging import stage
 
@@ -24,9 +24,12 @@ class RollingSample:
 
     def __init__(self, events: DataFrame, keys: Sequence[str], size_s: int, last_n: int):
         """``events`` needs the ``keys``, ``arrival_ts``, ``seq`` and ``latency_us``."""
-        self._keys, self._size_s, self._last_n = list(keys), size_s, last_n
-        narrow = events.select(*keys, *ARRIVAL_ORDER, "latency_us")
-        self._numbered = stage(running(narrow, keys, ARRIVAL_ORDER, {"number": count_of()})).rows
+        self._keys, self._last_n = list(keys), last_n
+        window_start = times.window_start(F.col("arrival_ts"), size_s).alias("window_start")
+        narrow = stage(events.select(*keys, *ARRIVAL_ORDER, "latency_us", window_start))
+        # Samples are taken at window ends, so only the last events of a window can be in one.
+        needed = without_outdated(narrow, [*keys, "window_start"], last_n)
+        self._numbered = stage(running(needed, keys, ARRIVAL_ORDER, {"number": count_of()})).rows
 
     def percentiles(self) -> DataFrame:
         """One row per key and window with events: the percentiles and ``latency_count``."""
@@ -54,17 +57,16 @@ class RollingSample:
         else:
             numbered = self._numbered.withColumn("total", totals.scalar())
         recent = numbered.where(F.col("number") > F.col("total") - self._last_n)
-        return recent.drop("number", "total")
+        return recent.drop("window_start", "number", "total")
 
     def _block(self, number: Column) -> Column:
         return F.floor((number - 1) / self._last_n)
 
     def _block_pairs(self) -> DataFrame:
-        """Per block in which windows end: those windows, and the latencies back to the last block."""
+        """Per block in which windows end: those windows, and the latencies of two blocks."""
         block_keys = [*self._keys, "block"]
-        window_start = times.window_start(F.col("arrival_ts"), self._size_s)
         endings = stage(
-            self._numbered.groupBy(*self._keys, window_start.alias("window_start"))
+            self._numbered.groupBy(*self._keys, "window_start")
             .agg(F.max("number").alias("last_number"))
             .groupBy(*self._keys, self._block(F.col("last_number")).alias("block"))
             .agg(F.collect_list(F.struct("window_start", "last_number")).alias("windows"))

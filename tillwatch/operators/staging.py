@@ -1,6 +1,6 @@
 """Freezing an intermediate result in shared storage, and measuring it on the way."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -44,6 +44,18 @@ def stage_all(*tables: DataFrame) -> list[Staged]:
     return side_by_side(tables[0].sparkSession, *(partial(stage, rows) for rows in tables))
 
 
+def with_fresh_estimate(staged: Staged) -> Staged:
+    """The same rows as a written table, whose size Spark takes from its files.
+
+    A checkpoint keeps the estimate of the plan behind it. A loop that joins its result to itself
+    multiplies the digits of that estimate with every step, until planning takes hours.
+    """
+    spark = staged.rows.sparkSession
+    path = files.new_folder(spark, "staged")
+    staged.rows.write.parquet(path)
+    return replace(staged, rows=spark.read.schema(staged.rows.schema).parquet(path))
+
+
 def _field_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType | BinaryType):
         return _WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -11,7 +11,7 @@ from tillwatch.record import AMOUNT_RANGE
 def with_normalized_amount(
     records: DataFrame, bounds: tuple[float, float] = AMOUNT_RANGE
 ) -> DataFrame:
-    """Add the amount rounded to cents and kept within ``bounds``, and whether it was ``clipped``."""
+    """Add the amount in whole cents and within ``bounds``, and whether it was ``clipped``."""
     cents = F.col("normalized_amount")
     return records.withColumn("normalized_amount", rounded(F.col("amount"), 2)).withColumns(
         {"normalized_amount": money.clip(cents, bounds), "clipped": ~cents.between(*bounds)}

@@ -75,7 +75,8 @@ class TransactionTable:
         before = None if as_of is None else as_of + 1
         base = self._bases.numbers(before)[-1]
         since = [number for number in self._changes.numbers(before) if number > base]
-        return corrections.apply_deliveries(self._bases.read(base), self._changes.read_numbered(since))
+        changes = self._changes.read_numbered(since)
+        return corrections.apply_deliveries(self._bases.read(base), changes)
 
 
 class FeatureTable:

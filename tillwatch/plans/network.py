@@ -27,8 +27,8 @@ def fraud_rings(transactions: DataFrame, period_s: int = times.HOUR_S) -> DataFr
         .groupBy("user_id", *scene)
         .agg(F.count("*").alias("fraud_rows"))
     ).rows
-    hubs = frauds.groupBy(*scene).agg(F.min("user_id").alias("neighbour"))
-    links = lookup(frauds, hubs, scene).select(F.col("user_id").alias("node"), "neighbour")
+    hubs = frauds.groupBy(*scene).agg(F.min("user_id").alias("hub"))
+    links = lookup(frauds, hubs, scene).select("user_id", "hub")
     components = connected_components(links).withColumnRenamed("node", "user_id")
 
     per_user = frauds.groupBy("user_id").agg(F.sum("fraud_rows").alias("fraud_rows"))

@@ -23,11 +23,6 @@ _RANGES = {
     "hour_of_day": record.HOUR_RANGE,
     "day_of_week": record.DAY_RANGE,
 }
-_VALUE_SETS = {
-    "category": record.CATEGORIES,
-    "currency": record.CURRENCIES,
-    "country": record.COUNTRIES,
-}
 _ID_PATTERN = r"\ATXN[0-9]{10}\z"
 
 
@@ -49,7 +44,7 @@ def _in_range(column: str) -> Rule:
 
 
 def _in_set(column: str) -> Rule:
-    return Rule(column, "in_set", F.col(column).isin(*_VALUE_SETS[column]))
+    return Rule(column, "in_set", F.col(column).isin(*record.USUAL_VALUES[column]))
 
 
 def _readable_timestamp() -> Rule:
@@ -62,7 +57,7 @@ def record_rules() -> list[Rule]:
     return [
         *map(_not_null, record.RECORD_COLUMNS),
         *map(_in_range, _RANGES),
-        *map(_in_set, _VALUE_SETS),
+        *map(_in_set, record.USUAL_VALUES),
         Rule("transaction_id", "well_formed", F.col("transaction_id").rlike(_ID_PATTERN)),
         _readable_timestamp(),
     ]

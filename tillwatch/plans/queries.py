@@ -260,6 +260,11 @@ def throughput_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.throughput_peaks(EVENTS.read(spark, data_dir))
 
 
+def window_flush_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each window's result was held back by a lull in the traffic."""
+    return traffic.window_flush_delays(EVENTS.read(spark, data_dir))
+
+
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much redeliveries inflate each category's count and total."""
     return traffic.redelivery_impact(EVENTS.read(spark, data_dir))
@@ -280,6 +285,11 @@ def load_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.load_test_report(*(table.read(spark, data_dir) for table in (RUNS, SENDS, EVENTS)))
 
 
+def producer_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each run's sends, second by second, with its steady, burst or ramp plan."""
+    return runs.producer_pacing(RUNS.read(spark, data_dir), SENDS.read(spark, data_dir))
+
+
 def drop_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of sent events that never arrived, per window."""
     return runs.drop_rate_by_window(SENDS.read(spark, data_dir), EVENTS.read(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import times
+from tillwatch.functions.pacing import planned_sends
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.percentiles import PERCENTILES, SAMPLE_SIZE, recent_percentiles
 from tillwatch.operators.running import count_of, max_of, running, sum_of
@@ -92,6 +93,30 @@ def load_test_report(
     return report.fillna(0, ["sent", "lost", "processed", "rejected", "throughput", *PERCENTILES])
 
 
+def producer_pacing(runs: DataFrame, sends: DataFrame) -> DataFrame:
+    """Per run and second with sends: what was sent, what was planned, and the shortfall so far.
+
+    A growing ``behind_by`` shows that the producer, not the consumer, limited a load test.
+    """
+    elapsed = F.col("elapsed_s")
+    plan = ("run_id", "traffic_pattern", "base_rate", "duration_s")
+    second = F.floor(times.seconds_between(F.col("started_at"), F.col("sent_at")))
+    per_second = (
+        lookup(sends, with_filled(runs, "started_at"), ["run_id"], "inner")
+        .groupBy(*plan, second.alias("elapsed_s"))
+        .agg(F.count("*").alias("sent"))
+    )
+    due = planned_sends(elapsed + 1)
+    return running(per_second, ["run_id"], ["elapsed_s"], {"so_far": sum_of(F.col("sent"))}).select(
+        "run_id",
+        "traffic_pattern",
+        elapsed,
+        "sent",
+        (due - planned_sends(elapsed)).alias("planned"),
+        (due - F.col("so_far")).alias("behind_by"),
+    )
+
+
 def queue_depth_by_run(events: DataFrame, runs: DataFrame) -> DataFrame:
     """The mean and peak depth of each run's queue, measured at every valid arrival."""
     queued = (F.col("event_ts") < F.col("arrival_ts")).cast("int")

@@ -7,6 +7,7 @@ from tillwatch.functions import money, times
 from tillwatch.operators import windows
 from tillwatch.operators.percentiles import SAMPLE_SIZE, sample_percentiles, sorted_sample
 from tillwatch.operators.ranking import ARRIVAL_ORDER, first_deliveries, last_arrived
+from tillwatch.operators.running import max_of, running
 from tillwatch.operators.validity import is_valid, valid, valid_events
 from tillwatch.operators.windows import WINDOW_S
 
@@ -39,6 +40,32 @@ def throughput_peaks(events: DataFrame) -> DataFrame:
     )
 
 
+def window_flush_delays(events: DataFrame, size_s: int = WINDOW_S) -> DataFrame:
+    """How long after its end each window could be written, which takes a later valid arrival."""
+    start = F.col("window_start")
+    per_window = (
+        valid(events)
+        .groupBy(times.window_start(F.col("arrival_ts"), size_s).alias("window_start"))
+        .agg(F.count("*").alias("total_txns"), F.min("arrival_ts").alias("flushed_at"))
+        .withColumn("at", F.unix_seconds(start))
+    )
+    # A window's first arrival flushes the window before it.
+    previous = {"flushed": max_of(F.struct("window_start", "total_txns"))}
+    end = times.plus_seconds(start, size_s)
+    return (
+        running(per_window, [], ["at"], previous, earlier_only=True)
+        .select("flushed.*", "flushed_at")
+        .where(start.isNotNull())
+        .select(
+            start,
+            end.alias("window_end"),
+            "total_txns",
+            "flushed_at",
+            times.seconds_between(end, F.col("flushed_at")).alias("delay_s"),
+        )
+    )
+
+
 def redelivery_impact(events: DataFrame) -> DataFrame:
     """Per category: the count and total as received, beside those of first deliveries alone."""
     received = valid(events).select(*ARRIVAL_ORDER, "transaction_id", "category", "amount")

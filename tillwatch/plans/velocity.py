@@ -55,9 +55,9 @@ def _sums_in_one_window(payments: DataFrame) -> DataFrame:
     same_merchant = Window.partitionBy("user_id", "merchant_id").orderBy("at")
 
     def in_span(enters: Column, leaves: Column, span_us: int = _DAY_US) -> Column:
-        so_far, gone = (in_time_order.rangeBetween(Window.unboundedPreceding, -n) for n in (0, span_us))
-        entered = F.sum(enters).over(so_far)
-        return F.coalesce(entered - F.sum(leaves).over(gone), entered)
+        entered = F.sum(enters).over(in_time_order)
+        left = F.sum(leaves).over(in_time_order.rangeBetween(Window.unboundedPreceding, -span_us))
+        return F.coalesce(entered - left, entered)
 
     def alone_within_a_day(distance: Column) -> Column:
         is_apart = distance.isNull() | (distance >= _DAY_US)

@@ -32,6 +32,7 @@ CATEGORIES = (
 )
 CURRENCIES = ("USD", "EUR", "GBP", "CAD", "AUD")
 COUNTRIES = ("US", "UK", "CA", "DE", "FR", "AU", "JP", "SG")
+USUAL_VALUES = {"category": CATEGORIES, "currency": CURRENCIES, "country": COUNTRIES}
 
 # The ranges of the numeric columns, both bounds included. Day 0 is Monday.
 AMOUNT_RANGE = (0.01, 50_000.0)

@@ -80,6 +80,6 @@ def read_stream(
 def read_event_stream(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Events from Parquet or JSON-lines files. Those without ``arrival_ts`` are stamped on intake."""
+    """Events from Parquet or JSON lines. Those without ``arrival_ts`` are stamped on intake."""
     events = read_stream(spark, path, EVENT_SCHEMA, file_format, files_per_batch)
     return events.withColumn("arrival_ts", F.coalesce("arrival_ts", F.current_timestamp()))

@@ -102,10 +102,8 @@ def write_spend_alerts(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         payments = stage(batch)
-        added = payments.rows.groupBy("user_id").agg(
-            F.count("*").alias("payments"), money.exact_sum(F.col("amount")).alias("spend")
-        )
-        added = stage(added)
+        sums = (F.count("*").alias("payments"), money.exact_sum(F.col("amount")).alias("spend"))
+        added = stage(payments.rows.groupBy("user_id").agg(*sums))
         carried = stage(lookup(spends.read(before=batch_id), added, ["user_id"], "semi"))
         with_past = lookup(_with_earlier_in_batch(payments), carried, ["user_id"])
         alerts.write(batch_id, _spend_alerts(with_past, factor, min_payments))
@@ -125,12 +123,13 @@ def _with_earlier_in_batch(payments: Staged) -> DataFrame:
 
 def _spend_alerts(payments: DataFrame, factor: int, min_payments: int) -> DataFrame:
     in_batch = money.combine(F.col("thousandths"), F.col("rest"))
+    spend = F.zeroifnull("spend") + F.zeroifnull(in_batch)
     amount, count, mean = F.col("amount"), F.col("prior_count"), F.col("exact_mean")
     offset = F.lit(Decimal(str(STANDARD_RULES.spend_offset)))
     return (
         payments.withColumn("prior_count", F.zeroifnull("payments") + F.col("earlier"))
         .where(count >= min_payments)
-        .withColumn("exact_mean", F.try_divide(F.zeroifnull("spend") + F.zeroifnull(in_batch), count))
+        .withColumn("exact_mean", F.try_divide(spend, count))
         .where((mean > 0) & (amount.cast(money.EXACT) > factor * (mean + offset)))
         .withColumn("prior_avg", mean.cast("double"))
         .withColumn("spend_vs_avg", risk.spend_vs_avg(amount, F.col("prior_avg")))
@@ -162,9 +161,8 @@ def write_merchant_alerts(
 
     def judge(closed: DataFrame) -> DataFrame:
         # Cross-multiplied, so that a rate of exactly ``factor`` times the usual one counts.
-        jumped = product("fraud_count", "past_labelled") >= factor * product(
-            "past_frauds", "labelled_count"
-        )
+        usual_frauds = product("past_frauds", "labelled_count")
+        jumped = product("fraud_count", "past_labelled") >= factor * usual_frauds
         with_fraud = with_filled(closed, "merchant_id").where(F.col("fraud_count") > 0)
         return lookup(with_fraud, usual, ["merchant_id"]).withColumns(
             {

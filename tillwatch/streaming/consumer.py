@@ -80,10 +80,12 @@ class Consumer:
     ) -> DataFrame:
         """Like ``write``, for a stateful stream whose output needs a last step on each batch."""
         table = self.table(name, schema)
-        # Spark saves state only while a batch is read, so a replayed batch must be read as well.
-        self.run(
-            self.each_batch(stream, name, lambda batch, n: table.write(n, finish(stage(batch).rows)))
-        )
+
+        def step(batch: DataFrame, batch_id: int) -> None:
+            # Spark saves state only while a batch is read, so even a replayed one must be read.
+            table.write(batch_id, finish(stage(batch).rows))
+
+        self.run(self.each_batch(stream, name, step))
         return table.read_all()
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:

@@ -102,8 +102,9 @@ def ingest_messages(messages: DataFrame, consumer: Consumer) -> Landed:
         # Copies of a message are equal in all columns.
         fresh = decode_messages(batch).distinct()
         if batch_id:
-            landed = (t.read_all(before=batch_id).select("message_id") for t in (accepted, rejected))
-            fresh = _not_yet_stored(fresh, DataFrame.union(*landed), "message_id")
+            good, bad = (table.read_all(before=batch_id) for table in (accepted, rejected))
+            landed = good.unionByName(bad, allowMissingColumns=True)
+            fresh = _not_yet_stored(fresh, landed, "message_id")
         fresh = stage(fresh).rows
         accepted.write(batch_id, fresh.where(F.col("reject_reason").isNull()))
         rejected.write(batch_id, with_filled(fresh, "reject_reason"))

@@ -146,8 +146,9 @@ def monitor_on_own_clock(
         "event_ts", F.current_timestamp().alias("picked_up"), times.wall_clock().alias("read_at")
     )
     window_start = times.window_start(read_at, size_s)
+    busy_from = F.min(F.greatest(picked_up, window_start))
     # The clock counts whole milliseconds, and the last one belongs to the busy time.
-    busy_s = times.seconds_between(F.min(F.greatest(picked_up, window_start)), F.max(read_at)) + 1e-3
+    busy_s = times.seconds_between(busy_from, F.max(read_at)) + 1e-3
 
     def step(batch: DataFrame, batch_id: int) -> None:
         per_window = batch.groupBy(window_start.alias("window_start")).agg(
