@@ -115,6 +115,11 @@ def test_fast_rounding_equals_decimal_rounding(spark, values):
     assert evaluate(spark, "double", values, lambda value: rounded(value, 6)) == exact
 
 
+def test_an_absurd_amount_does_not_overflow_a_total(spark):
+    assert evaluate(spark, "double", [1e300, 0.1, 0.1 + 0.2], money.total) == [1e300]
+    assert evaluate(spark, "double", [1e300, 2.5, -1e300], money.total) == [2.5]
+
+
 def test_a_total_without_amounts_is_null(spark):
     assert evaluate(spark, "double", [None], money.total) == [None]
 

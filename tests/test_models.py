@@ -166,10 +166,11 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert (predicted - actual).abs().sum() < 0.9 * (repeated - actual).abs().sum()
 
 
-def test_the_forecast_ignores_the_future_and_shrugs_off_a_spike(spark):
+def test_the_forecast_ignores_the_future_a_spike_and_a_stray_old_payment(spark):
     start = date(2024, 3, 1)
     volumes = {start + timedelta(day): 20 if day < 0 else 300 for day in range(-56, 3)}
     volumes[start - timedelta(30)] = 2_000
+    volumes[start - timedelta(170)] = 1
     rows = [payment(timestamp=f"{day} 12:00:00") for day, n in volumes.items() for _ in range(n)]
     result = forecast.category_volume_forecast(frame(spark, HISTORY, rows), start)
     for category, predicted in tuples(result, "category", "forecast_count"):

@@ -125,13 +125,14 @@ def test_rejected_messages_keep_their_payload(feed, consumer):
 
 def test_a_payment_of_exactly_five_times_the_mean_raises_no_alert(feed, consumer):
     spends = {1: [0.1] * 5 + [0.505], 2: [0.1] * 5 + [0.506], 3: [0.1] * 4 + [99.0]}
+    spends[4] = [0.0] * 4 + [5.0, 6e300, 4e300]
     rows = [
         event(10 * user + place, place, user_id=user, amount=amount)
         for user, amounts in spends.items()
         for place, amount in enumerate(amounts)
     ]
     alerts = accounts.write_spend_alerts(feed(rows), consumer)
-    assert tuples(alerts, "seq", "prior_count", "prior_avg") == [(25, 5, 0.1)]
+    assert tuples(alerts, "seq", "prior_count", "prior_avg") == [(25, 5, 0.1), (45, 5, 1.0)]
 
 
 def test_a_fraud_rate_of_exactly_twice_the_usual_raises_an_alert(spark, feed, consumer):

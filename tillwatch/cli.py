@@ -16,10 +16,9 @@ from tillwatch.session import build_session
 from tillwatch.sources import queries as source_jobs
 from tillwatch.sources import sinks, synthetic
 from tillwatch.sources.replay import Replay
-from tillwatch.sources.tables import EVENT_SCHEMA, read_event_stream
+from tillwatch.sources.tables import EVENT_SCHEMA
 from tillwatch.streaming import queries as stream_jobs
-from tillwatch.streaming.consumer import Consumer
-from tillwatch.streaming.monitor import monitor
+from tillwatch.streaming.monitor import run_monitor
 
 Job = Callable[..., DataFrame]
 
@@ -47,8 +46,15 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    events = read_event_stream(spark, args.source, args.format, args.files_per_batch)
-    report = monitor(events, Consumer(spark, args.output, args.interval), args.window)
+    report = run_monitor(
+        spark,
+        args.source,
+        args.output,
+        args.window,
+        file_format=args.format,
+        files_per_batch=args.files_per_batch,
+        interval=args.interval,
+    )
     report.orderBy("window_start", ascending=False).show(truncate=False)
 
 

@@ -2,40 +2,88 @@
 
 A sum of doubles depends on the order of the rows, and 2.675 is really a little less than that.
 These functions work on an amount's decimal value instead, the shortest decimal that reads back as
-the double, so totals are the same on any cluster. Amounts and totals must stay below 1e20.
+the double, so totals are the same on any cluster.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwatch.record import AMOUNT_RANGE
 
-EXACT = "decimal(38,18)"
-_LARGEST_COUNTED_AMOUNT = 1e6
+_DECIMAL = "decimal(38,18)"
+_LARGEST_COUNTED = 1e6
+_SMALLEST_HUGE = 1e16
 
+PARTS_SCHEMA = f"thousandths bigint, rest {_DECIMAL}, huge double"
 
-def split(amount: Column) -> tuple[Column, Column]:
-    """An amount as whole thousandths or else as a decimal; the other of the two is null.
 
-    Nearly every amount takes the first form, and integers add several times faster than decimals.
+class Parts(NamedTuple):
+    """Money in three parts that are each added up by themselves. An amount fills just one.
+
+    Nearly every amount is a whole number of ``thousandths``, and integers add several times faster
+    than decimals. Others go into ``rest``. Those too ``huge`` to have cents stay doubles, so that
+    one absurd amount cannot overflow a decimal and stop a stream.
     """
-    scaled = F.rint(amount * 1_000)
-    countable = (scaled / 1_000 == amount) & (F.abs(amount) <= _LARGEST_COUNTED_AMOUNT)
-    return F.when(countable, scaled.cast("long")), F.when(~countable, amount.cast(EXACT))
 
+    thousandths: Column
+    rest: Column
+    huge: Column
+
+    @classmethod
+    def of(cls, amount: Column) -> "Parts":
+        """The parts of one amount; all are null if it is."""
+        scaled, size = F.rint(amount * 1_000), F.abs(amount)
+        is_counted = (scaled / 1_000 == amount) & (size <= _LARGEST_COUNTED)
+        is_huge = size >= _SMALLEST_HUGE
+        return cls(
+            F.when(is_counted, scaled.try_cast("long")),
+            F.when(~is_counted & ~is_huge, decimal_value(amount)),
+            F.when(is_huge, amount),
+        )
+
+    @classmethod
+    def in_columns(cls, prefix: str = "") -> "Parts":
+        """The parts that a row holds under the names given by ``named``."""
+        return cls(*(F.col(prefix + name) for name in cls._fields))
+
+    def named(self, prefix: str = "") -> dict[str, Column]:
+        """The parts by column name."""
+        return {prefix + name: part for name, part in self._asdict().items()}
+
+    def each(self, function: Callable[[Column], Column]) -> "Parts":
+        """The result of applying a function, such as an aggregate, to every part."""
+        return Parts(*map(function, self))
+
+    def sums(self) -> list[Column]:
+        """Aggregates: the sum of each part, under its name."""
+        return [F.sum(part).alias(name) for name, part in self.named().items()]
+
+    def exact(self) -> Column:
+        """The value as a decimal; null if there is none, or if it has a huge part."""
+        counted = self.thousandths * F.lit(Decimal("0.001"))
+        options = (counted + self.rest, counted, self.rest)
+        return F.when(self.huge.isNull(), F.coalesce(*(each.cast(_DECIMAL) for each in options)))
+
+    def approximate(self) -> Column:
+        """The value as a double, for use where there is a huge part; null without one."""
+        return self.huge + F.zeroifnull(self.thousandths / 1_000) + F.zeroifnull(self.rest)
+
+    def in_cents(self) -> Column:
+        """The value rounded to cents."""
+        return F.coalesce(to_cents(self.exact()), to_cents(self.approximate()))
 
-def combine(thousandths: Column, rest: Column) -> Column:
-    """The exact total, given the sums of the two parts from ``split``. Null if both are null."""
-    counted = thousandths * F.lit(Decimal("0.001"))
-    return F.coalesce((counted + rest).cast(EXACT), counted.cast(EXACT), rest)
+    def mean_in_cents(self, count: Column) -> Column:
+        """The value divided by ``count``, and only then rounded to cents."""
+        return F.coalesce(to_cents(self.exact() / count), to_cents(self.approximate() / count))
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate: the unrounded decimal sum, null without values."""
-    thousandths, rest = split(amount)
-    return combine(F.sum(thousandths), F.sum(rest))
+def decimal_value(amount: Column) -> Column:
+    """The shortest decimal that reads back as the amount, or null if it does not fit one."""
+    return amount.try_cast(_DECIMAL)
 
 
 def to_cents(value: Column) -> Column:
@@ -44,8 +92,8 @@ def to_cents(value: Column) -> Column:
 
 
 def total(amount: Column) -> Column:
-    """Aggregate: the sum, rounded to cents."""
-    return to_cents(exact_sum(amount))
+    """Aggregate: the sum rounded to cents, null without values."""
+    return Parts.of(amount).each(F.sum).in_cents()
 
 
 def clip(amount: Column, bounds: tuple[float, float] = AMOUNT_RANGE) -> Column:

@@ -79,9 +79,15 @@ def _daily_counts(transactions: DataFrame, start: date, before: int, after: int)
 def _with_seen(counts: DataFrame) -> DataFrame:
     """Add ``seen``, the count to learn from: null outside the past, and with spikes cut off."""
     day, count = F.col("day"), F.col("actual_count")
-    first_day = F.min(F.when(count > 0, day)).over(Window.partitionBy())
+    # The past begins with the first day of real business, not with some stray old payment.
+    lately = F.median(F.when(day.between(-28, -1), F.col("day_total"))).over(Window.partitionBy())
+    first_day = F.min(F.when(F.col("in_business"), day)).over(Window.partitionBy())
     typical = F.median("seen").over(Window.partitionBy("category", "weekday"))
     # Half as much again as is typical, plus four deviations of counting noise.
     ceiling = 1.5 * typical + 4 * F.sqrt(typical + 1)
-    past = counts.withColumn("seen", F.when(day.between(first_day, -1), count))
-    return past.withColumn("seen", F.when(F.col("seen").isNotNull(), F.least("seen", ceiling)))
+    return (
+        counts.withColumn("day_total", F.sum(count).over(Window.partitionBy(day)))
+        .withColumn("in_business", F.col("day_total") > lately / 4)
+        .withColumn("seen", F.when(day.between(first_day, -1), count))
+        .withColumn("seen", F.when(F.col("seen").isNotNull(), F.least("seen", ceiling)))
+    )

@@ -36,42 +36,18 @@ def window_totals(payments: DataFrame, window: Column) -> DataFrame:
 
 def category_stats(payments: DataFrame, window: Column) -> DataFrame:
     """The count, total, mean and maximum amount per window and category, in cents."""
-    count, total, mean, maximum = _rounded_figures()
+    figures = _category_figures()
     return _category_sums(payments, window).select(
         *window_bounds(),
         "category",
-        count.alias("txn_count"),
-        total.alias("total_amount"),
-        mean.alias("avg_amount"),
-        maximum.alias("max_amount"),
-    )
-
-
-def _category_sums(payments: DataFrame, window: Column) -> DataFrame:
-    return payments.groupBy(window, "category").agg(
-        F.count("*").alias("payments"),
-        money.exact_sum(F.col("amount")).alias("exact_total"),
-        F.max("amount").alias("largest"),
-        risk.fraud_count().alias("frauds"),
-    )
-
-
-def _rounded_figures() -> tuple[Column, Column, Column, Column]:
-    count, total = F.col("payments"), F.col("exact_total")
-    return (
-        count,
-        money.to_cents(total),
-        money.to_cents(total / count),
-        money.to_cents(F.col("largest")),
+        figures["count"].alias("txn_count"),
+        *(figures[name].alias(f"{name}_amount") for name in ("total", "avg", "max")),
     )
 
 
 def nested_report(payments: DataFrame, window: Column) -> DataFrame:
     """One row per window: its totals, and a map from category to that category's figures."""
-    count, total, mean, maximum = _rounded_figures()
-    figures = F.struct(
-        count.alias("count"), total.alias("total"), mean.alias("avg"), maximum.alias("max")
-    )
+    figures = F.struct(*(figure.alias(name) for name, figure in _category_figures().items()))
     categories = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", figures))))
     return (
         _category_sums(payments, window)
@@ -79,13 +55,32 @@ def nested_report(payments: DataFrame, window: Column) -> DataFrame:
         .agg(
             categories.alias("categories"),
             F.sum("payments").alias("total_txns"),
-            money.to_cents(F.sum("exact_total")).alias("total_amount"),
+            money.Parts.in_columns().each(F.sum).in_cents().alias("total_amount"),
             F.sum("frauds").alias("fraud_count"),
         )
         .select(*window_bounds(), "categories", "total_txns", "total_amount", "fraud_count")
     )
 
 
+def _category_sums(payments: DataFrame, window: Column) -> DataFrame:
+    return payments.groupBy(window, "category").agg(
+        F.count("*").alias("payments"),
+        *money.Parts.of(F.col("amount")).sums(),
+        F.max("amount").alias("largest"),
+        risk.fraud_count().alias("frauds"),
+    )
+
+
+def _category_figures() -> dict[str, Column]:
+    count, spend = F.col("payments"), money.Parts.in_columns()
+    return {
+        "count": count,
+        "total": spend.in_cents(),
+        "avg": spend.mean_in_cents(count),
+        "max": money.to_cents(F.col("largest")),
+    }
+
+
 def with_total_processed(windows: DataFrame, count_column: str) -> DataFrame:
     """Add ``total_processed``: the payments of this window and all earlier ones."""
     return running(windows, [], ["window_start"], {"total_processed": sum_of(F.col(count_column))})

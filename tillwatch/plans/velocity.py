@@ -9,7 +9,7 @@ running sum over those.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import money
+from tillwatch.functions.money import Parts
 from tillwatch.functions.times import DAY_S, HOUR_S, MICROS_PER_SECOND
 from tillwatch.operators.lookup import split_off_large_keys
 from tillwatch.operators.running import running, sum_of
@@ -18,7 +18,6 @@ from tillwatch.operators.validity import timed, with_filled
 
 _HOUR_US = HOUR_S * MICROS_PER_SECOND
 _DAY_US = DAY_S * MICROS_PER_SECOND
-_SPAN_SUMS = ("in_hour", "in_day", "priced", "thousandths", "rest", "merchants")
 
 
 def user_velocity(transactions: DataFrame) -> DataFrame:
@@ -36,7 +35,6 @@ def _payments(transactions: DataFrame) -> DataFrame:
 
 
 def _report(span_sums: DataFrame) -> DataFrame:
-    spend = money.to_cents(money.combine(F.col("thousandths"), F.col("rest")))
     return span_sums.select(
         "transaction_id",
         "user_id",
@@ -44,7 +42,7 @@ def _report(span_sums: DataFrame) -> DataFrame:
         F.timestamp_micros("at").alias("event_ts"),
         F.col("in_hour").alias("txn_count_1h"),
         F.col("in_day").alias("txn_count_24h"),
-        F.when(F.col("priced") > 0, spend).alias("spend_24h"),
+        F.when(F.col("priced") > 0, Parts.in_columns().in_cents()).alias("spend_24h"),
         F.zeroifnull("merchants").alias("merchant_count_24h"),
     )
 
@@ -63,7 +61,6 @@ def _sums_in_one_window(payments: DataFrame) -> DataFrame:
         is_apart = distance.isNull() | (distance >= _DAY_US)
         return F.when(F.col("merchant_id").isNotNull() & is_apart, 1)
 
-    thousandths, rest = money.split(F.col("amount"))
     priced = F.when(F.col("amount").isNotNull(), 1)
     stays = {
         "opens_stay": alone_within_a_day(at - F.lag(at).over(same_merchant)),
@@ -73,8 +70,7 @@ def _sums_in_one_window(payments: DataFrame) -> DataFrame:
         "in_hour": in_span(one, one, _HOUR_US),
         "in_day": in_span(one, one),
         "priced": in_span(priced, priced),
-        "thousandths": in_span(thousandths, thousandths),
-        "rest": in_span(rest, rest),
+        **Parts.of(F.col("amount")).each(lambda part: in_span(part, part)).named(),
         "merchants": in_span(F.col("opens_stay"), F.col("ends_stay")),
     }
     # One shuffle by user serves both windows.
@@ -85,7 +81,8 @@ def _sums_of_changes(payments: DataFrame) -> DataFrame:
     changes = _payment_changes(payments).unionByName(
         _merchant_changes(payments), allowMissingColumns=True
     )
-    sums = {name: sum_of(F.col(name)) for name in _SPAN_SUMS}
+    summed = ("in_hour", "in_day", "priced", "merchants", *Parts.in_columns().named())
+    sums = {name: sum_of(F.col(name)) for name in summed}
     return running(changes, ["user_id"], ["at"], sums).where("is_payment")
 
 
@@ -93,20 +90,20 @@ def _payment_changes(payments: DataFrame) -> DataFrame:
     """Three rows per payment: it enters both spans, leaves the hour, and leaves the day."""
     moments = ((0, 1, 1), (_HOUR_US, -1, 0), (_DAY_US, 0, -1))
     stacked = F.stack(F.lit(len(moments)), *(F.lit(v).cast("long") for m in moments for v in m))
-    in_day = F.col("in_day")
-    thousandths, rest = money.split(F.col("amount"))
-    return payments.select("*", stacked.alias("delay", "in_hour", "in_day")).select(
-        (in_day == 1).alias("is_payment"),
-        F.when(in_day == 1, F.col("transaction_id")).alias("transaction_id"),
-        "user_id",
-        "amount",
-        (F.col("at") + F.col("delay")).alias("at"),
-        "in_hour",
-        "in_day",
-        F.when(F.col("amount").isNotNull(), in_day).alias("priced"),
-        (in_day * thousandths).alias("thousandths"),
-        F.when(in_day == 1, rest).when(in_day == -1, -rest).alias("rest"),
-    )
+    in_day, enters = F.col("in_day"), F.col("in_day") == 1
+
+    def signed(part: Column) -> Column:
+        return F.when(enters, part).when(in_day == -1, -part)
+
+    changes = {
+        "is_payment": enters,
+        "transaction_id": F.when(enters, F.col("transaction_id")),
+        "at": F.col("at") + F.col("delay"),
+        "priced": F.when(F.col("amount").isNotNull(), in_day),
+        **Parts.of(F.col("amount")).each(signed).named(),
+    }
+    tripled = payments.select("*", stacked.alias("delay", "in_hour", "in_day"))
+    return tripled.withColumns(changes).drop("merchant_id", "delay")
 
 
 def _merchant_changes(payments: DataFrame) -> DataFrame:

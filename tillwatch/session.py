@@ -20,6 +20,13 @@ _EVERYWHERE = {
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_ON_A_CLUSTER = {
+    # Keeps the state of windows and sessions on disk, where it can outgrow an executor's memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _ON_ONE_MACHINE = {
     # Opening a local file is cheap, so even small ones are worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "512k",
@@ -38,7 +45,9 @@ def build_session(
 ) -> SparkSession:
     """Start Spark on ``cores`` local cores, or on whatever ``spark-submit`` was pointed at."""
     options = dict(_EVERYWHERE)
-    if cores is not None:
+    if cores is None:
+        options |= _ON_A_CLUSTER
+    else:
         options |= _ON_ONE_MACHINE
         options |= {"spark.master": f"local[{cores}]", settings.SHUFFLE_PARTITIONS: str(cores)}
     options |= conf or {}

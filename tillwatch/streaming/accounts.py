@@ -5,12 +5,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import money, risk
+from tillwatch.functions import risk
+from tillwatch.functions.money import PARTS_SCHEMA, Parts, decimal_value
 from tillwatch.functions.risk import STANDARD_RULES, RiskRules
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.ranking import ARRIVAL_ORDER
-from tillwatch.operators.running import count_of, running, sum_of
-from tillwatch.operators.staging import Staged, stage
+from tillwatch.operators.running import running, sum_of
+from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import valid, with_filled
 from tillwatch.operators.windows import time_window
 from tillwatch.plans.features import Baseline
@@ -27,7 +28,7 @@ _PROFILE_SCHEMA = (
     "user_id bigint, user_total_spend double, user_avg_spend double, user_txn_count bigint, "
     "user_max_spend double, priced_count bigint"
 )
-_SPEND_SCHEMA = f"user_id bigint, payments bigint, spend {money.EXACT}"
+_SPEND_SCHEMA = f"user_id bigint, payments bigint, {PARTS_SCHEMA}"
 _SPEND_ALERT_SCHEMA = (
     "seq bigint, user_id bigint, amount double, prior_count bigint, prior_avg double, "
     "spend_vs_avg double"
@@ -99,40 +100,40 @@ def write_spend_alerts(
     """
     spends = UpsertTable(consumer.table("running_spend", _SPEND_SCHEMA), "user_id")
     alerts = consumer.table("alerts", _SPEND_ALERT_SCHEMA)
+    figures = {"payments": F.lit(1), **Parts.of(F.col("amount")).named()}
+    so_far = {name: sum_of(F.col(name)) for name in figures}
+    ahead_of_all = {"arrival_ts": F.timestamp_micros(F.lit(-(2**62))), "seq": F.lit(0)}
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in figures))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        payments = stage(batch)
-        sums = (F.count("*").alias("payments"), money.exact_sum(F.col("amount")).alias("spend"))
-        added = stage(payments.rows.groupBy("user_id").agg(*sums))
-        carried = stage(lookup(spends.read(before=batch_id), added, ["user_id"], "semi"))
-        with_past = lookup(_with_earlier_in_batch(payments), carried, ["user_id"])
+        payments = batch.withColumns(figures)
+        added = stage(per_user(payments))
+        carried = stage(lookup(spends.read(before=batch_id), added, ["user_id"], "semi")).rows
+        # What a user spent in earlier batches enters the running sum as one row without an amount.
+        timeline = payments.unionByName(carried.withColumns(ahead_of_all), allowMissingColumns=True)
+        with_past = running(timeline, ["user_id"], ARRIVAL_ORDER, so_far, earlier_only=True)
         alerts.write(batch_id, _spend_alerts(with_past, factor, min_payments))
-        both = carried.rows.unionByName(added.rows).groupBy("user_id")
-        spends.upsert(batch_id, both.agg(*(F.sum(n).alias(n) for n in ("payments", "spend"))))
+        spends.upsert(batch_id, per_user(carried.unionByName(added.rows)))
 
     needed = valid(with_filled(events, "user_id")).select(*ARRIVAL_ORDER, "user_id", "amount")
     consumer.run(consumer.each_batch(needed, "alerts", step))
     return alerts.read_all()
 
 
-def _with_earlier_in_batch(payments: Staged) -> DataFrame:
-    thousandths, rest = money.split(F.col("amount"))
-    earlier = {"earlier": count_of(), "thousandths": sum_of(thousandths), "rest": sum_of(rest)}
-    return running(payments, ["user_id"], ARRIVAL_ORDER, earlier, earlier_only=True)
-
-
 def _spend_alerts(payments: DataFrame, factor: int, min_payments: int) -> DataFrame:
-    in_batch = money.combine(F.col("thousandths"), F.col("rest"))
-    spend = F.zeroifnull("spend") + F.zeroifnull(in_batch)
-    amount, count, mean = F.col("amount"), F.col("prior_count"), F.col("exact_mean")
+    """The alerts among payments that carry the count and sum of their user's earlier ones."""
+    amount, count, spend = F.col("amount"), F.col("prior_count"), Parts.in_columns()
+    exact_mean = F.try_divide(spend.exact(), count)
     offset = F.lit(Decimal(str(STANDARD_RULES.spend_offset)))
+    exceeds = decimal_value(amount) > factor * (exact_mean + offset)
     return (
-        payments.withColumn("prior_count", F.zeroifnull("payments") + F.col("earlier"))
+        payments.withColumnRenamed("payments", "prior_count")
         .where(count >= min_payments)
-        .withColumn("exact_mean", F.try_divide(spend, count))
-        .where((mean > 0) & (amount.cast(money.EXACT) > factor * (mean + offset)))
-        .withColumn("prior_avg", mean.cast("double"))
+        .withColumn("prior_avg", F.coalesce(exact_mean, F.try_divide(spend.approximate(), count)))
         .withColumn("spend_vs_avg", risk.spend_vs_avg(amount, F.col("prior_avg")))
+        .where(F.coalesce(exceeds, F.col("spend_vs_avg") > factor) & (F.col("prior_avg") > 0))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
@@ -16,6 +16,7 @@ from tillwatch.operators.validity import valid, valid_events
 from tillwatch.operators.windows import WINDOW_S
 from tillwatch.plans import traffic
 from tillwatch.record import RECORD_TYPES
+from tillwatch.sources.tables import read_event_stream
 from tillwatch.streaming.consumer import Consumer
 from tillwatch.streaming.intake import Quarantine
 from tillwatch.streaming.windows import closed_windows
@@ -110,6 +111,21 @@ def monitor(
     )
 
 
+def run_monitor(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    size_s: int = WINDOW_S,
+    *,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Run ``monitor`` on the event files at ``source``, with tables and progress in ``output``."""
+    events = read_event_stream(spark, source, file_format, files_per_batch)
+    return monitor(events, Consumer(spark, output, interval), size_s)
+
+
 def summarize_stream(
     events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S, last_n: int = SAMPLE_SIZE
 ) -> DataFrame:

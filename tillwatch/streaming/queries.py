@@ -6,6 +6,7 @@ the files that are new. Without ``output`` it starts afresh under ``spark.checkp
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.files import new_folder
 from tillwatch.sources.tables import EVENTS, HISTORY, MESSAGES, SENDS, read_event_stream
 from tillwatch.streaming import accounts, intake, monitor, overdue, sessions, windows
 from tillwatch.streaming.consumer import Consumer
@@ -79,7 +80,7 @@ def user_sessions(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def stream_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Report totals, latency, queue depth and the running count per closed window."""
-    return monitor.monitor(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    return monitor.run_monitor(spark, EVENTS.path(data_dir), output or new_folder(spark, "monitor"))
 
 
 def stream_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
