@@ -5,6 +5,7 @@ import pytest
 
 from tests import odd_tables
 from tests.builders import add_file
+from tests.sessions import AS_IF_HUGE, IN_ANOTHER_ZONE
 from tillwatch import settings
 from tillwatch.session import build_session
 from tillwatch.sources.tables import ALL_TABLES
@@ -19,7 +20,9 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.driver.memory": "3g",
         # Queries this small are over before the JVM's optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("tillwatch-tests", cores=4, conf=conf)
     yield session
@@ -28,14 +31,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths meant for large ones: no broadcasts, and every key split."""
-    with settings.overridden(spark, {settings.BROADCAST_BYTES: 0, settings.ROWS_PER_TASK: 20}):
+    with settings.overridden(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture
 def in_another_zone(spark):
-    with settings.overridden(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with settings.overridden(spark, IN_ANOTHER_ZONE):
         yield
 
 

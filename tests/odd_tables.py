@@ -22,9 +22,9 @@ _UNREADABLE = [
 _NUDGES_S = [0, 0, 0, 0, 1e-6, -1e-6, 0.0004]
 
 
-def build() -> dict[tables.Table, list[Record]]:
+def build(seed: int = 7) -> dict[tables.Table, list[Record]]:
     """The rows of every input table. Those of the streams are in stream order."""
-    dice = random.Random(7)
+    dice = random.Random(seed)
     history = [_payment(dice, _history_time(dice)) for _ in range(500)]
     history += dice.sample(history, 30) + [history[0]] * 40
     history += [row | {"transaction_id": _transaction_id(dice)} for row in history[1:40]]

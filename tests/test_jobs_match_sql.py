@@ -1,49 +1,38 @@
 """Every job with an exact result against its SQL statement, on usual, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_as_stated
-from tillwatch import plain_sql
+from tests.sessions import AS_IF_HUGE, IN_ANOTHER_ZONE
+from tillwatch import plain_sql, settings
 from tillwatch.cli import jobs
-from tillwatch.plans import queries as batch_jobs
-from tillwatch.plans import views
 
 JOBS = {name: job for name, job in jobs().items() if plain_sql.has_statement(name)}
-FULL_JOBS = [name for name, job in JOBS.items() if job.__module__ != views.__name__]
-BATCH_JOBS = [name for name, job in JOBS.items() if job.__module__ == batch_jobs.__name__]
+SCENARIOS = {
+    "usual": ("data_dir", {}),
+    "odd": ("odd_dir", IN_ANOTHER_ZONE),
+    "odd_as_if_huge": ("odd_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """The outcome for each selected job. Small jobs mostly wait, so several are run at a time."""
+    folder_fixture, conf = SCENARIOS[request.param]
+    folder = request.getfixturevalue(folder_fixture)
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = sorted({test.callspec.params["name"] for test in tests})
+
+    def compare(name):
+        assert_as_stated(JOBS[name](spark, folder), name, folder)
+
+    with settings.overridden(spark, conf), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_usual_tables(spark, data_dir, name):
-    assert_as_stated(JOBS[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.usefixtures("in_another_zone")
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_odd_tables(spark, odd_dir, name):
-    assert_as_stated(JOBS[name](spark, odd_dir), name, odd_dir)
-
-
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fraud_features",
-        "point_in_time_features",
-        "user_velocity",
-        "double_charges",
-        "robust_spend_baseline",
-        "latency_percentiles",
-        "load_test_report",
-        "risk_score_deciles",
-        "stream_monitor",
-        "running_spend_alerts",
-    ],
-)
-def test_odd_tables_on_the_paths_for_huge_ones(spark, odd_dir, name):
-    assert_as_stated(JOBS[name](spark, odd_dir), name, odd_dir)
-
-
-@pytest.mark.parametrize("name", FULL_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert_as_stated(JOBS[name](spark, empty_dir), name, empty_dir)
+def test_job_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()

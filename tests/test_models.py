@@ -146,9 +146,12 @@ def test_segments_are_tight_and_users_lie_nearest_their_own(spark, data_dir):
     assert own.sum() < 0.55 * (points**2).to_numpy().sum()
 
 
-def test_users_who_are_all_alike_share_a_segment(spark):
-    alike = frame(spark, HISTORY, [payment(user_id=user) for user in range(3)])
-    assert tuples(segments.user_segments(alike), "user_id", "segment") == [(0, 0), (1, 0), (2, 0)]
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_fewer_kinds_of_users_than_segments(spark, kinds):
+    rows = [payment(user_id=user, amount=1.0 + user % kinds) for user in range(6)]
+    users = segments.user_segments(frame(spark, HISTORY, rows))
+    assert len(set(tuples(users, "segment"))) == kinds
+    assert len(set(tuples(users, "segment", "avg_amount_log"))) == kinds
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):

@@ -126,7 +126,11 @@ def test_lookup_beyond_the_broadcast_limit_spreads_copies_over_the_tasks(spark,
 def test_binary_search_counts_the_bounds_at_or_below(spark):
     bounds = [1, 3, 3, 4, 8]
     values = frame(spark, "value bigint", [(None,), *((value,) for value in range(10))])
-    found = with_position(values, "passed", F.col("value"), F.lit(bounds), len(bounds))
+
+    def has_reached(index):
+        return F.get(F.lit(bounds), index) <= F.col("value")
+
+    found = with_position(values, "passed", has_reached, len(bounds))
     expected = [(value, sum(bound <= value for bound in bounds)) for value in range(10)]
     assert tuples(found) == [(None, 0), *expected]
 

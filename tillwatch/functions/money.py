@@ -16,7 +16,7 @@ from tillwatch.record import AMOUNT_RANGE
 
 _DECIMAL = "decimal(38,18)"
 _LARGEST_COUNTED = 1e6
-_SMALLEST_HUGE = 1e16
+_SMALLEST_HUGE = 1e14
 
 PARTS_SCHEMA = f"thousandths bigint, rest {_DECIMAL}, huge double"
 
@@ -64,21 +64,32 @@ class Parts(NamedTuple):
 
     def exact(self) -> Column:
         """The value as a decimal; null if there is none, or if it has a huge part."""
-        counted = self.thousandths * F.lit(Decimal("0.001"))
-        options = (counted + self.rest, counted, self.rest)
-        return F.when(self.huge.isNull(), F.coalesce(*(each.cast(_DECIMAL) for each in options)))
+        counted = F.zeroifnull(self.thousandths) * F.lit(Decimal("0.001"))
+        # One digit is left free, or Spark would give up a decimal place to make room for a carry.
+        rest = F.zeroifnull(self.rest).cast("decimal(37,18)")
+        has_value = self.thousandths.isNotNull() | self.rest.isNotNull()
+        return F.when(has_value & self.huge.isNull(), counted + rest)
 
     def approximate(self) -> Column:
-        """The value as a double, for use where there is a huge part; null without one."""
-        return self.huge + F.zeroifnull(self.thousandths / 1_000) + F.zeroifnull(self.rest)
+        """The value as a double; 0 if there is none."""
+        thousandths, rest, huge = self.each(F.zeroifnull)
+        return thousandths / 1_000 + rest + huge
+
+    def mean(self, count: Column) -> Column:
+        """The value divided by ``count``, unrounded."""
+        return self._figure(lambda value: F.try_divide(value, count))
 
     def in_cents(self) -> Column:
         """The value rounded to cents."""
-        return F.coalesce(to_cents(self.exact()), to_cents(self.approximate()))
+        return self._figure(to_cents)
 
     def mean_in_cents(self, count: Column) -> Column:
         """The value divided by ``count``, and only then rounded to cents."""
-        return F.coalesce(to_cents(self.exact() / count), to_cents(self.approximate() / count))
+        return self._figure(lambda value: to_cents(value / count))
+
+    def _figure(self, formula: Callable[[Column], Column]) -> Column:
+        exact, approximate = formula(self.exact()), formula(self.approximate())
+        return F.when(self.huge.isNull(), exact.cast("double")).otherwise(approximate)
 
 
 def decimal_value(amount: Column) -> Column:

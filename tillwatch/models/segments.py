@@ -24,7 +24,8 @@ def user_segments(transactions: DataFrame, segments: int = 5, starts: int = 2) -
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*axes)))
-    learner = KMeans(k=segments, maxIter=100, tol=0.01, predictionCol="segment")
+    # The default solver fails when there are fewer different users than segments.
+    learner = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", predictionCol="segment")
     models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -1,12 +1,8 @@
 """Running sums and maxima per key that never put a large key into one task.
 
-A window function sorts all rows of a key in a single task. Here a large key is cut into slices
-of consecutive rows at points taken from a sample. Every slice runs its own window, and then adds
-what the slices before it hold. The sample only balances the work; it cannot change a result.
-
-With cut points c1 < c2 < ..., slice 0 lies below c1, slice 1 equals c1, slice 2 lies between c1
-and c2, and so on. A value that very many rows share is sure to become a cut point. Its rows tie,
-so they need no order among themselves and are spread over many tasks.
+A window function sorts all rows of a key in a single task. Here a large key is first cut into
+slices. Every slice runs its own window, and then adds what the slices before it hold. Where the
+cuts fall only balances the work; it cannot change a result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,16 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch import settings
 from tillwatch.operators.lookup import join_null_safe
-from tillwatch.operators.search import with_position
+from tillwatch.operators.slicing import IS_CUT, SLICE, is_tied, sliced
 from tillwatch.operators.staging import Staged, stage
 
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 20
-# A key is cut only if it would fill half a shuffle partition.
-_MIN_SLICES = _SLICES_PER_PARTITION // 2
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -70,30 +60,22 @@ def running(
     Null keys form a group, and no keys make the whole table one group.
     """
     staged = stage(rows)
-    slices = _SLICES_PER_PARTITION * settings.shuffle_partitions(staged.rows.sparkSession)
-    cuts = _cut_points(staged, keys, order, slices)
-    if cuts is None:
-        frame = _frame(keys, order, earlier_only)
-        return staged.rows.withColumns(
-            {name: each.over(each.value, frame) for name, each in measures.items()}
-        )
-
-    sliced = _with_slice(staged.rows, cuts, keys, order, slices)
-    carried = _carried_into_slices(sliced, keys, measures, earlier_only)
-    frame = _frame([*keys, "_slice", "_spread"], order, earlier_only)
-    within_slice = sliced.drop("_cuts").withColumn(
-        "_spread", F.when(_is_tied(), F.spark_partition_id())
-    )
-    within_slice = within_slice.withColumns(
-        {name: F.when(~_is_tied(), each.over(each.value, frame)) for name, each in measures.items()}
-    )
+    slices = sliced(staged, keys, order)
+    if slices is None:
+        return _windowed(staged.rows, measures, _frame(keys, order, earlier_only))
+
+    # Tied rows take everything from what is carried into their slice, so they may go to any task.
+    spread = slices.withColumn("_spread", F.when(is_tied(), F.spark_partition_id()))
+    frame = _frame([*keys, SLICE, "_spread"], order, earlier_only)
     merged = {
-        name: each.merge(F.col(f"_carried_{name}"), F.col(name)) for name, each in measures.items()
+        name: each.merge(F.col(f"_carried_{name}"), F.when(F.isnull("_spread"), F.col(name)))
+        for name, each in measures.items()
     }
+    carried = F.broadcast(_carried_into_slices(slices, keys, measures, earlier_only))
     return (
-        join_null_safe(within_slice, F.broadcast(carried), [*keys, "_slice"])
+        join_null_safe(_windowed(spread, measures, frame), carried, [*keys, SLICE])
         .withColumns(merged)
-        .drop("_slice", "_spread", *(f"_carried_{name}" for name in measures))
+        .drop(IS_CUT, SLICE, "_spread", *(f"_carried_{name}" for name in measures))
     )
 
 
@@ -101,14 +83,6 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _place(order: Sequence[str]) -> Column:
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
-
-
-def _is_tied() -> Column:
-    return F.col("_slice") % 2 == 1
-
-
 def _frame(keys: Sequence[str], order: Sequence[str], earlier_only: bool) -> WindowSpec:
     window = Window.partitionBy(*keys).orderBy(*order)
     if not earlier_only:
@@ -118,53 +92,25 @@ def _frame(keys: Sequence[str], order: Sequence[str], earlier_only: bool) -> Win
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _cut_points(
-    staged: Staged, keys: Sequence[str], order: Sequence[str], slices: int
-) -> DataFrame | None:
-    """The sorted cut points of each large key, about ``slices`` in all; None if no key is large."""
-    if staged.row_count <= settings.rows_per_task(staged.rows.sparkSession):
-        return None
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / staged.row_count)
-    sample = staged.rows.select(*keys, *order).sample(fraction, seed=0)
-    cuts = stage(
-        sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % _SAMPLES_PER_SLICE == 0)
-        .groupBy(*keys)
-        .agg(F.collect_list(_place(order)).alias("_cuts"))
-        .where(F.size("_cuts") >= _MIN_SLICES)
-        .withColumn("_cuts", F.sort_array(F.array_distinct("_cuts")))
-    )
-    return cuts.rows if cuts.row_count else None
-
-
-def _with_slice(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int
-) -> DataFrame:
-    if keys:
-        rows = join_null_safe(rows, F.broadcast(cuts), keys)
-    else:
-        rows = rows.withColumn("_cuts", cuts.scalar())
-    place = _place(order)
-    rows = with_position(rows, "_passed", place, F.col("_cuts"), max_bounds=2 * slices)
-    on_cut = F.get("_cuts", F.col("_passed") - 1).eqNullSafe(place)
-    return rows.withColumn("_slice", 2 * F.col("_passed") - on_cut.cast("int")).drop("_passed")
+def _windowed(rows: DataFrame, measures: Mapping[str, Measure], frame: WindowSpec) -> DataFrame:
+    return rows.withColumns({name: each.over(each.value, frame) for name, each in measures.items()})
 
 
 def _carried_into_slices(
-    sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], earlier_only: bool
+    slices: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], earlier_only: bool
 ) -> DataFrame:
-    """What the rows of each slice see outside their own window. One row per slice of a cut key."""
+    """What the rows of a slice see outside their own window. One row per slice, so it is small."""
     totals = (
-        sliced.where(F.col("_cuts").isNotNull())
-        .groupBy(*keys, "_slice")
+        slices.where(IS_CUT)
+        .groupBy(*keys, SLICE)
         .agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
     )
-    earlier_slices = _frame(keys, ["_slice"], earlier_only=True)
-    seen_by_ties = _frame(keys, ["_slice"], earlier_only)
+    earlier_slices = _frame(keys, [SLICE], earlier_only=True)
+    seen_by_ties = _frame(keys, [SLICE], earlier_only)
     carried = (
-        F.when(_is_tied(), each.over(F.col(name), seen_by_ties))
+        F.when(is_tied(), each.over(F.col(name), seen_by_ties))
         .otherwise(each.over(F.col(name), earlier_slices))
         .alias(f"_carried_{name}")
         for name, each in measures.items()
     )
-    return totals.select(*keys, "_slice", *carried)
+    return totals.select(*keys, SLICE, *carried)

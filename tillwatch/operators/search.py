@@ -1,20 +1,24 @@
-"""Binary search in a sorted array, as plain column expressions."""
+"""Binary search in sorted arrays, as plain column expressions."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_position(
-    rows: DataFrame, name: str, value: Column, bounds: Column, max_bounds: int
+    rows: DataFrame, name: str, has_reached: Callable[[Column], Column], max_bounds: int
 ) -> DataFrame:
-    """Add ``name``: how many of the ascending ``bounds`` are at or below ``value``.
+    """Add ``name``: how many of up to ``max_bounds`` ascending bounds the row has reached.
 
-    ``max_bounds`` limits the length of the array. A null value or array gives 0. The search is
-    unrolled into one projection per halving, which keeps it inside whole-stage code generation.
+    ``has_reached`` compares the row with the bound at a zero-based index, and is null or false
+    where there is none. The search is unrolled into one projection per halving, which keeps it
+    inside whole-stage code generation, where the bounds are not copied for each row.
     """
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(max_bounds.bit_length())):
-        further = F.col(name) + 2**power
-        reached = F.get(bounds, further - 1) <= value
-        rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+        # Each step settles one bit of the position.
+        passed, bit = F.col(name), 2**power
+        goes_further = has_reached(passed.bitwiseOR(bit - 1))
+        rows = rows.withColumn(name, F.when(goes_further, passed.bitwiseOR(bit)).otherwise(passed))
     return rows

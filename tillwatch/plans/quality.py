@@ -145,7 +145,7 @@ def transaction_id_collisions(transactions: DataFrame) -> DataFrame:
     """The ids on several rows, as a ``repeat`` of one record or a ``collision`` of several."""
     identified = with_filled(transactions, "transaction_id")
     shared_ids = identified.groupBy("transaction_id").count().where(F.col("count") > 1)
-    # Only the few rows under a shared id are shuffled at their full width.
+    # As long as the shared ids can be broadcast, only their rows are shuffled at full width.
     return (
         lookup(identified, shared_ids.drop("count"), ["transaction_id"], "semi")
         .groupBy(*record.RECORD_COLUMNS)

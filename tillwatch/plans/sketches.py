@@ -104,7 +104,7 @@ def with_risk_percentile(scored: DataFrame) -> DataFrame:
     marks = F.percentile_approx(score, F.expr(f"array({shares})"), 2 * _SCALE_STEPS)
     on_scale = scored.withColumn("marks", stage(scored.agg(marks.alias("marks"))).rows.scalar())
     return (
-        with_position(on_scale, "passed", score, F.col("marks"), _SCALE_STEPS)
+        with_position(on_scale, "passed", lambda at: F.get("marks", at) <= score, _SCALE_STEPS)
         .withColumn("risk_percentile", F.when(score.isNotNull(), F.col("passed") / _SCALE_STEPS))
         .drop("marks", "passed")
     )

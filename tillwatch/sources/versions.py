@@ -81,10 +81,6 @@ class UpsertTable:
     def __init__(self, versions: Versions, key: str, full_every: int = 20):
         self._versions, self._key, self._full_every = versions, key, full_every
 
-    def has(self, number: int) -> bool:
-        """Whether the version is complete."""
-        return self._versions.has(number)
-
     def upsert(self, number: int, changed: DataFrame) -> None:
         """Store the new or changed rows. Versions are numbered 0, 1, 2 and so on, without gaps."""
         if number and number % self._full_every == 0:

@@ -124,16 +124,18 @@ def write_spend_alerts(
 
 def _spend_alerts(payments: DataFrame, factor: int, min_payments: int) -> DataFrame:
     """The alerts among payments that carry the count and sum of their user's earlier ones."""
-    amount, count, spend = F.col("amount"), F.col("prior_count"), Parts.in_columns()
-    exact_mean = F.try_divide(spend.exact(), count)
+    amount, count, spend = F.col("amount"), F.col("payments"), Parts.in_columns()
+    # Doubles rule out nearly all payments, so that the slow decimal test runs on few.
+    may_exceed = amount * count >= factor * spend.approximate()
+    candidates = stage(payments.where((count >= min_payments) & may_exceed)).rows
+
     offset = F.lit(Decimal(str(STANDARD_RULES.spend_offset)))
-    exceeds = decimal_value(amount) > factor * (exact_mean + offset)
+    # Null for money that no decimal can hold; the test on doubles then stands.
+    exceeds = decimal_value(amount) > factor * (spend.exact() / count + offset)
     return (
-        payments.withColumnRenamed("payments", "prior_count")
-        .where(count >= min_payments)
-        .withColumn("prior_avg", F.coalesce(exact_mean, F.try_divide(spend.approximate(), count)))
+        candidates.withColumns({"prior_count": count, "prior_avg": spend.mean(count)})
         .withColumn("spend_vs_avg", risk.spend_vs_avg(amount, F.col("prior_avg")))
-        .where(F.coalesce(exceeds, F.col("spend_vs_avg") > factor) & (F.col("prior_avg") > 0))
+        .where(F.coalesce(exceeds, F.lit(True)) & (F.col("prior_avg") > 0))
     )
 
 

@@ -1,6 +1,7 @@
 """Running stream jobs: where they keep their tables and progress, and when they stop."""
 
 import logging
+import threading
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from tillwatch.sources.versions import Versions
 log = logging.getLogger(__name__)
 
 _POLL_S = 1
+# A stream copies the session's settings as it starts, so jobs take turns in changing them.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,7 @@ class Consumer:
         }
         with ExitStack() as cleanup:
             running = []
-            with settings.overridden(self.spark, stream_settings):
+            with _STARTING, settings.overridden(self.spark, stream_settings):
                 for sink in sinks:
                     running.append(sink.start())
                     cleanup.callback(_stop, running[-1])
