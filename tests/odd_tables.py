@@ -10,8 +10,8 @@ from datetime import datetime, timedelta, timezone
 from tests.builders import Record, at
 from tillwatch.sources import tables
 
-_USERS = [1] * 8 + [None, 0, -5, 2**40, *range(2, 12)]
-_MERCHANTS = [1] * 5 + [None, 0, 2, 3, 4, 5, 99]
+_USERS = [1] * 8 + [None, 0, -(2**63), 2**63 - 1, *range(2, 12)]
+_MERCHANTS = [1] * 5 + [None, 0, 2, 3, 4, 5, 2**40]
 _NAMES = ["Café One", " CAFÉ  one ", "Café One", "\tCafé One", "", "x" * 3000, None]
 _CATEGORIES = ["retail"] * 8 + ["travel"] * 4 + ["Retail", "retail ", "", "旅行", None]
 _AMOUNTS = [None, 0.0, -0.001, -1.0, -2.675, 0.004, 0.1 + 0.2, 2.675, 10.0, 10.0, 6e4, 2500000.005]
@@ -19,6 +19,7 @@ _UNREADABLE = [
     *(None, "", "n/a", "2024"),
     *("2024-02-30 10:00:00", " 2024-01-01 00:00:00", "2024-01-01 24:00:00"),
 ]
+_FAR_OFF = ["0001-01-02 00:00:00", "1582-10-10T12:00:00", "9999-12-30T23:59:59.999999Z"]
 _NUDGES_S = [0, 0, 0, 0, 1e-6, -1e-6, 0.0004]
 
 
@@ -66,7 +67,8 @@ def _time_text(dice: random.Random, instant: datetime) -> str | None:
     plain = instant.replace(tzinfo=None)
     zone = timezone(timedelta(minutes=dice.choice([330, -300, 1439])))
     forms = [plain.isoformat(), str(plain), f"{plain}Z", instant.astimezone(zone).isoformat()]
-    return dice.choice(_UNREADABLE if dice.random() < 0.08 else forms)
+    (kind,) = dice.choices([forms, _UNREADABLE, _FAR_OFF], weights=[90, 8, 2])
+    return dice.choice(kind)
 
 
 def _payment(dice: random.Random, instant: datetime) -> Record:
@@ -81,7 +83,7 @@ def _payment(dice: random.Random, instant: datetime) -> Record:
         "currency": dice.choice(["USD"] * 6 + ["EUR", "usd", None]),
         "country": dice.choice(["US"] * 4 + ["JP", "", None]),
         "is_fraud": dice.choice([0] * 6 + [1, 1, None]),
-        "hour_of_day": dice.choice([0, 6, 7, 12, 12, 21, 22, 23, 24, -1, None]),
+        "hour_of_day": dice.choice([0, 6, 7, 12, 12, 21, 22, 23, 24, -(2**63), None]),
         "day_of_week": dice.choice([0, 1, 2, 3, 4, 5, 6, 7, None]),
         "timestamp": _time_text(dice, instant),
     }
@@ -99,7 +101,7 @@ def _deliveries(dice: random.Random) -> list[Record]:
 
 def _events(dice: random.Random) -> list[Record]:
     rows = []
-    for seq in dice.sample(range(-100, 5_000), 600):
+    for seq in [-(2**63), 2**63 - 1, *dice.sample(range(-100, 5_000), 598)]:
         second = dice.choice([20, dice.randrange(0, 100, 2), dice.randrange(200, 720, 10)])
         arrived = second + dice.choice(_NUDGES_S)
         delay = dice.choice([0, 0.004, 0.004, dice.random(), dice.random(), -3, 2, 10, 60, 70])

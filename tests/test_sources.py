@@ -87,6 +87,13 @@ def test_chunked_writing_spreads_even_exact_copies(spark, tmp_path):
     assert {footer.row_group(0).column(0).compression for footer in footers(tmp_path)} == {"SNAPPY"}
 
 
+def test_a_folder_that_holds_no_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        sinks.write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_version_is_invisible_until_complete_and_fixed_afterwards(spark, tmp_path):
     versions = Versions(spark, str(tmp_path), PAIRS)
     assert tuples(versions.read_all()) == []

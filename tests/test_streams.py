@@ -83,6 +83,13 @@ def test_input_out_of_arrival_order_is_waited_for_and_then_reported(feed, consum
     assert "out of arrival order" in caplog.text
 
 
+def test_a_job_refuses_to_resume_with_another_window_size(feed, consumer):
+    events = feed(WORKED_EXAMPLE)
+    windows.write_window_totals(events, consumer, size_s=3)
+    with pytest.raises(ValueError, match="was started with"):
+        windows.write_window_totals(events, consumer, size_s=5)
+
+
 def test_a_fast_clock_makes_nothing_late_and_late_events_go_aside(spark, feed, consumer, caplog):
     caplog.set_level(logging.INFO, "tillwatch")
     windows.write_event_time_windows(feed([event(1, 1), event(2, 2, made=9_000)]), consumer)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch import files
 from tillwatch.models import queries as model_jobs
 from tillwatch.operators.windows import WINDOW_S
 from tillwatch.plans import queries as batch_jobs
@@ -16,7 +17,7 @@ from tillwatch.session import build_session
 from tillwatch.sources import queries as source_jobs
 from tillwatch.sources import sinks, synthetic
 from tillwatch.sources.replay import Replay
-from tillwatch.sources.tables import EVENT_SCHEMA
+from tillwatch.sources.tables import ALL_TABLES, EVENT_SCHEMA
 from tillwatch.streaming import queries as stream_jobs
 from tillwatch.streaming.monitor import run_monitor
 
@@ -60,6 +61,9 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
+    if args.output:
+        for table in ALL_TABLES:
+            files.require_outside(spark, table.path(args.data), args.output)
     if "output" in inspect.signature(job).parameters:
         result = job(spark, args.data, args.output)
     elif args.output:

@@ -43,9 +43,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether ``path`` is ``folder`` or lies inside it."""
-    return f"{_qualified(spark, path)}/".startswith(f"{_qualified(spark, folder)}/")
+def require_outside(spark: SparkSession, source: str, output: str) -> None:
+    """Raise ``ValueError`` if a job's input is, or lies inside, the folder that it may replace."""
+    if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, output)}/"):
+        raise ValueError(f"replacing {output} would destroy the input {source}")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

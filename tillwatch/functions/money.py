@@ -46,13 +46,13 @@ class Parts(NamedTuple):
         )
 
     @classmethod
-    def in_columns(cls, prefix: str = "") -> "Parts":
+    def in_columns(cls) -> "Parts":
         """The parts that a row holds under the names given by ``named``."""
-        return cls(*(F.col(prefix + name) for name in cls._fields))
+        return cls(*map(F.col, cls._fields))
 
-    def named(self, prefix: str = "") -> dict[str, Column]:
+    def named(self) -> dict[str, Column]:
         """The parts by column name."""
-        return {prefix + name: part for name, part in self._asdict().items()}
+        return self._asdict()
 
     def each(self, function: Callable[[Column], Column]) -> "Parts":
         """The result of applying a function, such as an aggregate, to every part."""

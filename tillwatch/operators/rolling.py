@@ -18,8 +18,8 @@ class RollingSample:
     """The last ``last_n`` latencies of each key, as they stand at the end of every window.
 
     Events are numbered in arrival order and cut into blocks of ``last_n``. Any sample lies within
-    two neighbouring blocks, so no task holds more than ``2 * last_n`` latencies at a time, and
-    events are not copied once per window.
+    two neighbouring blocks, so no group has more than ``2 * last_n`` latencies, and events are not
+    copied once per window.
     """
 
     def __init__(self, events: DataFrame, keys: Sequence[str], size_s: int, last_n: int):
@@ -33,14 +33,14 @@ class RollingSample:
 
     def percentiles(self) -> DataFrame:
         """One row per key and window with events: the percentiles and ``latency_count``."""
-        window = F.col("window")
-        held = F.least(window["last_number"], F.lit(self._last_n))
-        start = window["last_number"] - held - F.col("first_number") + 2
-        sample = F.sort_array(F.slice("latencies", start.cast("int"), held.cast("int")))
+        size = F.least("last_number", F.lit(self._last_n))
+        oldest = F.col("last_number") - size + 1
+        start = oldest - F.col("first_number") + 1
+        sample = F.sort_array(F.slice("latencies", start.cast("int"), size.cast("int")))
         return (
             self._block_pairs()
-            .withColumn("window", F.explode("windows"))
-            .select(*self._keys, window["window_start"].alias("window_start"), sample.alias("held"))
+            .select("*", F.inline("windows"))
+            .select(*self._keys, "window_start", sample.alias("held"))
             .select(
                 "window_start",
                 *self._keys,
@@ -75,6 +75,7 @@ class RollingSample:
         members = self._numbered.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
         # Spark sorts an array as primitives only if its type rules out nulls.
         latency = F.coalesce("latency_us", F.lit(0)).alias("latency_us")
+        in_arrival_order = F.sort_array(F.collect_list(F.struct("number", latency)))
         pairs = (
             lookup(members, endings, block_keys, "semi")
             # Sorting the samples is much work on few bytes, so the width is not left to Spark.
@@ -82,9 +83,7 @@ class RollingSample:
             .groupBy(*block_keys)
             .agg(
                 F.min("number").alias("first_number"),
-                F.sort_array(F.collect_list(F.struct("number", latency)))["latency_us"].alias(
-                    "latencies"
-                ),
+                in_arrival_order["latency_us"].alias("latencies"),
             )
         )
         return lookup(pairs, endings, block_keys)

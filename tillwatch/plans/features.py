@@ -6,7 +6,7 @@ would shuffle every full row twice and put the busiest account into one task.
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,16 +107,15 @@ def run_feature_job(
 
     Without ``partitions`` the rows keep the partitioning of the input, which saves a shuffle.
     """
-    if files.contains(spark, output, source):
-        raise ValueError(f"replacing {output} would destroy the input {source}")
+    files.require_outside(spark, source, output)
     started = time.monotonic()
     transactions = read_transactions(spark, source)
     baseline = Baseline.of(transactions)
     if partitions is not None:
         transactions = transactions.repartition(partitions)
     features = baseline.apply(transactions, rules).select(*transactions.columns, *FEATURE_TYPES)
-    written = write_table(features, output)
-    log.info("feature job read %d rows in %.2f s", written.row_count, time.monotonic() - started)
+    written = replace(write_table(features, output), runtime_s=time.monotonic() - started)
+    log.info("feature job read %d rows in %.2f s", written.row_count, written.runtime_s)
     return written
 
 

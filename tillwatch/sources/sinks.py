@@ -5,7 +5,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import files
@@ -24,10 +24,11 @@ PARQUET_OPTIONS = {
 
 @dataclass(frozen=True)
 class Written:
-    """A table that has been written: where it lies, how large it is, and its rows read back."""
+    """A written table: its place and size, the time taken, and its rows as stored."""
 
     path: str
     row_count: int
+    runtime_s: float
     rows: DataFrame
 
     def data_files(self) -> list[str]:
@@ -38,20 +39,21 @@ class Written:
 def write_table(
     rows: DataFrame, path: str, *, chunk_size: int | None = None, partition_by: Sequence[str] = ()
 ) -> Written:
-    """Write ``rows`` in place of whatever ``path`` held, counting them in the same pass.
+    """Write ``rows`` in place of any earlier table at ``path``, counting them in the same pass.
 
     ``chunk_size`` limits the rows per file. ``partition_by`` makes a folder per value.
     """
+    _refuse_foreign_content(rows.sparkSession, path)
     started = time.monotonic()
     counted = Observation()
     writer = rows.observe(counted, F.count("*").alias("rows")).write.options(
         **PARQUET_OPTIONS, partitionOverwriteMode="static", maxRecordsPerFile=chunk_size or 0
     )
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    row_count = counted.get["rows"]
-    log.info("wrote %d rows to %s in %.2f s", row_count, path, time.monotonic() - started)
+    row_count, runtime_s = counted.get["rows"], time.monotonic() - started
+    log.info("wrote %d rows to %s in %.2f s", row_count, path, runtime_s)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Written(path, row_count, stored.select(*rows.columns))
+    return Written(path, row_count, runtime_s, stored.select(*rows.columns))
 
 
 def write_chunked(
@@ -73,3 +75,11 @@ def replace_dates(rows: DataFrame, path: str, dates: DataFrame) -> None:
     # A dynamic overwrite only reaches the folders for which it has rows.
     for (emptied,) in dates.join(rows, column, "anti").collect():
         write_table(rows.drop(column).limit(0), f"{path}/{column}={emptied}")
+
+
+def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
+    """Keep a mistyped output path from wiping a folder that holds anything but a Parquet table."""
+    for entry in files.matching(spark, f"{path}/*"):
+        name = entry.rpartition("/")[2]
+        if not (name.startswith(("_", ".")) or name.endswith(".parquet") or "=" in name):
+            raise ValueError(f"will not replace {path}, because {name} is no part of a table")

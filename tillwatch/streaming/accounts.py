@@ -148,6 +148,7 @@ def write_merchant_alerts(
     min_frauds: int = 3,
 ) -> DataFrame:
     """Append each merchant's windows with fraud, flagging rates ``factor`` times its usual one."""
+    consumer.pin(size_s=size_s)
     usual = stage(
         history.groupBy("merchant_id").agg(
             risk.fraud_count().alias("past_frauds"), F.count("is_fraud").alias("past_labelled")

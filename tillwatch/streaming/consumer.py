@@ -38,6 +38,14 @@ class Consumer:
         """A consumer that resumes in ``folder``, or starts in a new shared one if that is None."""
         return cls(spark, folder or files.new_folder(spark, "stream"))
 
+    def pin(self, **parameters: int) -> None:
+        """Record the parameters that saved state depends on, and refuse to resume under others."""
+        path = f"{self.folder}/_progress/parameters.json"
+        if not files.has_document(self.spark, path):
+            files.write_document(self.spark, path, parameters)
+        elif (pinned := files.read_document(self.spark, path)) != parameters:
+            raise ValueError(f"{self.folder} was started with {pinned}, not with {parameters}")
+
     def table(self, name: str, schema: str) -> Versions:
         """A table that gets one version per micro-batch, so a replayed batch adds nothing."""
         return Versions(self.spark, f"{self.folder}/{name}", schema)

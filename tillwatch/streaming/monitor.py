@@ -37,6 +37,7 @@ class RollingLatency:
     """
 
     def __init__(self, consumer: Consumer, keys: Sequence[str], size_s: int, last_n: int):
+        consumer.pin(size_s=size_s, last_n=last_n)
         key_fields = "".join(f"{key} {RECORD_TYPES[key]}, " for key in keys)
         self._keys, self._size_s, self._last_n = keys, size_s, last_n
         self._samples = consumer.table("latency_samples", key_fields + _SAMPLE_SCHEMA)
@@ -130,6 +131,7 @@ def summarize_stream(
     events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S, last_n: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Drain the stream, then report counts, runtime, throughput and latency in one row."""
+    consumer.pin(size_s=size_s, last_n=last_n)
     tallies = consumer.table("tallies", traffic.TALLY_SCHEMA)
     samples = consumer.table("latency_samples", _SAMPLE_SCHEMA)
 
@@ -156,6 +158,7 @@ def monitor_on_own_clock(
     The ``processing_`` figures run from the start of the micro-batch, and are the job's own share.
     ``throughput`` counts events per second spent on batches, which is the rate the job can sustain.
     """
+    consumer.pin(size_s=size_s)
     readings = consumer.table("readings", _READING_SCHEMA)
     read_at, picked_up = F.col("read_at"), F.col("picked_up")
     stamped = valid(events).select(

@@ -16,6 +16,7 @@ def write_user_sessions(events: DataFrame, consumer: Consumer, gap_s: int = 30)
     Watermarks count milliseconds but arrivals microseconds. Sessions therefore run on a clock that
     is stretched a thousandfold, where a delay of one tick turns "at least" into "more than".
     """
+    consumer.pin(gap_s=gap_s)
     stretched = F.timestamp_millis(F.unix_micros("arrival_ts"))
     # A gap of zero keeps an event without a user out of all sessions, yet lets it move the clock.
     gap = F.when(F.col("user_id").isNull(), "0 seconds").otherwise(f"{gap_s * _STRETCH} seconds")

@@ -30,11 +30,13 @@ def write_window_totals(
     events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S, lateness_s: int = 0
 ) -> DataFrame:
     """Append the totals of each closed window to a table."""
+    consumer.pin(size_s=size_s)
     return consumer.write(closed_windows(events, size_s, lateness_s), "windows")
 
 
 def write_window_report(events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S) -> DataFrame:
     """Append one nested row per closed window, with a map from category to its figures."""
+    consumer.pin(size_s=size_s)
     report = windows.nested_report(on_arrival_clock(events), time_window("arrival_ts", size_s))
     bounds = ("window_start", "window_end")
     published = report.select(
@@ -63,6 +65,7 @@ def write_sliding_stats(
     events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S, slide_s: int = 5
 ) -> DataFrame:
     """Append the category figures of overlapping windows that start every ``slide_s`` seconds."""
+    consumer.pin(size_s=size_s, slide_s=slide_s)
     window = time_window("arrival_ts", size_s, slide_s)
     return consumer.write(windows.category_stats(on_arrival_clock(events), window), "windows")
 
@@ -71,6 +74,7 @@ def write_active_accounts(
     events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S
 ) -> DataFrame:
     """Append an estimate of the different users and merchants in each closed window."""
+    consumer.pin(size_s=size_s)
 
     def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_PRECISION))
@@ -92,6 +96,7 @@ def write_top_merchants(
     events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S, places: int = 5
 ) -> DataFrame:
     """Append the merchants with the largest takings in each closed window."""
+    consumer.pin(size_s=size_s)
     takings = (
         on_arrival_clock(events)
         .groupBy(time_window("arrival_ts", size_s), "merchant_id")
@@ -115,6 +120,7 @@ def write_event_time_windows(
     So the watermark follows arrivals, and each event holds its window open as a session that lasts
     from its arrival to the window's deadline.
     """
+    consumer.pin(size_s=size_s, wait_s=wait_s)
     start = times.window_start(F.col("event_ts"), size_s)
     spare_us = times.micros_between(F.col("arrival_ts"), times.plus_seconds(start, size_s + wait_s))
     # Spark leaves out rows whose session would have no length, which are just the late ones.
@@ -122,9 +128,7 @@ def write_event_time_windows(
     totals = (
         on_arrival_clock(events)
         .groupBy(start.alias("window_start"), F.session_window("arrival_ts", until_deadline))
-        .agg(
-            times.plus_seconds(F.min(start), size_s).alias("window_end"), *windows.total_figures()
-        )
+        .agg(times.plus_seconds(start, size_s).alias("window_end"), *windows.total_figures())
         .drop("session_window")
     )
     late = valid(events).where(spare_us <= 0)
