@@ -47,8 +47,9 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def order(row: Iterable) -> tuple:
         cells = list(zip(is_float, row, strict=True))
         exact = [(cell is None, cell) for inexact, cell in cells if not inexact]
-        coarse = [(cell is None, round(cell or 0, 5)) for inexact, cell in cells if inexact]
-        return exact, coarse
+        floats = [(cell is None, cell or 0) for inexact, cell in cells if inexact]
+        # Rounded values go first, so that noise in one float cannot outweigh the next float.
+        return exact, [(is_null, round(value, 7)) for is_null, value in floats], floats
 
     return sorted(zip(*(column.to_pylist() for column in columns), strict=True), key=order)
 

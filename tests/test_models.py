@@ -183,6 +183,7 @@ def test_the_forecast_ignores_the_future_a_spike_and_a_stray_old_payment(spark):
 def test_planted_oddities_score_highest_and_are_explained(spark):
     dice = random.Random(2)
     usual = [payment(user_id=n % 20, amount=dice.uniform(8, 12)) for n in range(600)]
+    usual.append(payment(amount=None, country=None))
     planted = [
         payment(transaction_id="a", country="JP"),
         payment(transaction_id="b", hour_of_day=3),

@@ -14,11 +14,12 @@ from tillwatch.operators.compare import same_rows
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.percentiles import exact_percentiles, recent_percentiles
-from tillwatch.operators.ranking import without_outdated
+from tillwatch.operators.ranking import first_deliveries, without_outdated
 from tillwatch.operators.rolling import RollingSample
 from tillwatch.operators.running import count_of, max_of, running, sum_of
 from tillwatch.operators.search import with_position
 from tillwatch.operators.staging import stage
+from tillwatch.sources.tables import EVENTS
 
 LATENCY_SCHEMA = "category string, arrival_ts timestamp, seq bigint, latency_us bigint"
 
@@ -123,6 +124,12 @@ def test_lookup_beyond_the_broadcast_limit_spreads_copies_over_the_tasks(spark,
     assert largest_task_share(stage(joined).rows) < 0.6
 
 
+def test_redeliveries_are_dropped_before_the_shuffle(spark, odd_dir, capsys):
+    first_deliveries(EVENTS.read(spark, odd_dir)).explain()
+    _, _, before_shuffle = capsys.readouterr().out.partition("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
+
+
 def test_binary_search_counts_the_bounds_at_or_below(spark):
     bounds = [1, 3, 3, 4, 8]
     values = frame(spark, "value bigint", [(None,), *((value,) for value in range(10))])

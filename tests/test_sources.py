@@ -119,7 +119,8 @@ def test_upserts_keep_the_newest_row_per_key_across_full_versions(spark, tmp_pat
     for number, rows in enumerate(changes):
         table.upsert(number, frame(spark, PAIRS, rows))
     assert tuples(table.read()) == [(None, "c"), (1, "a"), (2, "d")]
-    assert tuples(table.read(before=2)) == [(None, "a"), (1, "a"), (2, "b")]
+    wanted = frame(spark, "key bigint", [(None,), (2,), (3,)])
+    assert tuples(table.rows_of(wanted, before=2)) == [(None, "a"), (2, "b")]
     assert [versions.read(number).count() for number in range(4)] == [2, 1, 3, 1]
 
 

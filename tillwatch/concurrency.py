@@ -15,7 +15,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Returns their results in order. If one fails, the error is raised once all have ended.
     """
-    in_same_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        outcomes = [pool.submit(in_same_job_group(action)) for action in actions]
+        # A decorator each, so that every thread gets its own copy of the caller's job properties.
+        outcomes = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in outcomes]

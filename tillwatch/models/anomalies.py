@@ -1,23 +1,44 @@
 """Scoring how unusual each payment is, without labels.
 
 This is the histogram-based outlier score (Goldstein and Dengel, KI 2012). Each aspect of a payment
-falls into a bin, and the emptier the bin, the more it adds to the score. It takes two passes and
-no shuffle of the rows, and every score can be explained by its largest part.
+falls into a bin, and the emptier the bin, the more it adds to the score. Every score can therefore
+be explained by its largest part. A missing value adds nothing; that is a matter of data quality.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.choices import name_of_largest
 from tillwatch.models.habits import Habits
 from tillwatch.operators.staging import stage
 
-# Each aspect has this many bins on either side of zero, the outermost open-ended, and one for null.
-_HALF_RANGE = 31
+# Each aspect has this many bins on either side of zero, and an open-ended one beyond them.
+_HALF_RANGE = 32
 _BINS = 2 * _HALF_RANGE + 2
 _SIZE_BIN_WIDTH = 0.5
 
 
+def transaction_anomalies(transactions: DataFrame) -> DataFrame:
+    """Each payment with its ``anomaly_score``, 0 at the most usual, and its ``main_aspect``."""
+    shown = ("transaction_id", "user_id", "merchant_id", "amount", "timestamp", "is_fraud")
+    habits = Habits.of(transactions.withColumn("is_fraud", F.lit(None).cast("long")))
+    aspects = _aspects()
+    bins = F.array(*(_bin(value, number) for number, value in enumerate(aspects.values())))
+    binned = habits.describe(transactions).select(*shown, bins.alias("bins"))
+
+    parts = {
+        name: F.zeroifnull(F.get("rarities", F.col("bins")[number]))
+        for number, name in enumerate(aspects)
+    }
+    return binned.withColumn("rarities", _rarities(binned, len(aspects)).scalar()).select(
+        *shown,
+        sum(parts.values()).alias("anomaly_score"),
+        name_of_largest(parts).alias("main_aspect"),
+    )
+
+
 def _aspects() -> dict[str, Column]:
+    """The aspects of a payment, each on a scale where a bin is one unit wide."""
     return {
         "amount": F.signum("amount") * F.col("size") / _SIZE_BIN_WIDTH,
         "amount_for_user": F.col("size_for_user") / _SIZE_BIN_WIDTH,
@@ -30,40 +51,18 @@ def _aspects() -> dict[str, Column]:
     }
 
 
-def transaction_anomalies(transactions: DataFrame) -> DataFrame:
-    """Each payment with its ``anomaly_score``, 0 at the most usual, and its ``main_aspect``."""
-    shown = ("transaction_id", "user_id", "merchant_id", "amount", "timestamp", "is_fraud")
-    aspects = _aspects()
-    habits = Habits.of(transactions.withColumn("is_fraud", F.lit(None).cast("long")))
-    binned = habits.describe(transactions).select(
-        *shown,
-        *(_bin(value, n).alias(f"{name}_bin") for n, (name, value) in enumerate(aspects.items())),
-    )
-    bins = [F.col(f"{name}_bin") for name in aspects]
-    rated = binned.withColumn("rarities", _rarities(binned, bins).scalar())
-    parts = [F.get("rarities", number) for number in bins]
-    return rated.withColumn("largest", F.greatest(*parts)).select(
-        *shown,
-        sum(parts).alias("anomaly_score"),
-        F.coalesce(
-            *(F.when(part == F.col("largest"), n) for n, part in zip(aspects, parts, strict=True))
-        ).alias("main_aspect"),
-    )
-
-
 def _bin(value: Column, aspect_number: int) -> Column:
-    """The number of the value's bin among the bins of all aspects."""
-    within_range = F.least(F.greatest(F.floor(value), F.lit(-_HALF_RANGE)), F.lit(_HALF_RANGE))
-    own_number = F.when(value.isNull(), 0).otherwise(within_range + _HALF_RANGE + 1)
+    """The number of the value's bin among the bins of all aspects; null for a null."""
+    own_number = F.width_bucket(value, F.lit(-_HALF_RANGE), F.lit(_HALF_RANGE), 2 * _HALF_RANGE)
     return (aspect_number * _BINS + own_number).cast("int")
 
 
-def _rarities(binned: DataFrame, bins: list[Column]) -> DataFrame:
+def _rarities(binned: DataFrame, aspect_count: int) -> DataFrame:
     """One array with, for every bin, ln(rows in its aspect's fullest bin / rows in the bin)."""
-    counts = binned.select(F.explode(F.array(*bins)).alias("id")).groupBy("id").count()
+    counts = binned.select(F.explode("bins").alias("id")).groupBy("id").count()
     fullest = F.max("count").over(Window.partitionBy(F.floor(F.col("id") / _BINS)))
     return stage(
-        binned.sparkSession.range(len(bins) * _BINS)
+        binned.sparkSession.range(aspect_count * _BINS)
         .join(counts, "id", "left")
         .withColumn("rarity", F.log(fullest / F.col("count")))
         .agg(F.sort_array(F.collect_list(F.struct("id", "rarity")))["rarity"].alias("rarities"))

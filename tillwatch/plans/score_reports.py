@@ -3,17 +3,18 @@
 Unless noted, the input is a table with the score and its inputs, as ``features.scored`` gives it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk, times
+from tillwatch.functions.choices import name_of_largest
 from tillwatch.functions.risk import STANDARD_RULES, RiskRules
 from tillwatch.operators.auc import area_under_roc
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.ranking import top_per_key
 from tillwatch.operators.running import running, sum_of
 from tillwatch.operators.staging import stage
-from tillwatch.operators.validity import with_filled
+from tillwatch.operators.validity import timed, with_filled
 from tillwatch.record import DAY_RANGE, HOUR_RANGE
 
 RATED_FEATURES = ("fraud_risk_score", "spend_vs_avg", "merchant_fraud_rate", "time_risk_score")
@@ -32,16 +33,20 @@ def top_risk_transactions(
     themselves would send all ties of a day, however many, to one task.
     """
     score = F.col("fraud_risk_score")
-    txn_date = times.utc_date(times.parse_instant(F.col("timestamp")))
-    dated = with_filled(scored, "fraud_risk_score").withColumn("txn_date", txn_date)
+    keys = {"txn_date": times.utc_date(F.col("event_ts")), "risk_score": risk.comparable(score)}
+    dated = timed(scored).select(keys["txn_date"].alias("txn_date"), score)
     ranks = stage(
-        top_per_key(dated.select("txn_date", score), ["txn_date"], [score.desc()], places)
-        .groupBy("txn_date", risk.comparable(score).alias("risk_score"))
-        .agg(F.min(F.when(F.col("txn_date").isNotNull(), F.col("place"))).alias("risk_rank"))
-        .where(F.col("risk_rank").isNotNull())
+        top_per_key(dated, ["txn_date"], [score.desc_nulls_last()], places)
+        .groupBy("txn_date", keys["risk_score"].alias("risk_score"))
+        .agg(F.min("place").alias("risk_rank"))
     )
     lowest = ranks.rows.agg(F.min("risk_score") - _ROUNDING_MARGIN).scalar()
-    candidates = dated.where(score >= lowest).withColumn("risk_score", risk.comparable(score))
+    candidates = (
+        scored.where(score >= lowest)
+        .withColumn("event_ts", times.parse_instant(F.col("timestamp")))
+        .withColumns(keys)
+    )
+    terms = {name: risk.comparable(term) for name, term in risk.score_terms(rules).items()}
     return lookup(candidates, ranks, ["txn_date", "risk_score"], "inner").select(
         "txn_date",
         "risk_rank",
@@ -50,16 +55,10 @@ def top_risk_transactions(
         "merchant_id",
         "amount",
         "risk_score",
-        _largest_term(rules).alias("main_driver"),
+        name_of_largest(terms).alias("main_driver"),
     )
 
 
-def _largest_term(rules: RiskRules) -> Column:
-    terms = {name: risk.comparable(term) for name, term in risk.score_terms(rules).items()}
-    largest = F.greatest(*terms.values())
-    return F.coalesce(*(F.when(term == largest, name) for name, term in terms.items()))
-
-
 def _labelled_scores(scored: DataFrame) -> DataFrame:
     labelled = with_filled(scored, "fraud_risk_score", "is_fraud")
     return labelled.select(risk.comparable(F.col("fraud_risk_score")).alias("score"), "is_fraud")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillwatch import files
+from tillwatch.operators.lookup import lookup
 from tillwatch.operators.ranking import first_per_key
+from tillwatch.operators.staging import Staged
 from tillwatch.sources.sinks import PARQUET_OPTIONS, SUCCESS_MARKER
 
 VERSION = "version_no"
@@ -84,19 +86,22 @@ class UpsertTable:
     def upsert(self, number: int, changed: DataFrame) -> None:
         """Store the new or changed rows. Versions are numbered 0, 1, 2 and so on, without gaps."""
         if number and number % self._full_every == 0:
-            stored = self._versions.read_numbered(self._since_full(before=number))
-            changed = self._newest(stored.unionByName(changed.withColumn(VERSION, F.lit(number))))
+            numbered = changed.withColumn(VERSION, F.lit(number))
+            changed = self._newest(self._stored(before=number).unionByName(numbered))
         self._versions.write(number, changed)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before version ``before``."""
-        numbers = self._since_full(before)
-        stored = self._versions.read_numbered(numbers)
-        return (self._newest(stored) if len(numbers) > 1 else stored).drop(VERSION)
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        newest = max(self._versions.numbers(), default=-1)
+        return self._newest(self._stored(before=newest + 1))
 
-    def _since_full(self, before: int | None) -> list[int]:
-        numbers = self._versions.numbers(before)
-        return [n for n in numbers if n // self._full_every == numbers[-1] // self._full_every]
+    def rows_of(self, keys: DataFrame | Staged, before: int) -> DataFrame:
+        """The rows of some keys, as they stood before version ``before``."""
+        return self._newest(lookup(self._stored(before), keys, [self._key], "semi"))
+
+    def _stored(self, before: int) -> DataFrame:
+        last_full = max(0, before - 1) // self._full_every * self._full_every
+        return self._versions.read_numbered(range(last_full, before))
 
     def _newest(self, stored: DataFrame) -> DataFrame:
-        return first_per_key(stored, [self._key], [F.desc(VERSION)])
+        return first_per_key(stored, [self._key], [F.desc(VERSION)]).drop(VERSION)

@@ -62,7 +62,7 @@ def update_user_profiles(events: DataFrame, history: DataFrame, consumer: Consum
     def step(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         added = stage(_merged_profiles(batch))
-        current = lookup(profiles.read(before=version), added, ["user_id"], "semi")
+        current = profiles.rows_of(added, before=version)
         profiles.upsert(version, _merged_profiles(current.unionByName(added.rows)))
 
     consumer.run(consumer.each_batch(_as_profiles(valid(events)), "profiles", step))
@@ -110,7 +110,7 @@ def write_spend_alerts(
     def step(batch: DataFrame, batch_id: int) -> None:
         payments = batch.withColumns(figures)
         added = stage(per_user(payments))
-        carried = stage(lookup(spends.read(before=batch_id), added, ["user_id"], "semi")).rows
+        carried = stage(spends.rows_of(added, before=batch_id)).rows
         # What a user spent in earlier batches enters the running sum as one row without an amount.
         timeline = payments.unionByName(carried.withColumns(ahead_of_all), allowMissingColumns=True)
         with_past = running(timeline, ["user_id"], ARRIVAL_ORDER, so_far, earlier_only=True)
