@@ -97,6 +97,9 @@ def test_a_folder_that_holds_no_table_is_not_replaced(spark, tmp_path):
 def test_a_version_is_invisible_until_complete_and_fixed_afterwards(spark, tmp_path):
     versions = Versions(spark, str(tmp_path), PAIRS)
     assert tuples(versions.read_all()) == []
+    with pytest.raises(LookupError):
+        versions.newest()
+
     versions.write(2, frame(spark, PAIRS, [(1, "old")]))
     unfinished = frame(spark, PAIRS, [(1, "half")]).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(

@@ -57,7 +57,7 @@ class TransactionTable:
         """Apply the deliveries that are still missing, one by one, and return their numbers."""
         applied = set(self._changes.numbers())
         missing = [number for number in delivery_numbers(deliveries) if number not in applied]
-        if missing and missing[0] < self._bases.numbers()[-1]:
+        if missing and missing[0] < self._bases.newest():
             raise ValueError(f"delivery {missing[0]} is older than the last compaction")
         for number in missing:
             delivery = deliveries.where(F.col("delivery_no") == number)
@@ -73,7 +73,7 @@ class TransactionTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after delivery ``as_of``, each with its ``delivery_no``."""
         before = None if as_of is None else as_of + 1
-        base = self._bases.numbers(before)[-1]
+        base = self._bases.newest(before)
         since = [number for number in self._changes.numbers(before) if number > base]
         changes = self._changes.read_numbered(since)
         return corrections.apply_deliveries(self._bases.read(base), changes)
@@ -92,7 +92,7 @@ class FeatureTable:
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Take in all deliveries that are newer than the stored version."""
-        current = self._versions.numbers()[-1]
+        current = self._versions.newest()
         pending = deliveries.where(F.col("delivery_no") > current)
         newest = pending.agg(F.max("delivery_no")).first()[0]
         if newest is not None:

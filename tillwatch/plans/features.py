@@ -56,7 +56,7 @@ class Baseline:
 
     @classmethod
     def for_scoring(cls, transactions: DataFrame) -> "Baseline":
-        """Only the two figures that enter the risk score, which spares reading the ids."""
+        """Only the two figures that enter the risk score, which need no text column."""
         users = user_figures(transactions).select("user_id", "user_avg_spend")
         merchants = merchant_figures(transactions).select("merchant_id", "merchant_fraud_rate")
         return cls(*stage_all(users, merchants))

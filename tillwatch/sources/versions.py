@@ -34,6 +34,13 @@ class Versions:
         found = (int(re.search(rf"=(\d+)/{SUCCESS_MARKER}$", marker)[1]) for marker in markers)
         return sorted(number for number in found if before is None or number < before)
 
+    def newest(self, before: int | None = None) -> int:
+        """The highest of ``numbers``. Raises ``LookupError`` if nothing has been stored yet."""
+        numbers = self.numbers(before)
+        if not numbers:
+            raise LookupError(f"{self._path} has no complete version")
+        return numbers[-1]
+
     def has(self, number: int) -> bool:
         """Whether the version is complete."""
         return files.exists(self._spark, f"{self._folder(number)}/{SUCCESS_MARKER}")
@@ -92,8 +99,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        newest = max(self._versions.numbers(), default=-1)
-        return self._newest(self._stored(before=newest + 1))
+        return self._newest(self._stored(before=self._versions.newest() + 1))
 
     def rows_of(self, keys: DataFrame | Staged, before: int) -> DataFrame:
         """The rows of some keys, as they stood before version ``before``."""

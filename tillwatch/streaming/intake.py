@@ -114,7 +114,7 @@ def ingest_messages(messages: DataFrame, consumer: Consumer) -> Landed:
 
 
 def _not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or new. The stored keys are only scanned if the batch is small."""
+    """The rows whose key is null or new. For a small batch, the stored keys are not shuffled."""
     rows = stage(rows).rows
     known = lookup(with_filled(stored, key), with_filled(rows, key).select(key), [key], "semi")
     return lookup(rows, known.select(key), [key], "anti")

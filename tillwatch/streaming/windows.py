@@ -1,6 +1,7 @@
 """Figures per window, each written once when the window closes."""
 
 import logging
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,7 +125,7 @@ def write_event_time_windows(
     start = times.window_start(F.col("event_ts"), size_s)
     spare_us = times.micros_between(F.col("arrival_ts"), times.plus_seconds(start, size_s + wait_s))
     # Spark leaves out rows whose session would have no length, which are just the late ones.
-    until_deadline = F.make_interval(secs=spare_us * F.expr("0.000001BD"))
+    until_deadline = F.make_interval(secs=spare_us * F.lit(Decimal("0.000001")))
     totals = (
         on_arrival_clock(events)
         .groupBy(start.alias("window_start"), F.session_window("arrival_ts", until_deadline))
