@@ -45,7 +45,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
     """Raise ``ValueError`` if a job's input is, or lies inside, the folder that it may replace."""
-    if f"{_qualified(spark, source)}/".startswith(f"{_qualified(spark, output)}/"):
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
         raise ValueError(f"replacing {output} would destroy the input {source}")
 
 
@@ -91,7 +91,8 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same on every machine."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString().rstrip("/")
 

@@ -5,7 +5,16 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DecimalType, StringType, StructField
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from tillwatch import files
 from tillwatch.concurrency import side_by_side
@@ -30,7 +39,9 @@ def stage(rows: DataFrame | Staged) -> Staged:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(files.shared_folder(rows.sparkSession))
 
-    row_bytes = sum(map(_field_bytes, rows.schema), F.lit(_WORD_BYTES).cast("long"))
+    quoted = (F.col("`" + name.replace("`", "``") + "`") for name in rows.columns)
+    sizes = map(_value_bytes, quoted, (field.dataType for field in rows.schema))
+    row_bytes = sum(sizes, F.lit(_WORD_BYTES).cast("long"))
     measured = Observation()
     frozen = rows.observe(
         measured, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
@@ -56,9 +67,13 @@ def with_fresh_estimate(staged: Staged) -> Staged:
     return replace(staged, rows=spark.read.schema(staged.rows.schema).parquet(path))
 
 
-def _field_bytes(field: StructField) -> Column | int:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return _WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if not isinstance(field.dataType, AtomicType):
-        return _WORD_BYTES + F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return 3 * _WORD_BYTES if isinstance(field.dataType, DecimalType) else _WORD_BYTES
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return _WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[own.name], own.dataType) for own in kind), _WORD_BYTES)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return _WORD_BYTES * (2 + F.coalesce(F.array_size(value), F.lit(0)))
+    if isinstance(kind, ArrayType | MapType):
+        return _WORD_BYTES + F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))
+    return 3 * _WORD_BYTES if isinstance(kind, DecimalType) else _WORD_BYTES
