@@ -63,7 +63,10 @@ def vote(good: Column, bad: Column) -> Column:
 
 
 def standard_rules() -> dict[str, Column]:
-    """Rules for prose in any language that separates its words, over the text statistics."""
+    """Rules for prose in any language that separates its words, over the text statistics.
+
+    Accuracies can be learned only from agreement, so every kind of junk is seen by several rules.
+    """
 
     def at_most(value: Column, good: float, bad: float) -> Column:
         return vote(value <= good, value > bad)
@@ -73,12 +76,14 @@ def standard_rules() -> dict[str, Column]:
         "length": vote(F.col("n_words") >= 50, F.col("n_words") < 10),
         "word_length": vote(word_length.between(4, 7), ~word_length.between(3, 10)),
         "letters": at_most(1 - share("n_letters", "word_chars"), 0.1, 0.2),
+        "lettered_words": at_most(1 - share("n_lettered_words", "n_words"), 0.1, 0.2),
         "symbols": at_most(share("n_symbols", "n_words"), 0.02, 0.1),
         "capitals": at_most(share("n_capitals", "n_letters"), 0.15, 0.4),
         "exclamations": at_most(share("n_exclamations", "n_words"), 0.05, 0.25),
         "duplicate_lines": at_most(share("n_dup_lines", "n_lines"), 0.1, 0.35),
         "repeated_phrases": at_most(share("n_repeat_words", "n_words"), 0.1, 0.2),
         "echoes": at_most(share("n_echo_words", "n_words"), 0.05, 0.2),
+        "commonest_word": at_most(share("n_top_word", "n_words"), 0.15, 0.3),
         "sentences": at_most(1 - share("n_sentence_lines", "n_lines"), 0.1, 0.5),
     }
 

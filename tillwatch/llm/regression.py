@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MAX_SWEEPS = 200
-_TOLERANCE = 1e-4
+_MAX_SWEEPS = 100
+_TOLERANCE = 1e-3
 # A made-up tenth of a positive and one negative example keep a bias finite on one-sided labels.
 _PRIOR_POSITIVES, _PRIOR_EXAMPLES = 0.1, 1.1
 
@@ -28,13 +28,12 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def of(cls, columns: pa.ChunkedArray, width: int, values: pa.ChunkedArray | None = None) -> Self:
-        """From each row's list of columns and list of values. Without values, all are 1."""
-        rows = np.repeat(np.arange(len(columns)), pc.list_value_length(columns).to_numpy())
-        flat = pc.list_flatten(columns).to_numpy().astype(np.int64)
-        entries = np.ones(len(flat)) if values is None else pc.list_flatten(values).to_numpy()
-        order = np.argsort(flat, kind="stable")
-        return cls((len(columns), width), rows[order], flat[order], entries[order])
+    def of(cls, table: pa.Table, width: int) -> Self:
+        """From a table in which each row lists its ``columns`` and ``values``."""
+        rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+        columns, values = (pc.list_flatten(table[n]).to_numpy() for n in ("columns", "values"))
+        order = np.argsort(columns, kind="stable")
+        return cls((len(table), width), rows[order], columns[order].astype(int), values[order])
 
     def column(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows that have an entry in a column, and those entries."""

@@ -1,7 +1,9 @@
 """The bounded, repeatable samples of labelled rows that classifiers are fitted on."""
 
+import math
 from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,12 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, name: str, max_rows: int)
     return _first_drawn(texts.groupBy("text", "label").agg(*first), max_rows)
 
 
+def bias_correction(sample: pa.Table) -> float:
+    """What turns log-odds fitted on ``labelled_texts`` into those of all labelled rows."""
+    weights, positive = sample["weight"].to_numpy(), sample["label"].to_numpy() == 1
+    return math.log(weights[positive].max(initial=1) / weights[~positive].max(initial=1))
+
+
 def _first_drawn(rows: DataFrame, max_rows: int) -> DataFrame:
     """The rows with the least draws, in a few partitions. Only the draws are brought together."""
     staged = stage(rows.repartition(1 + max_rows // _ROWS_PER_TASK))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.regression import fit_logistic
-from tillwatch.llm.sampling import labelled_texts
+from tillwatch.llm.sampling import bias_correction, labelled_texts
 from tillwatch.llm.text_stats import share, with_statistics
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import stage
@@ -54,9 +54,9 @@ def fit_quality_classifier(
     features, good = np.stack(rows["features"].to_numpy()), rows["label"].to_numpy() == 1
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.01)
     *scaled, bias = fit_logistic(np.c_[(features - centre) / spread, np.ones(len(rows))], good)
-    weights, stands_for = np.array(scaled) / spread, rows["weight"].to_numpy()
-    thinning = stands_for[good].max(initial=1) / stands_for[~good].max(initial=1)
-    return QualityClassifier(weights.tolist(), float(bias - weights @ centre + np.log(thinning)))
+    weights = np.array(scaled) / spread
+    bias += bias_correction(rows) - weights @ centre
+    return QualityClassifier(weights.tolist(), float(bias))
 
 
 def judge_by_site(

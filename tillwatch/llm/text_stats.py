@@ -18,6 +18,8 @@ STATISTICS = {
     "n_lines": "lines with a word",
     "n_sentence_lines": "lines that end in a full stop, a question or exclamation mark or a quote",
     "n_echo_words": "words that equal the word before",
+    "n_top_word": "occurrences of the text's commonest word",
+    "n_lettered_words": "words with a letter",
     "n_letters": "ASCII letters, and all code points beyond ASCII",
     "n_capitals": "ASCII capitals",
     "n_exclamations": "exclamation marks",
@@ -34,6 +36,7 @@ _BYTE_CLASSES = {
     "other_letter": string.ascii_lowercase.encode() + bytes(range(0xC0, 0x100)),
     "continuation": bytes(range(0x80, 0xC0)),
 }
+_NO_LETTERS = bytes(range(128)).translate(None, (string.ascii_letters + string.whitespace).encode())
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -64,6 +67,8 @@ def _count(texts: list[bytes]) -> Columns:
             sum(line.rstrip().endswith(_SENTENCE_ENDS) for line in own) for own in lines
         ],
         "n_echo_words": words.total_per_text(~opens_run(hashes)),
+        "n_top_word": _top_word(words, hashes),
+        "n_lettered_words": Words([text.translate(None, _NO_LETTERS) for text in texts]).counts,
         "n_letters": found["capital"] + found["other_letter"],
         "n_capitals": found["capital"],
         "n_exclamations": found["exclamation"],
@@ -81,3 +86,11 @@ def _repeat_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     depth = np.zeros(len(words) + 1, np.int64)
     depth[starts], depth[ends] = 1, -1
     return words.total_per_text(np.cumsum(depth[:-1]))
+
+
+def _top_word(words: Words, hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(opens_run(hashes[order]))
+    most = np.zeros(len(words.texts), np.int64)
+    np.maximum.at(most, words.owners()[order[starts]], np.diff(starts, append=len(words)))
+    return most

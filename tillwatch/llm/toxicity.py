@@ -1,13 +1,14 @@
 """A toxicity classifier that is kept from taking the mention of a group for an insult.
 
-It is a sparse logistic regression on which words and word stems a text contains. Every labelled
-sentence with an identity term is paired with copies that name another group, and the squared change
-of the logit is added to the loss (counterfactual logit pairing; Garg et al., AIES 2019). Weights
-are never negative, so no amount of harmless text can hide an insult.
+It is a sparse logistic regression on words and word stems. Each enters twice: by its presence, for
+plain insults, and by its density, for words that are harmless when rare. Weights are never
+negative, so friendly words cannot make up for hostile ones.
+
+Every labelled sentence with an identity term is paired with copies that name another group, and the
+squared change of the logit is added to the loss (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import Columns, annotate, chunks, map_batches, utf8
+from tillwatch.llm.batches import Columns, annotate, chunks, in_batches, map_batches, utf8
 from tillwatch.llm.regression import SparseRows, fit_paired_logistic, sigmoid
-from tillwatch.llm.sampling import labelled_texts
+from tillwatch.llm.sampling import bias_correction, labelled_texts
 from tillwatch.llm.words import LOWER_ALPHANUMERIC, Words, distinct
 
 # Terms for groups of people. Those in one line can stand for each other in a sentence.
@@ -38,12 +39,17 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (None, 4, 6)
+# The density is full at one word in so many. Short texts count as somewhat longer than they are.
+_DENSE_WORDS, _PADDING_WORDS = 100, 25
+# Mere presence is scaled down, so that it takes more labelled texts to earn a weight.
+_PRESENCE = 0.5
+_SPARSE_ROW = "columns array<int>, values array<double>"
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the words and stems that matter, their weights, and the bias."""
+    """The hashes of the words and stems that matter, two weights for each, and the bias."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -57,8 +63,9 @@ class ToxicityModel:
         """
 
         def classify(texts: list[bytes]) -> Columns:
-            rows, columns = _present(texts, self.features)
-            scores = sigmoid(self.bias + np.bincount(rows, self.weights[columns], len(texts)))
+            rows, columns, values = _inputs(texts, self.features)
+            evidence = np.bincount(rows, values * self.weights.ravel()[columns], len(texts))
+            scores = sigmoid(self.bias + evidence)
             return scores, (scores >= threshold).astype(np.int32)
 
         return annotate(docs, "score double, predicted int", classify)
@@ -68,8 +75,8 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 12_000,
-    max_features: int = 4_096,
-    sparsity: float = 2.0,
+    max_features: int = 2_048,
+    sparsity: float = 0.2,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -82,24 +89,22 @@ def fit_toxicity_model(
     sample = labelled_texts(docs, labels, "toxic", max_rows)
     features = _candidate_features(sample, max_features)
 
-    def columns_present(texts: list[bytes]) -> Columns:
-        rows, columns = _present(texts, features)
-        return [np.split(columns, np.searchsorted(rows, np.arange(1, len(texts))))]
+    def sparse_inputs(texts: list[bytes]) -> Columns:
+        rows, *entries = _inputs(texts, features)
+        return [np.split(own, np.searchsorted(rows, np.arange(1, len(texts)))) for own in entries]
 
-    examples = annotate(sample, "columns array<int>", columns_present).drop("text").toArrow()
-    examples = examples.sort_by("draw")
-    changes, occurrences = _counterfactual_changes(sample, features, identity_terms)
-    # The sample over-represents the rarer label. The fit corrects for that in the bias alone.
-    toxic, weights = examples["label"].to_numpy() == 1, examples["weight"].to_numpy()
-    thinning = weights[toxic].max(initial=1) / weights[~toxic].max(initial=1)
+    examples = annotate(sample, _SPARSE_ROW, sparse_inputs).drop("text").toArrow().sort_by("draw")
+    changes = _counterfactual_changes(sample, features, identity_terms)
     fitted, bias = fit_paired_logistic(
-        SparseRows.of(examples["columns"], len(features)),
-        toxic,
-        changes,
-        fairness * occurrences,
+        SparseRows.of(examples, 2 * len(features)),
+        examples["label"].to_numpy(),
+        SparseRows.of(changes, 2 * len(features)),
+        fairness * changes["weight"].to_numpy(),
         sparsity,
     )
-    return ToxicityModel(features[fitted > 0], fitted[fitted > 0], bias + np.log(thinning))
+    weights = fitted.reshape(-1, 2)
+    matters = weights.any(axis=1)
+    return ToxicityModel(features[matters], weights[matters], bias + bias_correction(examples))
 
 
 def _feature_hashes(words: Words) -> np.ndarray:
@@ -107,13 +112,20 @@ def _feature_hashes(words: Words) -> np.ndarray:
     return np.stack([words.hashes(size) + np.uint64(size or 0) for size in _STEM_BYTES])
 
 
-def _present(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted pairs of a text's number and the number of a feature that it has."""
+def _inputs(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows, columns and values of the texts' input matrix, in the order of the rows."""
     words = Words(texts, LOWER_ALPHANUMERIC)
-    columns = pc.index_in(_feature_hashes(words).ravel(), pa.array(features)).fill_null(-1)
-    found = np.flatnonzero(columns.to_numpy() >= 0)
-    pairs = distinct(words.owners()[found % max(len(words), 1)] << 32 | columns.to_numpy()[found])
-    return pairs >> 32, pairs.astype(np.int32)
+    known = pc.index_in(_feature_hashes(words).ravel(), pa.array(features)).fill_null(-1).to_numpy()
+    found = np.flatnonzero(known >= 0)
+    owners = words.owners()[found % max(len(words), 1)]
+    pairs, counts = np.unique(owners << 32 | known[found], return_counts=True)
+    rows, first_columns = pairs >> 32, 2 * pairs.astype(np.int32)
+    density = np.minimum(1, counts * _DENSE_WORDS / (words.counts[rows] + _PADDING_WORDS))
+    return (
+        np.repeat(rows, 2),
+        np.column_stack([first_columns, first_columns + 1]).ravel(),
+        np.column_stack([density, np.full(len(rows), _PRESENCE)]).ravel(),
+    )
 
 
 def _candidate_features(sample: DataFrame, count: int) -> np.ndarray:
@@ -140,8 +152,8 @@ def _candidate_features(sample: DataFrame, count: int) -> np.ndarray:
 
 def _counterfactual_changes(
     sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
-) -> tuple[SparseRows, np.ndarray]:
-    """The different ways in which a swap changes a sentence's features, and the weight of each.
+) -> pa.Table:
+    """The different ways in which a swap changes a sentence's inputs, and the weight of each.
 
     A swap touches only the features of two terms, so their number does not grow with the sample.
     """
@@ -152,30 +164,31 @@ def _counterfactual_changes(
     }
     swapped = map_batches(
         sample.select(utf8("text").alias("text")),
-        "columns array<int>, signs array<int>, weight double",
+        f"{_SPARSE_ROW}, weight double",
         partial(_swap_sentences, features=features, swaps=swaps),
     )
-    totals = swapped.groupBy("columns", "signs").agg(F.sum("weight").alias("weight")).toArrow()
-    changes = SparseRows.of(totals["columns"], len(features), totals["signs"])
-    return changes, totals["weight"].to_numpy()
+    return swapped.groupBy("columns", "values").agg(F.sum("weight").alias("weight")).toArrow()
 
 
 def _swap_sentences(
     batches: Iterator[pa.RecordBatch], features: np.ndarray, swaps: dict[bytes, list[bytes]]
 ) -> Iterator[Columns]:
-    def columns_of(words: list[bytes]) -> set[int]:
-        return set(_present([b" ".join(words)], features)[1].tolist())
-
-    own_columns, totals = {term: columns_of([term]) for term in swaps}, Counter()
-    for words in _sentences_with(batches, list(swaps)):
-        for term in swaps.keys() & set(words):
-            context = columns_of([word for word in words if word != term])
-            before = own_columns[term] - context
-            for other in swaps[term]:
-                changed = tuple(sorted(before ^ (own_columns[other] - context)))
-                signs = tuple(1 if column in before else -1 for column in changed)
-                totals[changed, signs] += 1 / len(swaps[term])
-    yield list(zip(*((*change, weight) for change, weight in totals.items()), strict=True))
+    def changes(words: list[bytes], term: bytes) -> Iterator[tuple]:
+        namings = [term, *swaps[term]]
+        variants = [b" ".join(new if word == term else word for word in words) for new in namings]
+        rows, columns, values = _inputs(variants, features)
+        inputs = np.zeros((len(variants), 2 * len(features)))
+        inputs[rows, columns] = values
+        for change in (inputs[1:] - inputs[0]).round(2):
+            changed = np.flatnonzero(change)
+            yield changed.tolist(), change[changed].tolist(), 1 / len(swaps[term])
+
+    return in_batches(
+        change
+        for words in _sentences_with(batches, list(swaps))
+        for term in swaps.keys() & set(words)
+        for change in changes(words, term)
+    )
 
 
 def _sentences_with(batches: Iterator[pa.RecordBatch], terms: list[bytes]) -> Iterator[list[bytes]]:
