@@ -102,11 +102,13 @@ def test_the_gate_refuses_a_table_with_another_schema(spark, tmp_path):
         quality.run_validated_feature_job(table, str(tmp_path))
 
 
-def test_only_the_seed_changes_what_the_flow_writes(spark, odd_dir, odd_rows):
+def test_only_the_seed_changes_what_the_flow_writes(spark, odd_dir, odd_rows, tmp_path):
     size = len(odd_rows[HISTORY])
-    assert tuples(verify_reproducibility(spark, odd_dir)) == [
+    assert tuples(verify_reproducibility(spark, odd_dir, str(tmp_path))) == [
         (42, "features", size, True),
         (42, "generated", size, True),
         (43, "features", size, False),
         (43, "generated", size, False),
     ]
+    written = (tmp_path.glob(f"run-{number}/features/*.parquet") for number in range(3))
+    assert [len(list(own)) for own in written] == [4, 16, 16]

@@ -1,10 +1,11 @@
 """Times, money and payloads. The malformed texts below are made up for the tests."""
 
+import math
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -90,13 +91,19 @@ def test_amounts_are_rounded_away_from_zero_and_then_clipped(spark):
     assert cleaning.with_normalized_amount(amounts).collect() == expected
 
 
+HALF_CENTS = st.integers(1, 300).map(lambda cents: (cents + 0.5) / 100)
+
+
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
+@example([0.014999999999999998])
+@example([1e14, 0.005, -9e13, -1e13])
 @given(
     st.lists(
         st.one_of(
             st.decimals(-(10**9), 10**9, places=3),
             st.decimals(-1, 1, places=3),
             st.decimals(-1, 1, places=15),
+            st.builds(math.nextafter, HALF_CENTS, st.sampled_from([-math.inf, math.inf])),
         ).map(float),
         min_size=1,
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.record import AMOUNT_RANGE
 
 _DECIMAL = "decimal(38,18)"
+_ADDEND = "decimal(37,18)"
 _LARGEST_COUNTED = 1e6
 _SMALLEST_HUGE = 1e14
 
@@ -63,12 +64,12 @@ class Parts(NamedTuple):
         return [F.sum(part).alias(name) for name, part in self.named().items()]
 
     def exact(self) -> Column:
-        """The value as a decimal; null if there is none, or if it has a huge part."""
-        counted = F.zeroifnull(self.thousandths) * F.lit(Decimal("0.001"))
-        # One digit is left free, or Spark would give up a decimal place to make room for a carry.
-        rest = F.zeroifnull(self.rest).cast("decimal(37,18)")
-        has_value = self.thousandths.isNotNull() | self.rest.isNotNull()
-        return F.when(has_value & self.huge.isNull(), counted + rest)
+        """The value as a decimal; null if there is none, or if it is too large to have cents."""
+        # Each addend leaves a digit free, or Spark would give up decimal places to fit a carry.
+        counted = (F.zeroifnull(self.thousandths) * F.lit(Decimal("0.001"))).cast("decimal(19,3)")
+        whole = (counted + F.zeroifnull(self.huge).try_cast("decimal(22,3)")).try_cast(_ADDEND)
+        has_value = self.thousandths.isNotNull() | self.rest.isNotNull() | self.huge.isNotNull()
+        return F.when(has_value, whole + F.zeroifnull(self.rest).try_cast(_ADDEND))
 
     def approximate(self) -> Column:
         """The value as a double; 0 if there is none."""
@@ -89,7 +90,7 @@ class Parts(NamedTuple):
 
     def _figure(self, formula: Callable[[Column], Column]) -> Column:
         exact, approximate = formula(self.exact()), formula(self.approximate())
-        return F.when(self.huge.isNull(), exact.cast("double")).otherwise(approximate)
+        return F.coalesce(exact.cast("double"), F.when(self.huge.isNotNull(), approximate))
 
 
 def decimal_value(amount: Column) -> Column:
