@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, tuples
 from tillwatch import settings
+from tillwatch.operators import ranking
 from tillwatch.operators.auc import area_under_roc
 from tillwatch.operators.compare import same_rows
 from tillwatch.operators.components import connected_components
@@ -182,11 +183,42 @@ def test_rolling_sample_equals_brute_force(spark, last_n):
     assert tuples(rolling.tail(), "seq") == sorted((r[1],) for c in "ab" for r in sample(c, 300))
 
 
+@pytest.mark.usefixtures("as_if_huge", "without_coalescing")
+def test_the_latest_of_a_flood_of_ties_are_found_in_no_single_task(spark, tmp_path, monkeypatch):
+    second = F.when(F.col("id") % 2 == 0, 10**6).otherwise(F.col("id"))
+    events = spark.range(20_000).select(
+        F.timestamp_seconds(second).alias("arrival_ts"), F.col("id").alias("seq")
+    )
+    events.write.parquet(f"{tmp_path}/events")
+    ranked, rank = [], ranking.running
+    monkeypatch.setattr(ranking, "running", lambda *a: ranked.append(a) or rank(*a))
+
+    latest = ranking.last_arrived(spark.read.parquet(f"{tmp_path}/events"), 50)
+    assert tuples(latest, "recency", "seq") == [(n, 20_000 - 2 * n) for n in range(1, 51)]
+    candidates = stage(rank(*ranked[-1]))
+    assert candidates.row_count == 10_000 and largest_task_share(candidates.rows) < 0.6
+    scan = ranked[-1][0]._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(arrival_ts" in scan and "Coalesce" not in scan
+
+
+def test_running_stages_the_rows_of_large_keys_only(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(
+        "tillwatch.operators.running.stage", lambda rows: staged.append(stage(rows)) or staged[-1]
+    )
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: 500}):
+        for large in (0, 3_000):
+            rows = spark.range(9_000).selectExpr(f"greatest(id + 1, {large}) AS key", "id")
+            assert running(rows, ["key"], ["id"], {"rows": count_of()}).count() == 9_000
+    assert [each.row_count for each in staged] == [3_000]
+
+
+@pytest.mark.usefixtures("as_if_huge")
 def test_thinning_a_fast_stream_keeps_the_last_events_of_every_key(spark):
     fast = [("fast", at(seq / 1_000), seq, seq) for seq in range(4_000)]
     slow = [("slow", at(second), -second, 0) for second in range(1, 6)]
     events = frame(spark, LATENCY_SCHEMA, fast + slow)
-    assert tuples(without_outdated(stage(events), ["category"], 3)) == fast[-100:] + slow
+    assert tuples(without_outdated(stage(events), ["category"], 3).rows) == fast[-100:] + slow
 
     per_second = RollingSample(events, ["category"], 1, 3).percentiles().where("category = 'fast'")
     assert tuples(per_second, "p50") == [(0.998,), (1.998,), (2.998,), (3.998,)]

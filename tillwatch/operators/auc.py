@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
 from tillwatch.operators.running import running, sum_of
+from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import with_filled
 
 
@@ -23,7 +24,7 @@ def area_under_roc(rows: DataFrame, score: str, keys: Sequence[str] = ()) -> Dat
     beaten = F.col("clean_so_far") - F.col("clean") / 2
     pairs = F.sum("fraud").cast("double") * F.sum("clean")
     return (
-        running(by_score, keys, [score], {"clean_so_far": sum_of(F.col("clean"))})
+        running(stage(by_score), keys, [score], {"clean_so_far": sum_of(F.col("clean"))})
         .groupBy(*keys)
         .agg(
             F.coalesce(F.sum("fraud"), F.lit(0)).alias("fraud_rows"),

@@ -54,7 +54,7 @@ def split_off_large_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFram
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind
 ) -> DataFrame:
-    busy = F.broadcast(_busy_keys(rows, keys))
+    busy = F.broadcast(busy_keys(rows, keys).rows)
     salts = F.coalesce("_salts", F.lit(1))
     # The input partition makes a salt that is the same after a retry and splits even exact copies.
     salted_rows = join_null_safe(rows, busy, keys).select(
@@ -67,8 +67,11 @@ def _salted_join(
     return joined.drop("_salt")
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too large for one task, each with the number of tasks it should get."""
+def busy_keys(rows: DataFrame, keys: Sequence[str]) -> Staged:
+    """The keys that a sample shows to be too large for one task, with the tasks each should get.
+
+    Only the key columns are read. There are few enough of these keys to broadcast them.
+    """
     spark = rows.sparkSession
     task_rows = settings.rows_per_task(spark)
     fraction = min(1.0, _SAMPLES_PER_SALT / task_rows)
@@ -84,4 +87,4 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .limit(_MAX_SALTED_KEYS)
         .select(*keys, salts.alias("_salts"))
     )
-    return stage(busy).rows
+    return stage(busy)

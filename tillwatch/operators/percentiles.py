@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.ranking import without_outdated
-from tillwatch.operators.running import count_of, running, sum_of
+from tillwatch.operators.ranking import ARRIVAL_ORDER, last_arrived_per_key, without_outdated
+from tillwatch.operators.running import running, sum_of
 from tillwatch.operators.staging import stage
 
 PERCENTILES = {"p50": 50, "p95": 95, "p99": 99}
@@ -46,12 +46,9 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def recent_percentiles(events: DataFrame, keys: Sequence[str], last_n: int) -> DataFrame:
     """The percentiles over each key's ``last_n`` most recently arrived events."""
-    # Inverting the bits reverses the order of integers, and unlike negating cannot overflow.
-    ages = {"age": F.bitwise_not(F.unix_micros("arrival_ts")), "age_on_tie": F.bitwise_not("seq")}
-    aged = stage(events.withColumns(ages).select(*keys, *ages, "arrival_ts", "latency_us"))
+    narrow = stage(events.select(*keys, *ARRIVAL_ORDER, "latency_us"))
     return (
-        running(without_outdated(aged, keys, last_n), keys, list(ages), {"recency": count_of()})
-        .where(F.col("recency") <= last_n)
+        last_arrived_per_key(without_outdated(narrow, keys, last_n).rows, keys, last_n)
         .groupBy(*keys)
         .agg(sorted_sample().alias("sample"))
         .select(*keys, *sample_percentiles(F.col("sample")))

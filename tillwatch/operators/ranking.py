@@ -1,4 +1,4 @@
-"""Keeping the first rows of each key."""
+"""Keeping the first or the latest rows of each key."""
 
 from collections.abc import Sequence
 
@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwatch import settings
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.staging import Staged
+from tillwatch.operators.running import count_of, running, sum_of
+from tillwatch.operators.staging import Staged, stage
 
 ARRIVAL_ORDER = ("arrival_ts", "seq")
 
-_TICK_US = 100_000
-# Below this many times the rows that are wanted, sorting them all is cheaper than a further pass.
-_WORTH_THINNING = 1_000
+_TICK_MS = 100
 
 
 def top_per_key(
@@ -46,27 +45,38 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def last_arrived(events: DataFrame, last_n: int) -> DataFrame:
-    """The ``last_n`` most recent events of all, newest first."""
-    # Every input task hands ``last_n`` rows to a single one, so there should be few input tasks.
-    tasks = settings.shuffle_partitions(events.sparkSession)
-    return events.coalesce(tasks).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(last_n)
+    """The ``last_n`` most recent events of all, with their ``recency``: 1 for the newest.
 
+    A count per tick of the clock tells how far back they reach. That bound is pushed into the
+    scan, and what passes it is ranked in parallel, so even a flood of ties meets in no one task.
+    """
+    (since,) = _earliest_needed(events, [], last_n).first()
+    recent = events.where(F.col("arrival_ts") >= F.timestamp_micros(F.lit(since or 0)))
+    return last_arrived_per_key(recent, [], last_n)
+
+
+def last_arrived_per_key(events: DataFrame, keys: Sequence[str], last_n: int) -> DataFrame:
+    """The ``last_n`` most recent events of each key, with their ``recency``."""
+    # Inverting the bits reverses the order of integers, and unlike negating cannot overflow.
+    ages = {"_age": F.bitwise_not(F.unix_micros("arrival_ts")), "_age_on_tie": F.bitwise_not("seq")}
+    ranked = running(events.withColumns(ages), keys, list(ages), {"recency": count_of()})
+    return ranked.where(F.col("recency") <= last_n).drop(*ages)
 
-def without_outdated(events: Staged, keys: Sequence[str], last_n: int) -> Staged | DataFrame:
-    """The events, less many that cannot be among the last ``last_n`` of their key.
 
-    A tick of the clock that holds ``last_n`` events by itself outdates all before it. Finding it
-    takes one count, and on a fast stream it leaves very little to sort.
+def without_outdated(events: Staged, keys: Sequence[str], last_n: int) -> Staged:
+    """The events, less those in ticks of the clock that hold none of their key's last ``last_n``.
+
+    Where all events fit into one task, ranking them is cheaper than this further pass.
     """
-    if events.row_count <= _WORTH_THINNING * last_n:
+    if events.row_count <= settings.rows_per_task(events.rows.sparkSession):
         return events
-    tick = F.floor(F.unix_micros("arrival_ts") / _TICK_US)
-    last_full_ticks = (
-        events.rows.groupBy(*keys, tick.alias("tick"))
-        .count()
-        .where(F.col("count") >= last_n)
-        .groupBy(*keys)
-        .agg(F.max("tick").alias("full_tick"))
-    )
-    is_recent = F.col("full_tick").isNull() | (tick >= F.col("full_tick"))
-    return lookup(events.rows, last_full_ticks, keys).where(is_recent).drop("full_tick")
+    bounded = lookup(events.rows, _earliest_needed(events.rows, keys, last_n), keys)
+    return stage(bounded.where(F.unix_micros("arrival_ts") >= F.col("since")).drop("since"))
+
+
+def _earliest_needed(events: DataFrame, keys: Sequence[str], last_n: int) -> DataFrame:
+    """Per key, ``since``: the start of the tick of its ``last_n``-th event from the end."""
+    ticks = events.groupBy(*keys, (-F.floor(F.unix_millis("arrival_ts") / _TICK_MS)).alias("age"))
+    counted = running(stage(ticks.count()), keys, ["age"], {"reached": sum_of(F.col("count"))})
+    needed = counted.where(F.col("reached") - F.col("count") < last_n)
+    return needed.groupBy(*keys).agg((-F.max("age") * _TICK_MS * 1_000).alias("since"))

@@ -22,11 +22,16 @@ class RollingSample:
     copied once per window.
     """
 
-    def __init__(self, events: DataFrame, keys: Sequence[str], size_s: int, last_n: int):
-        """``events`` needs the ``keys``, ``arrival_ts``, ``seq`` and ``latency_us``."""
+    def __init__(self, events: DataFrame, keys: Sequence[str], size_s: int | None, last_n: int):
+        """``events`` needs the ``keys``, ``arrival_ts``, ``seq`` and ``latency_us``.
+
+        Without ``size_s``, each event must also bring its own ``window_start``.
+        """
         self._keys, self._last_n = list(keys), last_n
-        window_start = times.window_start(F.col("arrival_ts"), size_s).alias("window_start")
-        narrow = stage(events.select(*keys, *ARRIVAL_ORDER, "latency_us", window_start))
+        if size_s is not None:
+            start = times.window_start(F.col("arrival_ts"), size_s)
+            events = events.withColumn("window_start", start)
+        narrow = stage(events.select(*keys, *ARRIVAL_ORDER, "latency_us", "window_start"))
         # Samples are taken at window ends, so only the last events of a window can be in one.
         needed = without_outdated(narrow, [*keys, "window_start"], last_n)
         self._numbered = stage(running(needed, keys, ARRIVAL_ORDER, {"number": count_of()})).rows

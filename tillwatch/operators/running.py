@@ -11,10 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.lookup import join_null_safe
+from tillwatch.operators.lookup import busy_keys, join_null_safe
 from tillwatch.operators.slicing import IS_CUT, SLICE, is_tied, sliced
 from tillwatch.operators.staging import Staged, stage
 
+_SPLIT = ("anti", "semi")
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -58,8 +60,27 @@ def running(
     A row sees itself and its ties, or with ``earlier_only`` neither. In that case the order must
     be one integer column, or several columns that leave no ties. Order columns must not be null.
     Null keys form a group, and no keys make the whole table one group.
+
+    The keys are read once more to find the large ones, and only their rows are staged. So pass
+    rows that are costly to compute already staged.
     """
-    staged = stage(rows)
+    if isinstance(rows, Staged) or not keys:
+        return _in_slices(stage(rows), keys, order, measures, earlier_only)
+    whole_keys, busy = _frame(keys, order, earlier_only), busy_keys(rows, keys)
+    if not busy.row_count:
+        return _windowed(rows, measures, whole_keys)
+    small, large = (join_null_safe(rows, F.broadcast(busy.rows), keys, how) for how in _SPLIT)
+    by_slice = _in_slices(stage(large), keys, order, measures, earlier_only)
+    return _windowed(small, measures, whole_keys).unionByName(by_slice)
+
+
+def _in_slices(
+    staged: Staged,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    earlier_only: bool,
+) -> DataFrame:
     slices = sliced(staged, keys, order)
     if slices is None:
         return _windowed(staged.rows, measures, _frame(keys, order, earlier_only))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import times
 from tillwatch.operators import backlog
 from tillwatch.operators.percentiles import SAMPLE_SIZE, exact_percentiles
-from tillwatch.operators.ranking import ARRIVAL_ORDER, last_arrived, top_per_key
+from tillwatch.operators.ranking import ARRIVAL_ORDER, last_arrived
 from tillwatch.operators.running import count_of, max_of, running, sum_of
 from tillwatch.operators.validity import valid_events
 from tillwatch.operators.windows import WINDOW_S
@@ -37,10 +37,10 @@ def recent_latencies(
     """The ``last_n`` most recently arrived events, each with its latency and window."""
     sample = last_arrived(valid_events(events).select(*ARRIVAL_ORDER, "event_ts"), last_n)
     arrival = F.col("arrival_ts")
-    return top_per_key(sample, [], list(map(F.desc, ARRIVAL_ORDER)), last_n, "recency").select(
+    return sample.select(
         "seq",
         arrival,
-        "recency",
+        F.col("recency").cast("int"),
         times.millis_between(F.col("event_ts"), arrival).alias("latency_ms"),
         times.window_start(arrival, size_s).alias("window_start"),
     )

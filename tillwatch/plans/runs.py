@@ -25,7 +25,7 @@ def failure_cutoff(events: DataFrame, retry_limit: int = RETRY_LIMIT) -> DataFra
     marks = events.select("run_id", "seq", is_valid().alias("good"))
     # Bad events are in a row exactly when equally many good ones came before them.
     counted = running(marks, ["run_id"], ["seq"], {"streak": count_of(F.col("good"))})
-    failures = counted.where(~F.col("good"))
+    failures = stage(counted.where(~F.col("good")))
     stops = (
         running(failures, ["run_id", "streak"], ["seq"], {"in_a_row": count_of()})
         .where(F.col("in_a_row") == retry_limit)
@@ -101,7 +101,7 @@ def producer_pacing(runs: DataFrame, sends: DataFrame) -> DataFrame:
     elapsed = F.col("elapsed_s")
     plan = ("run_id", "traffic_pattern", "base_rate", "duration_s")
     second = F.floor(times.seconds_between(F.col("started_at"), F.col("sent_at")))
-    per_second = (
+    per_second = stage(
         lookup(sends, with_filled(runs, "started_at"), ["run_id"], "inner")
         .groupBy(*plan, second.alias("elapsed_s"))
         .agg(F.count("*").alias("sent"))
@@ -168,7 +168,7 @@ def consumer_stalls(
     # The sends in a gap are the difference of a running count read at its two ends.
     both_ends = F.stack(F.lit(2), "start", F.lit(-1), F.col("end") - timeout - 1, F.lit(1))
     readings = gaps.select("run_id", "start", "end", both_ends.alias("at", "sign"))
-    timeline = readings.unionByName(unanswered, allowMissingColumns=True)
+    timeline = stage(readings.unionByName(unanswered, allowMissingColumns=True))
     return (
         running(timeline, ["run_id"], ["at"], {"sends": count_of(F.col("sign").isNull())})
         .where(F.col("sign").isNotNull())

@@ -83,7 +83,7 @@ def _sums_of_changes(payments: DataFrame) -> DataFrame:
     )
     summed = ("in_hour", "in_day", "priced", "merchants", *Parts.in_columns().named())
     sums = {name: sum_of(F.col(name)) for name in summed}
-    return running(changes, ["user_id"], ["at"], sums).where("is_payment")
+    return running(stage(changes), ["user_id"], ["at"], sums).where("is_payment")
 
 
 def _payment_changes(payments: DataFrame) -> DataFrame:
