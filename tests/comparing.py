@@ -9,13 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwatch import plain_sql
-from tillwatch.sources.tables import ALL_TABLES
+from tillwatch.sources.tables import ALL_TABLES, Table
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[Table] = ALL_TABLES) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in ALL_TABLES:
+        for table in tables:
             path = Path(table.path(data_dir))
             if path.exists():
                 source = path / "*.parquet" if path.is_dir() else path

@@ -33,6 +33,20 @@ def test_replay_then_monitor(run, odd_dir, tmp_path):
     run(f"replay --input {EVENTS.path(odd_dir)} --feed {tmp_path}/feed --files 2")
     shown = run(f"monitor --source {tmp_path}/feed --output {tmp_path}/monitor --window 300")
     assert "|2024-01-01 00:05:00|2024-01-01 00:10:00|" in shown
+    assert "|windows_flushed|" in shown
+
+
+def test_consume_shows_each_runs_final_statistics(run, odd_dir, tmp_path):
+    shown = run(f"consume --source {EVENTS.path(odd_dir)} --output {tmp_path} --retries 99")
+    assert shown.count("NULL|") == 4
+
+
+def test_run_passes_the_stream_options_on_to_jobs_that_take_them(run, odd_dir, tmp_path):
+    options = f"--data {odd_dir} --output {tmp_path} --window 300 --files-per-batch 2"
+    assert "|2024-01-01T00:05:00|2024-01-01T00:10:00|" in run(f"run window_report {options}")
+    assert (tmp_path / "_progress" / "window_report" / "sources" / "0" / "1").exists()
+    with pytest.raises(SystemExit, match="stream options"):
+        run(f"run row_count {options}")
 
 
 def test_run_stores_a_report_that_has_no_table_of_its_own(spark, run, odd_dir, tmp_path):

@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, event, frame, payment, tuples
-from tillwatch import files, record
+from tests.builders import add_file, at, event, frame, payment, tuples
+from tillwatch import files, record, settings
 from tillwatch.sources import sinks, synthetic
-from tillwatch.sources.queries import generate_transactions
+from tillwatch.sources.queries import generate_transactions, repartition
 from tillwatch.sources.replay import Replay
 from tillwatch.sources.tables import EVENTS, HISTORY, read_event_stream
 from tillwatch.sources.versions import UpsertTable, Versions
@@ -94,6 +94,18 @@ def test_a_folder_that_holds_no_table_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_of_input_tables_is_not_replaced(spark, tmp_path):
+    add_file(tmp_path, HISTORY, [payment()])
+    with pytest.raises(ValueError, match="txn_history.parquet"):
+        synthetic.generate_table(spark, 10, str(tmp_path))
+    assert HISTORY.read(spark, tmp_path).count() == 1
+
+
+def test_repartitioning_fills_sixteen_partitions_evenly(spark, data_dir):
+    sizes = tuples(repartition(spark, data_dir).groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 16 and sizes[-1][0] - sizes[0][0] <= 4
+
+
 def test_a_version_is_invisible_until_complete_and_fixed_afterwards(spark, tmp_path):
     versions = Versions(spark, str(tmp_path), PAIRS)
     assert tuples(versions.read_all()) == []
@@ -119,12 +131,22 @@ def test_upserts_keep_the_newest_row_per_key_across_full_versions(spark, tmp_pat
     versions = Versions(spark, str(tmp_path), PAIRS)
     table = UpsertTable(versions, "key", full_every=2)
     changes = [[(None, "a"), (1, "a")], [(2, "b")], [(None, "c")], [(2, "d")]]
+    wanted, sizes = frame(spark, "key bigint", [(None,), (2,), (3,)]), []
     for number, rows in enumerate(changes):
         table.upsert(number, frame(spark, PAIRS, rows))
+        sizes.append(versions.read(number).count())
+        if number == 2:
+            assert tuples(table.rows_of(wanted, before=2)) == [(None, "a"), (2, "b")]
     assert tuples(table.read()) == [(None, "c"), (1, "a"), (2, "d")]
-    wanted = frame(spark, "key bigint", [(None,), (2,), (3,)])
-    assert tuples(table.rows_of(wanted, before=2)) == [(None, "a"), (2, "b")]
-    assert [versions.read(number).count() for number in range(4)] == [2, 1, 3, 1]
+    assert (sizes, versions.numbers()) == ([2, 1, 3, 1], [2, 3])
+
+
+def test_snapshots_of_an_earlier_run_are_never_removed(spark, tmp_path):
+    for numbers in ([0], [1, 2, 3, 4]):
+        snapshots = Versions(spark, str(tmp_path), PAIRS)
+        for number in numbers:
+            snapshots.supersede(number, frame(spark, PAIRS, []))
+    assert snapshots.numbers() == [0, 3, 4]
 
 
 def test_json_events_without_an_arrival_time_are_stamped_on_intake(spark, tmp_path):
@@ -153,6 +175,12 @@ def test_a_replay_is_read_in_arrival_order_and_in_bounded_portions(spark, tmp_pa
     assert spans == sorted(spans, reverse=True)
 
 
+def test_a_cluster_that_is_still_small_keeps_sparks_own_shuffle_width():
+    conf = SimpleNamespace(get=lambda name, *default: default[0] if default else "200")
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert settings.shuffle_partitions(SimpleNamespace(sparkContext=context, conf=conf)) == 200
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,60 +1,100 @@
 """Stream results depend neither on how the input is cut into batches nor on crashes in between."""
 
-from contextlib import suppress
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import add_file
 from tests.comparing import assert_as_stated
-from tillwatch import plain_sql
+from tests.sessions import IN_ANOTHER_ZONE
+from tillwatch import plain_sql, settings
 from tillwatch.cli import jobs
 from tillwatch.sources.tables import EVENTS, HISTORY, MESSAGES, SENDS
 from tillwatch.sources.versions import Versions
 from tillwatch.streaming import queries
+from tillwatch.streaming.consumer import Pace
 
 STREAM_JOBS = {
     name: job
     for name, job in jobs().items()
     if job.__module__ == queries.__name__ and plain_sql.has_statement(name)
 }
+# These write through Spark's own file sink, so no code of the library runs within a batch.
+FILE_SINK_JOBS = {
+    "closed_windows",
+    "event_time_windows",
+    "sliding_window_stats",
+    "stream_source",
+    "user_sessions",
+    "window_report",
+}
 
 
-def third(rows, number):
-    return rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3]
-
-
-def crash_after_first_write(patch):
-    """Let a batch write one of its tables and then die before Spark can record it as done."""
-    write = Versions.write
+def commits(output):
+    """The markers by which Spark records a batch of the job itself as done, per sink."""
+    sinks = (own for own in Path(output).glob("_progress/*/commits") if own.parent.name != "feed")
+    return [sorted(sink.glob("[0-9]*"), key=lambda path: int(path.name)) for sink in sinks]
+
+
+def crash_and_resume(spark, name, rows, folder, doomed):
+    """Crash on the first part of the input. Resume on the rest, stored in two mingled files."""
+    feed, output = str(folder / "feed"), str(folder / "output")
+    add_file(feed, HISTORY, rows[HISTORY])
+    # The replayed batch must have output, and the first sessions end late.
+    share = 3 / 4 if name == "user_sessions" else 1 / 3
+    cuts = {table: int(len(rows[table]) * share) for table in (EVENTS, SENDS, MESSAGES)}
+    for table, cut in cuts.items():
+        add_file(feed, table, rows[table][:cut])
+
+    if name in FILE_SINK_JOBS:
+        assert not STREAM_JOBS[name](spark, feed, output).isEmpty()
+        unfinished = [markers[-1] for markers in commits(output)]
+        for marker in unfinished:
+            marker.unlink()
+    else:
+        doomed.add(output)
+        with pytest.raises(StreamingQueryException, match="crash made up for the test"):
+            STREAM_JOBS[name](spark, feed, output)
+        assert commits(output) == [[]]
+        unfinished = []
+
+    for table, cut in cuts.items():
+        for part in range(2):
+            add_file(feed, table, rows[table][cut:][part::2])
+    assert_as_stated(STREAM_JOBS[name](spark, feed, output, Pace(files_per_batch=1)), name, feed)
+    assert all(marker.exists() for marker in unfinished)
+    assert all(len(markers) >= 3 for markers in commits(output))
+
+
+@pytest.fixture(scope="module")
+def recoveries(request, spark, odd_rows, tmp_path_factory):
+    """The outcome for each selected job. Small jobs mostly wait, so several are run at a time."""
+    tests = (item for item in request.session.items if "recoveries" in item.fixturenames)
+    folders = {test.callspec.params["name"]: tmp_path_factory.mktemp("job") for test in tests}
+    write, doomed = Versions.write, set()
 
     def write_and_crash(table, number, rows):
-        is_new = not table.has(number)
+        """Let a batch write one of its tables and then die before Spark can record it as done."""
         write(table, number, rows)
-        if is_new:
+        output = str(Path(table._path).parent)
+        if output in doomed and commits(output):
+            doomed.discard(output)
             raise OSError("crash made up for the test")
 
-    patch.setattr(Versions, "write", write_and_crash)
+    with pytest.MonkeyPatch.context() as patch, settings.overridden(spark, IN_ANOTHER_ZONE):
+        patch.setattr(Versions, "write", write_and_crash)
+        with ThreadPoolExecutor(4) as pool:
+            return {
+                name: pool.submit(crash_and_resume, spark, name, odd_rows, folder, doomed)
+                for name, folder in folders.items()
+            }
 
 
-@pytest.mark.usefixtures("in_another_zone")
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_three_batches_and_a_crash_give_the_whole_result(
-    spark, odd_rows, tmp_path, monkeypatch, name
-):
-    feed, output = str(tmp_path / "feed"), str(tmp_path / "output")
-    add_file(feed, HISTORY, odd_rows[HISTORY])
-
-    def deliver_and_run(number):
-        for table in (EVENTS, SENDS, MESSAGES):
-            add_file(feed, table, third(odd_rows[table], number))
-        return STREAM_JOBS[name](spark, feed, output)
-
-    deliver_and_run(0)
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
-        crash_after_first_write(patch)
-        deliver_and_run(1)
-    assert_as_stated(deliver_and_run(2), name, feed)
+def test_a_replayed_batch_and_bounded_portions_give_the_whole_result(recoveries, name):
+    recoveries[name].result()
 
 
 @pytest.mark.parametrize(("ahead", "behind"), [(EVENTS, SENDS), (SENDS, EVENTS)])

@@ -1,14 +1,17 @@
 """Stream jobs on small feeds whose results were worked out by hand. Bad input is made up."""
 
 import logging
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import add_file, at, event, frame, payment, tuples
 from tillwatch.sources.tables import EVENTS, HISTORY, MESSAGES
 from tillwatch.streaming import accounts, intake, monitor, sessions, windows
 from tillwatch.streaming.consumer import Consumer
+from tillwatch.streaming.run_consumer import RunConsumer
 
 WORKED_EXAMPLE = [
     event(1, made=0.4, arrived=0.5, category="grocery", amount=10.00),
@@ -44,12 +47,54 @@ def test_the_monitor_withholds_the_open_window_until_a_restart_closes_it(feed, c
         (at(3), at(6), 2, 55.25, 0, 400, 500, 500, 2, 5),
     ]
     invalid = event(9, arrived=9.2, amount=None)
-    first = monitor.monitor(feed([*WORKED_EXAMPLE, invalid]), consumer, size_s=3, last_n=4)
-    assert tuples(first) == closed
+    first = monitor.Monitor(consumer, size_s=3, last_n=4).run(feed([*WORKED_EXAMPLE, invalid]))
+    assert tuples(first.report()) == tuples(first.live_report()) == closed
     assert tuples(intake.Quarantine(consumer).read(), "seq", "reject_reason") == [(9, "no_amount")]
 
-    second = monitor.monitor(feed([event(10, arrived=9.5)]), consumer, size_s=3, last_n=4)
-    assert tuples(second) == [*closed, (at(6), at(9), 3, 12.75, 0, 700, 800, 800, 0, 8)]
+    second = monitor.Monitor(consumer, size_s=3, last_n=4).run(feed([event(10, arrived=9.5)]))
+    assert tuples(second.report()) == [*closed, (at(6), at(9), 3, 12.75, 0, 700, 800, 800, 0, 8)]
+    assert tuples(second.summary()) == [(9, 1, 9.0, 1.0, 700, 800, 800, 4, 3)]
+
+
+def test_the_monitor_reads_each_event_once(spark, feed, consumer):
+    readings = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda seq: readings.add(1) or True, "boolean").asNondeterministic()
+    watched = monitor.Monitor(consumer, size_s=3).run(feed(WORKED_EXAMPLE).where(counted("seq")))
+    assert (watched.report().count(), watched.summary().count()) == (2, 1)
+    assert readings.value == len(WORKED_EXAMPLE)
+
+
+def test_the_monitor_corrects_depths_and_quarantines_events_of_closed_windows(feed, consumer):
+    monitor.Monitor(consumer).run(feed([event(1, 5), event(2, 15)]))
+    watched = monitor.Monitor(consumer).run(feed([event(3, 9), event(4, 12, made=1), event(5, 20)]))
+    assert tuples(watched.live_report(), "total_processed", "queue_depth") == [(1, 0), (3, 0)]
+    assert tuples(watched.report(), "total_processed", "queue_depth") == [(1, 1), (3, 0)]
+    assert tuples(intake.Quarantine(consumer).read(), "seq", "reject_reason") == [(3, "late")]
+
+
+def test_the_monitor_stops_for_good_at_its_retry_limit(feed, consumer):
+    for numbers in (range(4), range(4, 8), range(8, 10)):
+        events = feed([event(n, n, amount=None if n in (1, 3, 4) else 1.0) for n in numbers])
+        watched = monitor.Monitor(consumer, retries=2).run(events)
+    assert tuples(watched.summary(), "total_processed", "total_dropped") == [(2, 3)]
+
+
+def test_each_run_has_its_own_windows_and_its_own_stop(feed, consumer):
+    def broken(seq, arrived):
+        return event(seq, arrived, run_id=2, timestamp="soon")
+
+    RunConsumer(consumer, 3, 2, 2).run(feed([*WORKED_EXAMPLE[:5], broken(20, 1)]))
+    rest = [*WORKED_EXAMPLE[5:], broken(21, 6), event(22, 7, run_id=2)]
+    runs = RunConsumer(consumer, size_s=3, retries=2, last_n=2).run(feed(rest))
+    shown = ("window_start", "window_end", "total_txns", "total_amount", "queue_depth", "p50")
+    assert tuples(runs.reports(), *shown) == [
+        (at(0.5), at(3.5), 4, 180.5, 1, 400),
+        (at(3.5), at(6.5), 3, 11.0, 2, 700),
+    ]
+    assert tuples(runs.final_statistics()) == [
+        (1, 8, 0, 8 / 6.5, 800, 800, 800, None, 2),
+        (2, 0, 2, 0, 0, 0, 0, 21, 0),
+    ]
 
 
 def test_summary_of_the_worked_example(feed, consumer):
@@ -123,10 +168,12 @@ def test_every_event_lands_in_exactly_one_table(feed, consumer):
 
 def test_rejected_messages_keep_their_payload(feed, consumer):
     messages = [(1, at(0), '{"amount": 1'), (2, at(0), '{"amount": 1}')]
+    messages.append((3, at(0), '{"amount": 2e999}'))
     rejected = intake.ingest_messages(feed(messages, MESSAGES), consumer).rejected
     assert tuples(rejected, "payload", "reject_reason", "amount") == [
         ('{"amount": 1', "malformed", None),
         ('{"amount": 1}', "bad_timestamp", 1.0),
+        ('{"amount": 2e999}', "bad_timestamp", None),
     ]
 
 
@@ -156,15 +203,17 @@ def test_a_fraud_rate_of_exactly_twice_the_usual_raises_an_alert(spark, feed, co
 
 
 def test_the_own_clock_monitor_counts_each_event_once_at_the_time_of_reading(feed, consumer):
+    started = time.time()
     monitor.monitor_on_own_clock(feed(WORKED_EXAMPLE), consumer)
     report = monitor.monitor_on_own_clock(feed([event(9, 8), event(10, 8, amount=None)]), consumer)
-    readings = report.toArrow().to_pylist()
+    elapsed_s, readings = time.time() - started, report.toArrow().to_pylist()
+    assert sum(row["busy_s"] for row in readings) < elapsed_s
     assert sum(row["total_txns"] for row in readings) == 9
     for row in readings:
         age_s = (row["window_start"] - at(0)).total_seconds()
-        assert row["p50"] / 1_000 == pytest.approx(age_s, abs=20)
-        assert 0 <= row["processing_p50"] <= row["processing_p99"] < 300_000
-        assert row["throughput"] > 0
+        assert row["age_p50"] / 1_000 == pytest.approx(age_s, abs=20)
+        assert 0 <= row["processing_p50"] <= row["processing_p99"] < 1_000 * elapsed_s
+        assert row["throughput"] == pytest.approx(row["total_txns"] / row["busy_s"])
 
 
 def test_a_failing_sink_stops_a_job_that_would_run_forever(spark, feed, tmp_path):

@@ -13,13 +13,16 @@ from tillwatch.operators.windows import WINDOW_S
 from tillwatch.plans import queries as batch_jobs
 from tillwatch.plans import views
 from tillwatch.plans.features import run_feature_job
+from tillwatch.plans.runs import RETRY_LIMIT
 from tillwatch.session import build_session
 from tillwatch.sources import queries as source_jobs
 from tillwatch.sources import sinks, synthetic
 from tillwatch.sources.replay import Replay
 from tillwatch.sources.tables import ALL_TABLES, EVENT_SCHEMA
 from tillwatch.streaming import queries as stream_jobs
+from tillwatch.streaming.consumer import UNTIL_DRAINED, Pace
 from tillwatch.streaming.monitor import run_monitor
+from tillwatch.streaming.run_consumer import consume_runs
 
 Job = Callable[..., DataFrame]
 
@@ -46,26 +49,35 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     Replay(spark.read.schema(EVENT_SCHEMA).parquet(args.input), args.feed, args.files).release()
 
 
+def _pace(args: argparse.Namespace) -> Pace:
+    return Pace(args.files_per_batch, args.interval)
+
+
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = run_monitor(
-        spark,
-        args.source,
-        args.output,
-        args.window,
-        file_format=args.format,
-        files_per_batch=args.files_per_batch,
-        interval=args.interval,
-    )
-    report.orderBy("window_start", ascending=False).show(truncate=False)
+    options = {"retries": args.retries, "file_format": args.format, "pace": _pace(args)}
+    monitor = run_monitor(spark, args.source, args.output, args.window, **options)
+    monitor.report().orderBy("window_start", ascending=False).show(truncate=False)
+    monitor.summary().show()
+
+
+def _consume(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = {"file_format": args.format, "pace": _pace(args)}
+    runs = consume_runs(spark, args.source, args.output, args.window, args.retries, **options)
+    runs.final_statistics().orderBy("run_id").show()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
+    known = inspect.signature(job).parameters
+    wishes = {"pace": _pace(args), "size_s": args.window}
+    options = {name: wish for name, wish in wishes.items() if wish not in (None, UNTIL_DRAINED)}
+    if options.keys() - known:
+        raise SystemExit(f"{args.job} does not take all of the stream options given")
     if args.output:
         for table in ALL_TABLES:
             files.require_outside(spark, table.path(args.data), args.output)
-    if "output" in inspect.signature(job).parameters:
-        result = job(spark, args.data, args.output)
+    if "output" in known:
+        result = job(spark, args.data, args.output, **options)
     elif args.output:
         result = sinks.write_table(job(spark, args.data), args.output).rows
     else:
@@ -73,6 +85,22 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show()
 
 
+def _add_stream_options(options: argparse.ArgumentParser, window: int | None) -> None:
+    options.add_argument("--window", type=int, default=window, help="window size in seconds")
+    options.add_argument("--files-per-batch", type=int, help="bound the intake of a micro-batch")
+    options.add_argument("--interval", help="keep watching at this pace, such as '10 seconds'")
+
+
+def _add_consumer_options(options: argparse.ArgumentParser, retries: int | None) -> None:
+    options.add_argument("--source", required=True, help="file or folder of events")
+    options.add_argument("--output", required=True, help="folder for tables and progress")
+    options.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    options.add_argument(
+        "--retries", type=int, default=retries, help="stop at this many invalid events in a row"
+    )
+    _add_stream_options(options, WINDOW_S)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets ``action`` to the function that carries it out."""
     parser = argparse.ArgumentParser(prog="tillwatch")
@@ -90,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("job", choices=sorted(jobs()), metavar="job")
     options.add_argument("--data", required=True, help="folder with the input tables")
     options.add_argument("--output", help="folder for the job's tables and progress")
+    _add_stream_options(options, window=None)
 
     options = command("generate", _generate, "write a seeded table of synthetic transactions")
     options.add_argument("--output", required=True, help="folder to replace")
@@ -108,12 +137,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--files", type=int, default=sinks.SPREAD_PARTITIONS)
 
     options = command("monitor", _monitor, "report totals, latency and queue depth per window")
-    options.add_argument("--source", required=True, help="file or folder of events")
-    options.add_argument("--output", required=True, help="folder for tables and progress")
-    options.add_argument("--window", type=int, default=WINDOW_S, help="window size in seconds")
-    options.add_argument("--format", choices=("parquet", "json"), default="parquet")
-    options.add_argument("--files-per-batch", type=int, help="bound the intake of a micro-batch")
-    options.add_argument("--interval", help="keep watching at this pace, such as '10 seconds'")
+    _add_consumer_options(options, retries=None)
+
+    options = command("consume", _consume, "report each run's windows and final statistics")
+    _add_consumer_options(options, retries=RETRY_LIMIT)
     return parser
 
 

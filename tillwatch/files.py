@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(settings.SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not settings.on_one_machine(spark):
         raise RuntimeError(f"set {settings.SHARED_FOLDER} to a folder that all executors reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
     return context.getCheckpointDir()
@@ -43,6 +43,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for one that the caller has itself written in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
     """Raise ``ValueError`` if a job's input is, or lies inside, the folder that it may replace."""
     if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
@@ -55,11 +67,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
+    """Set the modification time of a file."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, modified_ms, -1)
+
+
 def publish(spark: SparkSession, source: str, target: str, modified_ms: int) -> None:
-    """Move a finished file into a watched folder in one step, with the given modification time."""
+    """Move a finished file or folder into a watched one in one step, with a modification time."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
-    system.setTimes(origin, modified_ms, -1)
+    set_modified(spark, source, modified_ms)
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")

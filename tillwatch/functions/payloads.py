@@ -1,5 +1,7 @@
 """Strict decoding of payment records that arrive as JSON text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,13 @@ def is_single_object(payload: Column) -> Column:
 def decode_record(payload: Column) -> Column:
     """The record as a struct, or null if the text is not exactly one JSON object.
 
-    A member that is absent, or is no number where one is needed, gives a null field.
+    A member that is absent, or is no number where one is needed, gives a null field. An object
+    beyond the JSON parser's limits counts as none: one nested about 1,000 deep, or with a number of
+    over 1,000 digits or a name of over 50,000 characters.
     """
     return F.when(is_single_object(payload), F.from_json(payload, RECORD_SCHEMA, _STRICT_JSON))
+
+
+def finite(number: Column) -> Column:
+    """The number, or null if its JSON text was too large for a double."""
+    return F.when(F.abs(number) < math.inf, number)

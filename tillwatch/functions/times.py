@@ -103,6 +103,11 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return micros_between(earlier, later) / MICROS_PER_SECOND
 
 
+def distant_past() -> Column:
+    """An instant before any that a record can name, for rows that must sort first."""
+    return F.timestamp_micros(F.lit(-(2**62)))
+
+
 def wall_clock() -> Column:
     """The executor's clock, read anew for each row. ``current_timestamp`` is fixed per batch."""
     millis = F.reflect(F.lit("java.lang.System"), F.lit("currentTimeMillis"))

@@ -10,7 +10,8 @@ from tillwatch.files import new_folder
 from tillwatch.models import anomalies, forecast, fraud, live, risk_weights, segments
 from tillwatch.plans import features
 from tillwatch.sources.tables import EVENTS, HISTORY
-from tillwatch.streaming.consumer import Consumer
+from tillwatch.streaming.consumer import UNTIL_DRAINED, Consumer, Pace
+from tillwatch.streaming.feed import events_in_order, in_any_order
 
 
 def fit_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,16 +25,22 @@ def fraud_classifier(spark: SparkSession, data_dir: str, output: str | None = No
     return fraud.train_and_backtest(HISTORY.read(spark, data_dir), output)
 
 
-def model_score_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_score_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Train a fraud model on the history, save it, and apply it to every live event."""
-    events, history = EVENTS.stream(spark, data_dir), HISTORY.read(spark, data_dir)
-    return live.write_model_scores(events, history, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = in_any_order(consumer, EVENTS, data_dir)
+    return live.write_model_scores(events, HISTORY.read(spark, data_dir), consumer)
 
 
-def online_fraud_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def online_fraud_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Score every live event, and keep the model learning from the labels."""
-    events, history = EVENTS.stream(spark, data_dir), HISTORY.read(spark, data_dir)
-    return live.learn_online(events, history, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = events_in_order(consumer, data_dir)
+    return live.learn_online(events, HISTORY.read(spark, data_dir), consumer)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

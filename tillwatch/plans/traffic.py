@@ -1,6 +1,6 @@
 """Reports on the volume of payments and events over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import money, times
@@ -85,13 +85,14 @@ def redelivery_impact(events: DataFrame) -> DataFrame:
     )
 
 
-def arrival_tallies(events: DataFrame, size_s: int) -> DataFrame:
-    """Per arrival window, the valid events and their time span. A null window has the invalid."""
-    window = F.when(is_valid(), times.period_number(F.col("arrival_ts"), size_s))
+def arrival_tallies(events: DataFrame, size_s: int, counts: Column, *sums: Column) -> DataFrame:
+    """Per arrival window, the events that count and their time span. A null window has the rest."""
+    window = F.when(counts, times.period_number(F.col("arrival_ts"), size_s))
     return events.groupBy(window.alias("window")).agg(
         F.count("*").alias("events"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
+        *sums,
     )
 
 
@@ -123,4 +124,4 @@ def summarize(tallies: DataFrame, sample: DataFrame) -> DataFrame:
 def run_summary(events: DataFrame, size_s: int = WINDOW_S, last_n: int = SAMPLE_SIZE) -> DataFrame:
     """The final statistics of a consumer, worked out afterwards from its stored events."""
     latencies = valid_events(events).select(*ARRIVAL_ORDER, "latency_us")
-    return summarize(arrival_tallies(events, size_s), last_arrived(latencies, last_n))
+    return summarize(arrival_tallies(events, size_s, is_valid()), last_arrived(latencies, last_n))

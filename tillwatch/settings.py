@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = "spark.tillwatch.batchBytes"
 BROADCAST_BYTES = "spark.tillwatch.broadcastBytes"
 ROWS_PER_TASK = "spark.tillwatch.rowsPerTask"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -22,8 +23,24 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, or one partition per core where nobody chose one."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """The session's shuffle width. Where nobody chose one, it follows the number of cores.
+
+    A cluster may have few executors just now, so there it never goes below Spark's own default.
+    """
+    if chosen := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if on_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one micro-batch of a stream job takes, unless one file is larger."""
+    return int(spark.conf.get(BATCH_BYTES, str(32 * 1024**3)))
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this very process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

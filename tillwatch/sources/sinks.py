@@ -1,6 +1,7 @@
 """Writing tables as Snappy Parquet."""
 
 import logging
+import re
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ PARQUET_OPTIONS = {
     "compression": "snappy",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
+# What Spark's writers leave in a table's folder: data files, partition folders and markers.
+_TABLE_ENTRY = re.compile(
+    r"part-.*\.parquet|\w+=.*|_SUCCESS|_temporary|_(common_)?metadata|\..*\.crc|\.spark-staging-.*"
+)
 
 
 @dataclass(frozen=True)
@@ -32,8 +37,8 @@ class Written:
     rows: DataFrame
 
     def data_files(self) -> list[str]:
-        """The Parquet files that lie directly in the table's folder."""
-        return files.matching(self.rows.sparkSession, f"{self.path}/*.parquet")
+        """The Parquet files that lie directly in the table's folder, in partition order."""
+        return sorted(files.matching(self.rows.sparkSession, f"{self.path}/*.parquet"), key=len)
 
 
 def write_table(
@@ -81,5 +86,5 @@ def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
     """Keep a mistyped output path from wiping a folder that holds anything but a Parquet table."""
     for entry in files.matching(spark, f"{path}/*"):
         name = entry.rpartition("/")[2]
-        if not (name.startswith(("_", ".")) or name.endswith(".parquet") or "=" in name):
+        if not _TABLE_ENTRY.fullmatch(name):
             raise ValueError(f"will not replace {path}, because {name} is no part of a table")

@@ -60,12 +60,13 @@ def read_stream(
     schema: str,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A file, or a folder that files are added to, as a stream.
 
-    By default a micro-batch takes all new files, so the rows may be stored in any order.
-    ``files_per_batch`` bounds the intake without dropping anything. Files are then taken oldest
-    first, so they must have been written in arrival order.
+    A micro-batch takes all new files, or the oldest ones up to ``files_per_batch``, or else up to
+    ``bytes_per_batch``. Files that were not written in arrival order must be sorted before a job
+    that closes windows takes them in portions; ``streaming.feed`` does that.
     """
     if files.is_file(spark, path):
         # A file source takes a folder or a pattern, but not the plain name of a file.
@@ -74,12 +75,18 @@ def read_stream(
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.load(path)
 
 
 def read_event_stream(
     spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Events from Parquet or JSON lines. Those without ``arrival_ts`` are stamped on intake."""
-    events = read_stream(spark, path, EVENT_SCHEMA, file_format, files_per_batch)
+    """Events from Parquet or JSON lines, each with an arrival time."""
+    return with_arrival_time(read_stream(spark, path, EVENT_SCHEMA, file_format, files_per_batch))
+
+
+def with_arrival_time(events: DataFrame) -> DataFrame:
+    """Stamp the events that have no ``arrival_ts`` with the time of their intake."""
     return events.withColumn("arrival_ts", F.coalesce("arrival_ts", F.current_timestamp()))

@@ -27,6 +27,7 @@ class Versions:
         self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema)
         self._numbered = StructType([StructField(VERSION, LongType()), *self._schema])
+        self._written_here: set[int] = set()
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The numbers of the complete versions in ascending order, or of those below ``before``."""
@@ -51,6 +52,18 @@ class Versions:
             return
         writer = rows.to(self._schema).write.options(**PARQUET_OPTIONS)
         writer.parquet(self._folder(number), mode="overwrite")
+        self._written_here.add(number)
+
+    def supersede(self, number: int, rows: DataFrame) -> None:
+        """Store the next snapshot of a state, keeping the one before it for a replay."""
+        self.write(number, rows)
+        self.retire(before=number - 1)
+
+    def retire(self, before: int) -> None:
+        """Remove the versions below ``before``, but only those that this very object wrote."""
+        for number in sorted(own for own in self._written_here if own < before):
+            files.remove(self._spark, self._folder(number))
+            self._written_here.remove(number)
 
     def read_numbered(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given versions, or of all complete ones, each with its ``version_no``."""
@@ -96,18 +109,21 @@ class UpsertTable:
             numbered = changed.withColumn(VERSION, F.lit(number))
             changed = self._newest(self._stored(before=number).unionByName(numbered))
         self._versions.write(number, changed)
+        self._versions.retire(before=self._last_full(before=number))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._newest(self._stored(before=self._versions.newest() + 1))
+        return self._newest(self._stored(before=max(self._versions.numbers(), default=-1) + 1))
 
     def rows_of(self, keys: DataFrame | Staged, before: int) -> DataFrame:
         """The rows of some keys, as they stood before version ``before``."""
         return self._newest(lookup(self._stored(before), keys, [self._key], "semi"))
 
+    def _last_full(self, before: int) -> int:
+        return max(0, before - 1) // self._full_every * self._full_every
+
     def _stored(self, before: int) -> DataFrame:
-        last_full = max(0, before - 1) // self._full_every * self._full_every
-        return self._versions.read_numbered(range(last_full, before))
+        return self._versions.read_numbered(range(self._last_full(before), before))
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         return first_per_key(stored, [self._key], [F.desc(VERSION)]).drop(VERSION)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions import risk
+from tillwatch.functions import risk, times
 from tillwatch.functions.money import PARTS_SCHEMA, Parts, decimal_value
 from tillwatch.functions.risk import STANDARD_RULES, RiskRules
 from tillwatch.operators.lookup import lookup
@@ -19,8 +19,6 @@ from tillwatch.plans.profiles import USER_FEATURES
 from tillwatch.sources.versions import UpsertTable
 from tillwatch.streaming.consumer import Consumer, on_arrival_clock
 
-_DISTANT_PAST_US = -(2**62)
-
 _SCORE_SCHEMA = (
     "seq bigint, user_id bigint, merchant_id bigint, amount double, user_avg_spend double, "
     "merchant_fraud_rate double, spend_vs_avg double, time_risk_score double, "
@@ -104,7 +102,7 @@ def write_spend_alerts(
     alerts = consumer.table("alerts", _SPEND_ALERT_SCHEMA)
     figures = {"payments": F.lit(1), **Parts.of(F.col("amount")).named()}
     so_far = {name: sum_of(F.col(name)) for name in figures}
-    ahead_of_all = {"arrival_ts": F.timestamp_micros(F.lit(_DISTANT_PAST_US)), "seq": F.lit(0)}
+    ahead_of_all = {"arrival_ts": times.distant_past(), "seq": F.lit(0)}
 
     def per_user(rows: DataFrame) -> DataFrame:
         return rows.groupBy("user_id").agg(*(F.sum(name).alias(name) for name in figures))

@@ -2,9 +2,9 @@
 
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,23 +22,41 @@ _STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
-class Consumer:
-    """The home of one stream job.
+class Pace:
+    """How a job takes in its input.
 
+    ``files_per_batch`` bounds a micro-batch; without it, ``spark.tillwatch.batchBytes`` does.
     Without ``interval`` the job stops once it has drained its input. With one, such as
     ``"10 seconds"``, it looks for new input that often until it is stopped.
     """
 
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+UNTIL_DRAINED = Pace()
+
+
+@dataclass(frozen=True)
+class Consumer:
+    """The home of one stream job, with its ``Pace``. One that ``runs_once`` is never resumed."""
+
     spark: SparkSession
     folder: str
     interval: str | None = None
+    files_per_batch: int | None = None
+    runs_once: bool = False
+    _feeders: list[DataStreamWriter] = field(default_factory=list, repr=False)
+    _stopping: threading.Event = field(default_factory=threading.Event, repr=False)
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> "Consumer":
+    def at(cls, spark: SparkSession, folder: str | None, pace: Pace = UNTIL_DRAINED) -> "Consumer":
         """A consumer that resumes in ``folder``, or starts in a new shared one if that is None."""
-        return cls(spark, folder or files.new_folder(spark, "stream"))
+        runs_once = folder is None and pace == UNTIL_DRAINED
+        folder = folder or files.new_folder(spark, "stream")
+        return cls(spark, folder, pace.interval, pace.files_per_batch, runs_once)
 
-    def pin(self, **parameters: int) -> None:
+    def pin(self, **parameters: int | None) -> None:
         """Record the parameters that saved state depends on, and refuse to resume under others."""
         path = f"{self.folder}/_progress/parameters.json"
         if not files.has_document(self.spark, path):
@@ -46,6 +64,18 @@ class Consumer:
         elif (pinned := files.read_document(self.spark, path)) != parameters:
             raise ValueError(f"{self.folder} was started with {pinned}, not with {parameters}")
 
+    def clock(self, name: str, batch_id: int) -> int | None:
+        """The highest reading up to and including a batch, if there was any."""
+        path = self._clock_path(name, batch_id)
+        return files.read_document(self.spark, path) if batch_id >= 0 else None
+
+    def advance_clock(self, name: str, batch_id: int, reading: int | None) -> int | None:
+        """Record a batch's highest reading, and return the clock as it stood before the batch."""
+        before = self.clock(name, batch_id - 1)
+        after = max((value for value in (before, reading) if value is not None), default=None)
+        files.write_document(self.spark, self._clock_path(name, batch_id), after)
+        return before
+
     def table(self, name: str, schema: str) -> Versions:
         """A table that gets one version per micro-batch, so a replayed batch adds nothing."""
         return Versions(self.spark, f"{self.folder}/{name}", schema)
@@ -64,8 +94,25 @@ class Consumer:
         """A sink that calls ``step`` with every micro-batch and its number."""
         return self._writer(stream, name).foreachBatch(step)
 
+    def feed_from(self, sink: DataStreamWriter) -> None:
+        """Have the next ``run`` also run this sink, which prepares the others' input."""
+        self._feeders.append(sink)
+
     def run(self, *sinks: DataStreamWriter) -> None:
         """Run the sinks side by side until all have ended. If one fails, the others are stopped."""
+        feeders = self._feeders.copy()
+        self._feeders.clear()
+        try:
+            for together in [[*feeders, *sinks]] if self.interval else [feeders, sinks]:
+                self._run_together(together)
+        finally:
+            self._stopping.clear()
+
+    def stop(self) -> None:
+        """Make ``run`` return soon. This may be called from any thread, also from a batch."""
+        self._stopping.set()
+
+    def _run_together(self, sinks: Sequence[DataStreamWriter]) -> None:
         stream_settings = {
             # Fixed at the first start, because it is also the number of state stores.
             settings.SHUFFLE_PARTITIONS: settings.shuffle_partitions(self.spark),
@@ -78,7 +125,7 @@ class Consumer:
                 for sink in sinks:
                     running.append(sink.start())
                     cleanup.callback(_stop, running[-1])
-            while running:
+            while running and not self._stopping.is_set():
                 running = [query for query in running if not query.awaitTermination(_POLL_S)]
 
     def write(self, stream: DataFrame, name: str) -> DataFrame:
@@ -99,6 +146,9 @@ class Consumer:
         self.run(self.each_batch(stream, name, step))
         return table.read_all()
 
+    def _clock_path(self, name: str, batch_id: int) -> str:
+        return f"{self.folder}/_progress/{name}-clock/{batch_id}.json"
+
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.folder}/_progress/{name}"

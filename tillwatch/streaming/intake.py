@@ -1,14 +1,16 @@
 """The front door of the stream: decoding, quarantine and removal of redeliveries."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
-from tillwatch.functions.payloads import decode_record
+from tillwatch.functions import times
+from tillwatch.functions.payloads import decode_record, finite
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.ranking import first_deliveries
+from tillwatch.operators.ranking import ARRIVAL_ORDER, first_deliveries
 from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import is_valid, reject_reason, with_filled
 from tillwatch.record import RECORD_SCHEMA
@@ -37,45 +39,72 @@ class Quarantine:
         rejected = batch.where(~is_valid()).withColumn("reject_reason", reject_reason())
         self._table.write(batch_id, rejected)
 
+    def take_parsed(self, parsed: DataFrame, batch_id: int) -> None:
+        """Store the rejected events among those that ``parse_events`` gave."""
+        self._table.write(batch_id, with_filled(parsed, "reject_reason").select("record.*"))
+
     def read(self) -> DataFrame:
         """All quarantined events."""
         return self._table.read_all()
 
 
+def parse_events(
+    batch: DataFrame, *columns: Column | str, reason: Column | None = None
+) -> DataFrame:
+    """A batch made narrow for staging, so that it is read and parsed once for all its uses.
+
+    Every event has its place in the stream, the given columns and a ``reject_reason``. An accepted
+    one has ``event_ts``, and only a rejected one keeps its whole ``record``.
+    """
+    marked = batch.withColumn("reject_reason", reject_reason() if reason is None else reason)
+    is_accepted = F.col("reject_reason").isNull()
+    return marked.select(
+        *ARRIVAL_ORDER,
+        *columns,
+        "reject_reason",
+        F.when(is_accepted, times.readable_instant(F.col("timestamp"))).alias("event_ts"),
+        F.when(~is_accepted, F.struct(*marked.columns)).alias("record"),
+    )
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The accepted events among those that ``parse_events`` gave, with their ``latency_us``."""
+    latency = times.micros_between(F.col("event_ts"), F.col("arrival_ts"))
+    good = parsed.where(F.col("reject_reason").isNull()).drop("reject_reason", "record")
+    return good.withColumn("latency_us", latency)
+
+
 def sort_events(events: DataFrame, consumer: Consumer) -> Landed:
     """Land every event in exactly one of two tables: the valid events or the quarantine."""
-    accepted, quarantine = consumer.table("events", EVENT_SCHEMA), Quarantine(consumer)
+    kept, quarantine = consumer.table("events", EVENT_SCHEMA), Quarantine(consumer)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         side_by_side(
             consumer.spark,
-            lambda: accepted.write(batch_id, batch.where(is_valid())),
+            lambda: kept.write(batch_id, batch.where(is_valid())),
             lambda: quarantine.take_from(batch, batch_id),
         )
 
     consumer.run(consumer.each_batch(events, "intake", step))
-    return Landed(accepted.read_all(), quarantine.read())
+    return Landed(kept.read_all(), quarantine.read())
 
 
 def deduplicate_events(events: DataFrame, consumer: Consumer) -> Landed:
     """Keep the first valid event of each transaction id, however late its redeliveries come.
 
-    ``dropDuplicates`` would keep any one event of a batch, not the first. The written table is its
-    own record of the ids seen, so there is no second copy that could disagree after a restart.
+    ``dropDuplicates`` would keep any one event of a batch, not the first, and would send all copies
+    through one task. So the keyed state only tells which ids earlier batches had.
     """
     kept, quarantine = consumer.table("events", EVENT_SCHEMA), Quarantine(consumer)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_deliveries(batch.where(is_valid()))
-        if batch_id:
-            firsts = _not_yet_stored(firsts, kept.read_all(before=batch_id), "transaction_id")
+    def step(unseen: DataFrame, batch_id: int) -> None:
         side_by_side(
             consumer.spark,
-            lambda: kept.write(batch_id, firsts),
-            lambda: quarantine.take_from(batch, batch_id),
+            lambda: kept.write(batch_id, first_deliveries(unseen.where(is_valid()))),
+            lambda: quarantine.take_from(unseen, batch_id),
         )
 
-    consumer.run(consumer.each_batch(events, "intake", step))
+    _for_unseen(events, F.when(is_valid(), F.col("transaction_id")), consumer, step)
     return Landed(kept.read_all(), quarantine.read())
 
 
@@ -85,6 +114,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumn("record", decode_record(F.col("payload")))
         .select("*", "record.*")
+        .withColumn("amount", finite(F.col("amount")))
         .withColumn("reject_reason", reason)
         .withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
         .drop("record")
@@ -93,28 +123,40 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def ingest_messages(messages: DataFrame, consumer: Consumer) -> Landed:
     """Decode JSON messages into a typed table and a quarantine, taking each message id once."""
-    accepted = consumer.table("events", _MESSAGE_SCHEMA)
+    kept = consumer.table("events", _MESSAGE_SCHEMA)
     rejected = consumer.table(
         "quarantine", f"{_MESSAGE_SCHEMA}, reject_reason string, payload string"
     )
 
-    def step(batch: DataFrame, batch_id: int) -> None:
+    def step(unseen: DataFrame, batch_id: int) -> None:
         # Copies of a message are equal in all columns.
-        fresh = decode_messages(batch).distinct()
-        if batch_id:
-            good, bad = (table.read_all(before=batch_id) for table in (accepted, rejected))
-            landed = good.unionByName(bad, allowMissingColumns=True)
-            fresh = _not_yet_stored(fresh, landed, "message_id")
-        fresh = stage(fresh).rows
-        accepted.write(batch_id, fresh.where(F.col("reject_reason").isNull()))
+        fresh = stage(decode_messages(unseen).distinct()).rows
+        kept.write(batch_id, fresh.where(F.col("reject_reason").isNull()))
         rejected.write(batch_id, with_filled(fresh, "reject_reason"))
 
-    consumer.run(consumer.each_batch(messages, "intake", step))
-    return Landed(accepted.read_all(), rejected.read_all())
+    _for_unseen(messages, F.col("message_id"), consumer, step)
+    return Landed(kept.read_all(), rejected.read_all())
 
 
-def _not_yet_stored(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is null or new. For a small batch, the stored keys are not shuffled."""
-    rows = stage(rows).rows
-    known = lookup(with_filled(stored, key), with_filled(rows, key).select(key), [key], "semi")
-    return lookup(rows, known.select(key), [key], "anti")
+def _for_unseen(
+    stream: DataFrame, key: Column, consumer: Consumer, step: Callable[[DataFrame, int], None]
+) -> None:
+    """Run ``step`` on each batch's rows whose key is null or was in no earlier batch.
+
+    Spark's keyed state counts the sightings of every key, and never forgets one. A key is old if it
+    has more sightings than rows in the batch. So a batch costs the same however long the past is.
+    """
+    keyed, sightings = stream.withColumn("key", key), F.col("count")
+    counts = with_filled(keyed, "key").groupBy("key").count()
+
+    def without_seen(batch: DataFrame, batch_id: int) -> None:
+        both = stage(batch).rows
+        rows = both.where(sightings.isNull())
+        if batch_id:
+            earlier = F.sum(F.coalesce(sightings, F.lit(-1))).alias("earlier")
+            seen = with_filled(both, "key").groupBy("key").agg(earlier).where(F.col("earlier") > 0)
+            rows = lookup(rows, seen, ["key"], "anti")
+        step(rows.select(*stream.columns), batch_id)
+
+    rows_and_counts = keyed.unionByName(counts, allowMissingColumns=True)
+    consumer.run(consumer.each_batch(rows_and_counts, "intake", without_seen).outputMode("update"))

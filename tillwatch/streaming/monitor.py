@@ -1,26 +1,40 @@
 """Watching the health of the stream: totals, latency, queue depth and throughput."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.concurrency import side_by_side
-from tillwatch.functions import times
+from tillwatch.functions import risk, times
+from tillwatch.functions.money import PARTS_SCHEMA, Parts
 from tillwatch.operators import backlog, percentiles
-from tillwatch.operators.percentiles import PERCENTILES, SAMPLE_SIZE
+from tillwatch.operators.percentiles import SAMPLE_SIZE
 from tillwatch.operators.ranking import last_arrived
 from tillwatch.operators.rolling import RollingSample
 from tillwatch.operators.running import running, sum_of
-from tillwatch.operators.validity import valid, valid_events
+from tillwatch.operators.staging import stage
+from tillwatch.operators.validity import is_valid, reject_reason, valid, valid_events, with_filled
 from tillwatch.operators.windows import WINDOW_S
 from tillwatch.plans import traffic
 from tillwatch.record import RECORD_TYPES
-from tillwatch.sources.tables import read_event_stream
-from tillwatch.streaming.consumer import Consumer
-from tillwatch.streaming.intake import Quarantine
-from tillwatch.streaming.windows import closed_windows
+from tillwatch.streaming.consumer import UNTIL_DRAINED, Consumer, Pace
+from tillwatch.streaming.feed import in_arrival_order
+from tillwatch.streaming.intake import Quarantine, accepted, parse_events
+from tillwatch.streaming.retries import RetryLimit
 
+log = logging.getLogger(__name__)
+
+_LATE = "late"
+_SUMS = ("events", *Parts._fields, "fraud_count")
+_SUMS_SCHEMA = f"{PARTS_SCHEMA}, fraud_count bigint"
+_OPEN_WINDOW_SCHEMA = f"window_start timestamp, events bigint, {_SUMS_SCHEMA}, earlier bigint"
+_REPORT_SCHEMA = (
+    "window_start timestamp, window_end timestamp, total_txns bigint, total_amount double, "
+    "fraud_count bigint, p50 double, p95 double, p99 double, queue_depth bigint, "
+    "total_processed bigint"
+)
 _SAMPLE_SCHEMA = "arrival_ts timestamp, seq bigint, latency_us bigint"
 _SAMPLE_COLUMNS = ("arrival_ts", "seq", "latency_us")
 _PERCENTILE_SCHEMA = "p50 double, p95 double, p99 double, latency_count bigint"
@@ -37,7 +51,6 @@ class RollingLatency:
     """
 
     def __init__(self, consumer: Consumer, keys: Sequence[str], size_s: int, last_n: int):
-        consumer.pin(size_s=size_s, last_n=last_n)
         key_fields = "".join(f"{key} {RECORD_TYPES[key]}, " for key in keys)
         self._keys, self._size_s, self._last_n = keys, size_s, last_n
         self._samples = consumer.table("latency_samples", key_fields + _SAMPLE_SCHEMA)
@@ -50,13 +63,17 @@ class RollingLatency:
         carried = self._samples.read_latest(before=batch_id)
         seen = carried.unionByName(latencies.select(*carried.columns))
         rolling = RollingSample(seen, self._keys, self._size_s, self._last_n)
-        self._samples.write(batch_id, rolling.tail())
+        self._samples.supersede(batch_id, rolling.tail())
         just_closed = self._closed_by(self._samples.read(batch_id)) & ~self._closed_by(carried)
         self._results.write(batch_id, rolling.percentiles().where(just_closed))
 
-    def read(self) -> DataFrame:
-        """The percentiles of all windows closed so far."""
-        return self._results.read_all()
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The percentiles of the windows that one batch closed, or of all closed so far."""
+        return self._results.read_all() if batch_id is None else self._results.read(batch_id)
+
+    def sample(self) -> DataFrame:
+        """The latencies that are held now."""
+        return self._samples.read_latest()
 
     def _closed_by(self, sample: DataFrame) -> Column:
         latest_arrival = sample.agg(F.max("arrival_ts")).scalar()
@@ -72,59 +89,134 @@ def write_rolling_percentiles(
     last_n: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """At each window close, append the latency percentiles of every key that had an event."""
+    consumer.pin(size_s=size_s, last_n=last_n)
     rolling = RollingLatency(consumer, keys, size_s, last_n)
     latencies = valid_events(events).select(*keys, *_SAMPLE_COLUMNS)
     consumer.run(consumer.each_batch(latencies, "latency", rolling.advance))
     return rolling.read()
 
 
-def monitor(
-    events: DataFrame, consumer: Consumer, size_s: int = WINDOW_S, last_n: int = SAMPLE_SIZE
-) -> DataFrame:
-    """Report totals, recent latency, queue depth and the running count for each closed window.
+class Monitor:
+    """Totals, recent latency, queue depth and the running count, stored as each window closes.
 
-    Totals and percentiles are final when a window closes. Its queue depth is not: an event turns
-    out to have been waiting only when it arrives. So the depth is added when the report is read.
+    One query reads and parses each batch once. Between batches it carries only the open window's
+    sums, the running count and the latest latencies. Invalid events go to the quarantine, and so
+    do those whose window has closed, as ``late``. With ``retries``, that many invalid events in a
+    row end the job for good.
     """
-    totals = closed_windows(events, size_s)
-    quarantine = Quarantine(consumer)
-    rolling = RollingLatency(consumer, [], size_s, last_n)
-    flows = consumer.table("flows", backlog.FLOW_SCHEMA)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        latencies = valid_events(batch)
+    def __init__(
+        self,
+        consumer: Consumer,
+        size_s: int = WINDOW_S,
+        last_n: int = SAMPLE_SIZE,
+        retries: int | None = None,
+    ):
+        consumer.pin(size_s=size_s, last_n=last_n, retries=retries)
+        self._consumer, self._size_s = consumer, size_s
+        self._limit = None if retries is None else RetryLimit(consumer, retries)
+        self._quarantine = Quarantine(consumer)
+        self._rolling = RollingLatency(consumer, [], size_s, last_n)
+        self._tallies = consumer.table("tallies", f"{traffic.TALLY_SCHEMA}, {_SUMS_SCHEMA}")
+        self._flows = consumer.table("flows", backlog.FLOW_SCHEMA)
+        self._open = consumer.table("open_window", _OPEN_WINDOW_SCHEMA)
+        self._reports = consumer.table("windows", _REPORT_SCHEMA)
+
+    def run(self, events: DataFrame) -> "Monitor":
+        """Watch the stream until it is drained, the retries are used up or the job is stopped."""
+        self._consumer.run(self._consumer.each_batch(events, "monitor", self._advance))
+        return self
+
+    def live_report(self) -> DataFrame:
+        """The windows as they were stored, each with the queue depth known when it closed."""
+        return self._reports.read_all()
+
+    def report(self) -> DataFrame:
+        """The same with the depth known now: an event proves to have waited only by arriving."""
+        depth = {"queue_depth": sum_of(F.col("growth"))}
+        depths = running(backlog.merge_flows(self._flows.read_all()), [], ["window_start"], depth)
+        stored = self.live_report()
+        return stored.drop(*depth).join(depths, "window_start", "left").select(*stored.columns)
+
+    def summary(self) -> DataFrame:
+        """The final statistics: counts, runtime, throughput and latency in one row."""
+        return traffic.summarize(self._tallies.read_all(), self._rolling.sample())
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        carried = self._open.read_latest(before=batch_id)
+        is_late = F.col("arrival_ts") < carried.agg(F.max("window_start")).scalar()
+        reason = F.coalesce(reject_reason(), F.when(is_late, _LATE))
+        one_run = F.lit(0).cast("long").alias("run_id")
+        parsed = stage(parse_events(batch, one_run, "amount", "is_fraud", reason=reason))
+        taken = parsed.rows
+        if self._limit:
+            failed = (F.col("reject_reason") != _LATE).eqNullSafe(True)
+            taken = self._limit.admit(parsed, failed, batch_id)
+
+        good = accepted(taken)
         side_by_side(
-            consumer.spark,
-            lambda: rolling.advance(latencies, batch_id),
-            lambda: flows.write(batch_id, backlog.window_flows(latencies, size_s)),
-            lambda: quarantine.take_from(batch, batch_id),
+            self._consumer.spark,
+            lambda: self._rolling.advance(good, batch_id),
+            lambda: self._flows.write(batch_id, backlog.window_flows(good, self._size_s)),
+            lambda: self._tallies.write(batch_id, self._tally(taken)),
+            lambda: self._quarantine.take_parsed(taken, batch_id),
         )
+        self._close_windows(carried, batch_id)
+        if self._limit and not with_filled(self._limit.read(), "stop_seq").isEmpty():
+            log.error("too many invalid events in a row; the monitor stops")
+            self._consumer.stop()
 
-    consumer.run(consumer.append(totals, "windows"), consumer.each_batch(events, "health", step))
+    def _tally(self, parsed: DataFrame) -> DataFrame:
+        sums = (*Parts.of(F.col("amount")).sums(), risk.fraud_count().alias("fraud_count"))
+        return traffic.arrival_tallies(parsed, self._size_s, F.col("reject_reason").isNull(), *sums)
 
-    so_far = {"queue_depth": sum_of(F.col("growth")), "total_processed": sum_of(F.col("received"))}
-    levels = running(backlog.merge_flows(flows.read_all()), [], ["window_start"], so_far)
-    return (
-        consumer.appended(totals, "windows")
-        .join(rolling.read(), "window_start")
-        .join(levels, "window_start")
-        .select(*totals.columns, *PERCENTILES, *so_far)
-    )
+    def _close_windows(self, carried: DataFrame, batch_id: int) -> None:
+        start = F.col("window_start")
+        arrived = with_filled(self._tallies.read(batch_id), "window").select(
+            F.timestamp_seconds(F.col("window") * self._size_s).alias("window_start"), *_SUMS
+        )
+        # Earlier batches' events all arrived before these windows end, so none of them is waiting.
+        flows = self._flows.read(batch_id).select(start, "growth")
+        parts = carried.unionByName(arrived, allowMissingColumns=True)
+        parts = parts.unionByName(flows, allowMissingColumns=True)
+        added = (F.sum(name).alias(name) for name in (*_SUMS, "earlier", "growth"))
+        so_far = {
+            "queue_depth": sum_of(F.zeroifnull("growth")),
+            "total_processed": sum_of(F.zeroifnull("earlier") + F.col("events")),
+        }
+        levels = running(parts.groupBy(start).agg(*added), [], ["window_start"], so_far)
+        windows = with_filled(levels, "events")
+        is_open = start == parts.where(F.col("events") > 0).agg(F.max(start)).scalar()
+
+        figures = {
+            "window_end": times.plus_seconds(start, self._size_s),
+            "total_txns": F.col("events"),
+            "total_amount": Parts.in_columns().in_cents(),
+        }
+        closed = windows.where(~is_open).join(self._rolling.read(batch_id), "window_start", "left")
+        earlier = F.col("total_processed") - F.col("events")
+        still_open = windows.where(is_open).withColumn("earlier", earlier)
+        side_by_side(
+            self._consumer.spark,
+            lambda: self._reports.write(batch_id, closed.withColumns(figures)),
+            lambda: self._open.supersede(batch_id, still_open),
+        )
 
 
 def run_monitor(
     spark: SparkSession,
     source: str,
-    output: str,
+    output: str | None,
     size_s: int = WINDOW_S,
     *,
+    retries: int | None = None,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
-    interval: str | None = None,
-) -> DataFrame:
-    """Run ``monitor`` on the event files at ``source``, with tables and progress in ``output``."""
-    events = read_event_stream(spark, source, file_format, files_per_batch)
-    return monitor(events, Consumer(spark, output, interval), size_s)
+    pace: Pace = UNTIL_DRAINED,
+) -> Monitor:
+    """Run a ``Monitor`` on the event files at ``source``, with its tables in ``output``."""
+    consumer = Consumer.at(spark, output, pace)
+    events = in_arrival_order(consumer, source, file_format)
+    return Monitor(consumer, size_s, retries=retries).run(events)
 
 
 def summarize_stream(
@@ -140,8 +232,8 @@ def summarize_stream(
         seen = latencies.unionByName(samples.read_latest(before=batch_id))
         side_by_side(
             consumer.spark,
-            lambda: samples.write(batch_id, last_arrived(seen, last_n)),
-            lambda: tallies.write(batch_id, traffic.arrival_tallies(batch, size_s)),
+            lambda: samples.supersede(batch_id, last_arrived(seen, last_n)),
+            lambda: tallies.write(batch_id, traffic.arrival_tallies(batch, size_s, is_valid())),
         )
 
     needed = events.select("seq", "arrival_ts", "timestamp", "category", "amount")
@@ -154,8 +246,8 @@ def monitor_on_own_clock(
 ) -> DataFrame:
     """Report throughput and latency per window of the time at which events are really read.
 
-    ``p50`` to ``p99`` run from the payment to its reading, so replayed events show their age.
-    The ``processing_`` figures run from the start of the micro-batch, and are the job's own share.
+    The ``processing_`` percentiles run from the start of the micro-batch, and are the job's own
+    share. The ``age_`` ones run from the payment, so they show how old replayed events are.
     ``throughput`` counts events per second spent on batches, which is the rate the job can sustain.
     """
     consumer.pin(size_s=size_s)
@@ -193,7 +285,7 @@ def monitor_on_own_clock(
             "total_txns",
             "busy_s",
             F.try_divide("total_txns", "busy_s").alias("throughput"),
-            *percentiles.sketch_percentiles(F.col("latency")),
+            *percentiles.sketch_percentiles(F.col("latency"), prefix="age_"),
             *percentiles.sketch_percentiles(F.col("processing"), prefix="processing_"),
         )
     )

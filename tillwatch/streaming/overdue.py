@@ -1,5 +1,7 @@
 """Matching the producers' send log with the received events while both are running."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ def write_overdue_sends(
 
     A stream-to-stream join would wait for the slower of the two watermarks and drop sends that
     are logged late. Here receipts are logged instead, so either stream may run ahead by any amount.
+    A batch opens only the part of that log that its oldest waiting send reaches back to.
     """
     receipts = consumer.table("receipts", _RECEIPT_SCHEMA)
     pending = consumer.table("pending", SENDS.schema)
@@ -29,18 +32,20 @@ def write_overdue_sends(
     deadline_us = deadline_s * MICROS_PER_SECOND
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        receipts.write(batch_id, with_filled(batch, "arrival_us"))
         carried = pending.read_latest(before=batch_id)
-        waiting = carried.unionByName(with_filled(batch, "send_id").select(*carried.columns))
-        # As a literal this reaches the Parquet reader, which then skips the older receipts.
-        earliest = F.lit(waiting.agg(F.min(sent_us)).first()[0])
-        recent = receipts.read_all(before=batch_id + 1).where(arrival_us >= earliest)
+        current = stage(batch.unionByName(carried, allowMissingColumns=True)).rows
+        earliest, newest = current.agg(F.min(sent_us), F.max(arrival_us)).first()
+        receipts.write(batch_id, with_filled(current, "arrival_us"))
+        consumer.advance_clock("arrival", batch_id, newest)
 
-        unanswered = stage(_unanswered(waiting, recent, deadline_us)).rows
-        latest_arrival = F.lit(recent.agg(F.max(arrival_us)).first()[0])
+        recent = receipts.read_numbered(_batches_since(consumer, batch_id, earliest))
+        waiting = with_filled(current, "send_id").select(*carried.columns)
+        unanswered = _unanswered(waiting, recent.where(arrival_us >= F.lit(earliest)), deadline_us)
+        unanswered = stage(unanswered).rows
+        latest_arrival = F.lit(consumer.clock("arrival", batch_id))
         expired = (sent_us + deadline_us < latest_arrival).eqNullSafe(True)
         overdue.write(batch_id, unanswered.where(expired))
-        pending.write(batch_id, unanswered.where(~expired))
+        pending.supersede(batch_id, unanswered.where(~expired))
 
     arrivals = events.select(*SEND_KEY, F.unix_micros("arrival_ts").alias("arrival_us"))
     both = with_filled(sends, "transaction_id").unionByName(arrivals, allowMissingColumns=True)
@@ -48,6 +53,15 @@ def write_overdue_sends(
     return overdue.read_all()
 
 
+def _batches_since(consumer: Consumer, batch_id: int, instant_us: int | None) -> Iterator[int]:
+    """The batches, newest first, that can hold a receipt from the instant on."""
+    for number in range(batch_id, -1, -1):
+        latest = consumer.clock("arrival", number)
+        if latest is None or instant_us is None or latest < instant_us:
+            return
+        yield number
+
+
 def _unanswered(sends: DataFrame, receipts: DataFrame, deadline_us: int) -> DataFrame:
     """The sends whose next receipt is missing or too late. No pairs are formed.
 

@@ -1,134 +1,233 @@
 """The stream jobs, wired to the tables of a data folder.
 
-Each drains its input and returns what it wrote. Given the same ``output`` again, it takes in only
-the files that are new. Without ``output`` it starts afresh under ``spark.checkpoint.dir``.
+Each takes in its input at the given ``pace`` and returns what it wrote. Given the same ``output``
+again, it takes in only the files that are new. Without ``output`` it starts afresh under
+``spark.checkpoint.dir``. ``size_s`` is the length of a window in seconds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.files import new_folder
-from tillwatch.sources.tables import EVENTS, HISTORY, MESSAGES, SENDS, read_event_stream
+from tillwatch.operators.windows import WINDOW_S
+from tillwatch.sources.tables import EVENTS, HISTORY, MESSAGES, SENDS, with_arrival_time
 from tillwatch.streaming import accounts, intake, monitor, overdue, sessions, windows
-from tillwatch.streaming.consumer import Consumer
+from tillwatch.streaming.consumer import UNTIL_DRAINED, Consumer, Pace
+from tillwatch.streaming.feed import events_in_order, in_any_order
+from tillwatch.streaming.run_consumer import consume_runs
 
 
-def stream_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_source(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Log every event as it comes, stamping those that have no arrival time."""
-    events = read_event_stream(spark, EVENTS.path(data_dir))
-    return Consumer.at(spark, output).write(events, "events")
+    consumer = Consumer.at(spark, output, pace)
+    return consumer.write(with_arrival_time(in_any_order(consumer, EVENTS, data_dir)), "events")
 
 
-def quarantine_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Split the events into valid ones and a quarantine, and return the quarantine."""
-    return intake.sort_events(EVENTS.stream(spark, data_dir), Consumer.at(spark, output)).rejected
+    consumer = Consumer.at(spark, output, pace)
+    return intake.sort_events(in_any_order(consumer, EVENTS, data_dir), consumer).rejected
 
 
-def exactly_once_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exactly_once_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Keep the first valid event of each transaction id."""
-    events = EVENTS.stream(spark, data_dir)
-    return intake.deduplicate_events(events, Consumer.at(spark, output)).accepted
+    consumer = Consumer.at(spark, output, pace)
+    return intake.deduplicate_events(events_in_order(consumer, data_dir), consumer).accepted
 
 
-def ingest_json_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def ingest_json_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Land JSON messages as typed records or in a quarantine, and return both together."""
-    landed = intake.ingest_messages(MESSAGES.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    landed = intake.ingest_messages(in_any_order(consumer, MESSAGES, data_dir), consumer)
     return landed.accepted.unionByName(landed.rejected.drop("payload"), allowMissingColumns=True)
 
 
-def closed_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def closed_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
     """Write the count, total and frauds of each closed window once."""
-    return windows.write_window_totals(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return windows.write_window_totals(events_in_order(consumer, data_dir), consumer, size_s)
 
 
-def window_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def window_report(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
     """Write a nested report per closed window, and return it with one row per category."""
-    events = EVENTS.stream(spark, data_dir)
-    return windows.flatten_report(windows.write_window_report(events, Consumer.at(spark, output)))
+    consumer = Consumer.at(spark, output, pace)
+    events = events_in_order(consumer, data_dir)
+    return windows.flatten_report(windows.write_window_report(events, consumer, size_s))
 
 
 def sliding_window_stats(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
 ) -> DataFrame:
     """Write category figures for ten-second windows that start every five seconds."""
-    return windows.write_sliding_stats(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = events_in_order(consumer, data_dir)
+    return windows.write_sliding_stats(events, consumer, size_s, slide_s=max(1, size_s // 2))
 
 
-def event_time_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def event_time_windows(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
     """Write totals by payment time, waiting a minute for late events."""
-    events = EVENTS.stream(spark, data_dir)
-    return windows.write_event_time_windows(events, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return windows.write_event_time_windows(events_in_order(consumer, data_dir), consumer, size_s)
 
 
 def window_top_merchants(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
 ) -> DataFrame:
     """Write the five merchants with the largest takings in each closed window."""
-    return windows.write_top_merchants(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return windows.write_top_merchants(events_in_order(consumer, data_dir), consumer, size_s)
 
 
 def approx_active_users_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
 ) -> DataFrame:
     """Estimate the different users and merchants of each closed window."""
-    return windows.write_active_accounts(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return windows.write_active_accounts(events_in_order(consumer, data_dir), consumer, size_s)
 
 
-def user_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def user_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Group each user's payments into sessions that end after 30 seconds of silence."""
-    return sessions.write_user_sessions(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return sessions.write_user_sessions(events_in_order(consumer, data_dir), consumer)
 
 
-def stream_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
     """Report totals, latency, queue depth and the running count per closed window."""
-    return monitor.run_monitor(spark, EVENTS.path(data_dir), output or new_folder(spark, "monitor"))
+    return monitor.run_monitor(spark, EVENTS.path(data_dir), output, size_s, pace=pace).report()
 
 
-def stream_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_consumer(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
+    """Consume each run: its own windows, category figures, latency and final statistics."""
+    return consume_runs(spark, EVENTS.path(data_dir), output, size_s, pace=pace).flat()
+
+
+def stream_summary(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
     """Drain the stream and report its final statistics."""
-    return monitor.summarize_stream(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return monitor.summarize_stream(in_any_order(consumer, EVENTS, data_dir), consumer, size_s)
 
 
 def rolling_latency_percentiles(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
 ) -> DataFrame:
     """Write each category's percentiles over its last 10,000 events at every window close."""
-    events = EVENTS.stream(spark, data_dir)
-    return monitor.write_rolling_percentiles(events, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = events_in_order(consumer, data_dir)
+    return monitor.write_rolling_percentiles(events, consumer, size_s=size_s)
 
 
-def live_clock_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_clock_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    pace: Pace = UNTIL_DRAINED,
+    size_s: int = WINDOW_S,
+) -> DataFrame:
     """Stamp events as they are read, and report real latency and throughput per window."""
-    return monitor.monitor_on_own_clock(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return monitor.monitor_on_own_clock(in_any_order(consumer, EVENTS, data_dir), consumer, size_s)
 
 
-def score_event_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def score_event_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Give every live event the risk score, with figures from the history."""
-    events, history = EVENTS.stream(spark, data_dir), HISTORY.read(spark, data_dir)
-    return accounts.write_risk_scores(events, history, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = in_any_order(consumer, EVENTS, data_dir)
+    return accounts.write_risk_scores(events, HISTORY.read(spark, data_dir), consumer)
 
 
-def live_user_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def live_user_profiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Fold the live events into the user profiles of the history."""
-    events, history = EVENTS.stream(spark, data_dir), HISTORY.read(spark, data_dir)
-    return accounts.update_user_profiles(events, history, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = in_any_order(consumer, EVENTS, data_dir)
+    return accounts.update_user_profiles(events, HISTORY.read(spark, data_dir), consumer)
 
 
 def running_spend_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Alert on payments of over five times their user's mean so far."""
-    return accounts.write_spend_alerts(EVENTS.stream(spark, data_dir), Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    return accounts.write_spend_alerts(events_in_order(consumer, data_dir), consumer)
 
 
 def merchant_fraud_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
     """Flag five-minute windows in which a merchant's fraud rate doubles."""
-    events, history = EVENTS.stream(spark, data_dir), HISTORY.read(spark, data_dir)
-    return accounts.write_merchant_alerts(events, history, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    events = events_in_order(consumer, data_dir)
+    return accounts.write_merchant_alerts(events, HISTORY.read(spark, data_dir), consumer)
 
 
-def overdue_sends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def overdue_sends(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = UNTIL_DRAINED
+) -> DataFrame:
     """Report the sends that were not received within ten seconds."""
-    sends, events = SENDS.stream(spark, data_dir), EVENTS.stream(spark, data_dir)
-    return overdue.write_overdue_sends(sends, events, Consumer.at(spark, output))
+    consumer = Consumer.at(spark, output, pace)
+    sends, events = in_any_order(consumer, SENDS, data_dir), events_in_order(consumer, data_dir)
+    return overdue.write_overdue_sends(sends, events, consumer)
