@@ -77,7 +77,7 @@ def test_the_classifier_ranks_and_calibrates_held_out_payments(spark, data_dir,
     assert auc(scores, "fraud_probability") > 0.8
     assert 0.7 < labelled.fraud_probability.mean() / labelled.is_fraud.mean() < 1.4
     reported = json.loads((tmp_path / "evaluation.json").read_text())
-    assert reported["auc"] == pytest.approx(auc(scores.round(5), "fraud_probability"))
+    assert reported["auc"] == pytest.approx(auc(scores, "fraud_probability"), rel=1e-12)
 
 
 def test_held_out_labels_cannot_influence_the_classifier(spark, odd_dir, tmp_path):
@@ -134,6 +134,27 @@ def test_the_online_model_picks_up_a_new_pattern_across_restarts(spark, tmp_path
     assert errors.fraud_probability.mean() < 0.85 * errors.frozen_probability.mean()
 
 
+def test_the_online_model_learns_the_same_in_one_batch_and_in_four(spark, tmp_path):
+    dice = random.Random(6)
+
+    def draw(night_rate):
+        hour = dice.choice([3, 12])
+        is_fraud = int(dice.random() < (night_rate if hour == 3 else 0.02))
+        return {"hour_of_day": hour, "is_fraud": is_fraud, "merchant_id": dice.randrange(40)}
+
+    add_file(tmp_path, HISTORY, [payment(**draw(night_rate=0.02)) for _ in range(1_000)])
+    events = [event(seq, seq * 0.4, **draw(night_rate=0.6)) for seq in range(6_000)]
+    for start in range(0, 6_000, 1_500):
+        add_file(tmp_path, EVENTS, events[start : start + 1_500])
+        in_four = queries.online_fraud_model(spark, tmp_path, f"{tmp_path}/job")
+    at_once = queries.online_fraud_model(spark, tmp_path)
+
+    scores = np.array(tuples(at_once, "seq", "fraud_probability"))
+    assert np.allclose(scores, tuples(in_four, "seq", "fraud_probability"), rtol=1e-6)
+    late_nights = [row["seq"] for row in events[-750:] if row["hour_of_day"] == 3]
+    assert scores[late_nights, 1].mean() == pytest.approx(0.6, abs=0.1)
+
+
 def test_segments_are_tight_and_users_lie_nearest_their_own(spark, data_dir):
     users = to_pandas(queries.user_segments(spark, data_dir))
     axes = users.drop(columns=["user_id", "segment"]).assign(txn_count=np.log(users.txn_count))
@@ -180,6 +201,19 @@ def test_the_forecast_ignores_the_future_a_spike_and_a_stray_old_payment(spark):
         assert predicted == pytest.approx(20 if category == "grocery" else 0, rel=0.2)
 
 
+def test_the_forecast_learns_from_a_year_ago_too(spark):
+    start = date(2024, 3, 1)
+
+    def next_day(early_volume):
+        volumes = {start + timedelta(d): early_volume if d < -200 else 9 for d in range(-365, 0)}
+        rows = [payment(timestamp=f"{d} 12:00:00") for d, n in volumes.items() for _ in range(n)]
+        result = forecast.category_volume_forecast(frame(spark, HISTORY, rows), start, 1)
+        return dict(tuples(result, "category", "forecast_count"))["grocery"]
+
+    assert next_day(early_volume=9) == pytest.approx(9)
+    assert next_day(early_volume=2) > 9.5
+
+
 def test_planted_oddities_score_highest_and_are_explained(spark):
     dice = random.Random(2)
     usual = [payment(user_id=n % 20, amount=dice.uniform(8, 12)) for n in range(600)]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions import times
+from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import timed
 from tillwatch.record import CATEGORIES
 
@@ -17,39 +18,46 @@ FORECAST_START = date(2023, 3, 18)
 
 # A category's own weekday pattern counts half once it rests on this many payments.
 _PATTERN_PRIOR = 2_000
+# Added to the variance of the days, so that a history of a few days gives a level trend.
+_LEVEL_PRIOR = 7
+_RECENT_DAYS = 28
 
 
 def category_volume_forecast(
     transactions: DataFrame,
     start: date = FORECAST_START,
     horizon_days: int = 14,
-    learning_days: int = 182,
+    half_life_days: float = 182,
 ) -> DataFrame:
     """The forecast beside the actual count, per category and day from ``start`` on.
 
-    Only the days before ``start`` are learnt from. After the first aggregation there is one row
-    per category and day, so the windows below span a few thousand rows at any scale.
+    All days before ``start`` are learnt from, with half the weight per ``half_life_days`` of age.
+    After the first aggregation there is one row per category and day, so the windows below span a
+    few thousand rows per year at any scale.
     """
     day, seen = F.col("day"), F.col("seen")
 
+    def total(value: Column, *keys: str) -> Column:
+        return F.sum(value * F.col("weight")).over(Window.partitionBy(*keys))
+
     def mean(value: Column, *keys: str) -> Column:
-        return F.avg(value).over(Window.partitionBy(*keys))
+        return F.try_divide(total(value, *keys), total(F.when(value.isNotNull(), 1), *keys))
 
     def factor(key: str) -> Column:
         return F.coalesce(F.try_divide(mean(seen, key), mean(seen)), F.lit(1.0))
 
-    everything, own_weekday = Window.partitionBy(), Window.partitionBy("category", "weekday")
-    adjusted = F.try_divide(seen, F.col("weekday_factor"))
-    slope, intercept = (f(adjusted, day).over(everything) for f in (F.regr_slope, F.regr_intercept))
-    trend = F.greatest(F.coalesce(intercept + slope * day, mean(seen)), F.lit(0.0))
+    level, lead = F.col("level"), F.col("lead")
+    slope = F.zeroifnull(F.try_divide(mean(lead * level), mean(lead * lead) + _LEVEL_PRIOR))
+    trend = F.greatest(mean(level) + slope * lead, F.lit(0.0))
     observed, expected = (
-        F.zeroifnull(F.sum(F.when(seen.isNotNull(), F.col(name))).over(own_weekday))
-        for name in ("seen", "pooled")
+        F.zeroifnull(total(F.col(name), "category", "weekday")) for name in ("seen", "pooled")
     )
     own_pattern = (observed + _PATTERN_PRIOR) / (expected + _PATTERN_PRIOR)
     return (
-        _with_seen(_daily_counts(transactions, start, learning_days, horizon_days))
+        _with_seen(_daily_counts(transactions, start, horizon_days), half_life_days)
         .withColumn("weekday_factor", factor("weekday"))
+        .withColumn("level", F.try_divide(seen, F.col("weekday_factor")))
+        .withColumn("lead", day - mean(F.when(level.isNotNull(), day)))
         .withColumn("pooled", trend * F.col("weekday_factor") * factor("category"))
         .withColumn("forecast_count", F.col("pooled") * own_pattern)
         .where(day >= 0)
@@ -57,37 +65,45 @@ def category_volume_forecast(
     )
 
 
-def _daily_counts(transactions: DataFrame, start: date, before: int, after: int) -> DataFrame:
-    """A count for every category and day around ``start``; ``day`` is the distance from it."""
-    day = F.date_diff(times.utc_date(F.col("event_ts")), F.lit(start)).alias("day")
-    counts = (
+def _daily_counts(transactions: DataFrame, start: date, after: int) -> DataFrame:
+    """A count per category and day; ``day`` is the distance from ``start``.
+
+    A day without payments counts 0 if it is recent or lies within a week of one. A longer silence,
+    such as that after a date from an unset clock, is no time in business and has no rows.
+    """
+    day = F.col("day")
+    distance = F.date_diff(times.utc_date(F.col("event_ts")), F.lit(start))
+    counts = stage(
         timed(transactions.where(F.col("category").isin(*CATEGORIES)))
-        .groupBy("category", day)
+        .groupBy("category", distance.alias("day"))
         .agg(F.count("*").alias("actual_count"))
-    )
-    calendar = transactions.sparkSession.range(-before, after).select(
-        F.col("id").cast("int").alias("day"), F.explode(F.lit(list(CATEGORIES))).alias("category")
-    )
+    ).rows
+    recent = transactions.sparkSession.range(-_RECENT_DAYS, after).select(F.col("id").cast("int"))
+    days = counts.select(F.explode(F.sequence(day, day + 6)).alias("day")).union(recent).distinct()
     return (
-        calendar.join(counts, ["category", "day"], "left")
+        days.where(day < after)
+        .withColumn("category", F.explode(F.lit(list(CATEGORIES))))
+        .join(counts, ["category", "day"], "left")
         .fillna(0)
         .withColumn("txn_date", F.date_add(F.lit(start), "day"))
         .withColumn("weekday", F.weekday("txn_date"))
     )
 
 
-def _with_seen(counts: DataFrame) -> DataFrame:
-    """Add ``seen``, the count to learn from: null outside the past, and with spikes cut off."""
-    day, count = F.col("day"), F.col("actual_count")
-    # The past begins with the first day of real business, not with some stray old payment.
-    lately = F.median(F.when(day.between(-28, -1), F.col("day_total"))).over(Window.partitionBy())
-    first_day = F.min(F.when(F.col("in_business"), day)).over(Window.partitionBy())
-    typical = F.median("seen").over(Window.partitionBy("category", "weekday"))
+def _with_seen(counts: DataFrame, half_life_days: float) -> DataFrame:
+    """Add the count to learn from, with spikes cut off, and its weight; null outside the past."""
+    day, count, weight = F.col("day"), F.col("actual_count"), F.col("weight")
+    recent_total = F.when(day.between(-_RECENT_DAYS, -1), F.col("day_total"))
+    # Until a usual day's worth of payments has been made, a few stray ones say little.
+    so_far, usual = F.sum(count).over(Window.orderBy(day)), F.col("usual")
+    established = F.least(F.try_divide(so_far, usual), F.sign(so_far)) ** 2
+    votes = F.zeroifnull(F.round(100 * weight)).cast("long")
+    typical = F.percentile(count, 0.5, votes).over(Window.partitionBy("category", "weekday"))
     # Half as much again as is typical, plus four deviations of counting noise.
     ceiling = 1.5 * typical + 4 * F.sqrt(typical + 1)
     return (
         counts.withColumn("day_total", F.sum(count).over(Window.partitionBy(day)))
-        .withColumn("in_business", F.col("day_total") > lately / 4)
-        .withColumn("seen", F.when(day.between(first_day, -1), count))
-        .withColumn("seen", F.when(F.col("seen").isNotNull(), F.least("seen", ceiling)))
+        .withColumn("usual", F.median(recent_total).over(Window.partitionBy()))
+        .withColumn("weight", F.when(day < 0, established * F.pow(2, day / half_life_days)))
+        .withColumn("seen", F.when(day < 0, F.least(count, ceiling)))
     )

@@ -7,21 +7,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import files
 from tillwatch.functions import times
 from tillwatch.models import logistic
 from tillwatch.models.fraud import INPUTS, RIDGE, Belief, FraudModel, with_inputs
-from tillwatch.models.logistic import Evidence, LogLoss
+from tillwatch.models.logistic import LogLoss
 from tillwatch.operators.lookup import lookup
-from tillwatch.operators.staging import stage
 from tillwatch.operators.validity import valid
+from tillwatch.sources.sinks import write_table
 from tillwatch.streaming.consumer import Consumer
 
 _SCORE_SCHEMA = "seq bigint, transaction_id string, is_fraud bigint, fraud_probability double"
 _LEARNING_SCHEMA = (
     f"{_SCORE_SCHEMA}, frozen_probability double, arrival_ts timestamp, labels_learnt bigint"
 )
-# The loss is only known near the weights that a batch started from, so updates stay close to them.
-_MAX_MOVE = 1.0
+# Over a step this short the loss is as good as quadratic, so the step needs no checking.
+_SAFE_STEP = 0.25
 
 
 def write_model_scores(events: DataFrame, history: DataFrame, consumer: Consumer) -> DataFrame:
@@ -63,16 +64,21 @@ def learn_online(
     def step(batch: DataFrame, batch_id: int) -> None:
         period = times.period_number(F.col("arrival_ts"), update_every_s).alias("period")
         kept = ("seq", "transaction_id", "is_fraud", "arrival_ts")
-        rows = stage(with_inputs(batch, model.habits).select(*kept, *INPUTS, period)).rows
+        described = with_inputs(batch, model.habits).select(*kept, *INPUTS, period)
+        # A folder per period, so that each update reads only its own labels.
+        by_period, scratch = described.hint("rebalance", "period"), files.new_folder(spark, "batch")
+        written = write_table(by_period, scratch, partition_by=["period"])
+        periods = sorted(row.period for row in written.rows.select("period").distinct().collect())
 
         beliefs = [Belief.load(spark, saved_after(batch_id - 1)) if batch_id else initial]
-        periods = log_loss.per_key(rows, beliefs[0].weights, "period")
-        for evidence in periods.values():
-            beliefs.append(_updated(beliefs[-1], evidence, beliefs[0].weights, memory))
+        for number in periods:
+            labels = written.rows.where(F.col("period") == number)
+            beliefs.append(_updated(beliefs[-1], log_loss, labels, memory))
 
-        scored = _score_by_period(rows, dict(zip(periods, beliefs[:-1], strict=True)))
+        scored = _score_by_period(written.rows, dict(zip(periods, beliefs[:-1], strict=True)))
         scores.write(batch_id, scored.withColumn("frozen_probability", initial.probability()))
         beliefs[-1].save(spark, saved_after(batch_id))
+        files.remove(spark, scratch)
 
     consumer.run(consumer.each_batch(_model_columns(events), "scores", step))
     return scores.read_all()
@@ -83,14 +89,15 @@ def _model_columns(events: DataFrame) -> DataFrame:
     return valid(events).drop(*unused)
 
 
-def _updated(belief: Belief, evidence: Evidence, measured_at: np.ndarray, memory: int) -> Belief:
-    """The belief after a Newton step on new evidence. Old labels fade over ``memory`` new ones."""
-    gradient = evidence.gradient + evidence.curvature @ (belief.weights - measured_at)
+def _updated(belief: Belief, log_loss: LogLoss, rows: DataFrame, memory: int) -> Belief:
+    """The best weights given the belief and new rows. Old labels fade over ``memory`` new ones."""
+    prior = belief.precision + RIDGE * np.eye(len(belief.weights))
+    for weights, evidence, step, _ in logistic.descend(log_loss, rows, belief.weights, prior):
+        if np.abs(step).max() <= _SAFE_STEP:
+            weights = weights + step
+            break
     precision = belief.precision * math.exp(-evidence.labels / memory) + evidence.curvature
-    step = logistic.newton_step(gradient, precision + RIDGE * np.eye(len(gradient)))
-    offset = belief.weights + step - measured_at
-    offset /= max(1.0, np.abs(offset).max() / _MAX_MOVE)
-    return Belief(measured_at + offset, precision, belief.labels_learnt + evidence.labels)
+    return Belief(weights, precision, belief.labels_learnt + evidence.labels)
 
 
 def _score_by_period(rows: DataFrame, beliefs: dict[int, Belief]) -> DataFrame:

@@ -4,7 +4,8 @@ Each step is one aggregation without a large shuffle. Unlike MLlib's quasi-Newto
 slowed by long-tailed inputs, and it yields the curvature that online learning continues from.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -66,11 +67,6 @@ class LogLoss:
         """The evidence of all rows."""
         return _as_evidence(self._predict(rows, weights).agg(*self._sums).first())
 
-    def per_key(self, rows: DataFrame, weights: np.ndarray, key: str) -> dict[int, Evidence]:
-        """The evidence for each of a few values of ``key``, in ascending order."""
-        groups = self._predict(rows, weights).groupBy(key).agg(*self._sums).collect()
-        return {group[key]: _as_evidence(group) for group in sorted(groups)}
-
     def _predict(self, rows: DataFrame, weights: np.ndarray) -> DataFrame:
         # Literal weights would be built into the generated code, and recompile it on every pass.
         as_data = rows.sparkSession.range(0, 1, numPartitions=1).select(F.lit(weights.tolist()))
@@ -94,27 +90,38 @@ def fit(
     No input may be null. ``ridge`` pulls the weights towards 0. The search ends once a further
     step promises less than ``tolerance`` of the loss.
     """
-    log_loss = LogLoss(inputs)
+    size = len(inputs) + 1
+    search = descend(LogLoss(inputs), training.rows, np.zeros(size), ridge * np.eye(size))
+    for weights, evidence, _, promise in search:
+        is_separated = evidence.loss <= _SEPARATED_LOSS * evidence.frauds
+        if is_separated or promise <= tolerance * evidence.loss:
+            break
+    return weights, evidence
+
+
+def descend(
+    log_loss: LogLoss, rows: DataFrame, anchor: np.ndarray, precision: np.ndarray
+) -> Iterator[tuple[np.ndarray, Evidence, np.ndarray, float]]:
+    """Ever better weights under a normal prior around ``anchor``, starting there.
+
+    With each come the evidence at them, the next Newton step and the gain that it promises. A step
+    that turns out to overshoot is shortened.
+    """
 
     def cost(weights: np.ndarray, evidence: Evidence) -> float:
-        return evidence.loss + ridge * weights @ weights / 2
+        return evidence.loss + (weights - anchor) @ precision @ (weights - anchor) / 2
 
-    weights = np.zeros(len(inputs) + 1)
-    evidence = log_loss.overall(training.rows, weights)
-    damping = 1.0
+    weights, step, lowest = anchor, np.zeros(len(anchor)), math.inf
     for _ in range(_MAX_PASSES):
-        gradient = evidence.gradient + ridge * weights
-        step = newton_step(gradient, evidence.curvature + ridge * np.eye(len(weights)))
-        is_separated = evidence.loss <= _SEPARATED_LOSS * evidence.frauds
-        if is_separated or -gradient @ step / 2 <= tolerance * evidence.loss:
-            break
-        trial = weights + damping * step
-        measured = log_loss.overall(training.rows, trial)
-        if cost(trial, measured) <= cost(weights, evidence) * (1 + _FLOAT_NOISE):
-            weights, evidence, damping = trial, measured, 1.0
+        evidence = log_loss.overall(rows, weights + step)
+        if cost(weights + step, evidence) <= lowest * (1 + _FLOAT_NOISE):
+            weights = weights + step
+            lowest = cost(weights, evidence)
+            gradient = evidence.gradient + precision @ (weights - anchor)
+            step = newton_step(gradient, evidence.curvature + precision)
+            yield weights, evidence, step, -gradient @ step / 2
         else:
-            damping /= 4
-    return weights, evidence
+            step = step / 4
 
 
 def newton_step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
