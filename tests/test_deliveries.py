@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, iso, payment, tuples
 from tests.comparing import assert_as_stated
+from tillwatch.operators import corrections
 from tillwatch.plans import deliveries
 from tillwatch.sources.tables import DELIVERIES, HISTORY
 
@@ -70,6 +71,26 @@ def test_refreshing_in_steps_equals_a_rebuild(spark, history, delivered, odd_dir
     assert_as_stated(opened_before, "fraud_features", odd_dir)
 
 
+def test_a_late_delivery_is_put_in_place_or_refused(spark, history, delivered, odd_dir, tmp_path):
+    table = deliveries.FeatureTable(spark, str(tmp_path))
+    table.load(history)
+    table.refresh(first_only(delivered))
+    table.refresh(delivered.where("delivery_no = 10"))
+    with pytest.raises(ValueError, match=r"deliveries \[10\] are needed again"):
+        table.refresh(delivered.where("delivery_no = 2"))
+    table.refresh(delivered.where("delivery_no > 1"))
+    assert_as_stated(table.read(), "refresh_fraud_features", odd_dir)
+
+
+def test_a_refresh_merges_only_delivered_users(spark, history, delivered, tmp_path, monkeypatch):
+    seen, merge = [], corrections.apply_deliveries
+    monkeypatch.setattr(corrections, "apply_deliveries", lambda *a: seen.append(a[0]) or merge(*a))
+    table = deliveries.FeatureTable(spark, str(tmp_path))
+    table.load(history)
+    table.refresh(delivered.where("user_id = 5"))
+    assert [set(tuples(rows, "user_id")) for rows in seen] == [{(5,)}]
+
+
 def test_earlier_merchant_versions_are_left_alone(history, delivered, odd_dir, tmp_path):
     deliveries.store_merchant_versions(history, first_only(delivered), str(tmp_path))
     early_files = data_files(tmp_path)
@@ -86,12 +107,27 @@ def test_a_backfill_rewrites_only_the_dates_that_gain_or_lose_rows(spark, tmp_pa
 
     def backfill(changes):
         table.load(frame(spark, HISTORY, stored))
-        table.update(frame(spark, HISTORY, stored), frame(spark, DELIVERIES, changes))
+        table.update(frame(spark, DELIVERIES, changes))
         return tuples(table.read(), "txn_date", "txn_count", "total_amount")
 
     assert len(backfill([])) == 3
-    untouched = data_files(tmp_path / "txn_date=2024-01-03")
+    (untouched,) = data_files(tmp_path / "totals" / "txn_date=2024-01-03")
     expected = [(date(2024, 1, 2), 2, 12.68), (date(2024, 1, 3), 1, 10.0)]
     assert backfill([moved]) == expected
+    written = data_files(tmp_path)
     assert backfill([moved]) == expected
-    assert data_files(tmp_path / "txn_date=2024-01-03") == untouched
+    assert data_files(tmp_path) == written
+
+    moved_on = moved | {"change_id": 2, "delivery_no": 2, "timestamp": iso(4 * DAY)}
+    assert [row[1:] for row in backfill([moved, moved_on])] == [(1, 10.0), (1, 10.0), (1, 2.68)]
+    assert untouched.exists()
+
+
+def test_a_correction_to_one_date_sums_only_that_date(spark, tmp_path, monkeypatch):
+    stored = [payment(transaction_id=f"day {day}", timestamp=iso(day * DAY)) for day in range(9)]
+    table, seen = deliveries.DailyTotals(spark, str(tmp_path)), []
+    table.load(frame(spark, HISTORY, stored))
+    add_up = table._summed
+    monkeypatch.setattr(table, "_summed", lambda rows: seen.append(rows) or add_up(rows))
+    table.update(frame(spark, DELIVERIES, [stored[4] | {"change_id": 1, "delivery_no": 1}]))
+    assert [tuples(rows, "transaction_id") for rows in seen] == [[("day 4",)]]

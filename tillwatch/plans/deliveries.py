@@ -5,18 +5,18 @@ Every job here can be run again on the same folder: it skips what is done and re
 
 import logging
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import files, settings
-from tillwatch.functions import money, times
+from tillwatch.functions import money, risk, times
 from tillwatch.operators import corrections
-from tillwatch.operators.corrections import INITIAL_LOAD
+from tillwatch.operators.corrections import INITIAL_LOAD, PAYMENT_KEY
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import stage
-from tillwatch.operators.validity import valid
+from tillwatch.operators.validity import valid, with_filled
 from tillwatch.plans import features
-from tillwatch.plans.profiles import USER_FEATURES, merchant_figures, user_figures
+from tillwatch.plans.profiles import USER_FEATURES, user_figures
 from tillwatch.record import RECORD_COLUMNS, RECORD_SCHEMA
 from tillwatch.sources import sinks
 from tillwatch.sources.tables import DELIVERIES
@@ -28,6 +28,14 @@ _MERCHANT_VERSION_SCHEMA = (
     "merchant_id bigint, merchant_txn_count bigint, merchant_avg_amount double, "
     "merchant_fraud_rate double"
 )
+_MERCHANT_SUMS_SCHEMA = (
+    "merchant_id bigint, identified bigint, priced bigint, labelled bigint, frauds bigint, "
+    f"{money.PARTS_SCHEMA}"
+)
+_DATED_PAYMENT_SCHEMA = (
+    "transaction_id string, user_id bigint, category string, amount double, "
+    "is_fraud bigint, day int"
+)
 _DAILY_TOTALS_SCHEMA = (
     "txn_date date, category string, txn_count bigint, total_amount double, fraud_count bigint"
 )
@@ -80,44 +88,104 @@ class TransactionTable:
 
 
 class FeatureTable:
-    """The stored features: one complete version per refresh, named after its last delivery."""
+    """The stored features: one complete version per refresh.
+
+    Beside each version lie the deliveries that it holds and its merchants' sums. They are written
+    before it, so they are there whenever it is complete.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._versions = Versions(spark, path, features.FEATURE_TABLE_SCHEMA)
+        self._merchant_sums = Versions(spark, f"{path}/_state/merchants", _MERCHANT_SUMS_SCHEMA)
 
     def load(self, history: DataFrame) -> None:
         """Store the features of the history, unless that has been done."""
         if not self._versions.has(INITIAL_LOAD):
-            self._versions.write(INITIAL_LOAD, features.add_features(history))
+            with_users = lookup(history, user_figures(history), ["user_id"])
+            self._store(INITIAL_LOAD, [], with_users, _merchant_shares(history, 1))
 
     def refresh(self, deliveries: DataFrame) -> None:
-        """Take in all deliveries that are newer than the stored version."""
-        current = self._versions.newest()
-        pending = deliveries.where(F.col("delivery_no") > current)
-        newest = pending.agg(F.max("delivery_no")).first()[0]
-        if newest is not None:
-            self._versions.write(newest, refreshed_features(self._versions.read(current), pending))
-            log.info("refreshed the features from delivery %d to %d", current, newest)
+        """Take in the deliveries that the stored table lacks. The result equals a full rebuild.
+
+        One that comes after a higher-numbered one is put in its place by going back to the version
+        before it. That needs all later deliveries again, and is refused without them.
+
+        A correction cannot move a payment to another user, so only the rows of users with a
+        delivered row are merged. All others just get their merchant's new figures.
+        """
+        offered, applied = set(delivery_numbers(deliveries)), self._applied(self._versions.newest())
+        wanted = sorted(offered.union(applied))
+        if wanted == applied:
+            return
+        base, due = self._starting_point(wanted)
+        if absent := sorted(set(due) - offered):
+            raise ValueError(f"a delivery came late, so deliveries {absent} are needed again")
+
+        stored = self._versions.read(base)
+        pending = deliveries.where(F.col("delivery_no").isin(due))
+        users = stage(pending.select("user_id").distinct())
+        before = stage(lookup(stored.select(*RECORD_COLUMNS), users, ["user_id"], "semi")).rows
+        after = stage(corrections.apply_deliveries(before, pending)).rows
+        others = lookup(stored.select(*RECORD_COLUMNS, *USER_FEATURES), users, ["user_id"], "anti")
+        moves = _merchant_shares(before, -1).unionByName(_merchant_shares(after, 1))
+        self._store(
+            # An interrupted refresh may have left sums behind, so its number is not used again.
+            self._merchant_sums.newest() + 1,
+            wanted,
+            others.unionByName(lookup(after, user_figures(after), ["user_id"])),
+            self._merchant_sums.read(base).unionByName(moves),
+        )
+        log.info("refreshed the features with deliveries %s", due)
 
     def read(self) -> DataFrame:
         """The newest complete version."""
         return self._versions.read_latest()
 
+    def _applied(self, version: int) -> list[int]:
+        return files.read_document(self._spark, self._applied_path(version))
+
+    def _applied_path(self, version: int) -> str:
+        return f"{self._path}/_state/deliveries/{version}.json"
+
+    def _starting_point(self, wanted: list[int]) -> tuple[int, list[int]]:
+        """The newest version that holds just the first wanted deliveries, and those it lacks."""
+        for version in reversed(self._versions.numbers()):
+            applied = self._applied(version)
+            if applied == wanted[: len(applied)]:
+                return version, wanted[len(applied) :]
+        raise ValueError("a delivery came late, and no version from before it is left")
+
+    def _store(self, version: int, applied: list[int], rows: DataFrame, shares: DataFrame) -> None:
+        """Write a version from rows that have their user figures."""
+        files.write_document(self._spark, self._applied_path(version), applied)
+        sums = (F.sum(name).alias(name) for name in shares.drop("merchant_id").columns)
+        self._merchant_sums.write(version, shares.groupBy("merchant_id").agg(*sums))
+        merchants = self._merchant_sums.read(version).select(
+            "merchant_id",
+            F.col("identified").alias("merchant_txn_count"),
+            money.Parts.in_columns().mean(F.col("priced")).alias("merchant_avg_amount"),
+            F.try_divide("frauds", "labelled").alias("merchant_fraud_rate"),
+        )
+        with_figures = lookup(rows, merchants, ["merchant_id"])
+        self._versions.write(version, features.with_row_features(with_figures))
 
-def refreshed_features(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """A feature table after the deliveries; equal to a rebuild from the merged transactions.
 
-    A correction cannot move a payment to another user, so only users with a delivered row need
-    new figures. That lookup grows with the deliveries, not with the table.
-    """
-    rows = corrections.apply_deliveries(stored.select(*RECORD_COLUMNS, *USER_FEATURES), deliveries)
-    touched = lookup(rows, deliveries.select("user_id").distinct(), ["user_id"], "semi")
-    moved = user_figures(touched).withColumnsRenamed({n: f"new_{n}" for n in USER_FEATURES})
-    is_moved = F.col("new_user_txn_count").isNotNull()
-    current = {n: F.when(is_moved, F.col(f"new_{n}")).otherwise(F.col(n)) for n in USER_FEATURES}
-    with_users = lookup(rows, moved, ["user_id"]).withColumns(current)
-    with_figures = lookup(with_users, merchant_figures(rows), ["merchant_id"])
-    return features.with_row_features(with_figures).select(*RECORD_COLUMNS, *features.FEATURE_TYPES)
+def _merchant_shares(rows: DataFrame, sign: int) -> DataFrame:
+    """What each row adds to its merchant's sums, or takes away. Exact, so nothing lingers."""
+
+    def counted(column: str) -> Column:
+        return F.col(column).isNotNull().cast("long")
+
+    shares = {
+        "identified": counted("transaction_id"),
+        "priced": counted("amount"),
+        "labelled": counted("is_fraud"),
+        "frauds": F.col("is_fraud"),
+        **money.Parts.of(F.col("amount")).named(),
+    }
+    signed = ((share if sign > 0 else -share).alias(name) for name, share in shares.items())
+    return rows.select("merchant_id", *signed)
 
 
 def store_merchant_versions(history: DataFrame, deliveries: DataFrame, path: str) -> Versions:
@@ -182,48 +250,59 @@ def _spend_figures(counts: Column) -> Column:
 
 
 class DailyTotals:
-    """The count, total and frauds of the valid payments per category, in one folder per date."""
+    """The count, total and frauds of the valid payments per category, in one folder per date.
+
+    Beside the ``totals`` lie the history's valid ``payments``, parsed, narrow and split by day.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._spark, self._totals, self._payments = spark, f"{path}/totals", f"{path}/payments"
 
     def load(self, history: DataFrame) -> None:
-        """Store the totals of the history, unless that has been done."""
-        if not files.exists(self._spark, f"{self._path}/{sinks.SUCCESS_MARKER}"):
-            totals = self._grouped(history).agg(*self._figures(F.lit(True)))
-            sinks.write_table(self._by_date(totals), self._path, partition_by=["txn_date"])
+        """Store the payments and totals of the history, unless that has been done."""
+        if not files.exists(self._spark, f"{self._totals}/{sinks.SUCCESS_MARKER}"):
+            by_day = self._dated(history).hint("rebalance", "day")
+            payments = sinks.write_table(by_day, self._payments, partition_by=["day"]).rows
+            sinks.write_table(self._summed(payments), self._totals, partition_by=["txn_date"])
 
-    def update(self, history: DataFrame, deliveries: DataFrame) -> None:
-        """Rewrite the dates that gain or lose rows when the deliveries are applied to the history.
+    def update(self, deliveries: DataFrame) -> None:
+        """Rewrite the dates whose totals differ once all ``deliveries`` so far are applied.
 
-        Those dates are summed anew instead of adjusted, so repeating an update changes nothing.
+        Replaced payments are found by their key columns alone. Then only the days that they or the
+        delivered rows fall on are read and summed, so repeating an update changes nothing.
         """
-        moved = F.bool_or(F.col("before") != F.col("after")).alias("moved")
-        rows = corrections.before_and_after(history, deliveries)
-        totals = stage(self._grouped(rows).agg(*self._figures(F.col("after")), moved)).rows
-        dates = stage(totals.where("moved").select("txn_date").distinct())
-        filled = totals.where(F.col("txn_count") > 0).drop("moved")
-        rewritten = self._by_date(lookup(filled, dates, ["txn_date"], "semi"))
-        sinks.replace_dates(rewritten, self._path, dates.rows)
-        log.info("rewrote the totals of %d dates", dates.row_count)
+        stored = self._spark.read.schema(_DATED_PAYMENT_SCHEMA).parquet(self._payments)
+        keys = with_filled(deliveries, "transaction_id").select(*PAYMENT_KEY).distinct()
+        replaced = stage(lookup(stored.select(*PAYMENT_KEY, "day"), keys, PAYMENT_KEY, "semi")).rows
+        touched = replaced.select("day").union(self._dated(deliveries).select("day")).distinct()
+        # Literals, so that the other folders are never opened. The calendar bounds their number.
+        days = [day for (day,) in touched.collect()]
+
+        gone = replaced.drop("day").distinct()
+        kept = lookup(stored.where(F.col("day").isin(days)), gone, PAYMENT_KEY, "anti")
+        added = self._dated(corrections.last_changes(deliveries))
+        new = stage(self._summed(kept.unionByName(added))).rows
+        old = self.read().where(F.unix_date("txn_date").isin(days))
+        unmatched = new.unionByName(old).groupBy(*new.columns).count().where(F.col("count") == 1)
+        dates = stage(unmatched.select("txn_date").distinct())
+        if dates.row_count:
+            sinks.replace_dates(lookup(new, dates, ["txn_date"], "semi"), self._totals, dates.rows)
+        log.info("summed %d dates and rewrote %d", len(days), dates.row_count)
 
     def read(self) -> DataFrame:
         """The stored totals."""
-        stored = self._spark.read.schema(_DAILY_TOTALS_SCHEMA).parquet(self._path)
+        stored = self._spark.read.schema(_DAILY_TOTALS_SCHEMA).parquet(self._totals)
         return stored.select("txn_date", *stored.drop("txn_date").columns)
 
-    def _by_date(self, totals: DataFrame) -> DataFrame:
-        return totals.repartition(settings.shuffle_partitions(self._spark), "txn_date")
-
-    @staticmethod
-    def _grouped(transactions: DataFrame) -> GroupedData:
-        txn_date = times.utc_date(F.col("event_ts")).alias("txn_date")
-        return valid(transactions).groupBy(txn_date, "category")
-
     @staticmethod
-    def _figures(counts: Column) -> list[Column]:
-        return [
-            F.count_if(counts).alias("txn_count"),
-            money.total(F.when(counts, F.col("amount"))).alias("total_amount"),
-            F.count_if(counts & (F.col("is_fraud") == 1)).alias("fraud_count"),
-        ]
+    def _dated(transactions: DataFrame) -> DataFrame:
+        day = times.period_number(F.col("event_ts"), times.DAY_S).cast("int").alias("day")
+        return valid(transactions).select(*PAYMENT_KEY, "category", "amount", "is_fraud", day)
+
+    def _summed(self, payments: DataFrame) -> DataFrame:
+        totals = payments.groupBy(F.date_from_unix_date("day").alias("txn_date"), "category").agg(
+            F.count("*").alias("txn_count"),
+            money.total(F.col("amount")).alias("total_amount"),
+            risk.fraud_count().alias("fraud_count"),
+        )
+        return totals.repartition(settings.shuffle_partitions(self._spark), "txn_date")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions import risk
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import stage
+from tillwatch.operators.validity import valid
+from tillwatch.plans.features import Baseline
 
 WATCHED_FEATURES = ("amount_bin", "category", "currency", "country")
 # Added to every count, so that a value missing from one table still has a share there.
@@ -42,3 +44,38 @@ def feature_drift(history: DataFrame, events: DataFrame) -> DataFrame:
     terms = lookup(counts, totals, ["feature"]).select(*counts.columns, psi_term.alias("psi_term"))
     indexes = terms.groupBy("feature").agg(F.sum("psi_term").alias("feature_psi"))
     return lookup(terms, indexes, ["feature"])
+
+
+def live_score_skew(history: DataFrame, events: DataFrame) -> DataFrame:
+    """Per category, and for all under a null one: the valid events' live and batch scores.
+
+    The live score rests on the history alone. The batch score is what the next feature job gives,
+    once the events have joined the history. A new user's events have only the latter.
+    """
+    needed = ("transaction_id", "user_id", "merchant_id", "amount", "is_fraud")
+    live = stage(valid(events).select(*needed, "category", "hour_of_day", "day_of_week")).rows
+    past = history.select(*needed)
+    baselines = {"live_score": past, "batch_score": past.union(live.select(*needed))}
+    for name, payments in baselines.items():
+        score = F.col("fraud_risk_score").alias(name)
+        live = Baseline.for_scoring(payments).apply(live).select(*live.columns, score)
+
+    given, corrected = F.col("live_score"), F.col("batch_score")
+    gap = F.abs(given - corrected)
+    labelled = live.select(F.explode(F.array("category", F.lit(None))), given, corrected)
+    # Keeps the overall row when there are no events, and changes nothing when there are.
+    no_event = events.sparkSession.range(1).select(F.lit(False).alias("is_event"))
+    return (
+        labelled.toDF("category", *baselines)
+        .withColumn("is_event", F.lit(True))
+        .unionByName(no_event, allowMissingColumns=True)
+        .groupBy("category")
+        .agg(
+            F.count_if("is_event").alias("event_count"),
+            F.count(gap).alias("compared_count"),
+            F.count_if(given.isNull() & corrected.isNotNull()).alias("batch_only_count"),
+            *(F.avg(F.when(gap.isNotNull(), F.col(n))).alias(f"avg_{n}") for n in baselines),
+            F.avg(gap).alias("avg_gap"),
+            F.max(gap).alias("max_gap"),
+        )
+    )

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.files import new_folder
 from tillwatch.plans import (
     behaviour,
+    capacity,
     cleaning,
+    correlations,
     deliveries,
     drift,
     features,
@@ -116,6 +118,16 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(HISTORY.read(spark, data_dir), EVENTS.read(spark, data_dir))
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every numeric feature with the others, the amount and the fraud label."""
+    return correlations.feature_correlations(features.add_features(HISTORY.read(spark, data_dir)))
+
+
+def live_score_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the scores given live lie from those of the next batch run."""
+    return drift.live_score_skew(HISTORY.read(spark, data_dir), EVENTS.read(spark, data_dir))
+
+
 def upsert_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the history and merge the daily deliveries into it."""
     table = deliveries.TransactionTable(spark, output or new_folder(spark, "transactions"))
@@ -153,10 +165,9 @@ def daily_totals_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep daily category totals right when deliveries reach past days."""
-    history = HISTORY.read(spark, data_dir)
     table = deliveries.DailyTotals(spark, output or new_folder(spark, "daily-totals"))
-    table.load(history)
-    table.update(history, DELIVERIES.read(spark, data_dir))
+    table.load(HISTORY.read(spark, data_dir))
+    table.update(DELIVERIES.read(spark, data_dir))
     return table.read()
 
 
@@ -290,6 +301,11 @@ def producer_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.producer_pacing(RUNS.read(spark, data_dir), SENDS.read(spark, data_dir))
 
 
+def capacity_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the queue that each standard consumer needs to drop nothing, per run and overall."""
+    return capacity.capacity_plan(SENDS.read(spark, data_dir))
+
+
 def drop_rate_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of sent events that never arrived, per window."""
     return runs.drop_rate_by_window(SENDS.read(spark, data_dir), EVENTS.read(spark, data_dir))
