@@ -64,7 +64,8 @@ def near_duplicate_groups(
     copied = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("original"))
     rows = sketched.select("doc_id", "n_shingles", F.when(is_linkable, F.col("digest")))
     rows = lookup(rows.toDF("doc_id", "n_shingles", "digest"), copied, ["digest"])
-    rows = lookup(rows.withColumn("original", F.coalesce("original", "doc_id")), named, ["original"])
+    rows = rows.withColumn("original", F.coalesce("original", "doc_id"))
+    rows = lookup(rows, named, ["original"])
     component = F.coalesce("least", "original")
     kept = component.eqNullSafe(F.col("doc_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -201,11 +202,13 @@ def _exact(forest: Forest) -> Fraction:
 def _sketch(texts: list[bytes], shingle_words: int) -> Columns:
     sets = shingle_sets(texts, shingle_words)
     tokens = minwise_tokens(sets)
+    # A sketch has four bits of each token. Chance agreement can only let more pairs through.
+    sketches = (tokens[:, ::2] & 15 | tokens[:, 1::2] << 4).astype(np.uint8)
     return (
         [len(members) for members in sets],
         [xxhash.xxh3_128_digest(members) for members in sets],
         list(tokens.view(np.int32)),
-        [low_bytes.tobytes() for low_bytes in tokens.astype(np.uint8)],
+        [sketch.tobytes() for sketch in sketches],
     )
 
 
@@ -222,7 +225,8 @@ def _screen(
     for batch in nodes:
         rows, (ids, sizes, sketches) = _members(batch)
         ids, sizes = ids.to_numpy(), sizes.to_numpy()
-        sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, TOKENS)
+        packed = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, TOKENS // 2)
+        sketches = np.hstack([packed & 15, packed >> 4])
         clusters = []
         for node in rows:
             agreeing = (sketches[node, None] == sketches[node]).sum(axis=2, dtype=np.uint8)

@@ -8,7 +8,7 @@ import numpy as np
 
 from tillwatch.llm.words import LOWER_CASE, Words, distinct, opens_run, scramble, window_hashes
 
-TOKENS = 64
+TOKENS = 128
 _MATRIX_CELLS = 1 << 22
 
 
