@@ -104,8 +104,8 @@ class FmIndex:
         while len(alive):
             matched += 1
             at = ends[alive] - matched
-            low, high = bounds[:, alive] = self._transform.sorted_rank(bounds[:, alive], symbols[at])
-            alive = alive[(low < high) & (at > starts[alive])]
+            bounds[:, alive] = self._transform.sorted_rank(bounds[:, alive], symbols[at])
+            alive = alive[(bounds[0, alive] < bounds[1, alive]) & (at > starts[alive])]
         return bounds[0], bounds[1]
 
     def locate(self, suffixes: np.ndarray) -> np.ndarray:

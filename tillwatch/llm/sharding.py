@@ -41,8 +41,8 @@ def assign_shards(
     """Add ``shard`` and a gapless ``slot`` in it, replacing columns of these names.
 
     Rows with equal ``group`` share a shard, where they follow each other by the integer ``order``.
-    Groups larger than an average shard come first and all others in the order of their hash, which
-    also shuffles the rows. No other cutting of that order has a smaller largest shard.
+    Groups that need a shard of their own come first and all others in the order of their hash,
+    which shuffles the rows. No other cutting of that order has a smaller largest shard.
 
     Null is a group like any other, a null order counts as 0, and a null or empty size as 1. Tied
     and repeated rows get slots of their own. With too few groups, the last shards stay empty.
@@ -60,12 +60,12 @@ def assign_shards(
     ).rows
     groups = stage(items.groupBy("key").agg(F.sum("size").alias("size")))
     total = groups.rows.agg(F.sum("size")).first()[0] or 0
-    key = _oversized_first(groups.rows, total // shards)
+    key = _oversized_first(groups.rows, total, shards)
     blocks = _blocks(groups, key)
     first_keys = minimax_cuts(total, shards, lambda offsets: _groups_around(blocks, offsets))
 
     placed = _with_count_reached(items.withColumn("key", key), "shard", first_keys, F.col("key"))
-    ranked = running(placed, ["shard"], ["key", "order", "serial"], {"rank": count_of()})
+    ranked = running(stage(placed), ["shard"], ["key", "order", "serial"], {"rank": count_of()})
     own = (name for name in rows.columns if name.lower() not in ("shard", "slot"))
     return ranked.select(
         *(F.col("row")[name].alias(name) for name in own),
@@ -145,9 +145,13 @@ class _Line:
         return cuts[1:]
 
 
-def _oversized_first(groups: DataFrame, average: int) -> Column:
-    """The order key. Fewer groups than there are shards can be larger than the average shard."""
-    oversized = sorted(row.key for row in groups.where(F.col("size") > average).collect())
+def _oversized_first(groups: DataFrame, total: int, shards: int) -> Column:
+    """The order key, which puts first the groups that exceed an even share of what is left."""
+    oversized = []
+    for key, size in groups.orderBy(F.desc("size"), "key").limit(shards).collect():
+        if size * (shards - len(oversized)) > total:
+            oversized.append(key)
+            total -= size
     place = F.array_position(_longs(oversized), F.col("key"))
     return F.when(place > 0, place + _LEAST_KEY).otherwise(F.col("key"))
 
