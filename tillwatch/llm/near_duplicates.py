@@ -143,17 +143,7 @@ def _remaining_blocks(crowds: DataFrame, groups: DataFrame, forest: Forest) -> D
     """Cells in which each stray, a set outside its crowd's largest group, meets the whole crowd."""
     members = lookup(crowds, groups, ["doc_id"])
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    layout = (
-        members.groupBy("node", "component")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("node")
-        .agg(
-            F.max_by("component", F.struct("load", "component")).alias("core"),
-            F.ceil(F.max("load") / forest.leaf_shingles).alias("core_blocks"),
-            F.ceil((F.sum("load") - F.max("load")) / forest.leaf_shingles).alias("stray_blocks"),
-        )
-        .where(F.col("stray_blocks") > 0)
-    )
+    members = _pooled(stage(members.drop("node_load")).rows, forest)
     is_stray = F.col("component") != F.col("core")
     # Blocks of strays are numbered from 0 up, and those of the largest group from -1 down.
     own = F.when(is_stray, _random_block(F.col("stray_blocks")))
@@ -161,13 +151,49 @@ def _remaining_blocks(crowds: DataFrame, groups: DataFrame, forest: Forest) -> D
     lowest_met = F.when(is_stray, -F.col("core_blocks")).otherwise(0)
     cell = F.xxhash64("node", F.least("own", "met"), F.greatest("own", "met"))
     return (
-        lookup(members, layout, ["node"], "inner")
+        lookup(members, _layout(members, forest), ["node"], "inner")
         .withColumn("own", own)
         .withColumn("met", F.explode(F.sequence(lowest_met, F.col("stray_blocks") - 1)))
         .select(cell.alias("cell"), "doc_id")
     )
 
 
+def _layout(members: DataFrame, forest: Forest) -> DataFrame:
+    """Per crowd with strays: its largest group, its blocks, and the load that its cells hold."""
+    stray_blocks = F.ceil((F.sum("load") - F.max("load")) / forest.leaf_shingles)
+    return (
+        members.groupBy("node", "component")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("node")
+        .agg(
+            F.max_by("component", F.struct("load", "component")).alias("core"),
+            F.ceil(F.max("load") / forest.leaf_shingles).alias("core_blocks"),
+            stray_blocks.alias("stray_blocks"),
+            (stray_blocks * F.sum("load").cast("double")).alias("cost"),
+        )
+        .where(F.col("stray_blocks") > 0)
+    )
+
+
+def _pooled(members: DataFrame, forest: Forest) -> DataFrame:
+    """The crowds with strays. Those around one group become one crowd wherever that costs less.
+
+    Every tree finds much the same crowd, and its texts would otherwise be sent once for each.
+    """
+    apart = stage(_layout(members, forest).withColumn("pool", F.xxhash64("core")))
+    unsettled = lookup(members, apart, ["node"], "inner")
+    together = unsettled.withColumn("node", F.col("pool")).select(*members.columns).distinct()
+    savings = (
+        apart.rows.select("pool", "cost")
+        .union(_layout(together, forest).select("node", -F.col("cost")))
+        .groupBy("pool")
+        .agg(F.sum("cost").alias("saving"))
+    )
+    node = F.when(F.col("saving") > 0, F.col("pool")).otherwise(F.col("node"))
+    chosen = lookup(unsettled, savings, ["pool"]).withColumn("node", node)
+    return stage(chosen.select(*members.columns).distinct()).rows
+
+
 def _random_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node", "doc_id"), blocks)
 
