@@ -141,11 +141,14 @@ def _pieces(
     encoder, end = None, np.array([end_id], ID_TYPE)
     for batch in batches:
         encoder = encoder or Encoder(vocabulary.value)
-        for example in batch.to_pylist():
-            parts = example["parts"]
-            ids = [np.concatenate([encoder.encode(part["text"]), end]) for part in parts]
-            mask = np.repeat([part["has_loss"] for part in parts], list(map(len, ids)))
-            yield from _cut(example["id"], np.concatenate(ids), mask, limits)
+        texts, has_loss = (field.to_pylist() for field in batch["parts"].flatten().flatten())
+        parts = zip(encoder.encode(texts), has_loss, strict=True)
+        part_counts = batch["parts"].value_lengths().to_pylist()
+        for example_id, count in zip(batch["id"].to_pylist(), part_counts, strict=True):
+            own = list(islice(parts, count))
+            ids = np.concatenate([run for part, _ in own for run in (part, end)])
+            mask = np.concatenate([np.full(len(part) + 1, bears) for part, bears in own])
+            yield from _cut(example_id, ids, mask, limits)
 
 
 def _cut(example_id: int, ids: np.ndarray, mask: np.ndarray, limits: Limits) -> Iterator[Piece]:

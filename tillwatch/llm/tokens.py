@@ -2,16 +2,19 @@
 
 import json
 import os
-import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from tillwatch.llm.words import ranges
+
 ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
@@ -20,8 +23,10 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _ASCII = bytes(range(128))
-_ALWAYS_SPLIT = re.compile(rb" [!-~]")
-_SEGMENT_BYTES = 8192
+# First bytes of characters that are never white space. The split always cuts before a space that
+# one of them follows, so what lies between two such cuts gets the same ids wherever it stands.
+_OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_LONG_SEGMENT_BYTES = 4096
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -34,8 +39,9 @@ def read_vocabulary(path: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    For plain byte-level BPE, the file's merges are run by ``tiktoken``, which is eight times as
-    fast. Anything on which the two could differ is left to ``tokenizers`` itself: added tokens,
+    For plain byte-level BPE, texts are cut before their words, each different segment is encoded
+    once, and the file's merges are run by ``tiktoken``. Together that is over ten times as fast.
+    Anything on which the two libraries could differ is left to ``tokenizers`` itself: added tokens,
     letters of recent Unicode versions, and very long runs without a space.
     """
 
@@ -43,14 +49,25 @@ class Encoder:
         self._vocabulary = vocabulary
         spec = json.loads(vocabulary)
         self._added = [token["content"].encode() for token in spec["added_tokens"]]
-        self._fast = _byte_level_encoding(spec) if _is_plain_byte_level(spec) else None
         self._is_recent = cache(_is_recent_letter)
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a whole UTF-8 text."""
+        self._fast = None
+        if _is_plain_byte_level(spec):
+            ranks = _byte_ranks(spec)
+            self._fast = tiktoken.Encoding(
+                "vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(int)
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each whole UTF-8 text."""
         if self._fast is None:
-            return self._encode_exactly(text)
-        return np.concatenate([self._encode_segment(segment) for segment in _segments(text)])
+            return [self._encode_exactly(text) for text in texts]
+        segments, first = _segments([text.decode(errors="replace").encode() for text in texts])
+        coded = segments.dictionary_encode()
+        ids, starts, ends = self._encode_segments(coded.dictionary)
+        starts, ends = (bounds[coded.indices.to_numpy()] for bounds in (starts, ends))
+        text_ends = np.append(0, np.cumsum(ends - starts))[first[1:]]
+        return np.split(ids[ranges(starts, ends)], text_ends)[:-1]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -63,24 +80,44 @@ class Encoder:
         encoded = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoded.ids, ID_TYPE)
 
-    def _encode_segment(self, text: bytes) -> np.ndarray:
-        beyond_ascii = set(text.translate(None, _ASCII).decode(errors="replace"))
-        if (
-            len(text) > 2 * _SEGMENT_BYTES
+    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and where each segment's lie. Ordinary words share a single call."""
+        sizes = pc.binary_length(segments).to_numpy()
+        is_word = pc.match_substring_regex(segments, r"\A [!-~\xC3-\xDF][\x00-\xDF]*\z")
+        for token in self._added:
+            is_word = pc.and_not(is_word, pc.match_substring(segments, token))
+        is_word = is_word.to_numpy(zero_copy_only=False) & (sizes <= _LONG_SEGMENT_BYTES)
+
+        words = self._encode_quickly(b"".join(segments.filter(is_word).to_numpy(False)))
+        word_ends = np.searchsorted(np.cumsum(self._token_bytes[words]), np.cumsum(sizes[is_word]))
+        others = [self._encode_alone(other) for other in segments.filter(~is_word).to_pylist()]
+        other_ends = len(words) + np.cumsum(list(map(len, others)), dtype=int)
+        bounds = np.concatenate([[0], word_ends + 1, other_ends])
+        place = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word))
+        return np.concatenate([words, *others]), bounds[place - 1], bounds[place]
+
+    def _encode_alone(self, text: bytes) -> np.ndarray:
+        is_doubtful = (
+            len(text) > _LONG_SEGMENT_BYTES
             or any(token in text for token in self._added)
-            or any(map(self._is_recent, beyond_ascii))
-        ):
-            return self._encode_exactly(text)
-        return self._fast.encode_to_numpy(text.decode(errors="replace"), disallowed_special=())
+            or any(map(self._is_recent, set(text.translate(None, _ASCII).decode())))
+        )
+        return self._encode_exactly(text) if is_doubtful else self._encode_quickly(text)
+
+    def _encode_quickly(self, text: bytes) -> np.ndarray:
+        return self._fast.encode_to_numpy(text.decode(), disallowed_special=())
 
 
-def _segments(text: bytes) -> Iterator[bytes]:
-    """Cut a long text where the split pattern would anyway, so that the ids stay the same."""
-    start = 0
-    while cut := _ALWAYS_SPLIT.search(text, start + _SEGMENT_BYTES):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+def _segments(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before their words, and the number of each text's first segment."""
+    joined, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
+    data, is_cut = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
+    is_cut[text_starts] = True
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]] & ~is_cut[1:-1]
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return segments, np.searchsorted(cuts, text_starts)
 
 
 def _is_recent_letter(character: str) -> bool:
@@ -105,13 +142,12 @@ def _is_plain_byte_level(spec: dict) -> bool:
     return merged_ids == sorted(set(merged_ids))
 
 
-def _byte_level_encoding(spec: dict) -> tiktoken.Encoding:
+def _byte_ranks(spec: dict) -> dict[bytes, int]:
     escaped = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
     unescape = dict(enumerate(escaped, start=256))
     added = {token["content"] for token in spec["added_tokens"]}
-    ranks = {
+    return {
         token.translate(unescape).encode("latin-1"): rank
         for token, rank in spec["model"]["vocab"].items()
         if token not in added
     }
-    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
