@@ -13,7 +13,7 @@ No pair of documents is ever formed, and the texts are shuffled once.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import partial
 from math import isqrt
 
@@ -23,8 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import Columns, annotate, chunks, map_batches, unused_name
-from tillwatch.llm.words import Words, merge_spans, opens_run, ranges, scramble, window_hashes
+from tillwatch.llm.batches import Columns, annotate, chunks, map_batches, tuples, unused_name
+from tillwatch.llm.words import (
+    Words,
+    distinct,
+    merge_spans,
+    opens_run,
+    ranges,
+    scramble,
+    window_hashes,
+)
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import stage
 
@@ -76,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, period: int = 31
 
     at_cover = partial(_anchors, window=window, period=period)
     anchors = _repeats(originals, names, at_cover, mark_first=True)
-    around_anchors = partial(_extensions, names=names, window=window, period=period)
+    around_anchors = partial(_extensions, window=window, period=period)
     windows = _repeats(originals.join(anchors, names.key), names, around_anchors, mark_first=False)
 
     cut = annotate(
@@ -132,14 +140,15 @@ def _anchors(words: Words, _: pa.RecordBatch, window: int, period: int) -> _Chos
     return chosen, window_hashes(words.hashes(), width)[chosen], np.zeros(len(chosen), np.int32)
 
 
-def _extensions(
-    words: Words, rows: pa.RecordBatch, names: _Names, window: int, period: int
-) -> _Chosen:
+def _extensions(words: Words, rows: pa.RecordBatch, window: int, period: int) -> _Chosen:
     """The first words of all windows that hold a shared anchor, with those windows' hashes."""
-    shared = rows[names.positions]
+    shared = rows["positions"]
     text_starts = np.repeat(words.first[:-1], pc.list_value_length(shared).to_numpy())
-    anchors = text_starts + shared.flatten().to_numpy()
-    chosen = ranges(*merge_spans(np.maximum(anchors - period + 1, text_starts), anchors + 1))
+    on_cover, anchor_hashes, _ = _anchors(words, rows, window, period)
+    reported = np.searchsorted(on_cover, text_starts + shared.flatten().to_numpy())
+    anchors = on_cover[_with_equals(anchor_hashes, reported)]
+    earliest = np.maximum(anchors - period + 1, words.first[words.owners()[anchors]])
+    chosen = ranges(*merge_spans(earliest, anchors + 1))
     chosen = chosen[words.opens_window(window)[chosen]]
     hashes = words.hashes()
     check = window_hashes(hashes, window, seed=1)[chosen].astype(np.int32)
@@ -151,11 +160,14 @@ def _repeats(docs: DataFrame, names: _Names, choose: _Chooser, mark_first: bool)
 
     With ``mark_first``, a later document counts as well.
     """
-    find = partial(_occurrences, names=names, choose=choose, mark_first=mark_first)
+    # Leaving columns out would give this pass a shuffle of its own, so they are only renamed.
+    roles = {own: role for role, own in asdict(names).items()} | {n: n for n in ("doc_id", "text")}
+    plain = (roles.get(own.lower(), f"other_{place}") for place, own in enumerate(docs.columns))
+    find = partial(_occurrences, choose=choose, mark_first=mark_first)
     same_words = Window.partitionBy("hash", "check")
     latest = F.max("id").over(same_words) if mark_first else F.col("id")
     return (
-        map_batches(docs, _OCCURRENCE, find)
+        map_batches(docs.toDF(*plain), _OCCURRENCE, find)
         .withColumn("repeated", F.col("repeated") | (F.min("id").over(same_words) < latest))
         .where("repeated")
         .groupBy("id", "variant")
@@ -165,17 +177,17 @@ def _repeats(docs: DataFrame, names: _Names, choose: _Chooser, mark_first: bool)
 
 
 def _occurrences(
-    batches: Iterator[pa.RecordBatch], names: _Names, choose: _Chooser, mark_first: bool
+    batches: Iterator[pa.RecordBatch], choose: _Chooser, mark_first: bool
 ) -> Iterator[Columns]:
     held, seen = [], set()
     for batch in batches:
-        batch = _unseen_rows(batch, names, seen)
-        texts = _named(batch, "text").cast(pa.binary()).fill_null(b"")
+        batch = _unseen_rows(batch, seen)
+        texts = batch["text"].cast(pa.binary()).fill_null(b"")
         for run in chunks(texts):
             rows, words = batch[run], Words(texts[run].to_pylist())
             chosen, hashes, checks = choose(words, rows)
             owners = words.owners()[chosen]
-            ids, variants = (rows[name].to_numpy()[owners] for name in names.key)
+            ids, variants = (rows[name].to_numpy()[owners] for name in ("id", "variant"))
             positions = (chosen - words.first[owners]).astype(np.int32)
             held.append((hashes, checks, ids, variants, positions))
         if len(seen) + sum(len(part[0]) for part in held) >= _COMBINED_ROWS:
@@ -185,24 +197,21 @@ def _occurrences(
         yield _combine(held, mark_first)
 
 
-def _named(batch: pa.RecordBatch, name: str) -> pa.Array:
-    return batch[[own.lower() for own in batch.schema.names].index(name)]
-
-
-def _unseen_rows(batch: pa.RecordBatch, names: _Names, seen: set) -> pa.RecordBatch:
+def _unseen_rows(batch: pa.RecordBatch, seen: set) -> pa.RecordBatch:
     """The rows that have a ``doc_id`` and do not repeat one in ``seen``, which they join."""
-    wanted = _named(batch, "doc_id").is_valid().to_pylist()
-    for row, key in enumerate(zip(*(batch[name].to_pylist() for name in names.key), strict=True)):
-        wanted[row] &= key not in seen
-        seen.add(key)
+    wanted = []
+    for doc_id, variant in tuples([batch.select(["doc_id", "variant"])]):
+        wanted.append(doc_id is not None and (doc_id, variant) not in seen)
+        seen.add((doc_id, variant))
     return batch if all(wanted) else batch.filter(wanted)
 
 
 def _combine(held: list[tuple], mark_first: bool) -> Columns:
     """Settle the repeats among the occurrences at hand, before they are shuffled.
 
-    Only the earliest document's occurrences still need the others' verdict. The rest get scattered
-    hashes, so a passage that every document has burdens no task more than another.
+    Only the earliest document still needs the others' verdict, and one occurrence asks for all its
+    own. Those of later documents get scattered hashes. So a passage that every document has,
+    however often, burdens no task more than another.
     """
     hashes, checks, ids, variants, positions = map(np.concatenate, zip(*held, strict=True))
     order = np.argsort(hashes)
@@ -211,20 +220,33 @@ def _combine(held: list[tuple], mark_first: bool) -> Columns:
     groups[order] = np.cumsum(opens) - 1
     later = ids > np.minimum.reduceat(ids[order], np.flatnonzero(opens))[groups]
     repeated = np.bincount(groups, later)[groups] > 0 if mark_first else later
-    hashes[later] = scramble(hashes[later] + scramble(ids[later].view(np.uint64)))
-    return hashes.view(np.int64), checks, ids, variants, positions, repeated
+
+    numbers, askers = np.arange(len(order)), np.zeros(len(order), np.int64)
+    askers[groups[~later]] = numbers[~later]
+    is_sent = later | (numbers == askers[groups]) | (variants != variants[askers[groups]])
+    hashes[later] = scramble(hashes[later] + (ids + (numbers << 40))[later].view(np.uint64))
+    columns = hashes.view(np.int64), checks, ids, variants, positions, repeated
+    return [column[is_sent] for column in columns]
+
+
+def _with_equals(hashes: np.ndarray, reported: np.ndarray) -> np.ndarray:
+    """The reported places, and all others with one of their hashes."""
+    wanted = distinct(hashes[reported])
+    return np.flatnonzero(wanted.take(np.searchsorted(wanted, hashes), mode="clip") == hashes)
 
 
 def _cut(
     texts: list[bytes], repeats: pa.Array, is_copy: pa.Array, is_null: pa.Array, window: int
 ) -> Columns:
     words = Words(texts)
+    hashes = words.hashes()
     kept = [None if null else text for text, null in zip(texts, is_null.to_pylist(), strict=True)]
     removed = np.zeros(len(texts), np.int64)
     for row in np.flatnonzero(is_copy.to_numpy(zero_copy_only=False) & (words.counts >= window)):
         kept[row], removed[row] = b"", words.counts[row]
     for row in np.flatnonzero(repeats.is_valid()):
-        positions = repeats[row].values.to_numpy()
+        windows = window_hashes(hashes[words.first[row] : words.first[row + 1]], window)
+        positions = _with_equals(windows, repeats[row].values.to_numpy())
         starts, ends = merge_spans(positions, positions + window)
         kept[row], removed[row] = words.without(row, starts, ends), (ends - starts).sum()
     return kept, words.counts, removed
