@@ -17,13 +17,16 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import Columns, in_batches, map_batches, utf8
+from tillwatch.llm.batches import Columns, in_batches, map_batches, tuples, utf8
 from tillwatch.llm.tokens import ID_TYPE, Encoder, read_vocabulary
+from tillwatch.operators.running import running, sum_of
+from tillwatch.operators.staging import stage
 
 _PIECE = (
-    "example_id bigint, start bigint, length bigint, example_tokens bigint, sequence_id bigint, "
-    "offset bigint, loss_tokens bigint, token_ids binary, loss_mask binary"
+    "example_id bigint, section bigint, start bigint, length bigint, example_tokens bigint, "
+    "sequence_id bigint, offset bigint, loss_tokens bigint, token_ids binary, loss_mask binary"
 )
+_BYTES_PER_TURN = 64
 _POOL_PIECES = 1024
 
 
@@ -44,7 +47,7 @@ class Limits:
 class Piece:
     """Consecutive tokens of one example, which become one segment of a sequence."""
 
-    example_id: int | None
+    example: tuple[int | None, int]
     example_tokens: int
     start: int
     length: int
@@ -67,7 +70,8 @@ def pack_documents(
     null id. An empty table gives no pieces, and other columns are ignored.
     """
     whole = F.struct(utf8("text").alias("text"), F.lit(True).alias("has_loss"))
-    return _pack(docs.select("doc_id", F.array(whole)), limits, vocabulary_file, end_id)
+    examples = docs.select("doc_id", F.lit(0), F.array(whole))
+    return _pack(examples, limits, vocabulary_file, end_id).drop("section")
 
 
 def pack_conversations(
@@ -76,24 +80,29 @@ def pack_conversations(
     vocabulary_file: str | None = None,
     end_id: int = 1,
     loss_role: str = "assistant",
+    section_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Pack instruction data (conv_id, turn, role, text) as ``pack_documents`` packs documents.
 
     An example is a conversation: its turns in order, each followed by ``end_id``. Only those of
     ``loss_role`` bear loss. Repeated rows count once, a null turn comes first, and tied turns go by
-    role and text. A turn with a null ``conv_id`` is an example by itself.
+    role and text. A turn with a null ``conv_id`` is an example by itself. To fit into a task, a
+    conversation starts a new example, with a higher ``section``, after every ``section_bytes``.
     """
-    turn = F.struct("turn", "role", utf8("text").alias("text"))
-    is_alone = F.col("conv_id").isNull()
-    gathered = turns.where(~is_alone).groupBy("conv_id").agg(F.sort_array(F.collect_set(turn)))
-    examples = gathered.union(turns.where(is_alone).select("conv_id", F.array(turn)))
+    turn = F.struct("turn", "role", utf8("text").alias("text")).alias("turn")
+    rows, is_alone = turns.select("conv_id", turn), F.col("conv_id").isNull()
+    so_far = {"bytes": sum_of(F.length("turn.text") + _BYTES_PER_TURN)}
+    measured = running(stage(rows.where(~is_alone).distinct()), ["conv_id"], ["turn"], so_far)
+    section = F.floor(F.col("bytes") / section_bytes).alias("section")
+    gathered = measured.groupBy("conv_id", section).agg(F.collect_list("turn").alias("turns"))
+    examples = gathered.union(rows.where(is_alone).select("conv_id", F.lit(0), F.array("turn")))
     parts = F.transform(
-        "turns",
+        F.sort_array("turns"),
         lambda one: F.struct(
             one["text"].alias("text"), one["role"].eqNullSafe(loss_role).alias("has_loss")
         ),
     )
-    return _pack(examples.toDF("id", "turns").select("id", parts), limits, vocabulary_file, end_id)
+    return _pack(examples.select("conv_id", "section", parts), limits, vocabulary_file, end_id)
 
 
 def fill_sequences(pieces: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
@@ -123,7 +132,7 @@ def _pack(
 ) -> DataFrame:
     vocabulary = examples.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_file))
     # In a fixed order, so that a task that is run again builds the very same sequences.
-    ordered = examples.toDF("id", "parts").sortWithinPartitions("id", "parts")
+    ordered = examples.toDF("id", "section", "parts").sortWithinPartitions("id", "section", "parts")
     pack = partial(_pack_partition, vocabulary=vocabulary, limits=limits, end_id=end_id)
     return map_batches(ordered, _PIECE, pack)
 
@@ -144,14 +153,15 @@ def _pieces(
         texts, has_loss = (field.to_pylist() for field in batch["parts"].flatten().flatten())
         parts = zip(encoder.encode(texts), has_loss, strict=True)
         part_counts = batch["parts"].value_lengths().to_pylist()
-        for example_id, count in zip(batch["id"].to_pylist(), part_counts, strict=True):
+        examples = tuples([batch.select(["id", "section"])])
+        for example, count in zip(examples, part_counts, strict=True):
             own = list(islice(parts, count))
             ids = np.concatenate([run for part, _ in own for run in (part, end)])
             mask = np.concatenate([np.full(len(part) + 1, bears) for part, bears in own])
-            yield from _cut(example_id, ids, mask, limits)
+            yield from _cut(example, ids, mask, limits)
 
 
-def _cut(example_id: int, ids: np.ndarray, mask: np.ndarray, limits: Limits) -> Iterator[Piece]:
+def _cut(example: tuple, ids: np.ndarray, mask: np.ndarray, limits: Limits) -> Iterator[Piece]:
     start = 0
     while start < len(ids):
         own = mask[start : start + limits.tokens]
@@ -159,7 +169,7 @@ def _cut(example_id: int, ids: np.ndarray, mask: np.ndarray, limits: Limits) ->
             own = own[: np.flatnonzero(own)[limits.loss_tokens]]
         tokens = ids[start : start + len(own)].tobytes()
         losses = np.count_nonzero(own)
-        yield Piece(example_id, len(ids), start, len(own), losses, tokens, own.tobytes())
+        yield Piece(example, len(ids), start, len(own), losses, tokens, own.tobytes())
         start += len(own)
 
 
@@ -167,6 +177,6 @@ def _placed(sequences: Iterable[list[Piece]], first_id: int) -> Iterator[tuple]:
     for sequence_id, sequence in enumerate(sequences, first_id):
         offset = 0
         for piece in sequence:
-            origin = piece.example_id, piece.start, piece.length, piece.example_tokens
+            origin = *piece.example, piece.start, piece.length, piece.example_tokens
             yield *origin, sequence_id, offset, piece.loss_tokens, piece.token_ids, piece.loss_mask
             offset += piece.length

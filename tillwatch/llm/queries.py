@@ -8,12 +8,12 @@ from tillwatch.llm.batches import utf8
 from tillwatch.llm.decontamination import find_contamination
 from tillwatch.llm.language import fit_language_model
 from tillwatch.llm.near_duplicates import near_duplicate_groups
-from tillwatch.llm.packing import pack_documents
+from tillwatch.llm.packing import Limits, pack_conversations, pack_documents
 from tillwatch.llm.quality_rules import judge_by_rules
 from tillwatch.llm.sharding import assign_shards
 from tillwatch.llm.site_quality import fit_quality_classifier, judge_by_site
 from tillwatch.llm.substrings import remove_repeated_passages
-from tillwatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, is_held_out
+from tillwatch.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES, is_held_out
 from tillwatch.llm.toxicity import fit_toxicity_model
 from tillwatch.llm.warc import Archive
 
@@ -69,6 +69,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_pieces(DOCUMENTS.read(spark, data_dir)).drop("token_ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in sequences of 2,048 tokens, 16 segments and 1,536 tokens with loss."""
+    limits = Limits(segments=16, loss_tokens=1536)
+    return pack_conversations(CONVERSATIONS.read(spark, data_dir), limits)
+
+
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and the rules' verdict. Very short or repetitive texts always go."""
     judged = judge_by_rules(DOCUMENTS.read(spark, data_dir))
