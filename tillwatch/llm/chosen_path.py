@@ -22,6 +22,9 @@ from tillwatch.operators.staging import stage
 # expects to share one child, while a pair with 0.4 is parted seven times out of eight.
 _SELECTIONS = 2
 _TOKENS_PER_SELECTION = 3
+# From this share of the threshold on, further branching would save next to no comparisons.
+_CROWD_LIKENESS = 0.75
+_LIKENESS_TOKENS = 32
 # The share of the allowed misses that is spent on screening pairs by their sketches.
 _SCREENING_SHARE = 0.01
 
@@ -68,25 +71,40 @@ class Forest:
         """Send sets (``n_shingles``, ``tokens`` and any other columns) down all trees.
 
         Returns one row per set and small ``node`` that it ends in. The second result, if any, holds
-        the members of the crowds: nodes that are still large on the last level, because their sets
-        are much alike. Members have their own ``load`` and the ``node_load`` of their crowd.
+        the members of the crowds: large nodes whose sets are too much alike for branching to part
+        them, or that lie on the last level. Each has its ``load`` and its crowd's ``node_load``.
         """
         share = F.greatest("n_shingles", F.lit(self.leaf_shingles // self.leaf_sets))
         load = F.least(share, F.lit(self.leaf_shingles // 2))
-        crowded = sets.withColumns({"node": F.lit(0).cast("long"), "load": load})
-        leaves = []
-        for level in range(self.levels):
-            if level == 0:
-                members = _branch(crowded, self.trees, 1)
-            else:
-                members = stage(_branch(crowded, _SELECTIONS, _TOKENS_PER_SELECTION)).rows
+        root = sets.withColumns({"node": F.lit(0).cast("long"), "load": load})
+        members, leaves, crowds = _branch(root, self.trees, 1), [], []
+        for level in range(1, self.levels + 1):
             loads = members.groupBy("node").agg(F.sum("load").alias("node_load"))
             large = stage(loads.where(F.col("node_load") > self.leaf_shingles))
-            if not large.row_count:
-                return reduce(DataFrame.unionByName, leaves, members), None
             leaves.append(lookup(members, large, ["node"], "anti"))
-            crowded = lookup(members, large, ["node"], "inner")
-        return reduce(DataFrame.unionByName, leaves), crowded
+            if not large.row_count:
+                break
+            crowded = stage(lookup(members, large, ["node"], "inner")).rows
+            mixed = stage(self._mixed_nodes(crowded)) if level < self.levels else None
+            if not (mixed and mixed.row_count):
+                crowds.append(crowded)
+                break
+            if mixed.row_count < large.row_count:
+                crowds.append(lookup(crowded, mixed, ["node"], "anti"))
+            parents = lookup(crowded, mixed, ["node"], "semi").drop("node_load")
+            members = stage(_branch(parents, _SELECTIONS, _TOKENS_PER_SELECTION)).rows
+        return reduce(DataFrame.union, leaves), reduce(DataFrame.union, crowds) if crowds else None
+
+    def _mixed_nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes whose sets are on average far less similar than the threshold.
+
+        One bit of a token, taken as a sign, has a mean whose square estimates that average.
+        """
+        signs = (F.get("tokens", n).bitwiseAND(1) * 2 - 1 for n in range(_LIKENESS_TOKENS))
+        squares = F.transform(F.array(*map(F.avg, signs)), lambda mean: mean * mean)
+        likeness = F.aggregate(squares, F.lit(0.0), lambda total, one: total + one)
+        measured = members.groupBy("node").agg((likeness / _LIKENESS_TOKENS).alias("likeness"))
+        return measured.where(F.col("likeness") < _CROWD_LIKENESS * self.threshold)
 
     def _agreement_chances(self) -> list[float]:
         """How likely a pair at the threshold agrees on no token, on one, and so on."""
@@ -108,4 +126,4 @@ def _branch(members: DataFrame, selections: int, tokens_each: int) -> DataFrame:
         return F.xxhash64(path, *(F.get("tokens", pick) for pick in picks))
 
     children = F.explode(F.array(*map(child, range(selections))))
-    return members.withColumn("node", children).drop("node_load")
+    return members.withColumn("node", children)
