@@ -20,6 +20,7 @@ from tillwatch import files
 from tillwatch.concurrency import side_by_side
 
 _WORD_BYTES = 8
+_PARTITION_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,17 @@ def stage(rows: DataFrame | Staged) -> Staged:
     row_bytes = sum(sizes, F.lit(_WORD_BYTES).cast("long"))
     measured = Observation()
     frozen = rows.observe(
-        measured, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")
+        measured,
+        F.count("*").alias("rows"),
+        F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes"),
+        F.max(F.spark_partition_id()).alias("last_partition"),
     ).checkpoint()
     figures = measured.get
-    return Staged(frozen, figures["rows"], figures["bytes"] or 0)
+    # A few rows that are strewn over many partitions would cost every later step as many tasks.
+    enough = max(context.defaultParallelism, figures["bytes"] // _PARTITION_BYTES)
+    if not figures["rows"] or figures["last_partition"] > 2 * enough:
+        frozen = frozen.coalesce(enough)
+    return Staged(frozen, figures["rows"], figures["bytes"])
 
 
 def stage_all(*tables: DataFrame) -> list[Staged]:
