@@ -129,7 +129,10 @@ def _inputs(texts: Sequence[bytes], features: np.ndarray) -> tuple[np.ndarray, .
 
 
 def _candidate_features(sample: DataFrame, count: int) -> np.ndarray:
-    """The features that are most surely commoner among the sample's toxic texts, by z-score."""
+    """Of the features that at least double the odds of toxicity, the surest by z-score.
+
+    Everyday words thus stay out, and with them most entries of the matrix that is fitted.
+    """
 
     def all_features(texts: list[bytes]) -> Columns:
         words = Words(texts, LOWER_ALPHANUMERIC)
@@ -137,14 +140,15 @@ def _candidate_features(sample: DataFrame, count: int) -> np.ndarray:
         return [[distinct(hashes.ravel()) for hashes in per_text]]
 
     toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0
-    excess = (F.sum("label") - toxic_share * F.count("*")) / F.sqrt(F.count("*"))
+    toxic, texts = F.col("toxic"), F.col("texts")
+    doubles_odds = toxic * (1 - toxic_share) >= 2 * (texts - toxic) * toxic_share
     strongest = (
         annotate(sample, "features array<bigint>", all_features)
         .select("label", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(excess.alias("excess"), F.sum("label").alias("toxic"))
-        .where((F.col("excess") > 0) & (F.col("toxic") > 1))
-        .orderBy(F.desc("excess"), "feature")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
+        .where(doubles_odds & (toxic > 1))
+        .orderBy(F.desc((toxic - toxic_share * texts) / F.sqrt(texts)), "feature")
         .limit(count)
     )
     return np.array([row.feature for row in strongest.collect()], np.int64).view(np.uint64)
