@@ -13,6 +13,8 @@ from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import Staged, stage, with_fresh_estimate
 
 _STEPS_PER_ESTIMATE = 5
+# The first steps go by the id itself, which at once settles a star around its least member.
+_STEPS_BY_ID = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
 
 def _representatives(links: DataFrame, step: int) -> DataFrame:
     def ticket(end: str) -> Column:
-        drawn = F.xxhash64(F.lit(f"step {step}"), end)
+        drawn = F.col(end) if step < _STEPS_BY_ID else F.xxhash64(F.lit(f"step {step}"), end)
         return F.struct(drawn.alias("hash"), F.col(end).alias("id"))
 
     return (
