@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets are collapsed into the one with the least ``doc_id``.
 2. The remaining sets go down the trees of a ``Forest``, without their texts.
 3. Small nodes are compared exhaustively on sketches. Whatever may be similar forms a cell.
-4. Each cell gets its texts, confirms links on the full sets, and keeps a spanning star per group.
+4. Each cell gets its texts, confirms links on the full sets, and links each group to its least id.
 5. A crowd, which no branching makes small, is first linked within random blocks. Members of its
    largest group need no comparing with each other. All others are compared with the whole crowd,
    block against block, so nothing is capped and no task holds more than two blocks.
@@ -204,7 +204,7 @@ def _confirmed_links(
     filled = (
         cells.join(texts, "doc_id")
         .groupBy("cell")
-        .agg(F.collect_set(F.struct("doc_id", "text")).alias("members"))
+        .agg(F.sort_array(F.collect_set(F.struct("doc_id", "text"))).alias("members"))
     )
     confirm = partial(_confirm, shingle_words=shingle_words, threshold=_exact(forest))
     return map_batches(filled, "one bigint, other bigint", confirm)
