@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import add_file, frame, tuples
 from tests.llm.corpus import documents, junk, prose
 from tillwatch.llm import queries
-from tillwatch.llm.language import fit_language_model, ngram_slots
+from tillwatch.llm.language import fit_language_model, ngram_presence
 from tillwatch.llm.quality_rules import fit_label_model, judge_by_rules
 from tillwatch.llm.site_quality import fit_quality_classifier, judge_by_site
 from tillwatch.llm.tables import DOCUMENTS, LABELS, is_held_out
@@ -66,15 +66,16 @@ def test_languages_with_the_same_letters_are_told_apart_on_whole_texts(spark):
     examples = frame(spark, "text string, lang string", [*rows, (None, "dd"), ("text", None)])
     model = fit_language_model(examples, max_rows=60, landmarks=12)
     texts = [prose("new", 5, own) for own in ALPHABETS.values()]
-    texts += ["1 " * 200_000 + texts[2], None, "", "12 + 3!"]
+    long_after_a_quote = prose(1, 3_000, ALPHABETS["cc"]) + prose(2, 5_000, ALPHABETS["aa"])
+    texts += ["1 " * 200_000 + texts[2], long_after_a_quote, None, "", "12 + 3!"]
     predicted = model.predict(documents(spark, texts))
-    assert in_order(predicted, "lang_pred") == ["aa", "bb", "cc", "cc", "und", "und", "und"]
+    assert in_order(predicted, "lang_pred") == ["aa", "bb", "cc", "cc", "aa", "und", "und", "und"]
 
 
 def test_with_every_text_as_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
     rows = [(prose(n, 4), ("aa", "bb")[n % 2]) for n in range(14)]
     model = fit_language_model(frame(spark, "text string, lang string", rows), ridge=0.5)
-    sets = [set(ngram_slots(text.encode(), 3).tolist()) for text, _ in rows]
+    sets = [set(ngram_presence(text.encode(), 3)[0].tolist()) for text, _ in rows]
     kernel = np.array([[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets])
     targets = [1 if lang == "aa" else -1 for _, lang in rows]
     outputs = kernel @ np.linalg.solve(kernel + 0.5 * np.eye(len(rows)), targets)

@@ -4,6 +4,9 @@ The kernel is the blended-spectrum presence kernel: the number of character n-gr
 up to a limit, that two texts both contain, normalised to 1 for equal texts (Ionescu, Popescu and
 Cahill, EMNLP 2014). The Nyström method restricts the solution to a few landmark texts, and one
 regression per language tells it from the rest.
+
+Presence saturates: in a long text, one quoted paragraph shows nearly as many n-grams as the rest.
+So the kernel is averaged over a text's passages, and each language weighs by its share of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,6 +26,9 @@ _LETTER = r"\p{L}"
 _SLOT_BITS = 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MATRIX_CELLS = 1 << 21
+_PASSAGE_CHARACTERS = 128
+
+_Presence = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,10 +84,10 @@ def fit_language_model(
     """
     sample = balanced_sample(examples.select("text", F.col("lang").alias("label")), max_rows)
     sample = sample.where(F.col("text").rlike(_LETTER))
-    chosen = [ngram_slots(text, longest_ngram) for text in _landmark_texts(sample, landmarks)]
+    chosen = [ngram_presence(text, longest_ngram) for text in _landmark_texts(sample, landmarks)]
     if not chosen:
         return LanguageModel([], longest_ngram, np.zeros(0, np.uint32), np.zeros((0, 1)))
-    slots = distinct(np.concatenate(chosen))
+    slots = distinct(np.concatenate([own for own, _ in chosen]))
 
     def landmark_matrix() -> np.ndarray:
         return np.concatenate(list(_presence(chosen, slots))).T
@@ -101,14 +107,19 @@ def fit_language_model(
     return LanguageModel(languages.tolist(), longest_ngram, slots, basis @ coefficients)
 
 
-def ngram_slots(text: bytes, longest: int) -> np.ndarray:
-    """The hash slots of a text's different lower-cased n-grams of 1 to ``longest`` characters."""
+def ngram_presence(text: bytes, longest: int) -> _Presence:
+    """Each passage's different n-grams of up to ``longest`` characters, as slots with weights."""
     padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
     characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     ngrams = [characters * _MULTIPLIER]
     for length in range(1, longest):
         ngrams.append((ngrams[-1][:-1] ^ characters[length:]) * _MULTIPLIER)
-    return distinct(np.concatenate(ngrams) >> 32 - _SLOT_BITS)
+
+    count = max(1, len(characters) // _PASSAGE_CHARACTERS)
+    passages = np.arange(len(characters)) * count // len(characters) << _SLOT_BITS
+    keys = (passages[: len(own)] | own >> 32 - _SLOT_BITS for own in ngrams)
+    owners, slots = np.divmod(distinct(np.concatenate(list(keys))), 1 << _SLOT_BITS)
+    return slots, (np.bincount(owners) ** -0.5 / count)[owners]
 
 
 def _landmark_texts(sample: DataFrame, count: int) -> list[bytes]:
@@ -118,7 +129,7 @@ def _landmark_texts(sample: DataFrame, count: int) -> list[bytes]:
     return [bytes(text) for (text,) in chosen.select(utf8("text")).collect()]
 
 
-def _presence(ngram_sets: Sequence[np.ndarray], slots: np.ndarray) -> Iterator[np.ndarray]:
+def _presence(ngram_sets: Sequence[_Presence], slots: np.ndarray) -> Iterator[np.ndarray]:
     """The normalised presence vectors over ``slots``, as matrices of bounded size."""
     columns = np.full(1 << _SLOT_BITS, len(slots))
     columns[slots] = np.arange(len(slots))
@@ -126,13 +137,13 @@ def _presence(ngram_sets: Sequence[np.ndarray], slots: np.ndarray) -> Iterator[n
     for start in range(0, len(ngram_sets), step):
         batch = ngram_sets[start : start + step]
         matrix = np.zeros((len(batch), len(slots) + 1), np.float32)
-        for row, ngrams in zip(matrix, batch, strict=True):
-            row[columns[ngrams]] = len(ngrams) ** -0.5
+        for row, (ngrams, weights) in zip(matrix, batch, strict=True):
+            row[:] = np.bincount(columns[ngrams], weights, len(row))
         yield matrix[:, :-1]
 
 
 def _products(
     texts: Sequence[bytes], longest: int, slots: np.ndarray, factors: np.ndarray
 ) -> np.ndarray:
-    ngram_sets = [ngram_slots(text, longest) for text in texts]
+    ngram_sets = [ngram_presence(text, longest) for text in texts]
     return np.concatenate([matrix @ factors for matrix in _presence(ngram_sets, slots)])
