@@ -45,7 +45,7 @@ _PERFECT_COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
     73: (0, 1, 3, 7, 15, 31, 36, 54, 63),
 }
-_COMBINED_ROWS = 500_000
+_COMBINED_ROWS = 250_000
 _OCCURRENCE = "hash bigint, check int, id bigint, variant int, position int, repeated boolean"
 
 
@@ -180,16 +180,14 @@ def _occurrences(
     batches: Iterator[pa.RecordBatch], choose: _Chooser, mark_first: bool
 ) -> Iterator[Columns]:
     held, seen = [], set()
-    for batch in batches:
-        batch = _unseen_rows(batch, seen)
-        texts = batch["text"].cast(pa.binary()).fill_null(b"")
-        for run in chunks(texts):
-            rows, words = batch[run], Words(texts[run].to_pylist())
-            chosen, hashes, checks = choose(words, rows)
-            owners = words.owners()[chosen]
-            ids, variants = (rows[name].to_numpy()[owners] for name in ("id", "variant"))
-            positions = (chosen - words.first[owners]).astype(np.int32)
-            held.append((hashes, checks, ids, variants, positions))
+    for chunk in (batch[run] for batch in batches for run in chunks(_texts(batch))):
+        rows = _unseen_rows(chunk, seen)
+        words = Words(_texts(rows).to_pylist())
+        chosen, hashes, checks = choose(words, rows)
+        owners = words.owners()[chosen]
+        ids, variants = (rows[name].to_numpy()[owners] for name in ("id", "variant"))
+        positions = (chosen - words.first[owners]).astype(np.int32)
+        held.append((hashes, checks, ids, variants, positions))
         if len(seen) + sum(len(part[0]) for part in held) >= _COMBINED_ROWS:
             yield _combine(held, mark_first)
             held, seen = [], set()
@@ -197,6 +195,10 @@ def _occurrences(
         yield _combine(held, mark_first)
 
 
+def _texts(rows: pa.RecordBatch) -> pa.Array:
+    return rows["text"].cast(pa.binary()).fill_null(b"")
+
+
 def _unseen_rows(batch: pa.RecordBatch, seen: set) -> pa.RecordBatch:
     """The rows that have a ``doc_id`` and do not repeat one in ``seen``, which they join."""
     wanted = []

@@ -65,9 +65,8 @@ class Encoder:
         segments, first = _segments([text.decode(errors="replace").encode() for text in texts])
         coded = segments.dictionary_encode()
         ids, starts, ends = self._encode_segments(coded.dictionary)
-        starts, ends = (bounds[coded.indices.to_numpy()] for bounds in (starts, ends))
-        text_ends = np.append(0, np.cumsum(ends - starts))[first[1:]]
-        return np.split(ids[ranges(starts, ends)], text_ends)[:-1]
+        per_text = np.split(coded.indices.to_numpy(), first[1:])[:-1]
+        return [ids[ranges(starts[own], ends[own])] for own in per_text]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -113,7 +112,8 @@ def _segments(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     joined, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
     data, is_cut = np.frombuffer(joined, np.uint8), np.zeros(len(joined) + 1, bool)
     is_cut[text_starts] = True
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]] & ~is_cut[1:-1]
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces[_OPENS_WORD[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
     segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
