@@ -214,11 +214,12 @@ def test_running_stages_the_rows_of_large_keys_only(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_thinning_a_fast_stream_keeps_the_last_events_of_every_key(spark):
+def test_thinning_keeps_the_last_events_of_every_key_at_any_rate(spark):
     fast = [("fast", at(seq / 1_000), seq, seq) for seq in range(4_000)]
     slow = [("slow", at(second), -second, 0) for second in range(1, 6)]
     events = frame(spark, LATENCY_SCHEMA, fast + slow)
-    assert tuples(without_outdated(stage(events), ["category"], 3).rows) == fast[-100:] + slow
+    thinned = without_outdated(stage(events), ["category"], 3).rows
+    assert tuples(thinned) == fast[-100:] + slow[-3:]
 
     per_second = RollingSample(events, ["category"], 1, 3).percentiles().where("category = 'fast'")
     assert tuples(per_second, "p50") == [(0.998,), (1.998,), (2.998,), (3.998,)]
