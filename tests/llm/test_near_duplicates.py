@@ -42,6 +42,10 @@ def edited(base, seed, changes):
     return " ".join(f"new{seed}" if at in places else word for at, word in enumerate(base))
 
 
+def filled_in(template, seed, count):
+    return " ".join([*template, *(f"own{seed}-{place}" for place in range(count))])
+
+
 @pytest.fixture
 def compared_cells(monkeypatch):
     """The (cell, doc_id) tables whose members get compared on their full sets."""
@@ -95,6 +99,41 @@ def test_close_copies_are_not_compared_pair_by_pair(spark, compared_cells):
     assert sum(cells.count() for cells in compared_cells) < 1_500 * 12
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_of_one_template_are_not_compared_pair_by_pair(
+    spark, compared_cells, with_bare_template
+):
+    # Any two pages have a similarity of 0.75 at most, but each has over 0.8 with the template.
+    template = words("template", 170)
+    texts = [filled_in(template, seed, 28 + seed % 5) for seed in range(1_500)]
+    docs = documents(spark, texts + [" ".join(template)] * with_bare_template)
+    kept = near_duplicate_groups(docs, forest=SMALL_LEAVES).where("kept").count()
+    assert kept == (1 if with_bare_template else 1_500)
+    assert sum(cells.count() for cells in compared_cells) < 1_500 * 12
+
+
+def test_two_large_groups_that_just_miss_each_other_are_not_compared_pair_by_pair(
+    spark, compared_cells
+):
+    bases = [filled_in(words("template", 260), side, 40).split() for side in range(2)]
+    docs = documents(spark, [edited(bases[seed % 2], seed, 1) for seed in range(1_500)])
+    groups = near_duplicate_groups(docs, forest=SMALL_LEAVES)
+    assert tuples(groups, "doc_id", "component_id") == [(n, n % 2) for n in range(1_500)]
+    assert sum(cells.count() for cells in compared_cells) < 1_500 * 12
+
+
+def test_links_right_at_the_threshold_are_found_among_pages_that_fall_short(spark):
+    # 160 shingles are shared. With 19 and 21 of their own, two pages come to exactly 0.8.
+    template = words("template", 164)
+    counts = [19, *(21 + seed % 4 for seed in range(300))]
+    rows = list(enumerate(filled_in(template, seed, count) for seed, count in enumerate(counts)))
+    rows += [*rows[:9], (2, filled_in(template, "second", 21)), (None, " ".join(template))]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    groups = near_duplicate_groups(docs, forest=SMALL_LEAVES)
+    assert_exact(groups, docs, 5)
+    assert groups.where("component_id = 0").select("doc_id").distinct().count() == 77
+
+
 def test_a_chain_is_one_group_although_its_ends_differ(spark):
     line = words("line", 400)
     texts = [" ".join(line[start : start + 100]) for start in range(296, -1, -8)]

@@ -7,6 +7,7 @@ too large to compare exhaustively branch again, so most sets stop right below th
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from itertools import accumulate, count
 from math import comb
@@ -50,6 +51,11 @@ class Forest:
         if self.levels < 1 or not 2 <= self.leaf_sets <= self.leaf_shingles:
             raise ValueError("a tree needs a level, and a leaf needs room for two sets")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, so that a pair right on it is judged without rounding."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
     @property
     def least_agreement(self) -> int:
         """The number of equal tokens below which a pair is not worth confirming."""

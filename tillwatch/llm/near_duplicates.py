@@ -4,9 +4,7 @@
 2. The remaining sets go down the trees of a ``Forest``, without their texts.
 3. Small nodes are compared exhaustively on sketches. Whatever may be similar forms a cell.
 4. Each cell gets its texts, confirms links on the full sets, and links each group to its least id.
-5. A crowd, which no branching makes small, is first linked within random blocks. Members of its
-   largest group need no comparing with each other. All others are compared with the whole crowd,
-   block against block, so nothing is capped and no task holds more than two blocks.
+5. A crowd, which no branching makes small, is dealt into cells in two passes; see ``crowds``.
 """
 
 from collections.abc import Iterator
@@ -17,18 +15,18 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import Columns, annotate, map_batches, unused_name, utf8
 from tillwatch.llm.chosen_path import Forest
+from tillwatch.llm.crowds import first_cells, remaining_cells
 from tillwatch.llm.shingles import TOKENS, first_reachable, minwise_tokens, shingle_sets, similar
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.staging import stage
 
 _SKETCH = "n_shingles bigint, digest binary, tokens array<int>, sketch binary"
-_FIRST_BLOCKS_PER_SET = 2
 
 
 def near_duplicate_groups(
@@ -101,7 +99,7 @@ def _group_sets(sets: DataFrame, texts: DataFrame, shingle_words: int, forest: F
     cells = _screened_cells(leaves, forest)
     if crowds is not None:
         crowds = stage(crowds.select("node", "node_load", "doc_id", "load")).rows
-        cells = cells.unionByName(_first_blocks(crowds, forest))
+        cells = cells.unionByName(first_cells(crowds, forest))
     cells = stage(cells).rows
     needed = lookup(texts, cells.select("doc_id").distinct(), ["doc_id"], "semi")
     if crowds is not None:
@@ -111,7 +109,8 @@ def _group_sets(sets: DataFrame, texts: DataFrame, shingle_words: int, forest: F
     groups = connected_components(confirm(cells)).toDF("doc_id", "component")
     if crowds is None:
         return groups
-    return _joined_by(groups, confirm(_remaining_blocks(crowds, groups, forest)))
+    unsettled = remaining_cells(crowds, groups, needed, shingle_words, forest)
+    return _joined_by(groups, confirm(unsettled))
 
 
 def _screened_cells(leaves: DataFrame, forest: Forest) -> DataFrame:
@@ -123,81 +122,12 @@ def _screened_cells(leaves: DataFrame, forest: Forest) -> DataFrame:
         .agg(F.collect_list("member").alias("members"))
         .where(F.size("members") > 1)
     )
-    screen = partial(_screen, threshold=_exact(forest), least_agreement=forest.least_agreement)
+    threshold, least_agreement = forest.exact_threshold, forest.least_agreement
+    screen = partial(_screen, threshold=threshold, least_agreement=least_agreement)
     clusters = map_batches(nodes, "ids array<bigint>", screen).distinct()
     return clusters.select(F.xxhash64("ids").alias("cell"), F.explode("ids").alias("doc_id"))
 
 
-def _first_blocks(crowds: DataFrame, forest: Forest) -> DataFrame:
-    """Each set in a random block of its largest crowds, which links most near copies at once."""
-    by_size = Window.partitionBy("doc_id").orderBy(F.desc("node_load"), "node")
-    block = _random_block(F.ceil(F.col("node_load") / forest.leaf_shingles))
-    return (
-        crowds.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= _FIRST_BLOCKS_PER_SET)
-        .select(F.xxhash64("node", block).alias("cell"), "doc_id")
-    )
-
-
-def _remaining_blocks(crowds: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
-    """Cells in which each stray, a set outside its crowd's largest group, meets the whole crowd."""
-    members = lookup(crowds, groups, ["doc_id"])
-    members = members.withColumn("component", F.coalesce("component", "doc_id"))
-    members = _pooled(stage(members.drop("node_load")).rows, forest)
-    is_stray = F.col("component") != F.col("core")
-    # Blocks of strays are numbered from 0 up, and those of the largest group from -1 down.
-    own = F.when(is_stray, _random_block(F.col("stray_blocks")))
-    own = own.otherwise(-1 - _random_block(F.col("core_blocks")))
-    lowest_met = F.when(is_stray, -F.col("core_blocks")).otherwise(0)
-    cell = F.xxhash64("node", F.least("own", "met"), F.greatest("own", "met"))
-    return (
-        lookup(members, _layout(members, forest), ["node"], "inner")
-        .withColumn("own", own)
-        .withColumn("met", F.explode(F.sequence(lowest_met, F.col("stray_blocks") - 1)))
-        .select(cell.alias("cell"), "doc_id")
-    )
-
-
-def _layout(members: DataFrame, forest: Forest) -> DataFrame:
-    """Per crowd with strays: its largest group, its blocks, and the load that its cells hold."""
-    stray_blocks = F.ceil((F.sum("load") - F.max("load")) / forest.leaf_shingles)
-    return (
-        members.groupBy("node", "component")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("node")
-        .agg(
-            F.max_by("component", F.struct("load", "component")).alias("core"),
-            F.ceil(F.max("load") / forest.leaf_shingles).alias("core_blocks"),
-            stray_blocks.alias("stray_blocks"),
-            (stray_blocks * F.sum("load").cast("double")).alias("cost"),
-        )
-        .where(F.col("stray_blocks") > 0)
-    )
-
-
-def _pooled(members: DataFrame, forest: Forest) -> DataFrame:
-    """The crowds with strays. Those around one group become one crowd wherever that costs less.
-
-    Every tree finds much the same crowd, and its texts would otherwise be sent once for each.
-    """
-    apart = stage(_layout(members, forest).withColumn("pool", F.xxhash64("core")))
-    unsettled = lookup(members, apart, ["node"], "inner")
-    together = unsettled.withColumn("node", F.col("pool")).select(*members.columns).distinct()
-    savings = (
-        apart.rows.select("pool", "cost")
-        .union(_layout(together, forest).select("node", -F.col("cost")))
-        .groupBy("pool")
-        .agg(F.sum("cost").alias("saving"))
-    )
-    node = F.when(F.col("saving") > 0, F.col("pool")).otherwise(F.col("node"))
-    chosen = lookup(unsettled, savings, ["pool"]).withColumn("node", node)
-    return stage(chosen.select(*members.columns).distinct()).rows
-
-
-def _random_block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node", "doc_id"), blocks)
-
-
 def _confirmed_links(
     cells: DataFrame, texts: DataFrame, shingle_words: int, forest: Forest
 ) -> DataFrame:
@@ -206,7 +136,7 @@ def _confirmed_links(
         .groupBy("cell")
         .agg(F.sort_array(F.collect_set(F.struct("doc_id", "text"))).alias("members"))
     )
-    confirm = partial(_confirm, shingle_words=shingle_words, threshold=_exact(forest))
+    confirm = partial(_confirm, shingle_words=shingle_words, threshold=forest.exact_threshold)
     return map_batches(filled, "one bigint, other bigint", confirm)
 
 
@@ -221,10 +151,6 @@ def _joined_by(groups: DataFrame, links: DataFrame) -> DataFrame:
     return stage(moved.union(merged).distinct()).rows
 
 
-def _exact(forest: Forest) -> Fraction:
-    return Fraction(forest.threshold).limit_denominator(10_000)
-
-
 def _sketch(texts: list[bytes], shingle_words: int) -> Columns:
     sets = shingle_sets(texts, shingle_words)
     tokens = minwise_tokens(sets)
