@@ -1,12 +1,14 @@
 """Language, toxicity and quality, judged on held-out rows. All sentences here are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, frame, tuples
 from tests.llm.corpus import documents, junk, prose
-from tillwatch.llm import queries
+from tillwatch.llm import language, queries
 from tillwatch.llm.language import fit_language_model, ngram_presence
 from tillwatch.llm.quality_rules import fit_label_model, judge_by_rules
 from tillwatch.llm.site_quality import fit_quality_classifier, judge_by_site
@@ -72,6 +74,24 @@ def test_languages_with_the_same_letters_are_told_apart_on_whole_texts(spark):
     assert in_order(predicted, "lang_pred") == ["aa", "bb", "cc", "cc", "aa", "und", "und", "und"]
 
 
+@pytest.mark.parametrize("count", [0, 1, 40, 41, 777])
+def test_sections_of_any_size_give_the_same_n_grams(monkeypatch, count):
+    text = prose(count, count, ALPHABETS["cc"] + ALPHABETS["aa"]).encode()
+    at_once = np.bincount(*ngram_presence(text, 3))
+    for passages in (1, 7):
+        monkeypatch.setattr(language, "_SECTION_PASSAGES", passages)
+        np.testing.assert_allclose(np.bincount(*ngram_presence(text, 3)), at_once)
+
+
+def test_the_n_grams_of_a_very_long_text_are_found_in_bounded_memory():
+    text = prose(1, 1_000).encode() * 1_000
+    tracemalloc.start()
+    slots, _ = ngram_presence(text, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(slots) < 1_000 and peak < 16 * len(text)
+
+
 def test_with_every_text_as_landmark_the_fit_is_exact_kernel_ridge_regression(spark):
     rows = [(prose(n, 4), ("aa", "bb")[n % 2]) for n in range(14)]
     model = fit_language_model(frame(spark, "text string, lang string", rows), ridge=0.5)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import Columns, annotate, utf8
+from tillwatch.llm.batches import Columns, annotate
 from tillwatch.llm.sampling import balanced_sample
 from tillwatch.llm.words import distinct
 
@@ -27,6 +27,7 @@ _SLOT_BITS = 17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MATRIX_CELLS = 1 << 21
 _PASSAGE_CHARACTERS = 128
+_SECTION_PASSAGES = 256
 
 _Presence = tuple[np.ndarray, np.ndarray]
 
@@ -84,7 +85,7 @@ def fit_language_model(
     """
     sample = balanced_sample(examples.select("text", F.col("lang").alias("label")), max_rows)
     sample = sample.where(F.col("text").rlike(_LETTER))
-    chosen = [ngram_presence(text, longest_ngram) for text in _landmark_texts(sample, landmarks)]
+    chosen = _landmarks(sample, landmarks, longest_ngram)
     if not chosen:
         return LanguageModel([], longest_ngram, np.zeros(0, np.uint32), np.zeros((0, 1)))
     slots = distinct(np.concatenate([own for own, _ in chosen]))
@@ -108,25 +109,50 @@ def fit_language_model(
 
 
 def ngram_presence(text: bytes, longest: int) -> _Presence:
-    """Each passage's different n-grams of up to ``longest`` characters, as slots with weights."""
+    """Each passage's different n-grams of up to ``longest`` characters, as slots with weights.
+
+    A long text is taken a section at a time and summed per slot, so the result's size is bounded.
+    """
     padded = f" {text.decode(errors='replace').lower()} ".replace("\n", " ")
-    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
+    count = max(1, len(padded) // _PASSAGE_CHARACTERS)
+    firsts = range(0, count, _SECTION_PASSAGES)
+    sections = (_section_presence(padded, first, count, longest) for first in firsts)
+    if len(firsts) == 1:
+        return next(sections)
+    totals = sum(np.bincount(slots, weights, 1 << _SLOT_BITS) for slots, weights in sections)
+    return np.flatnonzero(totals), totals[totals > 0]
+
+
+def _section_presence(text: str, first: int, count: int, longest: int) -> _Presence:
+    """The n-grams that start in one section, from passage ``first`` of the text's ``count`` on."""
+    edges = (first, min(first + _SECTION_PASSAGES, count))
+    start, end = ((passage * len(text) + count - 1) // count for passage in edges)
+    characters = np.frombuffer(text[start : end + longest - 1].encode("utf-32-le"), "<u4")
     ngrams = [characters * _MULTIPLIER]
     for length in range(1, longest):
         ngrams.append((ngrams[-1][:-1] ^ characters[length:]) * _MULTIPLIER)
 
-    count = max(1, len(characters) // _PASSAGE_CHARACTERS)
-    passages = np.arange(len(characters)) * count // len(characters) << _SLOT_BITS
-    keys = (passages[: len(own)] | own >> 32 - _SLOT_BITS for own in ngrams)
-    owners, slots = np.divmod(distinct(np.concatenate(list(keys))), 1 << _SLOT_BITS)
+    passages = np.arange(start, end) * count // len(text) - first << _SLOT_BITS
+    keys = (passages[: len(own)] | own[: end - start] >> 32 - _SLOT_BITS for own in ngrams)
+    found = distinct(np.concatenate(list(keys), dtype=np.uint32, casting="unsafe"))
+    owners, slots = found >> _SLOT_BITS, found & (1 << _SLOT_BITS) - 1
     return slots, (np.bincount(owners) ** -0.5 / count)[owners]
 
 
-def _landmark_texts(sample: DataFrame, count: int) -> list[bytes]:
+def _landmarks(sample: DataFrame, count: int, longest: int) -> list[_Presence]:
+    """The n-grams of ``count`` texts, drawn from the languages in turn. No text is collected."""
+
+    def describe(texts: list[bytes]) -> Columns:
+        slots, weights = zip(*(ngram_presence(text, longest) for text in texts), strict=True)
+        return [own.astype(np.int32) for own in slots], weights
+
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    in_turns = sample.withColumn("turn", turn).where(F.col("turn") <= count)
-    chosen = in_turns.orderBy("turn", "label").limit(count)
-    return [bytes(text) for (text,) in chosen.select(utf8("text")).collect()]
+    in_turns = sample.select("label", "draw").withColumn("turn", turn)
+    draws = [row.draw for row in in_turns.orderBy("turn", "label").limit(count).collect()]
+    chosen = sample.where(F.col("draw").isin(draws))
+    described = annotate(chosen, "slots array<int>, weights array<double>", describe)
+    rows = described.select("draw", "slots", "weights").toArrow().sort_by("draw")
+    return list(zip(rows["slots"].to_numpy(), rows["weights"].to_numpy(), strict=True))
 
 
 def _presence(ngram_sets: Sequence[_Presence], slots: np.ndarray) -> Iterator[np.ndarray]:
