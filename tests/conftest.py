@@ -17,6 +17,8 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     conf = {
         settings.SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[4,2]",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "3g",
         # Queries this small are over before the JVM's optimising compiler could pay off.
