@@ -143,6 +143,16 @@ def test_binary_search_counts_the_bounds_at_or_below(spark):
     assert tuples(found) == [(None, 0), *expected]
 
 
+def test_the_plan_of_a_binary_search_grows_no_faster_than_its_steps(spark):
+    def plan_length(steps):
+        found = with_position(spark.range(9), "passed", lambda at: at < F.col("id"), 2**steps - 1)
+        beyond = found.where(F.col("passed") > 6)
+        assert tuples(beyond) == [(7, 7), (8, 8)]
+        return len(beyond._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_length(8) < 2.5 * plan_length(4)
+
+
 def test_percentiles_take_the_value_at_the_floor_position(spark):
     histogram = [("pair", 1_000, 1), ("pair", 2_000, 1), ("ties", -5, 99), ("ties", 7, 1)]
     histogram += [("hundred", millis * 1_000, 1) for millis in range(1, 101)]
