@@ -40,3 +40,7 @@ def assert_right_in_many_slices(spark, name, folder):
 
 def test_lateness_is_measured_across_many_slices(spark, busy_dir):
     assert_right_in_many_slices(spark, "lateness_profile", busy_dir)
+
+
+def test_a_busy_users_spend_is_followed_across_many_slices(spark, busy_dir):
+    assert_right_in_many_slices(spark, "running_spend_alerts", busy_dir)
