@@ -44,3 +44,7 @@ def test_lateness_is_measured_across_many_slices(spark, busy_dir):
 
 def test_a_busy_users_spend_is_followed_across_many_slices(spark, busy_dir):
     assert_right_in_many_slices(spark, "running_spend_alerts", busy_dir)
+
+
+def test_a_busy_categorys_sample_is_kept_across_many_slices(spark, busy_dir):
+    assert_right_in_many_slices(spark, "rolling_latency_percentiles", busy_dir)
