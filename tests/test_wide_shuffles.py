@@ -48,3 +48,7 @@ def test_a_busy_users_spend_is_followed_across_many_slices(spark, busy_dir):
 
 def test_a_busy_categorys_sample_is_kept_across_many_slices(spark, busy_dir):
     assert_right_in_many_slices(spark, "rolling_latency_percentiles", busy_dir)
+
+
+def test_the_monitor_numbers_its_events_across_many_slices(spark, busy_dir):
+    assert_right_in_many_slices(spark, "stream_monitor", busy_dir)
