@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import add_file, frame, iso, payment, tuples
+from tillwatch import settings
 from tillwatch.functions.risk import STANDARD_RULES
 from tillwatch.plans import features, quality
 from tillwatch.plans.queries import verify_reproducibility
+from tillwatch.plans.reproducibility import BASELINE_RUN
 from tillwatch.sources.tables import HISTORY
 
 INPUTS = ("user_id", "merchant_id", "amount", "is_fraud", "hour_of_day", "day_of_week")
@@ -112,3 +114,22 @@ def test_only_the_seed_changes_what_the_flow_writes(spark, odd_dir, odd_rows, tm
     ]
     written = (tmp_path.glob(f"run-{number}/features/*.parquet") for number in range(3))
     assert [len(list(own)) for own in written] == [4, 16, 16]
+
+
+def test_the_baseline_run_fills_its_partitions_without_a_shuffle(
+    spark, tmp_path, monkeypatch, capsys
+):
+    write = features.write_table
+    monkeypatch.setattr(features, "write_table", lambda rows, to: rows.explain() or write(rows, to))
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        written = BASELINE_RUN.execute(spark, 400, str(tmp_path))["features"]
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and " Exchange " not in plan
+    assert [spark.read.parquet(path).count() for path in written.data_files()] == [100] * 4
+
+
+def test_the_job_spreads_a_single_file_over_all_partitions(spark, tmp_path):
+    add_file(tmp_path, HISTORY, [payment(user_id=user) for user in range(30)])
+    with settings.overridden(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        written = features.run_feature_job(spark, HISTORY.path(tmp_path), f"{tmp_path}/out", 3)
+    assert [spark.read.parquet(path).count() for path in written.data_files()] == [10] * 3
