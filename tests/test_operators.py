@@ -19,6 +19,7 @@ from tillwatch.operators.ranking import first_deliveries, without_outdated
 from tillwatch.operators.rolling import RollingSample
 from tillwatch.operators.running import count_of, max_of, running, sum_of
 from tillwatch.operators.search import with_position
+from tillwatch.operators.slicing import sliced
 from tillwatch.operators.staging import stage
 from tillwatch.sources.tables import EVENTS
 
@@ -153,6 +154,16 @@ def test_the_plan_of_a_binary_search_grows_no_faster_than_its_steps(spark):
     assert plan_length(8) < 2.5 * plan_length(4)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_plan_that_finds_a_slice_hardly_grows_with_the_order_columns(spark):
+    rows = stage(spark.range(2_000).selectExpr("id DIV 4 AS day", "id DIV 2 AS hour", "id"))
+
+    def plan_length(*order):
+        return len(sliced(rows, [], order)._jdf.queryExecution().optimizedPlan().toString())
+
+    assert plan_length("day", "hour", "id") < 1.25 * plan_length("id")
+
+
 def test_percentiles_take_the_value_at_the_floor_position(spark):
     histogram = [("pair", 1_000, 1), ("pair", 2_000, 1), ("ties", -5, 99), ("ties", 7, 1)]
     histogram += [("hundred", millis * 1_000, 1) for millis in range(1, 101)]

@@ -141,6 +141,18 @@ def test_upserts_keep_the_newest_row_per_key_across_full_versions(spark, tmp_pat
     assert (sizes, versions.numbers()) == ([2, 1, 3, 1], [2, 3])
 
 
+def test_the_rows_of_many_keys_are_found_without_a_broadcast(spark, tmp_path, capsys):
+    table = UpsertTable(Versions(spark, str(tmp_path), PAIRS), "key")
+    table.upsert(0, frame(spark, PAIRS, [(key, "old") for key in (None, 1, 2, 99)]))
+    table.upsert(1, frame(spark, PAIRS, [(2, "new")]))
+    wanted = frame(spark, "key bigint", [(key,) for key in (None, *range(50))])
+    with settings.overridden(spark, {settings.ROWS_PER_TASK: 20}):
+        found = table.rows_of(wanted, before=2)
+    assert tuples(found) == [(None, "old"), (1, "old"), (2, "new")]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_snapshots_of_an_earlier_run_are_never_removed(spark, tmp_path):
     for numbers in ([0], [1, 2, 3, 4]):
         snapshots = Versions(spark, str(tmp_path), PAIRS)
