@@ -204,6 +204,31 @@ def test_rolling_sample_equals_brute_force(spark, last_n):
     assert tuples(rolling.tail(), "seq") == sorted((r[1],) for c in "ab" for r in sample(c, 300))
 
 
+def test_a_rolling_sample_counts_through_windows_and_not_through_events(spark, monkeypatch):
+    counted = []
+
+    def counting(rows, *arguments, **options):
+        counted.append(stage(rows).row_count)
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr("tillwatch.operators.rolling.running", counting)
+    events = frame(spark, LATENCY_SCHEMA, [("a", at(n / 100), n, n * 1_000) for n in range(3_000)])
+    with settings.overridden(spark, {settings.SHUFFLE_PARTITIONS: 200}):
+        found = RollingSample(events, ["category"], 10, 1_500).percentiles()
+        assert tuples(found, "p50", "latency_count") == [(500, 1000), (1250, 1500), (2250, 1500)]
+        assert counted == [3]
+        assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_flooded_window_fills_its_sample_even_if_copies_lie_on_the_edge(spark):
+    flood = [(None, at(5), n // 2, n // 2 * 1_000) for n in range(2_000)]
+    events = [*flood, (None, at(15), 1_000, 0)]
+    rolling = RollingSample(frame(spark, LATENCY_SCHEMA, events), ["category"], 10, 5)
+    assert tuples(rolling.percentiles()) == [(at(s), None, 998, 999, 999, 5) for s in (0, 10)]
+    assert tuples(rolling.tail()) == events[-5:]
+
+
 @pytest.mark.usefixtures("as_if_huge", "without_coalescing")
 def test_the_latest_of_a_flood_of_ties_are_found_in_no_single_task(spark, tmp_path, monkeypatch):
     second = F.when(F.col("id") % 2 == 0, 10**6).otherwise(F.col("id"))
