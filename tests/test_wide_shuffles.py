@@ -8,6 +8,7 @@ from tests.builders import add_file, event
 from tests.comparing import assert_as_stated
 from tillwatch import settings
 from tillwatch.cli import jobs
+from tillwatch.operators.staging import stage
 from tillwatch.sources.tables import EVENTS
 
 MANY_SLICES = {settings.SHUFFLE_PARTITIONS: 200, settings.ROWS_PER_TASK: 1_000}
@@ -52,3 +53,16 @@ def test_a_busy_categorys_sample_is_kept_across_many_slices(spark, busy_dir):
 
 def test_the_monitor_numbers_its_events_across_many_slices(spark, busy_dir):
     assert_right_in_many_slices(spark, "stream_monitor", busy_dir)
+
+
+def test_the_monitor_stores_the_events_of_a_batch_only_once(spark, busy_dir, monkeypatch):
+    staged = []
+
+    def recording(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    for module in ("streaming.monitor", "operators.rolling", "operators.ranking"):
+        monkeypatch.setattr(f"tillwatch.{module}.stage", recording)
+    assert_right_in_many_slices(spark, "stream_monitor", busy_dir)
+    assert [each.row_count for each in staged] == [24_000, 6]
