@@ -1,9 +1,12 @@
 """Edge cases of the batch reports that were worked out by hand."""
 
+import random
+
 import pytest
 
-from tests.builders import at, event, frame, iso, payment, tuples
-from tillwatch.plans import features, latency, network, runs, score_reports
+from tests.builders import add_file, at, event, frame, iso, payment, tuples
+from tests.comparing import assert_as_stated
+from tillwatch.plans import features, latency, network, queries, runs, score_reports
 from tillwatch.plans.spend_baseline import robust_spend_baseline
 from tillwatch.plans.velocity import user_velocity
 from tillwatch.sources.tables import EVENTS, HISTORY, SENDS
@@ -61,6 +64,29 @@ def test_all_ties_for_the_last_place_stay_in_the_daily_list(spark):
     assert tuples(top, "risk_rank", "amount") == [(1, 90.0)] + [(2, 50.0)] * 30
 
 
+def test_subtotals_are_made_from_cells_and_not_from_users(spark, odd_dir, capsys):
+    queries.fraud_rate_breakdown(spark, odd_dir).explain()
+    (copied,) = (line for line in capsys.readouterr().out.splitlines() if "Expand" in line)
+    assert "user_id" not in copied
+
+
+def test_every_subtotal_counts_a_user_once_despite_nulls_and_repeats(spark, tmp_path):
+    dice = random.Random(3)
+    rows = [
+        payment(
+            user_id=dice.choice([None, 1, dice.randrange(60), dice.randrange(60)]),
+            category=dice.choice([None, "", "travel", "Travel"]),
+            country=dice.choice([None, "", "US"]),
+            amount=dice.choice([None, 1.0, 50.0, 5_000.0]),
+            is_fraud=dice.choice([None, 0, 1]),
+        )
+        for _ in range(400)
+    ]
+    add_file(tmp_path, HISTORY, rows + rows[:50])
+    breakdown = queries.fraud_rate_breakdown(spark, tmp_path)
+    assert_as_stated(breakdown, "fraud_rate_breakdown", tmp_path)
+
+
 def test_trimming_spares_equal_amounts_and_ends_after_ten_passes(spark):
     spends = {1: [0.1] * 37, 2: [5.0], 3: [1.0] * 30 + [10.0**power for power in range(1, 13)]}
     rows = [payment(user_id=user, amount=a) for user, amounts in spends.items() for a in amounts]

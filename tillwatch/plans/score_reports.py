fraud_rate_breakdown: make subtotals from cells, not users

Symptom: tasks held a hash entry with five sums for every user in every subtotal, which spills on large tables.
Evidence: on 2.4M payments the cube stage turned 1.5M rows into 6.0M, shuffled 216 MB and held 105 MB in one task.
Fix: mark each user's first row in every group, so that user counts add up like the other sums, and give the cube one row per cell.
Effect: at 1 GB of input CPU 762 -> 495 s, shuffle 2.09 -> 0.92 GB, spill 1.31 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 3891 -> 1388 s, shuffle 13.73 -> 5.69 GB, spill 8.83 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 1208 -> 1141 MB; with hot keys, at 1 GB of input CPU 675 -> 430 s, shuffle 1.86 -> 0.81 GB, spill 1.16 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -3,9 +3,13 @@
 Unless noted, the input is a table with the score and its inputs, as ``features.scored`` gives it.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch import settings
 from tillwatch.functions import risk, times
 from tillwatch.functions.choices import name_of_largest
 from tillwatch.functions.risk import STANDARD_RULES, RiskRules
@@ -18,6 +22,8 @@ from tillwatch.operators.validity import timed, with_filled
 from tillwatch.record import DAY_RANGE, HOUR_RANGE
 
 RATED_FEATURES = ("fraud_risk_score", "spend_vs_avg", "merchant_fraud_rate", "time_risk_score")
+# What each dimension of the breakdown adds to ``rolled_up`` where it is left out.
+_DIMENSIONS = {"category": 4, "country": 2, "amount_bin": 1}
 _HOURS_PER_DAY = 24
 _HOURS_PER_WEEK = 168
 # Rounding moves a score by less than this.
@@ -143,31 +149,60 @@ def risk_threshold_sweep(scored: DataFrame, last_step: int = 50) -> DataFrame:
 
 def fraud_rate_breakdown(scored: DataFrame) -> DataFrame:
     """Observed fraud beside the mean score by category, country and amount bin, with subtotals."""
-    dimensions = ("category", "country", "amount_bin")
-    # The cube copies its input eight times, so it is given one row per cell and user.
-    per_user = scored.groupBy(*dimensions, "user_id").agg(
-        F.count("*").alias("payments"),
-        F.sum("is_fraud").alias("frauds"),
-        F.count("is_fraud").alias("labelled"),
-        F.sum("fraud_risk_score").alias("score_sum"),
-        F.count("fraud_risk_score").alias("scores"),
+    sums = {
+        "payments": F.count("*"),
+        "frauds": F.sum("is_fraud"),
+        "labelled": F.count("is_fraud"),
+        "score_sum": F.sum("fraud_risk_score"),
+        "scores": F.count("fraud_risk_score"),
+    }
+    # However busy a user is, this leaves them one row per cell.
+    per_user = scored.groupBy(*_DIMENSIONS, "user_id").agg(
+        *(total.alias(name) for name, total in sums.items())
+    )
+    users = [f"user_{rolled_up}" for rolled_up in range(2 ** len(_DIMENSIONS))]
+    # The cube copies its input eight times, so it is given just one row per cell.
+    cells = (
+        _with_user_once_per_group(per_user)
+        .groupBy(*_DIMENSIONS)
+        .agg(*(F.sum(n).alias(n) for n in sums), *(F.count(n).alias(n) for n in users))
     )
+    rolled_up = F.grouping_id().cast("int")
     figures = {
         "txn_count": F.sum("payments"),
-        "user_count": F.count_distinct("user_id"),
+        "user_count": F.array(*map(F.sum, users))[rolled_up],
         "fraud_rate": F.try_divide(F.sum("frauds"), F.sum("labelled")),
         "avg_risk_score": F.try_divide(F.sum("score_sum"), F.sum("scores")),
     }
     return (
-        per_user.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(figure.alias(name) for name, figure in figures.items()),
-        )
-        .select("rolled_up", *dimensions, *figures)
+        cells.cube(*_DIMENSIONS)
+        .agg(rolled_up.alias("rolled_up"), *(figure.alias(n) for n, figure in figures.items()))
+        .select("rolled_up", *_DIMENSIONS, *figures)
     )
 
 
+def _with_user_once_per_group(per_user: DataFrame) -> DataFrame:
+    """Add ``user_<rolled_up>``: the user's id on their first row in each such group, else null.
+
+    A group then holds as many of these ids as different users, so counts of cells can be added up.
+    """
+    user, names = F.col("user_id"), list(_DIMENSIONS)
+    # The rows take far more memory than shuffle bytes, so Spark must not merge their partitions.
+    rows = per_user.repartition(settings.shuffle_partitions(per_user.sparkSession), user)
+    # Every subset of three dimensions leads one of their rotations, so three sorts serve all eight.
+    for turn in range(len(names)):
+        order, firsts = names[turn:] + names[:turn], {}
+        in_order = Window.partitionBy(user).orderBy(*order)
+        changes = [~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order]
+        for kept in range(len(order) + 1):
+            column = f"user_{sum(_DIMENSIONS[name] for name in order[kept:])}"
+            if column not in rows.columns:
+                is_first = reduce(operator.or_, changes[:kept], F.row_number().over(in_order) == 1)
+                firsts[column] = F.when(is_first, user)
+        rows = rows.withColumns(firsts)
+    return rows
+
+
 def time_risk_profile(transactions: DataFrame, rules: RiskRules = STANDARD_RULES) -> DataFrame:
     """The fixed time risk beside the fraud seen in each hour of the week. Takes plain records."""
     day, hour = F.col("day_of_week"), F.col("hour_of_day")
