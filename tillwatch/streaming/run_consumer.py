live_consumer: stop reshuffling events once they are numbered

Symptom: a batch of 39 MB wrote and read 253 MB of shuffle.
Evidence: after the sort by run, events were shuffled again to find their window (40 MB), for queue depths (35 MB) and to meet their run's open window (17 MB).
Fix: reuse the event numbers to look up windows and to order the latency sample, sort only events that wait across a window edge, and join arrivals and samples where they are grouped.
Effect: at 1 GB of input CPU 869 -> 844 s, shuffle 2.50 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 2686 -> 2199 s, shuffle 15.04 -> 9.29 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 470 -> 268 MB; with hot keys, at 1 GB of input CPU 932 -> 976 s, shuffle 2.30 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,7 +14,6 @@ from tillwatch.functions import money, times
 from tillwatch.functions.money import PARTS_SCHEMA, Parts
 from tillwatch.operators.lookup import lookup
 from tillwatch.operators.percentiles import PERCENTILES, SAMPLE_SIZE, sample_percentiles
-from tillwatch.operators.ranking import ARRIVAL_ORDER
 from tillwatch.operators.rolling import RollingSample
 from tillwatch.operators.running import max_of, running, sum_of
 from tillwatch.operators.staging import stage
@@ -27,6 +26,8 @@ from tillwatch.streaming.intake import Quarantine, accepted, parse_events
 from tillwatch.streaming.retries import RetryLimit
 
 _WINDOW = ["run_id", "window_start"]
+# An event is compared only with the windows that overlap its block of this many events.
+_BLOCK_EVENTS = 256
 _SUMS = ("payments", *Parts._fields)
 _CATEGORY_FIGURES = ("count", "total", "avg", "max")
 _HEALTH = ("processed", "rejected", "throughput", *PERCENTILES)
@@ -99,14 +100,14 @@ class RunConsumer:
         parsed = stage(parse_events(batch, "run_id", "category", "amount"))
         taken = self._limit.admit(parsed, failed, batch_id)
         runs, good = self._runs_before(taken, batch_id), accepted(taken)
-        closed = _closed_windows(good, runs.select(*_WINDOW), self._size_s)
-        windowed = _with_window(good, closed, runs.select(*_WINDOW))
+        closed = _closed_windows(good, runs, self._size_s)
+        windowed = _with_window(good, closed, runs)
 
         sums, rolling, depths, _ = side_by_side(
             spark,
             lambda: _category_sums(windowed, runs),
             lambda: RollingSample(_latencies(windowed, runs), ["run_id"], None, self._last_n),
-            lambda: _queue_depths(good, closed),
+            lambda: _queue_depths(windowed, closed, self._size_s),
             lambda: self._quarantine.take_parsed(taken, batch_id),
         )
         reports = (
@@ -122,13 +123,18 @@ class RunConsumer:
         )
 
     def _runs_before(self, taken: DataFrame, batch_id: int) -> DataFrame:
-        """The state of each run in the batch, with its span of valid arrivals up to date."""
+        """The state of each run in the batch, with its span of valid arrivals up to date.
+
+        Added are its ``goods`` in this batch, and the count of ``processed`` events after it.
+        """
         valid_arrival = F.when(F.col("reject_reason").isNull(), F.col("arrival_ts"))
         extents = stage(
             taken.groupBy("run_id").agg(
                 F.min("arrival_ts").alias("opened"),
                 F.min(valid_arrival).alias("first"),
                 F.max(valid_arrival).alias("last"),
+                F.max("goods").alias("goods"),
+                F.max("processed").alias("processed"),
             )
         )
         known = self._states.rows_of(extents, before=batch_id)
@@ -138,7 +144,7 @@ class RunConsumer:
             "last_valid": F.greatest("last_valid", "last"),
         }
         runs = extents.rows.join(known, "run_id", "left").withColumns(current)
-        return stage(runs.select(*known.columns)).rows
+        return stage(runs.select(*known.columns, "goods", "processed")).rows
 
 
 def consume_runs(
@@ -157,7 +163,7 @@ def consume_runs(
     return RunConsumer(consumer, size_s, retries).run(events)
 
 
-def _closed_windows(good: DataFrame, open_windows: DataFrame, size_s: int) -> DataFrame:
+def _closed_windows(good: DataFrame, runs: DataFrame, size_s: int) -> DataFrame:
     """The windows that a batch closes, with the counts at their closing events.
 
     Each edge depends on the one before, so this is the one step that follows a run from its start.
@@ -166,7 +172,13 @@ def _closed_windows(good: DataFrame, open_windows: DataFrame, size_s: int) -> Da
     counts = ("processed", "rejected")
     stretch = F.floor((F.col("goods") - 1) / settings.rows_per_task(good.sparkSession))
     arrivals = F.sort_array(F.collect_list(F.struct(*counts, "arrival_ts"))).alias("arrivals")
-    stretches = stage(good.groupBy("run_id", stretch.alias("stretch")).agg(arrivals)).rows
+    # A staged stretch is shuffled again to meet its run, so only those that must wait are staged.
+    stretches = [good.where(stretch == 0).groupBy("run_id").agg(arrivals)]
+    last = runs.agg(F.max(stretch)).first()[0] or 0
+    if last > 0:
+        later = good.where(stretch > 0).groupBy("run_id", stretch.alias("stretch")).agg(arrivals)
+        waiting = stage(later).rows
+        stretches += [waiting.where(F.col("stretch") == number) for number in range(1, last + 1)]
 
     def window(start: Column, end: Column, *at_close: Column) -> Column:
         names = ("window_start", "window_end", *counts)
@@ -181,23 +193,48 @@ def _closed_windows(good: DataFrame, open_windows: DataFrame, size_s: int) -> Da
     # Every chain begins with a stand-in for the window before the open one.
     opened, nothing = F.col("window_start"), F.lit(None).cast("long")
     stand_in = F.array(window(opened, opened, nothing, nothing))
-    chains = open_windows.select("run_id", stand_in.alias("windows"))
+    chains = runs.select("run_id", stand_in.alias("windows"))
     followed = F.coalesce(F.aggregate("arrivals", "windows", follow), "windows").alias("windows")
-    for number in range(stretches.agg(F.max("stretch") + 1).first()[0] or 0):
-        joined = chains.join(stretches.where(F.col("stretch") == number), "run_id", "left")
-        chains = stage(joined.select("run_id", followed)).rows
+    for due in stretches:
+        chains = stage(chains.join(due, "run_id", "left").select("run_id", followed)).rows
     return chains.select("run_id", F.inline("windows")).where(F.col("processed").isNotNull())
 
 
-def _with_window(good: DataFrame, closed: DataFrame, open_windows: DataFrame) -> DataFrame:
+def _with_window(good: DataFrame, closed: DataFrame, runs: DataFrame) -> DataFrame:
     """Each event with its ``window_start``: when the last closing event before it arrived."""
-    event = ["run_id", "processed"]
-    marked = stage(lookup(good, closed.select(*event, "window_end"), event))
-    latest = {"latest_end": max_of(F.col("window_end"))}
-    placed = running(marked, ["run_id"], ["processed"], latest, earlier_only=True)
-    start = F.coalesce("latest_end", "window_start").alias("window_start")
-    needed = ("run_id", start, *ARRIVAL_ORDER, "latency_us", "category", "amount")
-    return stage(lookup(placed, open_windows, ["run_id"]).select(*needed)).rows
+
+    def block(number: str) -> Column:
+        return F.floor(F.col(number) / _BLOCK_EVENTS)
+
+    blocks = (
+        _window_spans(closed, runs)
+        .withColumn("block", F.explode(F.sequence(block("first"), block("last"))))
+        .groupBy("run_id", "block")
+        .agg(F.collect_list(F.struct("first", "window_start")).alias("windows"))
+    )
+    placed = lookup(good.withColumn("block", block("processed")), blocks, ["run_id", "block"])
+    begun = F.filter("windows", lambda window: window["first"] <= F.col("processed"))
+    start = F.array_max(begun)["window_start"].alias("window_start")
+    needed = ("processed", "event_ts", "arrival_ts", "latency_us", "category", "amount")
+    return stage(placed.select("run_id", start, *needed)).rows
+
+
+def _window_spans(closed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per window, the ``first`` and ``last`` count of ``processed`` that it takes in this batch."""
+    processed = F.col("processed")
+    # The window that stays open reaches the run's next event at least.
+    still_open = runs.select("run_id", (processed + 1).alias("last"))
+    ends = closed.select("run_id", processed.alias("last"), "window_end")
+    ends = stage(ends.unionByName(still_open, allowMissingColumns=True))
+    before = {"latest_end": max_of(F.col("window_end")), "taken": max_of(F.col("last"))}
+    spans = running(ends, ["run_id"], ["last"], before, earlier_only=True)
+    starts = runs.select(*_WINDOW, (processed - F.col("goods")).alias("taken_earlier"))
+    return lookup(spans, starts, ["run_id"]).select(
+        "run_id",
+        F.coalesce("latest_end", "window_start").alias("window_start"),
+        (F.coalesce("taken", "taken_earlier") + 1).alias("first"),
+        "last",
+    )
 
 
 def _category_sums(windowed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -237,13 +274,19 @@ def _latencies(windowed: DataFrame, runs: DataFrame) -> DataFrame:
     """The batch's latencies, behind those that are carried. The carried ones have no window."""
     carried = runs.select("run_id", F.posexplode("sample").alias("seq", "latency_us"))
     carried = carried.withColumn("arrival_ts", times.distant_past())
-    return windowed.unionByName(carried, allowMissingColumns=True)
+    # Numbered by ``processed``, the latencies can be put back in order without their times.
+    own = windowed.withColumnRenamed("processed", "seq")
+    return own.unionByName(carried, allowMissingColumns=True)
 
 
-def _queue_depths(good: DataFrame, closed: DataFrame) -> DataFrame:
+def _queue_depths(windowed: DataFrame, closed: DataFrame, size_s: int) -> DataFrame:
     """The closed windows, each with the known events that were made but not yet in by its end."""
+    # An event waits at a window's end only if it was made before its own window, or closes it.
+    start = F.col("window_start")
+    closes = F.col("arrival_ts") >= times.plus_seconds(start, size_s)
+    waits = (F.col("latency_us") > 0) & ((F.col("event_ts") < start) | closes)
     enters, leaves = ("event_ts", F.lit(1)), ("arrival_ts", F.lit(-1))
-    moves = good.where(F.col("latency_us") > 0).select(
+    moves = windowed.where(waits).select(
         "run_id", F.stack(F.lit(2), *enters, *leaves).alias("window_end", "change")
     )
     timeline = closed.unionByName(moves, allowMissingColumns=True)
@@ -257,15 +300,15 @@ def _runs_after(runs: DataFrame, closed: DataFrame, sums: DataFrame, tail: DataF
     progress = closed.groupBy("run_id").agg(
         F.max("window_end").alias("latest_end"), F.count("*").alias("closed")
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*ARRIVAL_ORDER, "latency_us")))
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "latency_us")))
     samples = tail.groupBy("run_id").agg(in_order["latency_us"].alias("sample"))
     return (
         runs.drop("sample", "sums")
         .join(progress, "run_id", "left")
-        .join(samples, "run_id", "left")
         .withColumn("window_start", F.coalesce("latest_end", "window_start"))
         .withColumn("windows_flushed", F.zeroifnull("windows_flushed") + F.zeroifnull("closed"))
         .join(sums, _WINDOW, "left")
+        .join(samples, "run_id", "left")
     )
 
 
