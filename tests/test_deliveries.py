@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, iso, payment, tuples
+from tests.builders import add_file, frame, iso, payment, tuples
 from tests.comparing import assert_as_stated
 from tillwatch.operators import corrections
+from tillwatch.operators.staging import stage
 from tillwatch.plans import deliveries
 from tillwatch.sources.tables import DELIVERIES, HISTORY
 
@@ -91,6 +92,39 @@ def test_a_refresh_merges_only_delivered_users(spark, history, delivered, tmp_pa
     assert [set(tuples(rows, "user_id")) for rows in seen] == [{(5,)}]
 
 
+def test_a_refresh_of_most_users_copies_the_table_once(spark, tmp_path, monkeypatch):
+    stored = [payment(transaction_id=f"payment {n}", user_id=n % 4) for n in range(40)]
+    changes = [stored[n] | {"change_id": n, "delivery_no": 1, "amount": 1.0} for n in range(3)]
+    table, staged = deliveries.FeatureTable(spark, str(tmp_path)), []
+    table.load(frame(spark, HISTORY, stored))
+    monkeypatch.setattr(deliveries, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    table.refresh(frame(spark, DELIVERIES, changes))
+    assert [each.row_count for each in staged if "amount" in each.rows.columns] == [40]
+
+
+@pytest.mark.parametrize("whole_table", [(True, False), (False, True)])
+def test_both_ways_to_merge_keep_nulls_and_repeats(spark, tmp_path, monkeypatch, whole_table):
+    keys = [{"transaction_id": t, "user_id": u} for t in ("a", "b", None) for u in (None, 1, 2)]
+    stored = [payment(**key, merchant_id=n % 3 or None, amount=n / 2) for n, key in enumerate(keys)]
+    changes = [
+        payment(**keys[0], delivery_no=1, amount=None, is_fraud=None),
+        payment(**keys[4], delivery_no=1, amount=900.0, is_fraud=1),
+        payment(**keys[4], delivery_no=2, merchant_id=None),
+        payment(**keys[6], delivery_no=2),
+        payment(user_id=3, delivery_no=2),
+    ]
+    add_file(tmp_path, HISTORY, stored * 2)
+    add_file(tmp_path, DELIVERIES, [row | {"change_id": n} for n, row in enumerate(changes * 2)])
+    choices = iter(whole_table)
+    monkeypatch.setattr(deliveries, "_own_most_rows", lambda *_: next(choices))
+
+    table = deliveries.FeatureTable(spark, f"{tmp_path}/features")
+    table.load(HISTORY.read(spark, tmp_path))
+    table.refresh(first_only(DELIVERIES.read(spark, tmp_path)))
+    table.refresh(DELIVERIES.read(spark, tmp_path))
+    assert_as_stated(table.read(), "refresh_fraud_features", tmp_path)
+
+
 def test_earlier_merchant_versions_are_left_alone(history, delivered, odd_dir, tmp_path):
     deliveries.store_merchant_versions(history, first_only(delivered), str(tmp_path))
     early_files = data_files(tmp_path)

@@ -12,8 +12,8 @@ from tillwatch import files, settings
 from tillwatch.functions import money, risk, times
 from tillwatch.operators import corrections
 from tillwatch.operators.corrections import INITIAL_LOAD, PAYMENT_KEY
-from tillwatch.operators.lookup import lookup
-from tillwatch.operators.staging import stage
+from tillwatch.operators.lookup import join_null_safe, lookup
+from tillwatch.operators.staging import Staged, stage
 from tillwatch.operators.validity import valid, with_filled
 from tillwatch.plans import features
 from tillwatch.plans.profiles import USER_FEATURES, user_figures
@@ -24,6 +24,7 @@ from tillwatch.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
+_PROBED_ROWS = 10_000
 _MERCHANT_VERSION_SCHEMA = (
     "merchant_id bigint, merchant_txn_count bigint, merchant_avg_amount double, "
     "merchant_fraud_rate double"
@@ -111,8 +112,8 @@ class FeatureTable:
         One that comes after a higher-numbered one is put in its place by going back to the version
         before it. That needs all later deliveries again, and is refused without them.
 
-        A correction cannot move a payment to another user, so only the rows of users with a
-        delivered row are merged. All others just get their merchant's new figures.
+        A correction cannot move a payment to another user, so only users with a delivered row get
+        new user figures. All others just get their merchant's new figures.
         """
         offered, applied = set(delivery_numbers(deliveries)), self._applied(self._versions.newest())
         wanted = sorted(offered.union(applied))
@@ -122,20 +123,23 @@ class FeatureTable:
         if absent := sorted(set(due) - offered):
             raise ValueError(f"a delivery came late, so deliveries {absent} are needed again")
 
-        stored = self._versions.read(base)
+        stored = self._versions.read(base).select(*RECORD_COLUMNS, *USER_FEATURES)
         pending = deliveries.where(F.col("delivery_no").isin(due))
         users = stage(pending.select("user_id").distinct())
-        before = stage(lookup(stored.select(*RECORD_COLUMNS), users, ["user_id"], "semi")).rows
-        after = stage(corrections.apply_deliveries(before, pending)).rows
-        others = lookup(stored.select(*RECORD_COLUMNS, *USER_FEATURES), users, ["user_id"], "anti")
-        moves = _merchant_shares(before, -1).unionByName(_merchant_shares(after, 1))
-        self._store(
-            # An interrupted refresh may have left sums behind, so its number is not used again.
-            self._merchant_sums.newest() + 1,
-            wanted,
-            others.unionByName(lookup(after, user_figures(after), ["user_id"])),
-            self._merchant_sums.read(base).unionByName(moves),
-        )
+        # Merging these users apart takes two scans and two copies of their rows. Beyond half of
+        # the table, one scan and one copy of all rows is less.
+        if _own_most_rows(users, stored):
+            after = stage(corrections.apply_deliveries(stored, pending)).rows
+            rows, shares = _with_new_figures(after, users), _merchant_shares(after, 1)
+        else:
+            before = stage(lookup(stored.select(*RECORD_COLUMNS), users, ["user_id"], "semi")).rows
+            after = stage(corrections.apply_deliveries(before, pending)).rows
+            others = lookup(stored, users, ["user_id"], "anti")
+            rows = others.unionByName(lookup(after, user_figures(after), ["user_id"]))
+            moves = _merchant_shares(before, -1).unionByName(_merchant_shares(after, 1))
+            shares = self._merchant_sums.read(base).unionByName(moves)
+        # An interrupted refresh may have left sums behind, so its number is not used again.
+        self._store(self._merchant_sums.newest() + 1, wanted, rows, shares)
         log.info("refreshed the features with deliveries %s", due)
 
     def read(self) -> DataFrame:
@@ -171,6 +175,22 @@ class FeatureTable:
         self._versions.write(version, features.with_row_features(with_figures))
 
 
+def _own_most_rows(users: Staged, rows: DataFrame) -> bool:
+    """Whether over half of the first rows are these users'. This picks a plan, never a result."""
+    first = stage(rows.select("user_id").coalesce(1).limit(_PROBED_ROWS))
+    owned = join_null_safe(users.rows, F.broadcast(first.rows), ["user_id"], "inner")
+    return 2 * owned.count() > first.row_count
+
+
+def _with_new_figures(rows: DataFrame, users: Staged) -> DataFrame:
+    """The same rows, with the figures of these users computed anew and all others kept."""
+    renamed = {name: f"new_{name}" for name in USER_FEATURES}
+    figures = user_figures(lookup(rows, users, ["user_id"], "semi")).withColumnsRenamed(renamed)
+    is_kept = F.col("new_user_txn_count").isNull()
+    due = {old: F.when(is_kept, F.col(old)).otherwise(F.col(new)) for old, new in renamed.items()}
+    return lookup(rows, figures, ["user_id"]).withColumns(due).select(*rows.columns)
+
+
 def _merchant_shares(rows: DataFrame, sign: int) -> DataFrame:
     """What each row adds to its merchant's sums, or takes away. Exact, so nothing lingers."""
 
